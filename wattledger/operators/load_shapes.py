@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,9 @@ def cluster_profiles(profiles: DataFrame, shapes: int = 4, seed: int = 0) -> Dat
     profiles = materialise(profiles)
     if profiles.isEmpty():
         return profiles.withColumns({"shape_id": F.lit(0), "distance": F.lit(0.0)})
-    k_means = KMeans(
-        featuresCol="profile", predictionCol="shape_id", k=shapes, seed=seed, maxIter=100, tol=1e-6
-    )
-    assigned = k_means.fit(profiles).transform(profiles)
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(predictionCol="shape_id", k=shapes, seed=seed, maxIter=100, tol=1e-6)
+    assigned = k_means.fit(points).transform(points)
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
     # At most `shapes` rows.
     centres = F.broadcast(assigned.groupBy("shape_id").agg(centre.alias("centre")))
