@@ -1,46 +1,47 @@
-"""The command line: `python -m wattledger JOB --data FOLDER --output FOLDER [options]`."""
+"""The command line: run a job, or save the result of a query."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from wattledger.days import Days
 from wattledger.jobs.catalog import JOBS, run_job
+from wattledger.queries.catalog import QUERIES
+from wattledger.session import session_builder
 from wattledger.sources.estate import Estate
 
+QUERY_COMMAND = "query"
+
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with the options that its function takes."""
+    """One sub-command per job, and one for all queries."""
     parser = argparse.ArgumentParser("wattledger", description="Run an energy or carbon job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    a_day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        about, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data", required="source" not in takes, help="folder of input tables")
-        command.add_argument("--output", required=True, help="folder for the job's tables")
-        if "days" in takes:
-            command.add_argument("--first-day", help="default: the earliest", **a_day)
-            command.add_argument("--last-day", help="default: the latest", **a_day)
-        if "day" in takes:
-            command.add_argument("--day", required=True, help="the UTC day to rebuild", **a_day)
-        if "source" in takes:
-            command.add_argument("--source", help="folder of files; default: the landed files")
-        if "every" in takes:
-            command.add_argument("--every", help="such as '20 minutes'; default: catch up and stop")
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        _add_job_options(command, job)
+
+    query = commands.add_parser(
+        QUERY_COMMAND,
+        help="Show or save the result of a named query.",
+        epilog="\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
+    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--output", help="a new folder for the result; default: show its first rows")
+    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job or query that the arguments name."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, data, output = (options.pop(name) for name in ("job", "data", "output"))
+    command, data, output = (options.pop(name) for name in ("command", "data", "output"))
     if data is None and options["source"] is None:
         parser.error("one of --data and --source is required")
     if "first_day" in options:
@@ -48,5 +49,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options["days"] = Days.between(options.pop("first_day"), options.pop("last_day"))
         except ValueError as error:
             parser.error(str(error))
-    spark = SparkSession.builder.appName(f"wattledger {job}").getOrCreate()
-    run_job(job, Estate(spark, data), output, **options)
+
+    spark = session_builder(f"wattledger {command}").getOrCreate()
+    if command != QUERY_COMMAND:
+        run_job(command, Estate(spark, data), output, **options)
+    elif output is None:
+        QUERIES[options["name"]](spark, data).show(truncate=False)
+    else:
+        QUERIES[options["name"]](spark, data).write.save(output, options["format"], header=True)
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Give a job's command the options that its function takes."""
+    takes = inspect.signature(job).parameters
+    a_day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    command.add_argument("--data", required="source" not in takes, help="folder of input tables")
+    command.add_argument("--output", required=True, help="folder for the job's tables")
+    if "days" in takes:
+        command.add_argument("--first-day", help="default: the earliest", **a_day)
+        command.add_argument("--last-day", help="default: the latest", **a_day)
+    if "day" in takes:
+        command.add_argument("--day", required=True, help="the UTC day to rebuild", **a_day)
+    if "source" in takes:
+        command.add_argument("--source", help="folder of files; default: the landed files")
+    if "with_imports" in takes:
+        about = "also count the readings that were imported into the output folder"
+        command.add_argument("--with-imports", action="store_true", help=about)
+    if "every" in takes:
+        command.add_argument("--every", help="such as '20 minutes'; default: catch up and stop")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

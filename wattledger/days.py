@@ -72,4 +72,3 @@ class Days:
 
 
 ALL_DAYS = Days.between()
-NO_DAYS = Days.of([])

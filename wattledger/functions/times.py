@@ -31,6 +31,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(ts, DAY).cast("int"))
 
 
+def utc_instant(clock: str) -> Column:
+    """The instant at which clocks in UTC show a timestamp that has no zone."""
+    return F.concat(F.col(clock).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a day's week."""
     return F.trunc(day, "week")

@@ -28,9 +28,10 @@ def attribute_to_applications(estate: Estate, output: str, days: Days = ALL_DAYS
     Nothing is written unless each day's applications add up to that day's hosts.
     """
     estate = estate.during(days)
-    hosts = materialise(attribution.host_energy(estate))
-    footprint = attribution.application_footprint(estate, hosts)
-    check_conservation(hosts, footprint)
+    hosts, applications = attribution.hosts_and_applications(estate)
+    applications = materialise(applications)
+    check_conservation(hosts, applications)
+    footprint = attribution.footprint_of(estate, hosts, applications)
     return replace_days(footprint, f"{output}/application_footprint", days)
 
 

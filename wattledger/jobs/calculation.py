@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import ALL_DAYS, Days
+from wattledger.jobs.power_files import imported_readings
 from wattledger.operators import allocation, overheads, reports
 from wattledger.plans import calculation
-from wattledger.session import side_by_side
+from wattledger.session import materialise, side_by_side
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import read_days, replace_days
 
@@ -27,23 +28,29 @@ WORKLOAD_EMISSIONS_SCHEMA = """
     location_tco2e double, market_tco2e double"""
 
 
-def calculate_emissions(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
+def calculate_emissions(
+    estate: Estate, output: str, days: Days = ALL_DAYS, with_imports: bool = False
+) -> DataFrame:
     """Rebuild `days` in the five derived tables, and return their stored workload emissions.
 
     Other days are left alone. Each table is a function of the inputs alone, so a rerun after a
-    stop between two tables ends in the same state as one clean run.
+    stop between two tables ends in the same state as one clean run. With `with_imports`, the
+    readings that were imported into `output` count beside the estate's own.
     """
     estate = estate.during(days)
+    if with_imports:
+        imports = imported_readings(estate.spark, output, days)
+        estate = estate.with_tables(readings=estate["readings"].union(imports))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return replace_days(rows, f"{output}/{name}", days)
 
-    servers, split = side_by_side(
+    servers, split, weights = side_by_side(
         estate.spark,
         lambda: store(SERVER_ENERGY, calculation.server_energy(estate)),
         lambda: store("rated_power_split", overheads.rated_power_split(estate["servers"])),
+        lambda: materialise(calculation.vm_weights(estate)),
     )
-    weights = calculation.vm_weights(estate)
     workloads, pools = side_by_side(
         estate.spark,
         lambda: store("workload_energy", allocation.allocate_cluster_energy(servers, weights)),
@@ -52,9 +59,9 @@ def calculate_emissions(estate: Estate, output: str, days: Days = ALL_DAYS) -> D
     return store(WORKLOAD_EMISSIONS, calculation.emissions_of(estate, workloads, pools))
 
 
-def calculate_day(estate: Estate, output: str, day: date) -> DataFrame:
+def calculate_day(estate: Estate, output: str, day: date, with_imports: bool = False) -> DataFrame:
     """The scheduled run: rebuild one day in the five derived tables."""
-    return calculate_emissions(estate, output, Days.of([day]))
+    return calculate_emissions(estate, output, Days.of([day]), with_imports)
 
 
 def stored_server_energy(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.days import ALL_DAYS, ONE_DAY, Days
 from wattledger.functions.times import utc_day
@@ -14,9 +13,10 @@ from wattledger.plans import collection
 from wattledger.session import cached, side_by_side
 from wattledger.sources import filesystem, power_files
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import days_in, no_rows, replace_days, replace_table, stored_days
+from wattledger.sources.store import no_rows, read_days, replace_days, replace_table, stored_days
 from wattledger.sources.streams import append_by_day, run_streams
 
+POLL_TARGETS = "poll_targets"
 COLLECTED_CSV = "collected_csv"
 
 REGISTRY_SCHEMA = """
@@ -41,19 +41,21 @@ def refresh_poll_targets(estate: Estate, output: str, days: Days = ALL_DAYS) ->
         hosts = discovery.attach_devices(pages, lookups)
         targets, *_ = side_by_side(
             estate.spark,
-            lambda: store("poll_targets", discovery.resolve_endpoints(hosts)),
+            lambda: store(POLL_TARGETS, discovery.resolve_endpoints(hosts)),
             lambda: store("vm_services", discovery.vm_services(pages), "import_date"),
             lambda: store("inventory_problems", discovery.inventory_problems(pages, lookups)),
         )
     return targets
 
 
-def collect_power(estate: Estate, output: str) -> DataFrame:
+def collect_power(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Refresh the poll list, then append its hosts' new readings to CSV and failures to a table.
 
-    Each response file is taken exactly once, across reruns and stops. Returns the CSV as text.
+    `days` are those to refresh; responses of other days are held to the list as stored. Each
+    response file is taken exactly once, across reruns and stops. Returns the CSV as text.
     """
-    targets = refresh_poll_targets(estate, output)
+    refreshed = refresh_poll_targets(estate, output, days)
+    targets = read_days(estate.spark, f"{output}/{POLL_TARGETS}", refreshed.schema)
     responses = polling.listed_responses(estate.stream("poll_responses"), targets)
     readings = power_files.readings_as_text(polling.extract_power_metrics(responses))
     folder = f"{output}/{COLLECTED_CSV}"
@@ -74,11 +76,12 @@ def record_poll_failures(estate: Estate, output: str, days: Days = ALL_DAYS) ->
     return replace_days(dated, f"{output}/poll_failures", days).drop("period")
 
 
-def update_host_registry(estate: Estate, output: str) -> DataFrame:
+def update_host_registry(estate: Estate, output: str, days_per_step: int = 30) -> DataFrame:
     """Merge each day's refresh that is not yet in the host registry, and return the registry.
 
-    Every merge writes a new snapshot, `as_of` its day, and leaves the one before untouched. A run
-    resumes from the last complete snapshot.
+    A backlog is merged in order, `days_per_step` days at a time, with the same outcome as day by
+    day. Every step writes a new snapshot, `as_of` its last day, and leaves the one before
+    untouched. A run resumes from the last complete snapshot.
     """
     spark, table = estate.spark, f"{output}/host_registry"
 
@@ -92,8 +95,10 @@ def update_host_registry(estate: Estate, output: str) -> DataFrame:
             pending = estate.during(Days.between(day + ONE_DAY))
             break
 
-    with cached(collection.host_consoles(pending)) as hosts:
-        for day in days_in(pending["landed_files"].where(F.col("kind") == "server_page")):
-            merged = discovery.merge_refresh(registry, hosts.where(F.col("period") == day), day)
-            registry = replace_table(merged, snapshot(day))
+    backlog = collection.refresh_days(pending)
+    for start in range(0, len(backlog), days_per_step):
+        step = backlog[start : start + days_per_step]
+        listed = collection.host_consoles(estate.during(Days.of(step)))
+        merged = discovery.merge_refreshes(registry, listed, step[-1])
+        registry = replace_table(merged, snapshot(step[-1]))
     return registry

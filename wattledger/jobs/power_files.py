@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.days import ALL_DAYS, Days
 from wattledger.session import cached, scratch_folder, side_by_side
-from wattledger.sources import power_files
-from wattledger.sources.estate import Estate
-from wattledger.sources.landing import TextFolder, unpack
-from wattledger.sources.store import replace_table
+from wattledger.sources import filesystem, power_files
+from wattledger.sources.estate import Estate, read_table
+from wattledger.sources.landing import POWER_CSV, POWER_JSON, TextFolder, unpack
+from wattledger.sources.schemas import INPUT_SCHEMAS
+from wattledger.sources.store import no_rows, replace_table
 from wattledger.sources.streams import append_by_day, append_to, read_appended, run_streams
 
 IMPORTED_READINGS = "imported_readings"
@@ -23,10 +25,10 @@ def convert_power_json(estate: Estate, output: str, source: str | None = None) -
     spark, folder = estate.spark, f"{output}/converted_csv"
     if source is None:
         unpacked = f"{scratch_folder(spark, 'exports')}/json"
-        files = unpack(estate["landed_files"], "power_json", unpacked)
+        files = unpack(estate["landed_files"], POWER_JSON, unpacked)
     else:
         files = TextFolder(spark, source)
-    with cached(power_files.parse_power_json(files.read())) as exports:
+    with cached(power_files.parse_power_json(files.read_bodies())) as exports:
         unreadable = power_files.unreadable_exports(exports)
         side_by_side(
             spark,
@@ -43,10 +45,10 @@ def load_power_csv(estate: Estate, output: str, source: str | None = None) -> Da
     with their file and the reason. Returns all readings imported so far.
     """
     if source is None:
-        files = unpack(estate["landed_files"], "power_csv", f"{output}/landed_csv")
+        files = unpack(estate["landed_files"], POWER_CSV, f"{output}/landed_csv")
     else:
         files = TextFolder(estate.spark, source)
-    lines = power_files.parse_power_csv(files.stream())
+    lines = power_files.parse_power_csv(files.stream_lines())
     readings, table = power_files.good_lines(lines), f"{output}/{IMPORTED_READINGS}"
     run_streams(
         [
@@ -55,3 +57,11 @@ def load_power_csv(estate: Estate, output: str, source: str | None = None) -> Da
         ]
     )
     return read_appended(readings, table)
+
+
+def imported_readings(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The readings of `days` that earlier runs have imported, if any."""
+    table = f"{output}/{IMPORTED_READINGS}"
+    if not filesystem.exists(spark, table):
+        return no_rows(spark, INPUT_SCHEMAS["readings"])
+    return read_table(spark, "readings", table, days)

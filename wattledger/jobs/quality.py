@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.operators import quality
-from wattledger.session import materialise, side_by_side
+from wattledger.session import side_by_side
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import replace_days, replace_table
 
@@ -20,20 +18,16 @@ def validate_inputs(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataF
     """
     estate.check_schemas(quality.RULES)
     tables = {name: estate.during(days)[name] for name in quality.RULES}
-    offences = reduce(DataFrame.union, (quality.offending_rows(*table) for table in tables.items()))
-    return quality.validation_summary(tables, replace_table(offences, f"{output}/input_offences"))
+    offences = replace_table(quality.offending_rows(tables), f"{output}/input_offences")
+    return quality.validation_summary(tables, offences)
 
 
 def quarantine_readings(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rebuild `days` in the clean and the quarantined readings, and count each day's verdicts."""
-    judged = materialise(quality.judge_readings(estate.during(days)["readings"]))
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return replace_days(rows, f"{output}/{name}", days)
-
-    clean, quarantined = side_by_side(
+    clean, rejected = quality.judge_readings(estate.during(days)["readings"])
+    stored = side_by_side(
         estate.spark,
-        lambda: store("clean_readings", quality.clean_readings(judged)),
-        lambda: store("quarantined_readings", quality.quarantined_readings(judged)),
+        lambda: replace_days(clean, f"{output}/clean_readings", days),
+        lambda: replace_days(rejected, f"{output}/quarantined_readings", days),
     )
-    return quality.verdict_counts(clean, quarantined)
+    return quality.verdict_counts(*stored)

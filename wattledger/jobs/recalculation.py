@@ -14,9 +14,9 @@ from wattledger.jobs.collection import COLLECTED_CSV, collect_power
 from wattledger.jobs.power_files import IMPORTED_READINGS, load_power_csv
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.sources import filesystem
-from wattledger.sources.estate import Estate, read_table
+from wattledger.sources.estate import Estate
 from wattledger.sources.schemas import INPUT_SCHEMAS
-from wattledger.sources.store import days_in, read_batches, replace_table
+from wattledger.sources.store import days_in, no_rows, read_batches, replace_table
 from wattledger.sources.streams import checkpointed, parquet_stream, run_streams
 
 RESTATEMENT_SCHEMA = """
@@ -32,10 +32,10 @@ def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
     """
     collect_power(estate, output)
     load_power_csv(estate, output, f"{output}/{COLLECTED_CSV}")
+    unread = estate.with_tables(readings=no_rows(estate.spark, INPUT_SCHEMAS["readings"]))
 
     def calculate(arrivals: DataFrame, days: Days, batch_id: int) -> None:
-        imported = _imported_readings(estate, output, days)
-        calculate_emissions(estate.with_tables(readings=imported), output, days)
+        calculate_emissions(unread, output, days, with_imports=True)
 
     _for_new_imports(estate, output, "calculated_imports", calculate)
     return stored_emissions(estate.spark, output)
@@ -64,8 +64,7 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
         aside = f"{log}.before/batch={batch_id}"
         if not filesystem.is_complete(spark, aside):
             replace_table(before, aside)
-        readings = estate["readings"].unionByName(_imported_readings(estate, output, days))
-        calculate_emissions(estate.with_tables(readings=readings), output, days)
+        calculate_emissions(estate, output, days, with_imports=True)
         changes = spark.read.schema(before.schema).parquet(aside)
         replace_table(changes.join(stored(days, "after"), SERVER_DAY), f"{log}/batch={batch_id}")
 
@@ -73,11 +72,6 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
     return read_batches(spark, log, RESTATEMENT_SCHEMA)
 
 
-def _imported_readings(estate: Estate, output: str, days: Days) -> DataFrame:
-    readings = read_table(estate.spark, "readings", f"{output}/{IMPORTED_READINGS}")
-    return readings.where(days.cover_date("period")).drop("period")
-
-
 def _for_new_imports(
     estate: Estate, output: str, name: str, handle: Callable[[DataFrame, Days, int], None]
 ) -> None:

@@ -10,11 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero
-from wattledger.functions.times import month_start
+from wattledger.operators.energy import SERVER_DETAILS
 from wattledger.operators.keys import CLUSTER_DAY, SERVER_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.relational import childless, lookup, lookup_with_nulls
 from wattledger.operators.utilisation import attach_utilisation, with_power_factor
 
+SPLIT_FIGURES = (
+    "host_mwh",
+    "cluster_mwh",
+    "cpu_cores",
+    "cpu_util",
+    "pf",
+    "weight",
+    "cluster_weight",
+)
+
 
 def attach_cluster(vms: DataFrame, servers: DataFrame) -> DataFrame:
     """Add the `clustername` of each inventory row for the VM's host on that day."""
@@ -23,7 +33,7 @@ def attach_cluster(vms: DataFrame, servers: DataFrame) -> DataFrame:
 
 def vm_weights(vms: DataFrame, utilisation: DataFrame) -> DataFrame:
     """Add each VM's `cpu_util`, its `pf` and its `weight`, which is cores times power factor."""
-    scored = with_power_factor(attach_utilisation(vms, utilisation, F.col("vm_name")))
+    scored = with_power_factor(attach_utilisation(vms, utilisation, "vm_name"))
     return scored.withColumn("weight", F.col("cpu_cores") * F.col("pf"))
 
 
@@ -52,43 +62,55 @@ def cluster_totals(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def expand_workloads(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per host row and VM on it; a host without VMs keeps one row with no `vm_name`."""
-    return server_energy.join(weights.select(*SERVER_DAY, "vm_name", "weight"), SERVER_DAY, "left")
-
+def trace_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
+    """The rows of `allocate_cluster_energy`, each with the figures that its energy comes from.
 
-def allocate_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
-    """Give clustered VMs their weight's share of the cluster; other rows keep the host's energy."""
-    hosts = lookup(server_energy, cluster_totals(server_energy, weights), CLUSTER_DAY)
+    A host without VMs takes no part in the split, so it shows only its `host_mwh`.
+    """
+    own_energy = server_energy.withColumnRenamed("energy_mwh", "host_mwh")
+    hosts = lookup(own_energy, cluster_totals(server_energy, weights), CLUSTER_DAY)
+    # Unlike one left join, an inner join and an anti join can be split at a host with many VMs.
+    guests = weights.drop("clustername").join(hosts, SERVER_DAY)
+    bare = childless(own_energy, weights, SERVER_DAY)
     share = F.try_divide(F.col("cluster_mwh") * F.col("weight"), "cluster_weight")
-    energy = F.when(F.col("clustername").isNull(), F.col("energy_mwh")).otherwise(share)
-    return expand_workloads(hosts, weights).select(
-        "period",
-        "datacenter",
-        "type",
-        "clustername",
-        "servername",
-        "locationname",
-        "vm_name",
-        energy.alias("energy_mwh"),
+    energy = F.when(F.col("clustername").isNull(), F.col("host_mwh")).otherwise(share)
+    return guests.unionByName(bare, allowMissingColumns=True).select(
+        "period", *SERVER_DETAILS, "vm_name", *SPLIT_FIGURES, energy.alias("energy_mwh")
     )
 
 
+def allocate_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row per host row and VM on it, and one without `vm_name` for a host that has none.
+
+    In a cluster, a VM gets its weight's share of the cluster's energy and a bare host gets null.
+    Elsewhere every row gets the whole energy of its host.
+    """
+    return trace_cluster_energy(server_energy, weights).drop(*SPLIT_FIGURES)
+
+
+def placed_vms(vms: DataFrame) -> DataFrame:
+    """The VM rows that name both the VM and its host."""
+    return vms.where(F.col("servername").isNotNull() & F.col("vm_name").isNotNull())
+
+
 def vm_placements(vms: DataFrame) -> DataFrame:
-    """One row per day, host and VM, with the most `cpu_cores` listed there and never below 0."""
+    """One row per day, host and VM, with the most `cpu_cores` listed there and never below 0.
+
+    Further columns are kept; they must follow from those three.
+    """
     return (
-        vms.dropna(subset=["servername", "vm_name"])
-        .groupBy(*SERVER_DAY, "vm_name")
+        placed_vms(vms)
+        .groupBy(*(column for column in vms.columns if column != "cpu_cores"))
         .agg(F.greatest(F.max("cpu_cores"), F.lit(0.0)).alias("cpu_cores"))
     )
 
 
-def weighted_placements(vms: DataFrame, vm_load: DataFrame) -> DataFrame:
-    """The `weight` of each placement: its cores times the VM's power factor that month."""
-    placed = vm_placements(vms).withColumn("month_start", month_start("period"))
-    return lookup(placed, vm_load, ["month_start", "vm_name"], nulls_match=True).select(
-        *SERVER_DAY, "vm_name", (F.col("cpu_cores") * F.col("pf")).alias("weight")
-    )
+def weighted_placements(loaded_vms: DataFrame) -> DataFrame:
+    """The `weight` of each placement: its cores times the VM's `pf` that month."""
+    # With the month among its keys, the grouping reuses the shuffle that brought in the load.
+    rows = loaded_vms.select(*SERVER_DAY, "vm_name", "month_start", "pf", "cpu_cores")
+    weight = F.col("cpu_cores") * F.col("pf")
+    return vm_placements(rows).select(*SERVER_DAY, "vm_name", weight.alias("weight"))
 
 
 def allocate_pool_energy(host_energy: DataFrame, placements: DataFrame) -> DataFrame:
@@ -96,27 +118,21 @@ def allocate_pool_energy(host_energy: DataFrame, placements: DataFrame) -> DataF
 
     Hosts without VMs then have 0. In a pool without any weight, hosts keep their own energy.
     """
-    pool = [*CLUSTER_DAY, "standalone"]
-    hosts = host_energy.withColumn(
+    pool, rate = [*CLUSTER_DAY, "standalone"], F.col("mwh_per_weight")
+    carried = placements.groupBy(*SERVER_DAY).agg(F.sum("weight").alias("carried"))
+    hosts = host_energy.join(carried, SERVER_DAY, "left").withColumn(
         "standalone", F.when(F.col("clustername").isNull(), F.col("servername"))
     )
-    carried = placements.groupBy(*SERVER_DAY).agg(F.sum("weight").alias("weight"))
-    weighted_pools = (
-        hosts.join(carried, SERVER_DAY, "left")
-        .groupBy(*pool)
-        .agg(F.sum("energy_mwh").alias("pool_mwh"), F.sum("weight").alias("pool_weight"))
-        .where(F.col("pool_weight") > 0)
+    rates = hosts.groupBy(*pool).agg(
+        F.try_divide(F.sum("energy_mwh"), F.sum("carried")).alias("mwh_per_weight")
     )
-    pooled = lookup(hosts, weighted_pools, pool, nulls_match=True)
-    is_split = F.col("pool_weight").isNotNull()
-    guests = placements.withColumnsRenamed({"period": "vm_period", "servername": "vm_host"})
-    is_guest = (F.col("period") == F.col("vm_period")) & (F.col("servername") == F.col("vm_host"))
-    share = F.col("pool_mwh") * or_zero("weight") / F.col("pool_weight")
-    return pooled.join(guests, is_guest & is_split, "left").select(
-        *SERVER_DAY,
-        "vm_name",
-        "datacenter",
-        "type",
-        "clustername",
-        F.when(is_split, share).otherwise(F.col("energy_mwh")).alias("energy_mwh"),
+    # Every host is a candidate workload beside its VMs. That makes the join an inner one, in which
+    # Spark can split a host with very many VMs.
+    candidates = placements.unionByName(host_energy.select(*SERVER_DAY), allowMissingColumns=True)
+    is_split = rate.isNotNull() & F.col("carried").isNotNull()
+    energy = F.coalesce(rate * or_zero("weight"), "energy_mwh").alias("energy_mwh")
+    return (
+        lookup(candidates, lookup_with_nulls(hosts, rates, pool), SERVER_DAY, "inner")
+        .where(F.when(is_split, F.col("vm_name").isNotNull()).otherwise(F.col("vm_name").isNull()))
+        .select(*SERVER_DAY, "vm_name", "datacenter", "type", "clustername", energy)
     )

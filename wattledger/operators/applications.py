@@ -6,48 +6,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.emissions import with_emissions
-from wattledger.operators.keys import SITE_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY, SITE_DAY
+from wattledger.operators.relational import childless, lookup
 
-MACHINE_DAY = ["period", "host"]
 APPLICATION_DAY = [*SITE_DAY, "application"]
 
 
 def drop_infrastructure_services(app_instances: DataFrame) -> DataFrame:
     """Distinct instances, without the infrastructure services of machines that run other ones."""
-    instances = app_instances.dropna(subset=["host", "application"]).fillna(
-        {"is_infrastructure": False}
-    )
-    is_infrastructure = F.col("is_infrastructure")
-    ordinary = instances.where(~is_infrastructure)
-    busy_machines = ordinary.select(*MACHINE_DAY).distinct()
-    alone = lookup(instances.where(is_infrastructure), busy_machines, MACHINE_DAY, "left_anti")
+    instances = _named_instances(app_instances)
+    ordinary = instances.where(~F.col("is_infrastructure"))
+    alone = childless(instances.where("is_infrastructure"), ordinary, MACHINE_DAY)
     return ordinary.unionByName(alone).distinct()
 
 
-def allocate_to_applications(workloads: DataFrame, services: DataFrame) -> DataFrame:
-    """Divide each workload's energy equally among its applications and sum it per site and day.
+def machine_tenancy(app_instances: DataFrame) -> DataFrame:
+    """Per day and machine, the number of `tenants`: the applications that share its energy.
 
-    Energy of machines without an application goes to the null application, so none is lost.
+    Infrastructure services are tenants just where the machine runs `only_infrastructure`.
     """
-    machines = workloads.groupBy(*SITE_DAY, F.coalesce("vm_name", "servername").alias("host")).agg(
-        F.count("*").alias("machine_rows"), F.sum("energy_mwh").alias("machine_mwh")
+    ordinary = F.count_if("ordinary")
+    return (
+        _named_instances(app_instances)
+        .groupBy(*MACHINE_DAY, "application")
+        .agg(F.bool_or(~F.col("is_infrastructure")).alias("ordinary"))
+        .groupBy(*MACHINE_DAY)
+        .agg(
+            (ordinary == 0).alias("only_infrastructure"),
+            F.when(ordinary > 0, ordinary).otherwise(F.count("*")).alias("tenants"),
+        )
     )
-    sharers = services.groupBy(*MACHINE_DAY).agg(F.count_distinct("application").alias("sharers"))
-    portions = lookup(machines, sharers, MACHINE_DAY).withColumn(
-        "portion_mwh", F.col("machine_mwh") / F.coalesce("sharers", F.lit(1))
+
+
+def tenant_portions(workloads: DataFrame, tenancy: DataFrame) -> DataFrame:
+    """Each workload as a machine (`host`), with the `portion_mwh` that each of its tenants gets."""
+    machine = F.coalesce("vm_name", "servername").alias("host")
+    machines = workloads.select(*SERVER_DAY, "vm_name", "datacenter", "energy_mwh", machine)
+    portion = F.col("energy_mwh") / F.coalesce("tenants", F.lit(1))
+    return lookup(machines, tenancy, MACHINE_DAY).withColumn("portion_mwh", portion)
+
+
+def allocate_to_applications(portions: DataFrame, app_instances: DataFrame) -> DataFrame:
+    """Give each workload's portions to its tenants, and sum them per site and day.
+
+    Energy of machines without a tenant goes to the null application, so none is lost.
+    """
+    claims = (
+        _named_instances(app_instances)
+        .join(portions, MACHINE_DAY)
+        .where(F.col("only_infrastructure") | ~F.col("is_infrastructure"))
+        .unionByName(portions.where(F.col("tenants").isNull()), allowMissingColumns=True)
     )
-    # A portion counts once per machine, and an instance once however many machines list it. Two
+    # A portion counts once per workload, and an instance once however many machines list it. Two
     # grouping sets remove both kinds of repeat in one shuffle; each is null in the other's columns.
-    per_machine = [*APPLICATION_DAY, "host", "machine_rows", "portion_mwh"]
+    per_workload = [*APPLICATION_DAY, "servername", "vm_name", "portion_mwh"]
     per_instance = [*APPLICATION_DAY, "instance_id"]
     return (
-        portions.join(services, MACHINE_DAY, "left")
-        .groupingSets([per_machine, per_instance], *per_machine, "instance_id")
+        claims.groupingSets([per_workload, per_instance], *per_workload, "instance_id")
         .count()
         .groupBy(*APPLICATION_DAY)
         .agg(
-            F.sum("machine_rows").alias("workloads"),
+            F.count("servername").alias("workloads"),
             F.count("instance_id").alias("instances"),
             F.sum("portion_mwh").alias("energy_mwh"),
         )
@@ -67,6 +86,19 @@ def application_overheads(application_energy: DataFrame, gap: DataFrame) -> Data
     )
 
 
+def category_overheads(application_energy: DataFrame, type_gaps: DataFrame) -> DataFrame:
+    """Each application's part, by instance count, of its site's gap in each type of equipment."""
+    mapped = application_energy.where(F.col("application").isNotNull())
+    site_totals = mapped.groupBy(*SITE_DAY).agg(F.sum("instances").alias("site_instances"))
+    share = F.try_divide("instances", "site_instances")
+    return lookup(mapped, site_totals.join(type_gaps, SITE_DAY), SITE_DAY, "inner").select(
+        *APPLICATION_DAY,
+        "type",
+        share.alias("instance_share"),
+        (share * F.col("type_gap_mwh")).alias("overhead_mwh"),
+    )
+
+
 def application_footprint(application_energy: DataFrame, gap_and_factors: DataFrame) -> DataFrame:
     """Each application's energy, its overheads by instance count, and the emissions of both."""
     it_overhead, building_overhead = F.col("it_by_instances"), F.col("building_by_instances")
@@ -84,6 +116,11 @@ def application_footprint(application_energy: DataFrame, gap_and_factors: DataFr
     )
 
 
+def _named_instances(app_instances: DataFrame) -> DataFrame:
+    named = app_instances.where(F.col("host").isNotNull() & F.col("application").isNotNull())
+    return named.fillna({"is_infrastructure": False})
+
+
 def _share_overheads(application_energy: DataFrame, gap: DataFrame) -> DataFrame:
     # Unmapped energy belongs to no application and attracts no overhead.
     is_mapped = F.col("application").isNotNull()

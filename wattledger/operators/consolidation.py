@@ -12,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import or_zero
 from wattledger.functions.power import POWER_CURVE
 from wattledger.functions.solvers import drain_hosts
-from wattledger.functions.times import month_start, utc_day
+from wattledger.functions.times import utc_day
 from wattledger.operators.allocation import vm_placements
 from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.relational import lookup, lookup_with_nulls
 from wattledger.operators.utilisation import valid_samples
 from wattledger.session import materialise
 
@@ -41,14 +40,14 @@ def daily_peaks(cpu_samples: DataFrame) -> DataFrame:
     )
 
 
-def vm_activity(vms: DataFrame, vm_load: DataFrame, peaks: DataFrame) -> DataFrame:
+def vm_activity(loaded_vms: DataFrame, peaks: DataFrame) -> DataFrame:
     """Each placed VM's `cpu_cores` and `activity`: its cores times its peak, else its monthly load.
 
     Every VM is taken to keep at least one core one percent busy.
     """
-    placed = vm_placements(vms).withColumn("month_start", month_start("period"))
-    loaded = lookup(placed, vm_load, ["month_start", "vm_name"], nulls_match=True)
-    sampled = lookup(loaded, peaks.withColumnRenamed("servername", "vm_name"), ["period", "vm_name"])
+    columns = [*SERVER_DAY, "vm_name", "month_start", "cpu_util", "cpu_cores"]
+    vm_peaks = peaks.withColumnRenamed("servername", "vm_name")
+    sampled = lookup(vm_placements(loaded_vms.select(*columns)), vm_peaks, ["period", "vm_name"])
     percent = F.greatest(F.coalesce("peak_cpu", "cpu_util"), F.lit(1.0))
     activity = F.greatest("cpu_cores", F.lit(1.0)) * percent
     return sampled.select(*SERVER_DAY, "vm_name", "cpu_cores", activity.alias("activity"))
@@ -96,7 +95,7 @@ def consolidation_plan(
     def saving(per_mwh):
         return F.when(is_host & changes, F.col("idle_mwh") * per_mwh).otherwise(0.0)
 
-    return lookup(machines, steps, [*SERVER_DAY, "vm_name"], nulls_match=True).select(
+    return lookup_with_nulls(machines, steps, [*SERVER_DAY, "vm_name"]).select(
         *POOL,
         "servername",
         "vm_name",

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import or_zero
 from wattledger.functions.documents import only_string, unescape_surrogates, with_document
 from wattledger.operators.keys import CONSOLE_DAY
 from wattledger.operators.relational import first_per_key
+from wattledger.sources.landing import DEVICE_LOOKUP, SERVER_PAGE, of_kind
 
 SERVER_PAGE_SCHEMA = """array<struct<
     hostname: variant, type: struct<name: string>, lifeCycleState: struct<name: string>,
@@ -48,7 +48,7 @@ def parse_server_pages(landed_files: DataFrame) -> DataFrame:
 
     `server` is null for an unreadable page. A plan that does not use `source` does not parse it.
     """
-    pages = landed_files.where(F.col("kind") == "server_page")
+    pages = of_kind(landed_files, SERVER_PAGE)
     return with_document(pages, "body", SERVER_PAGE_SCHEMA).select(
         "path",
         "period",
@@ -60,7 +60,7 @@ def parse_server_pages(landed_files: DataFrame) -> DataFrame:
 
 def parse_device_lookups(landed_files: DataFrame) -> DataFrame:
     """One row per lookup, with the `devices` it found; they are null if it is unreadable."""
-    lookups = landed_files.where(F.col("kind") == "device")
+    lookups = of_kind(landed_files, DEVICE_LOOKUP)
     return with_document(lookups, "body", DEVICE_LOOKUP_SCHEMA).select(
         "path", "period", F.col("subject").alias("hostname"), F.col("document").alias("devices")
     )
@@ -186,24 +186,26 @@ def inventory_problems(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def merge_refresh(registry: DataFrame, listed: DataFrame, day: date) -> DataFrame:
-    """The host registry after one more day, on which the hosts in `listed` were seen.
+def merge_refreshes(registry: DataFrame, listed: DataFrame, last_day: date) -> DataFrame:
+    """The host registry after further refreshes, up to `last_day`, that `listed` these host-days.
 
-    Hosts that are missing that day stay, inactive. A failed lookup never erases a known console.
+    New hosts are inserted and known ones updated. Hosts that are missing on the last day stay,
+    inactive. The latest console wins, so a failed lookup never erases a known one.
     """
-    console = F.when(F.col("console_fqdn").isNotNull(), F.struct(*CONSOLE_DETAILS))
-    news = listed.select("hostname", F.lit(day).alias("seen"), console.alias("new_console"))
-    is_listed = F.col("seen").isNotNull()
-    return registry.join(news, "hostname", "full").select(
-        "hostname",
-        F.least("first_seen", "seen").alias("first_seen"),
-        F.greatest("last_seen", "seen").alias("last_seen"),
-        (
-            or_zero("days_listed")
-            + (is_listed & ~F.col("last_seen").eqNullSafe(F.col("seen"))).cast("bigint")
-        ).alias("days_listed"),
-        *(F.coalesce("new_console", console)[name].alias(name) for name in CONSOLE_DETAILS),
-        is_listed.alias("active"),
+    day = F.col("period")
+    sightings = listed.withColumns({"first_seen": day, "last_seen": day, "days_listed": F.lit(1)})
+    dated_console = F.struct("last_seen", *CONSOLE_DETAILS)
+    console = F.max(F.when(F.col("console_fqdn").isNotNull(), dated_console))
+    return (
+        registry.unionByName(sightings, allowMissingColumns=True)
+        .groupBy("hostname")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("days_listed").alias("days_listed"),
+            *(console[name].alias(name) for name in CONSOLE_DETAILS),
+            (F.max("last_seen") == last_day).alias("active"),
+        )
     )
 
 

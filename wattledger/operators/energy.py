@@ -7,80 +7,95 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero
 from wattledger.functions.power import daily_mwh, power_factor
-from wattledger.functions.times import month_start
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup
-from wattledger.operators.utilisation import attach_utilisation
+from wattledger.operators.utilisation import attach_utilisation, with_power_factor
 
 # The two origins of an energy figure.
 ACTUAL = "actual"
 RATED = "rated"
 
+SERVER_DETAILS = ("datacenter", "type", "clustername", "servername", "locationname")
+
 
 def is_actual() -> Column:
     """Whether a row's energy was measured."""
     return F.col("origin") == ACTUAL
 
 
+def actual_energy(servers: DataFrame, daily: DataFrame) -> DataFrame:
+    """The inventory rows with a measurement that day, and its energy over 24 hours."""
+    return lookup(servers, _measurements(daily), SERVER_DAY, "inner").select(
+        "period",
+        *SERVER_DETAILS,
+        "avg_watts",
+        "measured_minutes",
+        daily_mwh(F.col("avg_watts")).alias("energy_mwh"),
+    )
+
+
+def rated_energy(servers: DataFrame, daily: DataFrame, utilisation: DataFrame) -> DataFrame:
+    """The named inventory rows without a measurement, with their estimate and what it rests on."""
+    unmeasured = lookup(_named(servers), _measurements(daily), SERVER_DAY, "left_anti")
+    return with_power_factor(attach_utilisation(unmeasured, utilisation, "servername")).select(
+        "period",
+        *SERVER_DETAILS,
+        "watts",
+        "cpu_util",
+        "pf",
+        daily_mwh(F.col("pf") * F.col("watts")).alias("energy_mwh"),
+    )
+
+
 def server_energy(servers: DataFrame, daily: DataFrame, utilisation: DataFrame) -> DataFrame:
     """The energy of each named inventory row, as the daily calculation has it.
 
     A measured server's mean power is taken to last 24 hours, however few its readings. Any other
-    server is rated: nameplate power times the power factor of that month's utilisation.
+    server is rated: nameplate power times the power factor of that month's utilisation. These are
+    the rows of `actual_energy` and of `rated_energy`, from one pass over the inventory.
     """
-    measurements = daily.select(*SERVER_DAY, "avg_watts", "measured_minutes")
     measured = F.col("avg_watts").isNotNull()
-    rows = attach_utilisation(
-        lookup(servers.where(F.col("servername").isNotNull()), measurements, SERVER_DAY),
-        utilisation,
-        F.when(~measured, F.col("servername")),
-    )
+    rows = lookup(_named(servers), _measurements(daily), SERVER_DAY)
+    rows = attach_utilisation(rows, utilisation, "servername", only_if=~measured)
     rated_watts = power_factor(F.col("cpu_util")) * F.col("watts")
     return rows.select(
         "period",
         F.when(measured, ACTUAL).otherwise(RATED).alias("origin"),
-        "datacenter",
-        "type",
-        "clustername",
-        "servername",
-        "locationname",
+        *SERVER_DETAILS,
         F.coalesce("avg_watts", "watts").alias("avg_watts"),
         F.when(measured, F.col("measured_minutes")).otherwise(0.0).alias("measured_minutes"),
         daily_mwh(F.coalesce("avg_watts", rated_watts)).alias("energy_mwh"),
     )
 
 
-def rated_host_energy(hosts: DataFrame, host_load: DataFrame) -> DataFrame:
-    """Add to each host-day the `energy_mwh` that its rated power and monthly load suggest."""
-    return (
-        hosts.withColumn("month_start", month_start("period"))
-        .join(host_load, ["month_start", "servername"], "left")
-        .withColumns(
-            {
-                "origin": F.lit(RATED),
-                "energy_mwh": or_zero(daily_mwh(F.col("pf") * F.col("rated_watts"))),
-            }
-        )
-    )
+def with_rated_energy(hosts: DataFrame) -> DataFrame:
+    """Add the `energy_mwh` that a host-day's `rated_watts` and `pf` suggest, and its `origin`."""
+    estimate = or_zero(daily_mwh(F.col("pf") * F.col("rated_watts")))
+    return hosts.withColumns({"origin": F.lit(RATED), "energy_mwh": estimate})
 
 
-def host_energy(rated: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One energy per host-day: the sum over its reading intervals, else the rated estimate."""
-    measurements = intervals.select(*SERVER_DAY, F.col("energy_mwh").alias("measured_mwh"))
-    return rated.join(measurements, SERVER_DAY, "left").select(
+def host_energy(hosts: DataFrame) -> DataFrame:
+    """One energy per host-day: its `interval_mwh` where measured, else the rated estimate."""
+    return hosts.select(
         *SERVER_DAY,
         "datacenter",
         "type",
         "clustername",
         "rated_watts",
-        F.when(F.col("measured_mwh").isNotNull(), ACTUAL).otherwise(RATED).alias("origin"),
-        F.coalesce("measured_mwh", "energy_mwh").alias("energy_mwh"),
+        F.when(F.col("interval_mwh").isNotNull(), ACTUAL).otherwise(RATED).alias("origin"),
+        F.coalesce("interval_mwh", "energy_mwh").alias("energy_mwh"),
     )
 
 
+def plausible_watts() -> Column:
+    """A host-day's `avg_watts` if it is positive and within its `rated_watts`, else null."""
+    watts = F.col("avg_watts")
+    return F.when((watts > 0) & (watts <= F.col("rated_watts")), watts)
+
+
 def unmeasured_servers(servers: DataFrame, measured: DataFrame) -> DataFrame:
     """The listed server-days without a measurement, and when each server last had one."""
-    listed = servers.where(F.col("servername").isNotNull()).select(*SERVER_DAY).distinct()
+    listed = _named(servers).select(*SERVER_DAY).distinct()
     history = Window.partitionBy("servername").orderBy("period")
     return (
         listed.join(measured.withColumn("measured_on", F.col("period")), SERVER_DAY, "full")
@@ -92,12 +107,11 @@ def unmeasured_servers(servers: DataFrame, measured: DataFrame) -> DataFrame:
     )
 
 
-def compare_methods(rated: DataFrame, readings_by_day: DataFrame) -> DataFrame:
+def compare_methods(hosts: DataFrame) -> DataFrame:
     """Per hardware model, how far the rated method is from what measured hosts really used."""
     extrapolated, estimate = daily_mwh(F.col("avg_watts")), F.col("energy_mwh")
     return (
-        rated.where(F.col("rated_watts") > 0)
-        .join(readings_by_day.where(F.col("interval_mwh").isNotNull()), SERVER_DAY)
+        hosts.where((F.col("rated_watts") > 0) & F.col("interval_mwh").isNotNull())
         .groupBy("model")
         .agg(
             F.count("*").alias("host_days"),
@@ -110,3 +124,12 @@ def compare_methods(rated: DataFrame, readings_by_day: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _named(servers: DataFrame) -> DataFrame:
+    return servers.where(F.col("servername").isNotNull())
+
+
+def _measurements(daily: DataFrame) -> DataFrame:
+    measured = daily.where(F.col("avg_watts").isNotNull())
+    return measured.select(*SERVER_DAY, "avg_watts", "measured_minutes")

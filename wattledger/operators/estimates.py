@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.times import month_start, utc_day, week_start
 from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators.relational import lookup
 from wattledger.operators.telemetry import powered_readings
 
 PERCENTILES = {"p50_watts": 0.5, "p95_watts": 0.95, "p99_watts": 0.99}
 
 
-def power_percentiles(readings: DataFrame, hosts: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def power_percentiles(
+    readings: DataFrame, hosts: DataFrame, rank_error: float = 0.001
+) -> DataFrame:
     """The median and high percentiles of measured power per month and hardware model.
 
     Each is a real reading whose rank is off by at most `rank_error` of the group's size.
     """
     watts = F.col("averageconsumedwatts")
     quantiles = F.percentile_approx(watts, list(PERCENTILES.values()), int(1 / rank_error))
+    dated = powered_readings(readings).withColumn("period", utc_day("ts"))
     return (
-        powered_readings(readings)
-        .withColumn("period", utc_day("ts"))
-        .join(hosts, SERVER_DAY)
+        lookup(dated, hosts, SERVER_DAY, "inner")
         .groupBy(month_start("period").alias("month_start"), "model")
         .agg(
             F.count("*").alias("reading_count"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import first_per_key, lookup
+from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY
+from wattledger.operators.relational import expand, first_per_key
 
 # Of several inventory rows for a server-day, the one with the most watts counts, then the first
 # by these columns.
@@ -22,9 +22,20 @@ def distinct_hosts(servers: DataFrame) -> DataFrame:
     return first_per_key(servers.where(F.col("servername").isNotNull()), SERVER_DAY, order)
 
 
-def attach_rated_power(hosts: DataFrame, hardware: DataFrame) -> DataFrame:
-    """Give hosts their `model` and `rated_watts`: the register's figure, else the nameplate's."""
-    return hosts.join(hardware, "hardware_key", "left").select(
+def attach_rated_power(servers: DataFrame, hardware: DataFrame) -> DataFrame:
+    """Add each server's `model` and `rated_watts`: the register's figure, else the nameplate's."""
+    return servers.join(hardware, "hardware_key", "left").select(
+        *servers.columns, "model", F.coalesce("max_watts", "watts").alias("rated_watts")
+    )
+
+
+def rated_hosts(servers: DataFrame, hardware: DataFrame) -> DataFrame:
+    """One row per day and host, with its model and rated power.
+
+    The choice among repeated rows comes last, so that a following join on day and server needs no
+    shuffle of its own.
+    """
+    return distinct_hosts(attach_rated_power(servers, hardware)).select(
         *SERVER_DAY,
         "datacenter",
         "locationname",
@@ -32,7 +43,7 @@ def attach_rated_power(hosts: DataFrame, hardware: DataFrame) -> DataFrame:
         "clustername",
         "hardware_key",
         "model",
-        F.coalesce("max_watts", "watts").alias("rated_watts"),
+        "rated_watts",
     )
 
 
@@ -46,12 +57,12 @@ def estate_map(
     bare = hosts.select("period", "hardware_key", "model", "servername")
     guests = vms.select(*SERVER_DAY, "vm_name").dropna().distinct()
     machines = (
-        bare.join(guests, SERVER_DAY)
+        guests.join(bare, SERVER_DAY)
         .unionByName(bare, allowMissingColumns=True)
         .withColumn("host", F.coalesce("vm_name", "servername"))
     )
     instances = app_instances.select("period", "host", "application", "instance_id").distinct()
-    in_use = machines.join(instances, ["period", "host"], "left").select(
+    in_use = expand(machines, instances, MACHINE_DAY).select(
         *bare.columns, "vm_name", "application", "instance_id"
     )
     spare = hardware.join(bare.select("hardware_key").distinct(), "hardware_key", "left_anti")

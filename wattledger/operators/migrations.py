@@ -42,7 +42,7 @@ def migration_domains(vms: DataFrame, servers: DataFrame) -> DataFrame:
     stays = vms.select("vm_name", "servername").dropna().distinct()
     # Linking each host of a VM to one of them connects them all, without listing their pairs.
     anchors = stays.groupBy("vm_name").agg(F.min("servername").alias("anchor"))
-    links = lookup(stays, anchors, ["vm_name"], nulls_match=True).select("servername", "anchor")
+    links = lookup(stays, anchors, ["vm_name"]).select("servername", "anchor")
     hosts = (
         vms.select("servername")
         .dropna()
@@ -60,7 +60,7 @@ def migration_domains(vms: DataFrame, servers: DataFrame) -> DataFrame:
         F.min("servername").alias("domain_name"), F.count("*").alias("host_count")
     )
     described = domains.join(clusters, "component")
-    return lookup(hosts, described, ["component"], nulls_match=True).drop("component")
+    return lookup(hosts, described, ["component"]).drop("component")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

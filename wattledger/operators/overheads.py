@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, without_noise
 from wattledger.operators.keys import SITE_DAY, SITE_TYPE_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.relational import lookup_with_nulls
 
 
 def rated_power_split(servers: DataFrame) -> DataFrame:
     """Each equipment type's nameplate `watts` and its share of the site's, per day."""
-    # The window sees one row per equipment type, not the servers of the site.
-    site_watts = F.sum("watts").over(Window.partitionBy(*SITE_DAY))
-    return (
-        servers.groupBy(*SITE_TYPE_DAY)
-        .agg(F.sum("watts").alias("watts"))
-        .withColumn("site_watts", F.when(F.col("datacenter").isNotNull(), site_watts))
-        .withColumn("type_share", F.try_divide("watts", "site_watts"))
-    )
+    return _with_type_share(servers.groupBy(*SITE_TYPE_DAY).agg(F.sum("watts").alias("watts")))
 
 
 def bottom_up_by_type(server_energy: DataFrame) -> DataFrame:
@@ -52,7 +45,8 @@ def overhead_pools(meters: DataFrame, server_energy: DataFrame, split: DataFrame
 def allocate_overheads(workloads: DataFrame, pools: DataFrame) -> DataFrame:
     """Add each workload's share of both pools, its `total_mwh` and the pool's `country`."""
     energy, share = F.col("energy_mwh"), F.try_divide("energy_mwh", "group_mwh")
-    it_overhead, building_overhead = share * F.col("it_pool_mwh"), share * F.col("building_pool_mwh")
+    it_overhead = share * F.col("it_pool_mwh")
+    building_overhead = share * F.col("building_pool_mwh")
     located_pools = pools.withColumnRenamed("locationname", "country")
     return workloads.join(located_pools, SITE_TYPE_DAY, "left").select(
         *workloads.columns,
@@ -71,15 +65,24 @@ def allocate_metered_energy(
 
     The workloads gain `workload_share`, `total_mwh` and the columns of their row in `site_days`.
     """
-    rated = host_energy.withColumn("watts", or_zero("rated_watts"))
-    type_shares = rated_power_split(rated).select(*SITE_TYPE_DAY, "type_share")
-    group_energy = workloads.groupBy(*SITE_TYPE_DAY).agg(F.sum("energy_mwh").alias("group_mwh"))
-    groups = lookup(
-        group_energy, type_shares.join(site_days, SITE_DAY), SITE_TYPE_DAY, nulls_match=True
+    # Both sums are taken in one grouping, which spares a join on keys that may be null.
+    parts = host_energy.select(*SITE_TYPE_DAY, or_zero("rated_watts").alias("watts")).unionByName(
+        workloads.select(*SITE_TYPE_DAY, "energy_mwh"), allowMissingColumns=True
+    )
+    sums = parts.groupBy(*SITE_TYPE_DAY).agg(
+        F.sum("watts").alias("watts"), F.sum("energy_mwh").alias("group_mwh")
     )
+    groups = _with_type_share(sums).join(site_days, SITE_DAY, "left")
     metered = F.col("it_energy") + F.col("building_energy")
     return (
-        lookup(workloads, groups, SITE_TYPE_DAY, nulls_match=True)
+        lookup_with_nulls(workloads, groups, SITE_TYPE_DAY)
         .withColumn("workload_share", F.try_divide("energy_mwh", "group_mwh"))
         .withColumn("total_mwh", F.col("workload_share") * F.col("type_share") * metered)
     )
+
+
+def _with_type_share(types: DataFrame) -> DataFrame:
+    # The window sees one row per equipment type, not the servers of the site.
+    site_watts = F.sum("watts").over(Window.partitionBy(*SITE_DAY))
+    capacities = types.withColumn("site_watts", F.when(F.col("datacenter").isNotNull(), site_watts))
+    return capacities.withColumn("type_share", F.try_divide("watts", "site_watts"))

@@ -27,8 +27,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
     A redirect, or a valid answer without metrics, gives no reading and yet is no failure.
     """
-    status = F.col("status")
-    succeeded = status.between(200, 299)
+    status, succeeded = F.col("status"), _succeeded()
     unreadable = succeeded & F.col("document").isNull()
     return (
         with_document(responses, F.when(succeeded, F.col("body")), POWER_RESOURCE_SCHEMA)
@@ -49,7 +48,7 @@ def extract_power_metrics(responses: DataFrame) -> DataFrame:
         return or_zero(toward_zero(parse_decimal(F.col("metrics")[field]))).alias(field.lower())
 
     return (
-        classify_responses(responses)
+        classify_responses(responses.where(_succeeded()))
         .where(F.col("metrics").isNotNull())
         .select(
             F.col("collected_at").alias("ts"),
@@ -159,3 +158,7 @@ def poll_outages(responses: DataFrame, least_polls: int = 3) -> DataFrame:
         .where(F.col("failed_polls") >= least_polls)
         .select("hostname", "started_at", "last_failed_at", "failed_polls", "recovered_at")
     )
+
+
+def _succeeded() -> Column:
+    return F.col("status").between(200, 299)

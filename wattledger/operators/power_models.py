@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.arithmetic import array_sum, or_zero
 from wattledger.functions.power import curve_step, daily_mwh
 from wattledger.functions.times import is_weekend, utc_day
+from wattledger.operators.energy import plausible_watts
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup
 
@@ -22,11 +23,8 @@ TEST_DEVICE_MODULUS = 5
 def training_pairs(pairs: DataFrame, hosts: DataFrame) -> DataFrame:
     """The pairs of load and power whose watts are possible for the host, with its description."""
     watts = F.col("watts")
-    return (
-        pairs.withColumn("period", utc_day("ts"))
-        .join(hosts, SERVER_DAY)
-        .where((watts > 0) & (watts <= F.col("rated_watts")))
-    )
+    described = lookup(pairs.withColumn("period", utc_day("ts")), hosts, SERVER_DAY, "inner")
+    return described.where((watts > 0) & (watts <= F.col("rated_watts")))
 
 
 def model_power_regression(training: DataFrame, least_pairs: int = 30) -> DataFrame:
@@ -109,27 +107,22 @@ def apply_power_curve(rated: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
-def label_host_days(rated: DataFrame, daily: DataFrame) -> DataFrame:
+def label_host_days(hosts: DataFrame) -> DataFrame:
     """Host-days with a rating, their `measured_watts` where plausible, and their `role`."""
-    watts, rating = F.col("avg_watts"), F.col("rated_watts")
-    measured = F.when((watts > 0) & (watts <= rating), watts)
+    measured, rating = plausible_watts(), F.col("rated_watts")
     role = (
         F.when(measured.isNull(), "unmeasured")
         .when(F.col("hardware_key") % TEST_DEVICE_MODULUS == 0, "test")
         .otherwise("train")
     )
-    return (
-        rated.where(rating > 0)
-        .join(daily, SERVER_DAY, "left")
-        .select(
-            *SERVER_DAY,
-            role.alias("role"),
-            measured.alias("measured_watts"),
-            (rating * F.col("pf")).alias("baseline_watts"),
-            "model",
-            "rated_watts",
-            "cpu_util",
-        )
+    return hosts.where(rating > 0).select(
+        *SERVER_DAY,
+        role.alias("role"),
+        measured.alias("measured_watts"),
+        (rating * F.col("pf")).alias("baseline_watts"),
+        "model",
+        "rated_watts",
+        "cpu_util",
     )
 
 

@@ -1,8 +1,13 @@
-"""Checks that find the rows which would silently distort the calculation."""
+"""Checks that find the rows which would silently distort the calculation.
+
+Nearly all rows are sound, so whole rows are compared only where a key may be repeated. Those keys
+are found first, by shuffling nothing but a hash of each.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -11,68 +16,82 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, sum_where
 from wattledger.functions.power import daily_mwh
-from wattledger.functions.times import utc_day
+from wattledger.functions.times import month_start, utc_day
 from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import lookup, repeat_rows
+from wattledger.operators.relational import lookup, lookup_with_nulls, repeat_rows
+from wattledger.session import materialise
+
+
+@dataclass(frozen=True)
+class Rule:
+    """An input table's intended key, and the measures that must be present and not negative."""
+
+    key: tuple[str, ...]
+    measures: tuple[str, ...]
+    monthly: bool = False
+
 
-# Each input of the daily calculation: its intended key, and the measures that must be present
-# and not negative.
 RULES = {
-    "readings": (("ts", "servername"), ("averageconsumedwatts",)),
-    "servers": (("period", "servername"), ("watts",)),
-    "vms": (("period", "vm_name"), ("cpu_cores",)),
-    "utilisation": (("trunc(period, 'month')", "servername"), ("cpu_util",)),
-    "meters": (("period", "datacenter"), ("building_energy", "it_energy")),
-    "factors": (("country",), ("loc_m", "mar_m")),
+    "readings": Rule(("ts", "servername"), ("averageconsumedwatts",)),
+    "servers": Rule(("period", "servername"), ("watts",)),
+    "vms": Rule(("period", "vm_name"), ("cpu_cores",)),
+    "utilisation": Rule(("period", "servername"), ("cpu_util",), monthly=True),
+    "meters": Rule(("period", "datacenter"), ("building_energy", "it_energy")),
+    "factors": Rule(("country",), ("loc_m", "mar_m")),
 }
 HIGHEST_VALUES = {"cpu_util": 100}
+READING_KEY = RULES["readings"].key
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def mark_repeats(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """Add `may_repeat`: whether another row has the same `key_hash`."""
+    hashed = rows.withColumn("_hash", key_hash)
+    repeated = materialise(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    may_repeat = F.col("count").isNotNull().alias("may_repeat")
+    return hashed.join(repeated, "_hash", "left").select(*rows.columns, may_repeat)
+
+
 def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct row with its `row_count` and whether another row `conflicts` on its key."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-    # Testing the counts as well keeps both readers of `counted` alike, so they share its shuffle.
-    contested = (
-        counted.groupBy(*key)
-        .agg((F.sum("row_count") > F.max("row_count")).alias("contested"))
-        .where("contested")
-    )
-    conflicts = F.col("contested").isNotNull() & ~_any_null(key)
-    return (
-        lookup(counted, contested, key, nulls_match=True)
-        .withColumn("conflicts", conflicts)
-        .drop("contested")
-    )
+    """Each distinct row with its `row_count`, and whether a different row `shares_key` with it."""
+    counted = materialise(rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")))
+    shared = counted.groupBy(*key).agg((F.count("*") > 1).alias("shares_key")).where("shares_key")
+    return lookup_with_nulls(counted, shared, key).fillna({"shares_key": False})
 
 
-def offending_rows(name: str, rows: DataFrame) -> DataFrame:
-    """One row per distinct row of an input table and `reason` why it offends.
+def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per distinct row of the input tables and `reason` why it offends.
 
     The key and the row are JSON text. `row_count` says how often the row occurs; under the reason
     'copy' it leaves out the one original.
     """
-    key_expressions, measures = RULES[name]
-    key = {f"key_{number}": F.expr(text) for number, text in enumerate(key_expressions, 1)}
+    everything = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (_examined(name, rows) for name, rows in tables.items()),
+    )
+
+    def as_json(part: str) -> Column:
+        return F.coalesce(*(_as_json(F.col(name)[part]) for name in tables)).alias(part)
+
+    suspects = (
+        mark_repeats(everything, F.col("key_hash"))
+        .where(F.col("may_repeat") | F.col("null_key") | F.col("bad_value"))
+        .select("table_name", as_json("key"), as_json("row"), "null_key", "bad_value")
+    )
     reasons = {
-        "null_key": _any_null(key),
+        "null_key": F.col("null_key"),
         "copy": F.col("row_count") > 1,
-        "conflicting_key": F.col("conflicts"),
-        "bad_value": reduce(or_, map(_is_bad, measures)),
+        "conflicting_key": F.col("shares_key") & ~F.col("null_key"),
+        "bad_value": F.col("bad_value"),
     }
-    found = F.array_compact(F.array(*(F.when(test, reason) for reason, test in reasons.items())))
+    found = F.array(*(F.when(test, reason) for reason, test in reasons.items()))
+    occurrences = F.col("row_count") - (F.col("reason") == "copy").cast("int")
     return (
-        distinct_rows(rows.withColumns(key), list(key))
-        .where(reduce(or_, reasons.values()))
+        distinct_rows(suspects, ["table_name", "key"])
         .withColumn("reason", F.explode(found))
-        .select(
-            F.lit(name).alias("table_name"),
-            "reason",
-            _as_json(key).alias("key"),
-            _as_json(rows.columns).alias("row"),
-            (F.col("row_count") - (F.col("reason") == "copy").cast("int")).alias("row_count"),
-        )
+        .where(F.col("reason").isNotNull())
+        .select("table_name", "reason", "key", "row", occurrences.alias("row_count"))
     )
 
 
@@ -99,33 +118,37 @@ def validation_summary(tables: Mapping[str, DataFrame], offences: DataFrame) ->
     )
 
 
-def judge_readings(readings: DataFrame) -> DataFrame:
-    """Each distinct reading with its `row_count`, its `period` and the first `verdict` to apply."""
+def judge_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trustworthy readings, once each, and all others with the first `verdict` to apply.
+
+    Both gain their `period`. All but one of a set of equal rows have the verdict 'copy'.
+    """
     watts = F.col("averageconsumedwatts")
     out_of_range = (watts < F.col("minconsumedwatts")) | (watts > F.col("maxconsumedwatts"))
-    verdict = (
-        F.when(F.col("servername").isNull(), "no_name")
-        .when(F.col("conflicts"), "conflict")
-        .when(or_zero(watts) <= 0, "no_power")
-        .when(out_of_range, "bad_range")
-        .when(or_zero("intervalinmin") <= 0, "bad_interval")
-        .otherwise("ok")
-    )
-    return distinct_rows(readings, ["ts", "servername"]).select(
-        *readings.columns, "row_count", verdict.alias("verdict"), utc_day("ts").alias("period")
-    )
-
-
-def clean_readings(judged: DataFrame) -> DataFrame:
-    """The trustworthy readings, once each."""
-    return judged.where(F.col("verdict") == "ok").drop("row_count", "verdict")
 
+    def verdict(shares_key: Column) -> Column:
+        return (
+            F.when(F.col("servername").isNull(), "no_name")
+            .when(shares_key, "conflict")
+            .when(or_zero(watts) <= 0, "no_power")
+            .when(out_of_range, "bad_range")
+            .when(or_zero("intervalinmin") <= 0, "bad_interval")
+            .otherwise("ok")
+        )
 
-def quarantined_readings(judged: DataFrame) -> DataFrame:
-    """Every other reading with its verdict, which is 'copy' for all but one of equal rows."""
-    copies = judged.withColumns({"verdict": F.lit("copy"), "row_count": F.col("row_count") - 1})
-    rejected = judged.where(F.col("verdict") != "ok").drop("row_count")
-    return rejected.unionByName(repeat_rows(copies, "row_count"))
+    dated = readings.withColumn("period", utc_day("ts"))
+    marked = mark_repeats(dated, F.xxhash64(*READING_KEY))
+    beyond_doubt = ~F.col("may_repeat") & (verdict(F.lit(False)) == "ok")
+    doubtful = distinct_rows(marked.where(~beyond_doubt).select(*dated.columns), READING_KEY)
+    originals = doubtful.select(*dated.columns, verdict(F.col("shares_key")).alias("verdict"))
+    copies = doubtful.select(
+        *dated.columns, F.lit("copy").alias("verdict"), (F.col("row_count") - 1).alias("copies")
+    )
+    is_ok = F.col("verdict") == "ok"
+    return (
+        marked.where(beyond_doubt).drop("may_repeat").union(originals.where(is_ok).drop("verdict")),
+        originals.where(~is_ok).union(repeat_rows(copies, "copies")),
+    )
 
 
 def verdict_counts(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -147,20 +170,20 @@ def orphan_readings(daily: DataFrame, servers: DataFrame) -> DataFrame:
     """
     listed = servers.select(*SERVER_DAY).distinct()
     ever_listed = servers.select("servername", F.lit(True).alias("ever_listed")).distinct()
-    suggestions = listed.select(
-        "period", F.col("servername").alias("tidy"), F.col("servername").alias("suggested_name")
+    suggestions = listed.toDF("period", "tidy").withColumn("suggested_name", F.col("tidy"))
+    lower_case = F.translate(F.trim("servername"), UPPER_CASE, UPPER_CASE.lower())
+    orphans = (
+        daily.where(F.col("servername").isNotNull() & F.col("avg_watts").isNotNull())
+        .join(listed, SERVER_DAY, "left_anti")
+        .withColumn("tidy", F.substring_index(lower_case, ".", 1))
     )
-    tidy = F.substring_index(F.translate(F.trim("servername"), UPPER_CASE, UPPER_CASE.lower()), ".", 1)
     reason = (
         F.when(F.col("suggested_name").isNotNull(), "misspelt")
         .when(F.col("ever_listed"), "other_days")
         .otherwise("unknown")
     )
     return (
-        daily.dropna(subset=["servername", "avg_watts"])
-        .join(listed, SERVER_DAY, "left_anti")
-        .withColumn("tidy", tidy)
-        .join(suggestions, ["period", "tidy"], "left")
+        lookup(orphans, suggestions, ["period", "tidy"])
         .join(ever_listed, "servername", "left")
         .select(
             *SERVER_DAY,
@@ -172,8 +195,25 @@ def orphan_readings(daily: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
-def _any_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(column).isNull() for column in columns))
+def _examined(name: str, rows: DataFrame) -> DataFrame:
+    """What each row shows by itself. Its `key` and `row` go in a column named after the table."""
+    rule = RULES[name]
+    key = [
+        month_start(part).alias(part) if rule.monthly and part == "period" else F.col(part)
+        for part in rule.key
+    ]
+    # Adding 0 makes -0.0 and 0.0, which are equal, the same text too.
+    values = [
+        (F.col(column) + 0 if kind == "double" else F.col(column)).alias(column)
+        for column, kind in rows.dtypes
+    ]
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.xxhash64(F.lit(name), *key).alias("key_hash"),
+        reduce(or_, (F.col(part).isNull() for part in rule.key)).alias("null_key"),
+        reduce(or_, map(_is_bad, rule.measures)).alias("bad_value"),
+        F.struct(F.struct(*key).alias("key"), F.struct(*values).alias("row")).alias(name),
+    )
 
 
 def _is_bad(measure: str) -> Column:
@@ -182,10 +222,10 @@ def _is_bad(measure: str) -> Column:
     return value.isNull() | (value < 0) | too_high
 
 
-def _as_json(columns: Sequence[str]) -> Column:
+def _as_json(fields: Column) -> Column:
     options = {
         "ignoreNullFields": "false",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",
     }
-    return F.to_json(F.struct(*columns), options)
+    return F.to_json(fields, options)

@@ -9,27 +9,58 @@ from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
 
+# No more keys than this can each hold a thousandth of the rows.
+HOT_KEYS = 1000
+TASKS_PER_CORE = 4
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that was aggregated by `keys`, so that a hot key can be split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     plain join would reuse the aggregate's partitioning instead and leave a huge site or cluster
-    to one task. Null-safe keys hash differently, which gives the table a shuffle of its own.
-    A table that turns out to be small is still broadcast.
+    to one task. Recomputing a key gives the table a shuffle of its own. A table that turns out to
+    be small is still broadcast.
     """
-    if not nulls_match:
-        table = table.dropna(subset=list(keys))
+    first = keys[0]
+    return rows.join(table.withColumn(first, F.greatest(first, first)), list(keys), how)
+
+
+def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which a null key matches a null key."""
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
+
+
+def childless(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parents whose keys no child has."""
+    return lookup(parents, children.select(*keys).distinct(), keys, "left_anti")
+
+
+def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per parent and child, and one for each parent without children.
+
+    That is a left join, but Spark cannot split a hot key on the right of one. It can in an inner
+    join, so the childless parents are found apart. Both inputs are read twice.
+    """
+    families = lookup(children, parents, keys, "inner")
+    return families.unionByName(childless(parents, children, keys), allowMissingColumns=True)
+
+
+def shard_count(rows: DataFrame, key: Column) -> Column:
+    """The number of tasks that a `key` needs for its share of `rows`; 1 for all but hot keys.
+
+    Hot keys are found with a frequent-items sketch, in one pass and without shuffling any rows.
+    """
+    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    frequent = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
+    fair = F.col("fair_rows")
+    hot = F.filter("frequent", lambda found: found["count"] > fair)
+    needs = F.transform(hot, lambda found: F.struct(found["item"], F.ceil(found["count"] / fair)))
+    summary = rows.agg(frequent.alias("frequent"), (F.count("*") / tasks).alias("fair_rows"))
+    shards = summary.select(F.map_from_entries(needs)).scalar()
+    return F.coalesce(F.try_element_at(shards, key), F.lit(1))
 
 
 def top_per_key(

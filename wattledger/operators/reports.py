@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,31 +18,29 @@ from wattledger.operators.utilisation import valid_samples
 
 FOOTPRINT = ("total_mwh", "location_tco2e", "market_tco2e")
 
+# The levels of the dashboard table below the estate, and the column that each adds.
+PLACE_LEVELS = {"site": "datacenter", "cluster": "clustername", "server": "servername"}
+
 # A machine is idle on the lowest step of the power curve.
 IDLE_CPU = POWER_CURVE[0][0]
 
 
-def footprint_report(workload_emissions: DataFrame) -> DataFrame:
-    """Monthly totals for the estate and by site, cluster and server.
+def footprint_report(emissions: DataFrame, levels: Mapping[str, str] = PLACE_LEVELS) -> DataFrame:
+    """Monthly totals for the estate and at each of the `levels` below it.
 
     `level` tells a subtotal from a row whose site or cluster really is null.
     """
-    places = ["datacenter", "clustername", "servername"]
+    columns = list(levels.values())
     measures = ["workload_rows", "energy_mwh", *FOOTPRINT]
-    level = (
-        F.when(F.grouping("datacenter") == 1, "estate")
-        .when(F.grouping("clustername") == 1, "site")
-        .when(F.grouping("servername") == 1, "cluster")
-        .otherwise("server")
-    )
-    levels = [["month_start", *places[:depth]] for depth in range(len(places) + 1)]
+    groupings = [["month_start", *columns[:depth]] for depth in range(len(columns) + 1)]
+    depth = len(columns) - F.bit_count(F.grouping_id())
     return (
-        # Summing per server first spares the fourfold expansion of every workload-day.
-        workload_emissions.groupBy(month_start("period").alias("month_start"), *places)
+        # Summing at the lowest level first spares copying every workload-day into each level.
+        emissions.groupBy(month_start("period").alias("month_start"), *columns)
         .agg(F.count("*").alias("workload_rows"), *_sums("energy_mwh", *FOOTPRINT))
-        .groupingSets(levels, "month_start", *places)
-        .agg(level.alias("level"), *_sums(*measures))
-        .select("month_start", "level", *places, *measures)
+        .groupingSets(groupings, "month_start", *columns)
+        .agg(F.lit(["estate", *levels])[depth].alias("level"), *_sums(*measures))
+        .select("month_start", "level", *columns, *measures)
     )
 
 
@@ -149,7 +149,7 @@ def service_emissions(workload_emissions: DataFrame, memberships: DataFrame) ->
     footprints = workload_emissions.groupBy(*vm_day).agg(*_sums(*FOOTPRINT))
     sharers = memberships.groupBy(*vm_day).agg(F.count("*").alias("sharers"))
     return (
-        lookup(memberships, footprints.join(sharers, vm_day), vm_day, "inner", nulls_match=True)
+        lookup(memberships, footprints.join(sharers, vm_day), vm_day, "inner")
         .groupBy("period", "service")
         .agg(
             F.count("*").alias("vm_count"),
@@ -160,6 +160,7 @@ def service_emissions(workload_emissions: DataFrame, memberships: DataFrame) ->
 
 def top_emitting_applications(application_footprint: DataFrame, count: int = 20) -> DataFrame:
     """Each month's `count` applications with the most location-based emissions, and their share."""
+    key, measures = ["month_start", "application"], ["site_count", "total_mwh", "location_tco2e"]
     monthly = (
         _attributed(application_footprint)
         .groupBy(month_start("period").alias("month_start"), "application")
@@ -168,22 +169,22 @@ def top_emitting_applications(application_footprint: DataFrame, count: int = 20)
             *_sums("total_mwh", "location_tco2e"),
         )
     )
-    # One row per calendar month, however large the estate.
-    totals = F.broadcast(monthly.groupBy("month_start").agg(F.sum("location_tco2e").alias("all")))
+    # The month's total joins the ranking under a null name and leads it, so one pass is enough.
+    with_totals = monthly.groupingSets([key, ["month_start"]], *key).agg(*_sums(*measures))
+    is_total = F.col("application").isNull()
     # Nine decimals keep the order of summation from deciding between equal emitters.
-    order = [F.round("location_tco2e", 9).desc(), "application"]
+    order = [is_total.desc(), F.round("location_tco2e", 9).desc(), "application"]
+    total = F.max(F.when(is_total, F.col("location_tco2e"))).over(Window.partitionBy("month_start"))
     return (
-        top_per_key(monthly, ["month_start"], order, count)
-        .join(totals, "month_start")
+        top_per_key(with_totals, ["month_start"], order, count + 1)
         .select(
             "month_start",
-            "position",
+            (F.col("position") - 1).alias("position"),
             "application",
-            "site_count",
-            "total_mwh",
-            "location_tco2e",
-            F.try_divide("location_tco2e", "all").alias("month_share"),
+            *measures,
+            F.try_divide("location_tco2e", total).alias("month_share"),
         )
+        .where(~is_total)
     )
 
 

@@ -1,7 +1,7 @@
 """Power readings condensed to days and time slots.
 
-Every operator here aggregates before it shuffles, so an over-polled server costs no more than its
-scan. Windows only ever see one row per server and slot or day.
+An over-polled server is condensed before any window sees it: those only ever get one row per
+server and slot or day.
 """
 
 from __future__ import annotations
@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.power import interval_mwh
-from wattledger.functions.times import MINUTE, POLL_INTERVAL, is_weekend, slot_number, utc_day
+from wattledger.functions.times import (
+    MINUTE,
+    POLL_INTERVAL,
+    is_weekend,
+    slot_number,
+    slot_start,
+    utc_day,
+)
 from wattledger.operators.keys import SERVER_DAY, SITE_DAY
-from wattledger.operators.relational import first_per_key
+from wattledger.operators.relational import first_per_key, lookup
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -101,11 +108,13 @@ def gap_filled_energy(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
 def site_peak_demand(readings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per site and day, the polling slot in which its measured servers drew the most power."""
     sited = hosts.where(F.col("datacenter").isNotNull())
+    dated = powered_readings(readings).withColumn("period", utc_day("ts"))
+    slot = slot_start("ts", POLL_INTERVAL)
     demand = (
-        slot_power(readings)
-        .withColumn("peak_start", F.timestamp_seconds(F.col("slot") * POLL_INTERVAL))
-        .withColumn("period", utc_day("peak_start"))
-        .join(sited, SERVER_DAY)
+        # Joining first lets the grouping by server and slot reuse the join's shuffle.
+        lookup(dated, sited, SERVER_DAY, "inner")
+        .groupBy(*SERVER_DAY, "datacenter", "rated_watts", slot.alias("peak_start"))
+        .agg(F.avg("averageconsumedwatts").alias("watts"))
         .groupBy(*SITE_DAY, "peak_start")
         .agg(
             F.sum("watts").alias("peak_watts"),

@@ -1,22 +1,22 @@
 """Joins on time between power readings and CPU samples.
 
-Both are equality joins on the server and a cell of time. The readings are never sorted by time
-or grouped, so Spark can broadcast the samples or split a hot server as it sees fit.
+Time is cut into stretches, so a reading only ever meets the samples near it, and a heavily polled
+server is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import HOUR, MICROS_PER_SECOND, POLL_INTERVAL, slot_number
+from wattledger.operators.relational import shard_count
 from wattledger.operators.utilisation import valid_samples
 
 PAIR_COLUMNS = ("ts", "servername", "watts", "sample_ts", "cpu_util")
 
-# Each finer grid of cells is 2 ** 6 = 64 times finer, and a cell holds about as many samples at
-# most. That bounds the samples that any one reading is compared with.
-GRID_STEP_BITS = 6
+# A sample near the end of a block is copied into the next; longer blocks make that rarer.
+TOLERANCES_PER_BLOCK = 6
 
 
 def power_points(readings: DataFrame) -> DataFrame:
@@ -47,52 +47,39 @@ def pairs_in_interval(power: DataFrame, load: DataFrame, seconds: int = POLL_INT
 def pairs_as_of(power: DataFrame, load: DataFrame, tolerance_seconds: int = HOUR) -> DataFrame:
     """Pair each power point with the server's latest load point, if that is recent enough.
 
-    Of several loads at one instant the greatest counts, so repeats never multiply rows.
-    """
-    reigns = _reigns(load, tolerance_seconds * MICROS_PER_SECOND)
-    cells = reigns.withColumn("cell", F.explode(F.sequence(_cell("begins"), _cell("ends"))))
-    return (
-        power.withColumn("at", F.unix_micros("ts"))
-        .withColumn("grids", reigns.agg(F.collect_set("grid")).scalar())
-        .withColumn("grid", F.explode("grids"))
-        .withColumn("cell", _cell("at"))
-        .join(cells, ["servername", "grid", "cell"])
-        .where(F.col("at").between(F.col("begins"), F.col("ends")))
-        .select(*PAIR_COLUMNS)
-    )
-
+    Both kinds of point are put on one timeline per server and block of time, along which the last
+    load is carried forward. So the readings are shuffled once. A block that holds too many of them
+    is cut into shards, each with a copy of the block's loads.
 
-def _reigns(load: DataFrame, tolerance: int) -> DataFrame:
-    """The microseconds, `begins` to `ends`, in which each sample is its server's latest.
-
-    Reigns are cut at the edges of blocks a few tolerances long, so no window spans a whole server.
-    `grid` is the size of the cells to file a reign under, as a power of two. It is the block,
-    unless samples crowd there: then short reigns go to finer cells.
+    Of several loads at one instant the greatest counts, so repeats never multiply rows.
     """
-    block_bits = (4 * tolerance).bit_length()
-    at = F.unix_micros("sample_ts")
-    blocks = F.sequence(F.shiftright(at, block_bits), F.shiftright(at + tolerance, block_bits))
-    in_block = Window.partitionBy("servername", "block").orderBy("sample_ts")
-    block_end = F.shiftleft(F.col("block") + 1, block_bits) - 1
-    spare_bits = block_bits - F.ceil(F.log2(F.col("ends") - F.col("begins") + 1))
-    finer_steps = F.when(F.col("crowded"), F.floor(F.greatest(spare_bits, F.lit(0)) / GRID_STEP_BITS))
-    return (
+    block_seconds = TOLERANCES_PER_BLOCK * tolerance_seconds
+    lane = F.xxhash64("servername", "block")
+    readings = power.withColumn("block", slot_number("ts", block_seconds))
+    shards = shard_count(readings, lane)
+    readings = readings.withColumn("shard", F.pmod(F.hash("ts", F.spark_partition_id()), shards))
+
+    expiry = F.timestamp_seconds(F.unix_seconds("sample_ts") + tolerance_seconds)
+    blocks = F.sequence(slot_number("sample_ts", block_seconds), slot_number(expiry, block_seconds))
+    samples = (
         load.groupBy("servername", "sample_ts")
         .agg(F.max("cpu_util").alias("cpu_util"))
-        .withColumn("block", F.explode(blocks))
-        .withColumns(
-            {
-                "begins": F.greatest(at, F.shiftleft("block", block_bits)),
-                "ends": F.least(F.lead(at).over(in_block) - 1, at + tolerance, block_end),
-                "crowded": F.row_number().over(in_block) > 2**GRID_STEP_BITS,
-            }
-        )
-        .where(F.col("begins") <= F.col("ends"))
-        .withColumn(
-            "grid", (block_bits - GRID_STEP_BITS * finer_steps.otherwise(0)).cast("int")
-        )
+        .select("*", F.col("sample_ts").alias("ts"), F.explode(blocks).alias("block"))
+        .withColumn("shard", shards)
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard") - 1)))
+    )
+    # A load has no watts, so it sorts before a reading of the same instant.
+    so_far = (
+        Window.partitionBy("lane", "shard", "servername", "block")
+        .orderBy("ts", F.asc_nulls_first("watts"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = {name: F.last(name, True).over(so_far) for name in ("sample_ts", "cpu_util")}
+    age = F.unix_micros("ts") - F.unix_micros("sample_ts")
+    return (
+        readings.unionByName(samples, allowMissingColumns=True)
+        .withColumn("lane", lane)
+        .withColumns(latest)
+        .where(F.col("watts").isNotNull() & (age <= tolerance_seconds * MICROS_PER_SECOND))
+        .select(*PAIR_COLUMNS)
     )
-
-
-def _cell(micros: str) -> Column:
-    return F.call_function("shiftright", F.col(micros), F.col("grid"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.power import POWER_CURVE, Curve, is_percentage, power_factor
 from wattledger.functions.times import month_start, utc_day
 from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators.relational import lookup
 
 
 def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
@@ -15,16 +16,21 @@ def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
     return rows.withColumn("pf", power_factor(F.col("cpu_util"), curve))
 
 
-def attach_utilisation(rows: DataFrame, utilisation: DataFrame, machine: Column) -> DataFrame:
-    """Add the `cpu_util` reported for `machine` in the month of the row's `period`.
+def attach_utilisation(
+    rows: DataFrame, utilisation: DataFrame, name: str, only_if: Column | None = None
+) -> DataFrame:
+    """Add the `cpu_util` reported for the machine in column `name` in the month of `period`.
 
-    Several reports give several rows. None gives null: no other month stands in.
+    Several reports give several rows. None gives null: no other month stands in. A row that fails
+    `only_if` is treated as having none.
     """
     reports = utilisation.select(
         month_start("period").alias("_month"), F.col("servername").alias("_machine"), "cpu_util"
     )
-    same_report = [machine == F.col("_machine"), month_start("period") == F.col("_month")]
-    return rows.join(reports, same_report, "left").drop("_month", "_machine")
+    matches = (F.col(name) == F.col("_machine")) & (month_start("period") == F.col("_month"))
+    if only_if is not None:
+        matches &= only_if
+    return rows.join(reports, matches, "left").drop("_month", "_machine")
 
 
 def valid_samples(cpu_samples: DataFrame) -> DataFrame:
@@ -68,34 +74,39 @@ def merge_averages(stored: DataFrame, averages: DataFrame) -> DataFrame:
     )
 
 
-def impute_utilisation(inventory: DataFrame, name: str, utilisation: DataFrame) -> DataFrame:
-    """A utilisation and power factor for each month and machine in the inventory's column `name`.
+def machine_months(inventory: DataFrame, name: str) -> DataFrame:
+    """The distinct months (`period`) and machines, from column `name`, of an inventory."""
+    return inventory.select(month_start("period").alias("period"), name).dropna().distinct()
 
-    A machine without a possible report gets that month's mean over the inventory's other
-    machines, and is marked `imputed`.
+
+def impute_utilisation(
+    rows: DataFrame, name: str, inventory: DataFrame, utilisation: DataFrame
+) -> DataFrame:
+    """Add the `month_start`, `cpu_util` and `pf` of the machine in column `name`.
+
+    The load is the mean of the machine's possible reports in the month of `period`. Without any,
+    it is the mean over that month's other machines in `inventory`, and is marked `imputed`.
     """
-    machines = (
-        inventory.select(month_start("period").alias("month_start"), name).dropna().distinct()
-    )
-    reports = monthly_reports(utilisation.where(is_percentage())).toDF("month_start", name, "own")
-    known = machines.join(reports, ["month_start", name], "left")
+    key = ["month_start", name]
+    reports = monthly_reports(utilisation.where(is_percentage())).toDF(*key, "own")
+    peers = reports.join(machine_months(inventory, name).toDF(*key), key)
     # One row per calendar month, however large the estate.
-    typical = F.broadcast(known.groupBy("month_start").agg(F.avg("own").alias("typical")))
+    typical = F.broadcast(peers.groupBy("month_start").agg(F.avg("own").alias("typical")))
+    load = {"cpu_util": F.coalesce("own", "typical"), "imputed": F.col("own").isNull()}
     return with_power_factor(
-        known.join(typical, "month_start").select(
-            "month_start",
-            name,
-            F.coalesce("own", "typical").alias("cpu_util"),
-            F.col("own").isNull().alias("imputed"),
-        )
+        lookup(rows.withColumn("month_start", month_start("period")), reports, key)
+        .join(typical, "month_start", "left")
+        .withColumns(load)
+        .drop("own", "typical")
     )
 
 
-def machine_utilisation(host_load: DataFrame, vm_load: DataFrame) -> DataFrame:
-    """The imputed utilisation of hosts and of VMs in one table, told apart by `kind`."""
+def machine_utilisation(servers: DataFrame, vms: DataFrame, utilisation: DataFrame) -> DataFrame:
+    """The reported or imputed load of every host and VM per month, told apart by `kind`."""
 
-    def labelled(load: DataFrame, kind: str, name: str) -> DataFrame:
+    def loads(kind: str, inventory: DataFrame, name: str) -> DataFrame:
+        machines = impute_utilisation(machine_months(inventory, name), name, inventory, utilisation)
         identity = [F.lit(kind).alias("kind"), F.col(name).alias("name")]
-        return load.select("month_start", *identity, "cpu_util", "imputed", "pf")
+        return machines.select("month_start", *identity, "cpu_util", "imputed", "pf")
 
-    return labelled(host_load, "host", "servername").union(labelled(vm_load, "vm", "vm_name"))
+    return loads("host", servers, "servername").union(loads("vm", vms, "vm_name"))

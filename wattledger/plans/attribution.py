@@ -15,49 +15,57 @@ from wattledger.operators import (
     energy,
     hosts,
     meters,
+    overheads,
     telemetry,
     utilisation,
 )
-from wattledger.session import materialise
+from wattledger.operators.keys import SERVER_DAY
+from wattledger.session import materialise, materialise_all
 from wattledger.sources.estate import Estate
 
 
 def rated_hosts(estate: Estate) -> DataFrame:
     """One row per host and day, with its model and rated power."""
-    return hosts.attach_rated_power(hosts.distinct_hosts(estate["servers"]), estate["hardware"])
+    return hosts.rated_hosts(estate["servers"], estate["hardware"])
 
 
-def host_load(estate: Estate) -> DataFrame:
-    """The reported or imputed monthly utilisation of every host."""
-    return _imputed(estate, "servers", "servername")
-
-
-def vm_load(estate: Estate) -> DataFrame:
-    """The reported or imputed monthly utilisation of every VM."""
-    return _imputed(estate, "vms", "vm_name")
+def rated_host_energy(estate: Estate) -> DataFrame:
+    """Every host-day with its load and the energy that it would be given without readings."""
+    return energy.with_rated_energy(_with_load(estate, rated_hosts(estate), "servers", "servername"))
 
 
-def rated_host_energy(estate: Estate) -> DataFrame:
-    """Every host-day with the energy that it would be given without readings."""
-    return energy.rated_host_energy(rated_hosts(estate), host_load(estate))
+def observed_hosts(estate: Estate) -> DataFrame:
+    """The rated host energy, beside the `avg_watts` and `interval_mwh` of any readings."""
+    measured = telemetry.mean_and_interval_energy(estate["readings"])
+    observed = rated_hosts(estate).join(measured, SERVER_DAY, "left")
+    return energy.with_rated_energy(_with_load(estate, observed, "servers", "servername"))
 
 
 def host_energy(estate: Estate) -> DataFrame:
     """The measured or rated energy of every host-day."""
-    intervals = telemetry.interval_energy(estate["readings"])
-    return energy.host_energy(rated_host_energy(estate), intervals)
+    return energy.host_energy(observed_hosts(estate))
 
 
-def workload_energy(estate: Estate, host_days: DataFrame) -> DataFrame:
-    """The energy of `host_days`, split over their VMs."""
-    placements = materialise(allocation.weighted_placements(estate["vms"], vm_load(estate)))
-    return allocation.allocate_pool_energy(host_days, placements)
+def loaded_vms(estate: Estate) -> DataFrame:
+    """Every placed VM row with its reported or imputed load."""
+    return _with_load(estate, allocation.placed_vms(estate["vms"]), "vms", "vm_name")
 
 
-def application_energy(estate: Estate, host_days: DataFrame) -> DataFrame:
-    """The energy of `host_days` per site, day and application."""
-    services = applications.drop_infrastructure_services(estate["app_instances"])
-    return applications.allocate_to_applications(workload_energy(estate, host_days), services)
+def hosts_and_workloads(estate: Estate) -> tuple[DataFrame, DataFrame]:
+    """The energy of every host-day, and the same energy split over workloads."""
+    host_days, placements = materialise_all(host_energy(estate), _placements(estate))
+    return host_days, allocation.allocate_pool_energy(host_days, placements)
+
+
+def hosts_and_applications(estate: Estate) -> tuple[DataFrame, DataFrame]:
+    """The energy of every host-day, and the same energy per site, day and application."""
+    instances = estate["app_instances"]
+    host_days, placements, tenancy = materialise_all(
+        host_energy(estate), _placements(estate), applications.machine_tenancy(instances)
+    )
+    workloads = allocation.allocate_pool_energy(host_days, placements)
+    portions = materialise(applications.tenant_portions(workloads, tenancy))
+    return host_days, applications.allocate_to_applications(portions, instances)
 
 
 def with_site_factors(estate: Estate, site_days: DataFrame) -> DataFrame:
@@ -65,13 +73,34 @@ def with_site_factors(estate: Estate, site_days: DataFrame) -> DataFrame:
     return emissions.choose_factors(site_days, estate["sites"], estate["factors"])
 
 
-def application_footprint(estate: Estate, host_days: DataFrame) -> DataFrame:
-    """Energy, overheads and emissions per site, day and application."""
+def workload_emissions(estate: Estate) -> DataFrame:
+    """Each workload's part of its site's metered energy, and the emissions of that part."""
+    host_days, workloads = hosts_and_workloads(estate)
+    workloads = materialise(workloads.drop("clustername"))
+    site_days = with_site_factors(estate, meters.metered_days(estate["meters"]))
+    allocated = overheads.allocate_metered_energy(workloads, host_days, site_days)
+    return emissions.with_emissions(
+        allocated.select(*workloads.columns, "workload_share", "total_mwh", "loc_m", "mar_m")
+    )
+
+
+def footprint_of(estate: Estate, host_days: DataFrame, application_energy: DataFrame) -> DataFrame:
+    """Application energy with the overheads that `host_days` leave, and its emissions."""
     gap = with_site_factors(estate, meters.data_gap(estate["meters"], host_days))
-    return applications.application_footprint(materialise(application_energy(estate, host_days)), gap)
+    return applications.application_footprint(application_energy, gap)
+
+
+def application_footprint(estate: Estate) -> DataFrame:
+    """Energy, overheads and emissions per site, day and application."""
+    host_days, application_energy = hosts_and_applications(estate)
+    return footprint_of(estate, host_days, materialise(application_energy))
+
+
+def _placements(estate: Estate) -> DataFrame:
+    return allocation.weighted_placements(loaded_vms(estate))
 
 
-def _imputed(estate: Estate, inventory: str, name: str) -> DataFrame:
+def _with_load(estate: Estate, rows: DataFrame, inventory: str, name: str) -> DataFrame:
     # The mean is over the machines of the whole month, so a run for some days matches a full run.
     months = estate.during(estate.days.whole_months())
-    return utilisation.impute_utilisation(months[inventory], name, months["utilisation"])
+    return utilisation.impute_utilisation(rows, name, months[inventory], months["utilisation"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.operators import allocation, emissions, energy, overheads, telemetry
-from wattledger.session import materialise
+from wattledger.session import materialise_all
 from wattledger.sources.estate import Estate
 
 
@@ -21,8 +21,10 @@ def server_energy(estate: Estate) -> DataFrame:
 
 def vm_weights(estate: Estate) -> DataFrame:
     """Every VM row with its host's cluster and its weight."""
-    clustered = allocation.attach_cluster(estate["vms"], estate["servers"])
-    return allocation.vm_weights(clustered, estate["utilisation"])
+    weighted = allocation.vm_weights(estate["vms"], estate["utilisation"])
+    return allocation.attach_cluster(weighted, estate["servers"]).select(
+        "period", "servername", "vm_name", "cpu_cores", "clustername", "cpu_util", "pf", "weight"
+    )
 
 
 def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> DataFrame:
@@ -33,10 +35,10 @@ def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> Data
 
 def workload_emissions(estate: Estate) -> DataFrame:
     """The whole calculation, without storing its stages. Readings are scanned once."""
-    servers = materialise(server_energy(estate))
+    servers, weights = materialise_all(server_energy(estate), vm_weights(estate))
     split = overheads.rated_power_split(estate["servers"])
     return emissions_of(
         estate,
-        allocation.allocate_cluster_energy(servers, vm_weights(estate)),
+        allocation.allocate_cluster_energy(servers, weights),
         overheads.overhead_pools(estate["meters"], servers, split),
     )

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from wattledger.operators import discovery
 from wattledger.sources.estate import Estate
+from wattledger.sources.landing import SERVER_PAGE, of_kind
+from wattledger.sources.store import days_in
+
+
+def refresh_days(estate: Estate) -> list[date]:
+    """The days on which any server page landed, readable or not, in order."""
+    return days_in(of_kind(estate["landed_files"], SERVER_PAGE))
 
 
 def server_pages(estate: Estate) -> DataFrame:

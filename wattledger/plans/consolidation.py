@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.power import daily_mwh
-from wattledger.operators import consolidation, telemetry
-from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators import consolidation
+from wattledger.operators.energy import plausible_watts
 from wattledger.plans import attribution
-from wattledger.session import materialise
+from wattledger.session import materialise_all
 from wattledger.sources.estate import Estate
 
 
@@ -19,15 +19,10 @@ def consolidation_plan(estate: Estate, cpu_limit: float = 80.0) -> DataFrame:
     A host's energy is its mean measured power over 24 hours where that is plausible, else the rated
     estimate. Summed intervals would credit an over-polled host with savings that it cannot make.
     """
-    watts = F.col("avg_watts")
-    measured = F.when((watts > 0) & (watts <= F.col("rated_watts")), daily_mwh(watts))
-    hosts = (
-        attribution.rated_host_energy(estate)
-        .join(telemetry.daily_power(estate["readings"]), SERVER_DAY, "left")
-        .withColumn("energy_mwh", F.coalesce(measured, "energy_mwh"))
-    )
-    peaks = materialise(consolidation.daily_peaks(estate["cpu_samples"]))
-    guests = consolidation.vm_activity(estate["vms"], attribution.vm_load(estate), peaks)
-    return consolidation.consolidation_plan(
-        materialise(hosts), guests, peaks, estate["factors"], cpu_limit
+    energy = F.coalesce(daily_mwh(plausible_watts()), "energy_mwh")
+    hosts, peaks = materialise_all(
+        attribution.observed_hosts(estate).withColumn("energy_mwh", energy),
+        consolidation.daily_peaks(estate["cpu_samples"]),
     )
+    guests = consolidation.vm_activity(attribution.loaded_vms(estate), peaks)
+    return consolidation.consolidation_plan(hosts, guests, peaks, estate["factors"], cpu_limit)

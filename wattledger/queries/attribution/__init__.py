@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.attribution import attribute_to_applications, upsert_utilisation
-from wattledger.operators import applications, emissions, meters, overheads, telemetry, utilisation
+from wattledger.operators import applications, meters, telemetry, utilisation
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.plans import attribution as plan
 from wattledger.session import materialise, scratch_folder
@@ -30,7 +30,7 @@ def utilisation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly load and power factor for every host and VM, imputed where none was reported."""
     estate = Estate(spark, data_dir)
-    return utilisation.machine_utilisation(plan.host_load(estate), plan.vm_load(estate))
+    return utilisation.machine_utilisation(estate["servers"], estate["vms"], estate["utilisation"])
 
 
 def interval_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,13 @@ def host_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conserved_workload_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host energy split over VMs so that none is lost or counted twice."""
-    estate = Estate(spark, data_dir)
-    return plan.workload_energy(estate, materialise(plan.host_energy(estate))).drop("type")
+    _, workloads = plan.hosts_and_workloads(Estate(spark, data_dir))
+    return workloads.drop("type")
 
 
 def conserved_workload_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload totals and emissions that add up to each site's meters."""
-    estate = Estate(spark, data_dir)
-    hosts = materialise(plan.host_energy(estate))
-    workloads = materialise(plan.workload_energy(estate, hosts).drop("clustername"))
-    site_days = plan.with_site_factors(estate, meters.metered_days(estate["meters"]))
-    allocated = overheads.allocate_metered_energy(workloads, hosts, site_days)
-    return emissions.with_emissions(
-        allocated.select(*workloads.columns, "workload_share", "total_mwh", "loc_m", "mar_m")
-    )
+    return plan.workload_emissions(Estate(spark, data_dir))
 
 
 def mapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +68,25 @@ def mapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's bottom-up energy per site and day."""
-    estate = Estate(spark, data_dir)
-    return plan.application_energy(estate, materialise(plan.host_energy(estate)))
+    _, energy = plan.hosts_and_applications(Estate(spark, data_dir))
+    return energy
 
 
 def application_overheads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's part of its site's overheads, by instance count and by energy."""
     estate = Estate(spark, data_dir)
-    hosts = materialise(plan.host_energy(estate))
-    return applications.application_overheads(
-        materialise(plan.application_energy(estate, hosts)), meters.data_gap(estate["meters"], hosts)
-    )
+    hosts, energy = plan.hosts_and_applications(estate)
+    gap = meters.data_gap(estate["meters"], hosts)
+    return applications.application_overheads(materialise(energy), gap)
+
+
+def application_category_overheads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's IT overhead by the site's split into compute, storage and the rest."""
+    estate = Estate(spark, data_dir)
+    hosts, energy = plan.hosts_and_applications(estate)
+    gap = meters.data_gap(estate["meters"], hosts)
+    type_gaps = meters.split_gap_by_fractions(gap, estate["sites"])
+    return applications.category_overheads(materialise(energy), type_gaps)
 
 
 def application_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,7 @@ def measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated, extrapolated and interval energy of the measured hosts of each hardware model."""
-    estate = Estate(spark, data_dir)
-    measured = telemetry.mean_and_interval_energy(estate["readings"])
-    return energy.compare_methods(attribution.rated_host_energy(estate), measured)
+    return energy.compare_methods(attribution.observed_hosts(Estate(spark, data_dir)))
 
 
 def site_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

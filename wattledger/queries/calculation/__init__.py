@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import recalculation
 from wattledger.jobs.calculation import calculate_day, calculate_emissions
-from wattledger.operators import allocation, overheads, telemetry, utilisation
+from wattledger.operators import allocation, energy, overheads, telemetry, utilisation
 from wattledger.plans import calculation as plan
-from wattledger.session import materialise, scratch_folder
+from wattledger.session import materialise_all, scratch_folder
 from wattledger.sources.estate import Estate
 
 DEFAULT_TARGET_DAY = date(2024, 4, 17)
@@ -21,7 +21,9 @@ def workload_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return calculate_emissions(Estate(spark, data_dir), scratch_folder(spark, "calculation"))
 
 
-def daily_carbon_run(spark: SparkSession, data_dir: str, day: date = DEFAULT_TARGET_DAY) -> DataFrame:
+def daily_carbon_run(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_TARGET_DAY
+) -> DataFrame:
     """The workload emissions of one day, as its scheduled run stores them."""
     return calculate_day(Estate(spark, data_dir), scratch_folder(spark, "calculation"), day)
 
@@ -49,6 +51,19 @@ def power_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilisation.with_power_factor(Estate(spark, data_dir)["utilisation"])
 
 
+def actual_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory servers that were measured on each day, and their energy over 24 hours."""
+    estate = Estate(spark, data_dir)
+    return energy.actual_energy(estate["servers"], telemetry.daily_power(estate["readings"]))
+
+
+def rated_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmeasured inventory servers of each day, with the load and factor they are rated by."""
+    estate = Estate(spark, data_dir)
+    daily = telemetry.daily_power(estate["readings"])
+    return energy.rated_energy(estate["servers"], daily, estate["utilisation"])
+
+
 def server_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventory server's daily energy: extrapolated from its readings, or else rated."""
     return plan.server_energy(Estate(spark, data_dir))
@@ -68,8 +83,20 @@ def cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def workload_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster energy split over VMs by weight; workloads outside clusters get their host's."""
     estate = Estate(spark, data_dir)
-    servers = materialise(plan.server_energy(estate))
-    return allocation.allocate_cluster_energy(servers, plan.vm_weights(estate))
+    servers, weights = materialise_all(plan.server_energy(estate), plan.vm_weights(estate))
+    return allocation.allocate_cluster_energy(servers, weights)
+
+
+def workload_energy_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workload's energy beside the host, cluster and weight figures that it comes from."""
+    estate = Estate(spark, data_dir)
+    servers, weights = materialise_all(plan.server_energy(estate), plan.vm_weights(estate))
+    return allocation.trace_cluster_energy(servers, weights)
+
+
+def bottom_up_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servers' own energy per day, site and equipment type, at unmetered sites too."""
+    return overheads.bottom_up_by_type(plan.server_energy(Estate(spark, data_dir)))
 
 
 def rated_power_split(spark: SparkSession, data_dir: str) -> DataFrame:

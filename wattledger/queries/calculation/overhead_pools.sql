@@ -1,8 +1,4 @@
--- uses: server_energy, rated_power_split
-WITH grouped AS (
-    SELECT period, datacenter, type, locationname, sum(energy_mwh) AS group_mwh
-    FROM server_energy GROUP BY ALL
-)
+-- uses: bottom_up_by_type, rated_power_split
 SELECT period, datacenter, locationname, type, it_energy,
        building_energy * type_share AS building_pool_mwh,
        group_mwh,
@@ -10,5 +6,5 @@ SELECT period, datacenter, locationname, type, it_energy,
        if(abs(it_energy * type_share - group_mwh) <= 1e-12, 0, it_energy * type_share - group_mwh)
            AS it_pool_mwh
 FROM meters
-LEFT JOIN grouped USING (period, datacenter)
+LEFT JOIN bottom_up_by_type USING (period, datacenter)
 LEFT JOIN rated_power_split USING (period, datacenter, type)

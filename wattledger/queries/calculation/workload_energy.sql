@@ -1,7 +1,3 @@
--- uses: server_energy, vm_weights, cluster_totals
-SELECT period, datacenter, type, clustername, servername, locationname, vm_name,
-       if(clustername IS NULL, energy_mwh, cluster_mwh * weight / nullif(cluster_weight, 0))
-           AS energy_mwh
-FROM server_energy
-LEFT JOIN cluster_totals USING (period, clustername)
-LEFT JOIN (SELECT period, servername, vm_name, weight FROM vm_weights) USING (period, servername)
+-- uses: workload_energy_trace
+SELECT period, datacenter, type, clustername, servername, locationname, vm_name, energy_mwh
+FROM workload_energy_trace

@@ -31,6 +31,11 @@ def host_consoles(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.host_consoles(Estate(spark, data_dir))
 
 
+def pollable_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physical hosts with a console and a vendor, whether or not that vendor is supported."""
+    return discovery.pollable_devices(plan.host_consoles(Estate(spark, data_dir)))
+
+
 def inventory_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable inventory files and the servers of an unknown kind."""
     estate = Estate(spark, data_dir)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators import consolidation, hosts, migrations
 from wattledger.plans import attribution
 from wattledger.plans.consolidation import consolidation_plan
+from wattledger.session import materialise
 from wattledger.sources.estate import Estate
 
 
 def estate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardware, hosts, VMs and application instances mapped to each other for every day."""
     estate = Estate(spark, data_dir)
-    return hosts.estate_map(
-        attribution.rated_hosts(estate), estate["hardware"], estate["vms"], estate["app_instances"]
-    )
+    rated = materialise(attribution.rated_hosts(estate))
+    return hosts.estate_map(rated, estate["hardware"], estate["vms"], estate["app_instances"])
 
 
 def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.attribution import calibrate_power_curve
-from wattledger.operators import (
-    disaggregation,
-    forecast,
-    hosts,
-    load_shapes,
-    power_models,
-    telemetry,
-)
+from wattledger.operators import disaggregation, forecast, hosts, load_shapes, power_models
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.plans import attribution
 from wattledger.plans import learning as plan
@@ -43,9 +36,7 @@ def model_power_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_unmeasured_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted mean power for every host-day, beside the rated and the measured one."""
-    estate = Estate(spark, data_dir)
-    daily = telemetry.daily_power(estate["readings"])
-    labelled = power_models.label_host_days(attribution.rated_host_energy(estate), daily)
+    labelled = power_models.label_host_days(attribution.observed_hosts(Estate(spark, data_dir)))
     return power_models.predict_power(materialise(labelled))
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.days import Days
 from wattledger.jobs.calculation import publish_footprint_report
 from wattledger.operators import discovery, reports
 from wattledger.plans import attribution, calculation, collection
-from wattledger.session import materialise, scratch_folder
+from wattledger.session import scratch_folder
 from wattledger.sources.estate import Estate
 
 
@@ -23,26 +24,25 @@ def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_emitting_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's twenty applications with the most location-based emissions."""
-    return reports.top_emitting_applications(_application_footprint(Estate(spark, data_dir)))
+    footprint = attribution.application_footprint(Estate(spark, data_dir))
+    return reports.top_emitting_applications(footprint)
 
 
 def application_emission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's weekly change in emissions, as changes in energy and in intensity."""
-    return reports.emission_changes(_application_footprint(Estate(spark, data_dir)))
+    return reports.emission_changes(attribution.application_footprint(Estate(spark, data_dir)))
 
 
 def service_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy and emissions of the services that the inventory lists on VMs."""
     estate = Estate(spark, data_dir)
     memberships = discovery.service_memberships(collection.server_pages(estate))
-    return reports.service_emissions(calculation.workload_emissions(estate), memberships)
+    # Only a day with server pages has services, so no other day needs to be calculated.
+    paged = estate.during(Days.of(collection.refresh_days(estate)))
+    return reports.service_emissions(calculation.workload_emissions(paged), memberships)
 
 
 def idle_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts that sat idle for a whole month, and the energy that they used."""
     estate = Estate(spark, data_dir)
     return reports.idle_servers(estate["cpu_samples"], attribution.host_energy(estate))
-
-
-def _application_footprint(estate: Estate) -> DataFrame:
-    return attribution.application_footprint(estate, materialise(attribution.host_energy(estate)))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,17 +17,38 @@ from wattledger.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+# Settings that the plans count on. Any session gets them, unless its owner chose other values.
+RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a cached result have as few partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike Spark's default type, this one has statistics by which a scan skips other days.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A JSON object that repeats a member is still valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings for a session that this library starts itself. They only save time.
+STARTUP_SETTINGS = {
+    # A job has more stages than Spark keeps compiled code for by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder for a session of one's own. The cluster and its size are left to the caller."""
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give the session the settings that the plans count on, unless its owner chose others."""
-    for key, value in DEFAULT_SETTINGS.items():
+    # By default Spark lists a table's folders with one task each.
+    listing_tasks = max(16, spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for key, value in (RUNTIME_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -38,13 +60,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wattledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder is not None:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -55,12 +76,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, for a result with several readers.
+    """Write `rows` to the shared folder and read them back, for a result with several readers.
 
-    Unlike a cache, this cuts the lineage and survives the loss of any executor.
+    This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, it also lets
+    each reader skip columns, and shows the planner the true size when it chooses a join.
     """
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "stage")
+    rows.write.mode("append").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def materialise_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialise independent results at the same time."""
+    actions = (partial(materialise, rows) for rows in tables)
+    return side_by_side(tables[0].sparkSession, *actions)
 
 
 @contextmanager

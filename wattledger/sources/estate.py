@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.session import apply_defaults
-from wattledger.sources.schemas import INPUT_SCHEMAS, SchemaError, schema_problems
+from wattledger.sources.schemas import INPUT_SCHEMAS, SchemaError, conform, schema_problems
 from wattledger.sources.streams import parquet_stream
 
 DAILY_TABLES = ("servers", "vms", "meters", "app_instances", "landed_files")
@@ -17,9 +17,13 @@ MONTHLY_TABLES = ("utilisation",)
 TIME_COLUMNS = {"readings": "ts", "cpu_samples": "ts", "poll_responses": "collected_at"}
 
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+def read_table(spark: SparkSession, name: str, path: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Scan the rows of an input table that bear on `days`, with its declared schema."""
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    if name in TIME_COLUMNS and "period" in rows.columns:
+        # A time series that is stored by day has its other days skipped unopened.
+        rows = rows.where(days.cover_date("period"))
+    return select_period(name, conform(name, rows), days)
 
 
 def select_period(name: str, rows: DataFrame, days: Days) -> DataFrame:
@@ -52,17 +56,16 @@ class Estate:
         apply_defaults(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.tables.get(name)
-        if rows is None:
-            rows = read_table(self.spark, name, self._path(name))
-        return select_period(name, rows, self.days)
+        if name in self.tables:
+            return select_period(name, conform(name, self.tables[name]), self.days)
+        return read_table(self.spark, name, self._path(name), self.days)
 
     def during(self, days: Days) -> Estate:
         """The same tables, seen over `days` in place of the present ones."""
         return replace(self, days=days)
 
     def with_tables(self, **tables: DataFrame) -> Estate:
-        """The same estate, with some tables taken from the given DataFrames."""
+        """The same estate, with some tables taken from DataFrames and cast to their schemas."""
         if unknown := sorted(set(tables) - set(INPUT_SCHEMAS)):
             raise KeyError(f"not input tables: {', '.join(unknown)}")
         return replace(self, tables={**self.tables, **tables})
@@ -70,8 +73,8 @@ class Estate:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and gains, whatever their days."""
         if name in self.tables:
-            return self.tables[name]
-        return parquet_stream(self.spark, self._path(name), INPUT_SCHEMAS[name])
+            return conform(name, self.tables[name])
+        return conform(name, parquet_stream(self.spark, self._path(name), INPUT_SCHEMAS[name]))
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise a `SchemaError` that lists every missing or mistyped column of these tables."""

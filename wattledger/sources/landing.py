@@ -1,4 +1,4 @@
-"""Whole text files, whether they lie in a folder or in the `landed_files` table."""
+"""Text files, whether they lie in a folder or in the `landed_files` table."""
 
 from __future__ import annotations
 
@@ -11,25 +11,39 @@ from pyspark.sql.streaming import DataStreamReader
 from wattledger.sources import filesystem
 from wattledger.sources.streams import file_stream
 
+# The kinds of landed file.
+SERVER_PAGE = "server_page"
+DEVICE_LOOKUP = "device"
+POWER_JSON = "power_json"
+POWER_CSV = "power_csv"
+
+
+def of_kind(landed_files: DataFrame, kind: str) -> DataFrame:
+    """The landed files of one kind."""
+    return landed_files.where(F.col("kind") == kind)
+
 
 @dataclass(frozen=True)
 class TextFolder:
-    """A folder of text files, read as one row of `path` and `body` per file."""
+    """A folder of text files, subfolders included."""
 
     spark: SparkSession
     folder: str
 
-    def read(self) -> DataFrame:
-        """The files that are there now."""
-        return self._load(self.spark.read)
+    def read_bodies(self) -> DataFrame:
+        """The `path` and `body` of each file that is there now."""
+        return self._load(self.spark.read.option("wholetext", True)).toDF("path", "body")
+
+    def stream_lines(self) -> DataFrame:
+        """The `path` and each `line` of the files that are there or arrive, each file once.
 
-    def stream(self) -> DataFrame:
-        """The files that are there now and those that arrive, each once."""
-        return self._load(file_stream(self.spark))
+        Reading by line lets Spark spread one large file over many tasks.
+        """
+        return self._load(file_stream(self.spark).option("lineSep", "\n")).toDF("path", "line")
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.text(self.folder, wholetext=True, recursiveFileLookup=True)
-        return files.select("_metadata.file_path", "value").toDF("path", "body")
+        texts = reader.format("text").option("recursiveFileLookup", True).load(self.folder)
+        return texts.select("_metadata.file_path", "value")
 
 
 @dataclass(frozen=True)
@@ -39,8 +53,8 @@ class UnpackedFolder(TextFolder):
     paths: DataFrame
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.schema("value string, file_id string").text(self.folder, wholetext=True)
-        return files.join(self.paths, "file_id").select("path", F.col("value").alias("body"))
+        texts = reader.format("text").schema("value string, file_id string").load(self.folder)
+        return texts.join(self.paths, "file_id").select("path", "value")
 
 
 def unpack(landed_files: DataFrame, kind: str, folder: str) -> UnpackedFolder:
@@ -49,10 +63,12 @@ def unpack(landed_files: DataFrame, kind: str, folder: str) -> UnpackedFolder:
     Files are filed under a digest of their path, so no path from the data reaches the file system.
     """
     spark = landed_files.sparkSession
-    files = landed_files.where(F.col("kind") == kind).withColumn("file_id", F.sha2("path", 256))
+    files = of_kind(landed_files, kind).withColumn("file_id", F.sha2("path", 256))
     missing = files
     if filesystem.exists(spark, folder):
-        present = spark.read.schema("value string, file_id string").text(folder, wholetext=True)
+        # Only the names are selected, so no file is opened.
+        listing = spark.read.format("binaryFile").load(folder)
+        present = listing.select(F.regexp_extract("path", r"=(\w+)/[^/]+$", 1).alias("file_id"))
         missing = files.join(present, "file_id", "left_anti")
     bodies = missing.select("file_id", F.coalesce("body", F.lit("")))
     # Creating files costs more than their bytes, so every core gets a part even of a small load.

@@ -65,9 +65,9 @@ def readings_as_text(readings: DataFrame) -> DataFrame:
     return readings.select(format_instant("ts"), "servername", *measures).toDF(*COLUMNS)
 
 
-def write_power_csv(text_readings: DataFrame, folder: str) -> None:
-    """Write text readings as fully quoted CSV, in place of earlier output."""
-    text_readings.toDF(*FIELDS).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+def write_power_csv(text_readings: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write text readings as fully quoted CSV, in place of earlier output unless `mode` differs."""
+    text_readings.toDF(*FIELDS).write.mode(mode).options(**CSV_OPTIONS).csv(folder)
 
 
 def append_power_csv(text_readings: DataFrame, folder: str) -> DataStreamWriter:
@@ -81,8 +81,8 @@ def read_power_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(folder)
 
 
-def parse_power_csv(files: DataFrame) -> DataFrame:
-    """One row per data `line` of collector files, with its typed values or the `reason` it is bad.
+def parse_power_csv(lines: DataFrame) -> DataFrame:
+    """Each data `line` of collector files, with its typed values or the `reason` why it is bad.
 
     Lines are judged one by one, because a CSV parser would let the open quote of a torn line
     swallow the lines after it. Headers, wherever they stand, and empty lines are skipped.
@@ -95,7 +95,7 @@ def parse_power_csv(files: DataFrame) -> DataFrame:
         .when(fields[1] == "", "no_name")
     )
     return (
-        files.select("path", F.explode(F.split("body", r"\r?\n")).alias("line"))
+        lines.withColumn("line", F.regexp_replace(line, r"\r\z", ""))
         .where((line != "") & ~line.rlike(HEADER_LINE))
         # The generator keeps later filters from matching the line again.
         .withColumn("fields", F.explode(F.array(values)))

@@ -6,7 +6,13 @@ emission factors in tCO2e per MWh.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from wattledger.functions.times import utc_day, utc_instant
 
 INPUT_SCHEMAS = {
     # One row per power poll of a physical server.
@@ -37,8 +43,8 @@ INPUT_SCHEMAS = {
     "sites": """
         datacenter string, subregion string, country string,
         fractions array<struct<type: string, fraction: double>>,
-        candidates array<struct<
-            factor_id: bigint, source: string, factor: double, valid_from: date, valid_to: date>>""",
+        candidates array<struct<factor_id: bigint, source: string, factor: double,
+                                valid_from: date, valid_to: date>>""",
     # Raw answers of server consoles, one row per poll.
     "poll_responses": """
         collected_at timestamp, hostname string, console_fqdn string, url string, status int,
@@ -47,6 +53,9 @@ INPUT_SCHEMAS = {
     "landed_files": "path string, kind string, period date, subject string, body string",
 }
 
+# An estate without a device register can leave this column out.
+OPTIONAL_COLUMNS = {("servers", "hardware_key")}
+
 # The four measures of a reading, as consoles and power files spell them. Tables use lower case.
 MEASURE_FIELDS = ("MinConsumedWatts", "AverageConsumedWatts", "MaxConsumedWatts", "IntervalInMin")
 MEASURES = tuple(field.lower() for field in MEASURE_FIELDS)
@@ -56,14 +65,46 @@ class SchemaError(ValueError):
     """A stored table cannot be read as its declared schema."""
 
 
+@cache
+def declared_schema(name: str) -> StructType:
+    """The schema of an input table."""
+    return StructType.fromDDL(INPUT_SCHEMAS[name])
+
+
+def conform(name: str, rows: DataFrame) -> DataFrame:
+    """The declared columns of an input table, cast to their declared types.
+
+    A timestamp without a zone is taken as UTC, and one that stands for a day becomes its UTC day.
+    """
+    schema = declared_schema(name)
+    if rows.schema == schema:
+        return rows
+    found = {column.lower(): kind for column, kind in rows.dtypes}
+
+    def typed(field: StructField) -> Column:
+        conversion = found.get(field.name), field.dataType.simpleString()
+        if conversion[0] is None:
+            if (name, field.name) not in OPTIONAL_COLUMNS:
+                raise SchemaError(f"{name}.{field.name} is missing")
+            return F.lit(None).cast(field.dataType)
+        if conversion == ("timestamp", "date"):
+            return utc_day(field.name)
+        if conversion == ("timestamp_ntz", "timestamp"):
+            return utc_instant(field.name)
+        return F.col(field.name).cast(field.dataType)
+
+    return rows.select(*(typed(field).alias(field.name) for field in schema))
+
+
 def schema_problems(name: str, stored: StructType) -> list[str]:
     """The declared columns of an input table that `stored` lacks or holds with another type."""
     found = {field.name.lower(): field.dataType.simpleString() for field in stored}
     problems = []
-    for field in StructType.fromDDL(INPUT_SCHEMAS[name]):
+    for field in declared_schema(name):
         declared, actual = field.dataType.simpleString(), found.get(field.name)
         if actual is None:
-            problems.append(f"{name}.{field.name} is missing")
+            if (name, field.name) not in OPTIONAL_COLUMNS:
+                problems.append(f"{name}.{field.name} is missing")
         elif actual.removesuffix("_ntz") != declared:  # A timestamp without a zone reads as UTC.
             problems.append(f"{name}.{field.name} is {actual}, not {declared}")
     return problems

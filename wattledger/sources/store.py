@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.days import ALL_DAYS, NO_DAYS, Days
+from wattledger.days import ALL_DAYS, Days
 from wattledger.sources import filesystem
 
 
@@ -54,7 +54,8 @@ def _read_folders(
     if not folders:
         return no_rows(spark, schema)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return rows.select(*schema.names)
 
 
 def replace_days(
@@ -66,8 +67,9 @@ def replace_days(
     """
     spark = rows.sparkSession
     outdated = {day for day in stored_days(spark, table, column) if day in days}
+    written = overwrite_partitions(rows.where(days.cover_date(column)), table, column)
     # Spark leaves a partition alone when it gets no rows, so those are emptied here.
-    for day in outdated - overwrite_partitions(rows, table, column):
+    for day in outdated - written:
         replace_table(no_rows(spark, rows.drop(column).schema), f"{table}/{column}={day}")
     return read_days(spark, table, rows.schema, days, column)
 
@@ -113,7 +115,7 @@ class MergedTable:
     def add_missing_days(self, rows: DataFrame) -> None:
         """Store those of `rows` whose day the table does not have yet."""
         present = Days.of(stored_days(self.spark, self.path))
-        replace_days(rows.where(~present.cover_date("period")), self.path, NO_DAYS)
+        overwrite_partitions(rows.where(~present.cover_date("period")), self.path, "period")
 
     def merge(self, change: str, days: Days, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` with `combine` of them, once for each name of a change."""
@@ -129,12 +131,15 @@ class MergedTable:
         markers = set(filesystem.list_names(self.spark, self._markers))
         for change in {name.rpartition(".")[0] for name in markers}:
             if f"{change}.applied" not in markers:
-                self._apply(change, NO_DAYS)
+                self._apply(change, Days.of(days_in(self._staged_rows())))
 
     def _apply(self, change: str, days: Days) -> None:
-        replace_days(self.spark.read.schema(self.schema).parquet(self._staging), self.path, days)
+        replace_days(self._staged_rows(), self.path, days)
         filesystem.touch(self.spark, self._marker(change, "applied"))
 
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staging)
+
     @property
     def _staging(self) -> str:
         return f"{self.path}.staging/rows"
