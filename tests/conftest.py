@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import build_estate
+from wattledger import Estate
+from wattledger.session import session_builder
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
@@ -36,6 +42,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def estate_of(spark: SparkSession, tmp_path: Path) -> Callable[..., Estate]:
+    """Builds an estate from the rows of some tables, each time in a folder of its own."""
+    numbers = count()
+    return lambda **tables: build_estate(spark, tmp_path / f"estate-{next(numbers)}", **tables)
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""

@@ -42,6 +42,17 @@ class Days:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    def without(self, days: Iterable[date]) -> Days:
+        """These days, less the given ones."""
+        spans, dropped = [], sorted(set(days))
+        for first, last in self.spans:
+            for day in dropped:
+                if first <= day <= last:
+                    spans.append((first, day - ONE_DAY))
+                    first = day + ONE_DAY
+            spans.append((first, last))
+        return Days(tuple((first, last) for first, last in spans if first <= last))
+
     def whole_months(self) -> Days:
         """Every day of the calendar months that these days touch."""
         return Days(

@@ -58,7 +58,7 @@ def upsert_utilisation(estate: Estate, output: str) -> DataFrame:
     table = MergedTable(estate.spark, f"{output}/utilisation", UTILISATION_SCHEMA)
     table.recover()
     reported = utilisation.monthly_reports(estate["utilisation"])
-    table.add_missing_days(
+    table.add_days(
         reported.withColumns({"previous_cpu_util": F.col("cpu_util"), "action": F.lit("kept")})
     )
     with cached(utilisation.average_cpu(estate["cpu_samples"])) as averages:

@@ -16,14 +16,15 @@ from wattledger.functions.power import POWER_CURVE
 from wattledger.functions.solvers import drain_hosts
 from wattledger.functions.times import utc_day
 from wattledger.operators.allocation import vm_placements
-from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators.keys import SERVER_DAY, SITE_DAY
+from wattledger.operators.meters import usable_days
 from wattledger.operators.relational import lookup, lookup_with_nulls
 from wattledger.operators.utilisation import valid_samples
 from wattledger.session import materialise
 
 # VMs move only within their cluster and their site.
 POOL = ["period", "datacenter", "clustername"]
-SAVINGS = ("saved_mwh", "saved_location_tco2e", "saved_market_tco2e")
+SAVINGS = ("saved_mwh", "saved_total_mwh", "saved_location_tco2e", "saved_market_tco2e")
 
 IDLE_POWER_FACTOR = POWER_CURVE[0][1]
 
@@ -53,11 +54,32 @@ def vm_activity(loaded_vms: DataFrame, peaks: DataFrame) -> DataFrame:
     return sampled.select(*SERVER_DAY, "vm_name", "cpu_cores", activity.alias("activity"))
 
 
+def value_idle_energy(hosts: DataFrame, meters: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add the `SAVINGS` that switching off each host-day would bring.
+
+    The load moves along with the VMs, so a host saves just the idle part of its energy. The total
+    adds the building energy that goes with it at the site's ratio of that day, if it is metered,
+    and is valued at the emission factors of the host's country.
+    """
+    ratios = usable_days(meters).select(
+        *SITE_DAY, (F.col("metered_mwh") / F.col("it_energy")).alias("site_ratio")
+    )
+    national = factors.groupBy(F.col("country").alias("locationname")).agg(
+        F.min("loc_m").alias("loc_m"), F.min("mar_m").alias("mar_m")
+    )
+    idle_share = IDLE_POWER_FACTOR / F.greatest("pf", F.lit(IDLE_POWER_FACTOR))
+    idle = F.greatest("energy_mwh", F.lit(0.0)) * idle_share
+    total = idle * F.greatest("site_ratio", F.lit(1.0))
+    savings = (idle, total, total * F.col("loc_m"), total * F.col("mar_m"))
+    return lookup(lookup(hosts, ratios, SITE_DAY), national, ["locationname"]).select(
+        *hosts.columns, *(saving.alias(name) for name, saving in zip(SAVINGS, savings))
+    )
+
+
 def consolidation_plan(
     hosts: DataFrame,
     guests: DataFrame,
     peaks: DataFrame,
-    factors: DataFrame,
     cpu_limit: float = 80.0,
     most_moves_per_host: int = 500,
 ) -> DataFrame:
@@ -65,10 +87,8 @@ def consolidation_plan(
 
     A host is kept or switched off; a VM stays or moves to `target_host`. No move takes a host's
     peak above `cpu_limit` percent, and a host with more VMs than can be moved in a day is kept.
-    The load moves along with the VMs, so a host that is switched off saves the idle part of its
-    energy. That is valued at its country's emission factors.
+    The `SAVINGS` stand on the rows of the hosts that are switched off.
     """
-    guests = materialise(guests)
     hosts = materialise(_sized_hosts(hosts, guests, peaks, cpu_limit))
     guests = guests.join(hosts, SERVER_DAY).select(
         *POOL,
@@ -79,22 +99,13 @@ def consolidation_plan(
         (F.col("demand") * F.col("activity") / F.col("all_activity")).alias("demand"),
     )
     steps = _pack(hosts, guests, most_moves_per_host).withColumn("changes", F.lit(True))
-    national = factors.groupBy(F.col("country").alias("locationname")).agg(
-        F.min("loc_m").alias("loc_m"), F.min("mar_m").alias("mar_m")
-    )
-    machines = (
-        lookup(hosts, national, ["locationname"])
-        .withColumnRenamed("all_cores", "cpu_cores")
-        .unionByName(guests, allowMissingColumns=True)
+    machines = hosts.withColumnRenamed("all_cores", "cpu_cores").unionByName(
+        guests, allowMissingColumns=True
     )
     is_host, changes = F.col("vm_name").isNull(), F.col("changes").isNotNull()
     action = F.when(is_host, F.when(changes, "switch_off").otherwise("keep")).otherwise(
         F.when(changes, "move").otherwise("stay")
     )
-
-    def saving(per_mwh):
-        return F.when(is_host & changes, F.col("idle_mwh") * per_mwh).otherwise(0.0)
-
     return lookup_with_nulls(machines, steps, [*SERVER_DAY, "vm_name"]).select(
         *POOL,
         "servername",
@@ -106,9 +117,7 @@ def consolidation_plan(
         "demand",
         "demand_capacity",
         "energy_mwh",
-        saving(1).alias("saved_mwh"),
-        saving(F.col("loc_m")).alias("saved_location_tco2e"),
-        saving(F.col("mar_m")).alias("saved_market_tco2e"),
+        *(F.when(is_host & changes, F.col(name)).otherwise(0.0).alias(name) for name in SAVINGS),
     )
 
 
@@ -127,7 +136,7 @@ def consolidation_savings(plan: DataFrame) -> DataFrame:
 def _sized_hosts(
     hosts: DataFrame, guests: DataFrame, peaks: DataFrame, cpu_limit: float
 ) -> DataFrame:
-    """Clustered hosts with what they carry, what they could carry, and their idle energy."""
+    """Clustered hosts with what they carry and what they could carry."""
     carried = guests.groupBy(*SERVER_DAY).agg(
         F.count("*").alias("vm_count"),
         F.sum("cpu_cores").alias("all_cores"),
@@ -136,14 +145,12 @@ def _sized_hosts(
     loaded = hosts.join(carried, SERVER_DAY, "left").fillna(0, ["vm_count", "all_cores"])
     proven = loaded.groupBy("model").agg(F.max("all_cores").alias("proven_cores"))
     size = F.when(F.col("rated_watts") > 0, F.col("rated_watts"))
-    idle_share = IDLE_POWER_FACTOR / F.greatest("pf", F.lit(IDLE_POWER_FACTOR))
     return (
         lookup(loaded.where(F.col("clustername").isNotNull()), proven, ["model"])
         .join(peaks, SERVER_DAY, "left")
         .select(
             *POOL,
             "servername",
-            "locationname",
             "vm_count",
             "all_cores",
             "all_activity",
@@ -151,7 +158,7 @@ def _sized_hosts(
             (size * F.coalesce("peak_cpu", "cpu_util") / 100).alias("demand"),
             (size * cpu_limit / 100).alias("demand_capacity"),
             "energy_mwh",
-            (F.greatest("energy_mwh", F.lit(0.0)) * idle_share).alias("idle_mwh"),
+            *SAVINGS,
         )
     )
 

@@ -36,7 +36,8 @@ def with_emissions(rows: DataFrame) -> DataFrame:
 def national_emissions(allocated: DataFrame, factors: DataFrame) -> DataFrame:
     """Replace `country` with the emissions at its factors; they are null if it has none."""
     kept = [column for column in allocated.columns if column != "country"]
-    return with_emissions(allocated.join(factors, "country", "left").select(*kept, "loc_m", "mar_m"))
+    rated = allocated.join(factors, "country", "left")
+    return with_emissions(rated.select(*kept, "loc_m", "mar_m"))
 
 
 def choose_factors(site_days: DataFrame, sites: DataFrame, factors: DataFrame) -> DataFrame:

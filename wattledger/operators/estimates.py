@@ -37,23 +37,25 @@ def power_percentiles(
 def application_reach(app_instances: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Each application's distinct machines and instances per week and, under a null week, ever.
 
-    The counts come from HyperLogLog sketches; 13 bits give a standard error of about 1.2 percent.
-    The all-time row merges the weekly sketches, so the instances are read once.
+    The counts come from theta sketches, which keep the smallest hashes and so do not depend on the
+    order of rows. With 13 bits they are exact up to 8,192 and have a standard error of about 1.1
+    percent beyond. The all-time row merges the weekly sketches, so the instances are read once.
     """
 
     def sketch(column: str) -> Column:
         # Sketches skip empty text, so values go in as hashes.
         value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_agg(value, precision_bits).alias(column)
+        return F.theta_sketch_agg(value, precision_bits).alias(column)
 
     def estimate(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(column))
+        return F.theta_sketch_estimate(F.theta_union_agg(column, precision_bits))
 
-    weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday("period"))
+    # One bit per weekday counts the distinct days of a week exactly, in the same grouping.
+    days = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday("period"))))
     return (
         app_instances.where(F.col("application").isNotNull())
         .groupBy("application", week_start("period").alias("week_start"))
-        .agg(F.bit_count(F.bit_or(weekday_bit)).alias("days"), sketch("host"), sketch("instance_id"))
+        .agg(days.alias("days"), sketch("host"), sketch("instance_id"))
         .groupingSets([["application", "week_start"], ["application"]], "application", "week_start")
         .agg(
             F.sum("days").alias("active_days"),
@@ -93,10 +95,11 @@ def audit_sample(host_energy: DataFrame, monthly_size: int = 1000, seed: int = 0
     population = host_energy.where(energy > 0).withColumn("month_start", month_start("period"))
     # One row per calendar month, however large the estate.
     totals = F.broadcast(population.groupBy("month_start").agg(F.sum(energy).alias("month_mwh")))
+    expected_draws = monthly_size * energy / F.col("month_mwh")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *SERVER_DAY), 11) / 2.0**53
     return (
         population.join(totals, "month_start")
-        .withColumn("inclusion_chance", F.least(monthly_size * energy / F.col("month_mwh"), F.lit(1)))
+        .withColumn("inclusion_chance", F.least(expected_draws, F.lit(1)))
         .where(draw < chance)
         .select(*SERVER_DAY, "origin", energy, chance, (energy / chance).alias("represented_mwh"))
     )

@@ -30,14 +30,17 @@ def load_profiles(readings: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("hour", "watts"))).alias("hours"))
         .where(F.size("hours") == len(HOURS))
         .withColumn("mean", array_sum(means) / len(HOURS))
-        .select("servername", F.transform(means, lambda hour: hour / F.col("mean")).alias("profile"))
+        .withColumn("profile", F.transform(means, lambda hour: hour / F.col("mean")))
+        .select("servername", "profile")
     )
 
 
 def cluster_profiles(profiles: DataFrame, shapes: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's `shape_id` by k-means, and its `distance` from that group's mean."""
     profiles = materialise(profiles)
-    if profiles.isEmpty():
+    # There cannot be more groups than different profiles, and k-means needs at least two.
+    shapes = profiles.select("profile").distinct().limit(shapes).count()
+    if shapes < 2:
         return profiles.withColumns({"shape_id": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(predictionCol="shape_id", k=shapes, seed=seed, maxIter=100, tol=1e-6)

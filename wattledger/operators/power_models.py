@@ -19,6 +19,9 @@ from wattledger.operators.relational import lookup
 # Every fifth device is kept out of training, to test on machines that the model has never seen.
 TEST_DEVICE_MODULUS = 5
 
+# The usual variance of a load between 0 and 1 from host to host. It scales the ridge penalty.
+LOAD_VARIANCE = 0.04
+
 
 def training_pairs(pairs: DataFrame, hosts: DataFrame) -> DataFrame:
     """The pairs of load and power whose watts are possible for the host, with its description."""
@@ -123,52 +126,58 @@ def label_host_days(hosts: DataFrame) -> DataFrame:
         "model",
         "rated_watts",
         "cpu_util",
+        "pf",
     )
 
 
-def predict_power(labelled: DataFrame, prior_days: float = 10.0) -> DataFrame:
+def predict_power(labelled: DataFrame, prior_hosts: float = 1.0) -> DataFrame:
     """Predict every host-day's mean watts from the 'train' rows alone.
 
-    The share of rated power is a level for the hardware model plus slopes, common to all models,
-    for the month's CPU load and for that load on a weekend. A model's level starts at the estate's
-    and counts for half once it has `prior_days` training rows.
+    The model corrects the standard power factor: by a line in the month's CPU load, on weekdays and
+    at weekends, that all hardware shares, and by a level for each hardware model. The line and the
+    levels each count for about half when `prior_hosts` hosts stand behind them, so little evidence
+    leaves the prediction near the baseline.
     """
     load = or_zero("cpu_util") / 100
-    features = [load, load * is_weekend("period").cast("double")]
-    share = F.col("measured_watts") / F.col("rated_watts")
-    terms = [*features, share]
-    models = (
-        labelled.where(F.col("role") == "train")
-        .groupBy("model")
-        .agg(
-            F.count("*").alias("days"),
-            F.array(*map(F.avg, terms)).alias("means"),
-            F.array(*(F.covar_pop(x, y) for x in features for y in terms)).alias("covariances"),
-        )
+    features = [load, load * is_weekend("period").cast("double"), F.col("pf")]
+    error = F.col("measured_watts") / F.col("rated_watts") - F.col("pf")
+    training = labelled.where(F.col("role") == "train")
+    line = _shared_line(training, features, error, prior_hosts)
+
+    hosts = F.count_distinct("servername")
+    level = F.avg(error - line) * hosts / (hosts + prior_hosts)
+    levels = training.groupBy("model").agg(level.alias("level"))
+    share = F.greatest(F.least(F.col("pf") + line + or_zero("level"), F.lit(1)), F.lit(0))
+    return lookup(labelled, levels, ["model"]).select(
+        *SERVER_DAY,
+        "role",
+        "measured_watts",
+        "baseline_watts",
+        (F.col("rated_watts") * share).alias("predicted_watts"),
     )
 
-    def pooled(name: str, size: int) -> Column:
-        return F.array(*(F.sum(F.col(name)[i] * F.col("days")) / F.sum("days") for i in range(size)))
-
-    means, covariances = models.agg(
-        pooled("means", len(terms)), pooled("covariances", len(features) * len(terms))
-    ).first()
-    described = [*SERVER_DAY, "role", "measured_watts", "baseline_watts"]
-    if means[0] is None:
-        return labelled.select(*described, F.col("baseline_watts").alias("predicted_watts"))
-
-    # Covariances within models give slopes that differences between models cannot distort.
-    equations = np.reshape(covariances, (len(features), len(terms)))
-    steadied = equations[:, :-1] + 1e-6 * np.eye(len(features))
-    slopes = np.linalg.solve(steadied, equations[:, -1]).tolist()
 
-    def estate_line(values: list[Column]) -> Column:
-        return means[-1] + sum(s * (x - mean) for s, x, mean in zip(slopes, values, means))
+def _shared_line(
+    training: DataFrame, features: list[Column], label: Column, prior_hosts: float
+) -> Column:
+    """The ridge regression of `label` on `features`, solved from one row of moments.
 
-    *own_features, own_share = (F.col("means")[i] for i in range(len(terms)))
-    trust = F.col("days") / (F.col("days") + prior_days)
-    levels = models.select("model", (trust * (own_share - estate_line(own_features))).alias("level"))
-    predicted = F.greatest(F.least(estate_line(features) + or_zero("level"), F.lit(1)), F.lit(0))
-    return lookup(labelled, levels, ["model"]).select(
-        *described, (predicted * F.col("rated_watts")).alias("predicted_watts")
+    Covariances are taken within each hardware model, so that differences between models cannot
+    pass for an effect of load.
+    """
+    terms = [*features, label]
+    moments = [*map(F.avg, terms), *(F.covar_pop(x, y) for x in features for y in terms)]
+    models = training.groupBy("model").agg(
+        F.count_distinct("servername").alias("hosts"), F.array(*moments).alias("moments")
     )
+    weighted = (F.sum(F.col("hosts") * F.col("moments")[index]) for index in range(len(moments)))
+    hosts, *sums = models.agg(F.sum("hosts"), *weighted).first()
+    if not hosts:
+        return F.lit(0.0)
+
+    means, covariances = np.split(np.array(sums) / hosts, [len(terms)])
+    equations = covariances.reshape(len(features), len(terms))
+    ridge = LOAD_VARIANCE * prior_hosts / hosts * np.eye(len(features))
+    slopes = np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1])
+    intercept = means[-1] * hosts / (hosts + prior_hosts) - slopes @ means[:-1]
+    return sum((slope * x for slope, x in zip(slopes.tolist(), features)), F.lit(float(intercept)))

@@ -31,14 +31,14 @@ def rated_hosts(estate: Estate) -> DataFrame:
 
 def rated_host_energy(estate: Estate) -> DataFrame:
     """Every host-day with its load and the energy that it would be given without readings."""
-    return energy.with_rated_energy(_with_load(estate, rated_hosts(estate), "servers", "servername"))
+    return _with_estimate(estate, rated_hosts(estate))
 
 
 def observed_hosts(estate: Estate) -> DataFrame:
     """The rated host energy, beside the `avg_watts` and `interval_mwh` of any readings."""
     measured = telemetry.mean_and_interval_energy(estate["readings"])
     observed = rated_hosts(estate).join(measured, SERVER_DAY, "left")
-    return energy.with_rated_energy(_with_load(estate, observed, "servers", "servername"))
+    return _with_estimate(estate, observed)
 
 
 def host_energy(estate: Estate) -> DataFrame:
@@ -100,6 +100,10 @@ def _placements(estate: Estate) -> DataFrame:
     return allocation.weighted_placements(loaded_vms(estate))
 
 
+def _with_estimate(estate: Estate, host_days: DataFrame) -> DataFrame:
+    return energy.with_rated_energy(_with_load(estate, host_days, "servers", "servername"))
+
+
 def _with_load(estate: Estate, rows: DataFrame, inventory: str, name: str) -> DataFrame:
     # The mean is over the machines of the whole month, so a run for some days matches a full run.
     months = estate.during(estate.days.whole_months())

@@ -9,20 +9,21 @@ from wattledger.functions.power import daily_mwh
 from wattledger.operators import consolidation
 from wattledger.operators.energy import plausible_watts
 from wattledger.plans import attribution
-from wattledger.session import materialise_all
+from wattledger.session import materialise, materialise_all
 from wattledger.sources.estate import Estate
 
 
 def consolidation_plan(estate: Estate, cpu_limit: float = 80.0) -> DataFrame:
     """The consolidation plan for every cluster and day.
 
-    A host's energy is its mean measured power over 24 hours where that is plausible, else the rated
-    estimate. Summed intervals would credit an over-polled host with savings that it cannot make.
+    A host's energy is its mean measured power over 24 hours where that is plausible, else the
+    rated estimate. Summed intervals would credit an over-polled host with savings it cannot make.
     """
     energy = F.coalesce(daily_mwh(plausible_watts()), "energy_mwh")
-    hosts, peaks = materialise_all(
-        attribution.observed_hosts(estate).withColumn("energy_mwh", energy),
-        consolidation.daily_peaks(estate["cpu_samples"]),
+    observed = attribution.observed_hosts(estate).withColumn("energy_mwh", energy)
+    peaks = materialise(consolidation.daily_peaks(estate["cpu_samples"]))
+    hosts, guests = materialise_all(
+        consolidation.value_idle_energy(observed, estate["meters"], estate["factors"]),
+        consolidation.vm_activity(attribution.loaded_vms(estate), peaks),
     )
-    guests = consolidation.vm_activity(attribution.loaded_vms(estate), peaks)
-    return consolidation.consolidation_plan(hosts, guests, peaks, estate["factors"], cpu_limit)
+    return consolidation.consolidation_plan(hosts, guests, peaks, cpu_limit)

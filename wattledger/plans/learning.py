@@ -1,10 +1,12 @@
-"""The training data of the power models."""
+"""The inputs of the models that relate CPU load to power."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wattledger.operators import power_models, temporal
+from wattledger.operators import disaggregation, hosts, power_models, temporal
+from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators.relational import lookup
 from wattledger.plans import attribution
 from wattledger.sources.estate import Estate
 
@@ -18,3 +20,11 @@ def aligned_pairs(estate: Estate) -> DataFrame:
 def training_pairs(estate: Estate) -> DataFrame:
     """The aligned pairs that are possible for their host, with its type, model and rating."""
     return power_models.training_pairs(aligned_pairs(estate), attribution.rated_hosts(estate))
+
+
+def vm_power(estate: Estate) -> DataFrame:
+    """Each VM's learned part of its measured host's power, with the host's site and cluster."""
+    readings, vms, cpu_samples = (estate[name] for name in ("readings", "vms", "cpu_samples"))
+    parts = disaggregation.disaggregate_power(readings, vms, cpu_samples)
+    listed = hosts.distinct_hosts(estate["servers"])
+    return lookup(parts, listed.select(*SERVER_DAY, "datacenter", "clustername"), SERVER_DAY)

@@ -3,7 +3,8 @@ WITH hosts AS (
     SELECT *, coalesce('cluster ' || clustername, 'host ' || servername) AS pool FROM host_energy
 ),
 guests AS (
-    SELECT period, servername, vm_name, pool, greatest(coalesce(max(cpu_cores), 0), 0) * pf AS weight
+    SELECT period, servername, vm_name, pool,
+           greatest(coalesce(max(cpu_cores), 0), 0) * pf AS weight
     FROM vms
     JOIN hosts USING (period, servername)
     JOIN machine_utilisation

@@ -28,6 +28,7 @@ SELECT table_name,
        coalesce(sum(listed - variants), 0)::BIGINT AS copied_rows,
        count(*) FILTER (variants > 1 AND NOT has_null) AS conflicting_keys,
        coalesce(sum(bad), 0)::BIGINT AS bad_value_rows
-FROM unnest(['readings', 'servers', 'vms', 'utilisation', 'meters', 'factors']) AS inputs(table_name)
+FROM unnest(['readings', 'servers', 'vms', 'utilisation', 'meters', 'factors'])
+     AS inputs(table_name)
 LEFT JOIN keys USING (table_name)
 GROUP BY table_name

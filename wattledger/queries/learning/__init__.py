@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.attribution import calibrate_power_curve
-from wattledger.operators import disaggregation, forecast, hosts, load_shapes, power_models
-from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators import forecast, load_shapes, power_models
 from wattledger.plans import attribution
 from wattledger.plans import learning as plan
 from wattledger.session import materialise, scratch_folder
@@ -52,8 +51,5 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vm_power_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each VM's own part of its measured host's power, learned from CPU samples where it has any."""
-    estate = Estate(spark, data_dir)
-    parts = disaggregation.disaggregate_power(estate["readings"], estate["vms"], estate["cpu_samples"])
-    places = hosts.distinct_hosts(estate["servers"]).select(*SERVER_DAY, "datacenter", "clustername")
-    return parts.join(places, SERVER_DAY, "left")
+    """Each VM's own part of its measured host's power, learned from any CPU samples it has."""
+    return plan.vm_power(Estate(spark, data_dir))

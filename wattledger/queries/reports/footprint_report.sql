@@ -1,7 +1,8 @@
 -- uses: workload_emissions
 SELECT date_trunc('month', period)::DATE AS month_start,
        CASE grouping(datacenter, clustername, servername)
-            WHEN 7 THEN 'estate' WHEN 3 THEN 'site' WHEN 1 THEN 'cluster' ELSE 'server' END AS level,
+            WHEN 7 THEN 'estate' WHEN 3 THEN 'site' WHEN 1 THEN 'cluster'
+            ELSE 'server' END AS level,
        datacenter, clustername, servername,
        count(*) AS workload_rows,
        sum(energy_mwh) AS energy_mwh,

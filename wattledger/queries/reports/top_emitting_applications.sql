@@ -11,6 +11,7 @@ SELECT month_start,
            PARTITION BY month_start ORDER BY round(location_tco2e, 9) DESC, application)::INTEGER
            AS position,
        application, site_count, total_mwh, location_tco2e,
-       location_tco2e / nullif(sum(location_tco2e) OVER (PARTITION BY month_start), 0) AS month_share
+       location_tco2e / nullif(sum(location_tco2e) OVER (PARTITION BY month_start), 0)
+           AS month_share
 FROM monthly
 QUALIFY position <= 20

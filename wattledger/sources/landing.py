@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -53,7 +53,7 @@ class UnpackedFolder(TextFolder):
     paths: DataFrame
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        texts = reader.format("text").schema("value string, file_id string").load(self.folder)
+        texts = super()._load(reader).withColumn("file_id", _file_id("file_path"))
         return texts.join(self.paths, "file_id").select("path", "value")
 
 
@@ -68,10 +68,15 @@ def unpack(landed_files: DataFrame, kind: str, folder: str) -> UnpackedFolder:
     if filesystem.exists(spark, folder):
         # Only the names are selected, so no file is opened.
         listing = spark.read.format("binaryFile").load(folder)
-        present = listing.select(F.regexp_extract("path", r"=(\w+)/[^/]+$", 1).alias("file_id"))
+        present = listing.select(_file_id("path").alias("file_id"))
         missing = files.join(present, "file_id", "left_anti")
     bodies = missing.select("file_id", F.coalesce("body", F.lit("")))
     # Creating files costs more than their bytes, so every core gets a part even of a small load.
     spread = bodies.repartition(spark.sparkContext.defaultParallelism, "file_id")
     spread.write.mode("append").partitionBy("file_id").text(folder)
     return UnpackedFolder(spark, folder, files.select("file_id", "path"))
+
+
+def _file_id(location: str) -> Column:
+    """The digest in the location of an unpacked file."""
+    return F.substring_index(F.substring_index(location, "/file_id=", -1), "/", 1)

@@ -74,6 +74,11 @@ def replace_days(
     return read_days(spark, table, rows.schema, days, column)
 
 
+def append_days(rows: DataFrame, table: str, column: str = "period") -> None:
+    """Add `rows` to what their days already hold. Unlike `replace_days`, a repeat adds again."""
+    rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(table)
+
+
 def overwrite_partitions(rows: DataFrame, table: str, day: str, *within_day: str) -> set[date]:
     """Write `rows` in place of the partitions that they fall in, and return their days."""
     written = Observation()
@@ -112,10 +117,14 @@ class MergedTable:
         """The stored rows of `days`."""
         return read_days(self.spark, self.path, self.schema, days)
 
-    def add_missing_days(self, rows: DataFrame) -> None:
+    def days(self) -> list[date]:
+        """The days that the table has, in order."""
+        return stored_days(self.spark, self.path)
+
+    def add_days(self, rows: DataFrame) -> None:
         """Store those of `rows` whose day the table does not have yet."""
-        present = Days.of(stored_days(self.spark, self.path))
-        overwrite_partitions(rows.where(~present.cover_date("period")), self.path, "period")
+        missing = ALL_DAYS.without(self.days())
+        overwrite_partitions(rows.where(missing.cover_date("period")), self.path, "period")
 
     def merge(self, change: str, days: Days, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` with `combine` of them, once for each name of a change."""

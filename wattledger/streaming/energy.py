@@ -15,7 +15,7 @@ from wattledger.operators.keys import SERVER_DAY, SITE_DAY
 from wattledger.plans import attribution
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import MergedTable, read_days, replace_days
-from wattledger.streaming.merging import keep_merged
+from wattledger.streaming.merging import keep_merged, keep_summed
 
 # A mean cannot be merged, so the tables keep its sum and its count as well.
 DAILY_POWER_SCHEMA = """
@@ -35,37 +35,32 @@ def stream_daily_power(estate: Estate, output: str, every: str | None = None) ->
     """Keep each server's daily mean power current. A late reading corrects its own day."""
     table = MergedTable(estate.spark, f"{output}/live_daily_power", DAILY_POWER_SCHEMA)
     watts = F.col("averageconsumedwatts")
-    parts = {
-        "measured_minutes": F.col("intervalinmin"),
-        "reading_count": F.lit(1),
-        "watts_sum": watts,
-        "watts_count": watts.isNotNull().cast("int"),
-    }
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*SERVER_DAY).agg(*(F.sum(name).alias(name) for name in parts))
-        return sums.withColumn("avg_watts", F.try_divide("watts_sum", "watts_count"))
-
-    readings = estate.stream("readings").withColumns({"period": utc_day("ts"), **parts})
-    keep_merged(
-        readings.select(*SERVER_DAY, *parts),
-        table,
-        condense=add_up,
-        combine=lambda stored, arrivals: add_up(stored.unionByName(arrivals)),
-        every=every,
+    parts = estate.stream("readings").select(
+        utc_day("ts").alias("period"),
+        "servername",
+        F.col("intervalinmin").alias("measured_minutes"),
+        F.lit(1).alias("reading_count"),
+        watts.alias("watts_sum"),
+        watts.isNotNull().cast("int").alias("watts_count"),
     )
+    mean = {"avg_watts": F.try_divide("watts_sum", "watts_count")}
+    keep_summed(parts, table, SERVER_DAY, derived=mean, every=every)
     return table.read().drop("watts_sum", "watts_count")
 
 
 def stream_host_energy(estate: Estate, output: str, every: str | None = None) -> DataFrame:
     """Keep a host energy table in which rated estimates give way to arriving measurements.
 
-    Each start adds the rated rows of the inventory days that the table does not have yet.
+    An inventory day that the table lacks gets its rated rows when the stream starts, or else when
+    its first reading arrives.
     """
     table = MergedTable(estate.spark, f"{output}/live_host_energy", HOST_ENERGY_SCHEMA)
-    unread = F.lit(0).cast("bigint").alias("reading_count")
-    rated = attribution.rated_host_energy(estate)
-    table.add_missing_days(rated.select(*SERVER_DAY, "datacenter", "origin", "energy_mwh", unread))
+
+    def add_rated_rows(days: Days) -> None:
+        if missing := days.without(table.days()):
+            rated = attribution.rated_host_energy(estate.during(missing))
+            unread = F.lit(0).cast("bigint").alias("reading_count")
+            table.add_days(rated.select(*SERVER_DAY, "datacenter", "origin", "energy_mwh", unread))
 
     def upsert(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         news = arrivals.withColumnsRenamed({"energy_mwh": "new_mwh", "reading_count": "new_count"})
@@ -79,7 +74,15 @@ def stream_host_energy(estate: Estate, output: str, every: str | None = None) ->
         )
 
     readings = estate.stream("readings").drop("minconsumedwatts", "maxconsumedwatts")
-    keep_merged(readings, table, condense=telemetry.interval_energy, combine=upsert, every=every)
+    add_rated_rows(estate.days)
+    keep_merged(
+        readings,
+        table,
+        condense=telemetry.interval_energy,
+        combine=upsert,
+        prepare=add_rated_rows,
+        every=every,
+    )
     return table.read()
 
 
@@ -91,11 +94,6 @@ def stream_site_hours(estate: Estate, output: str, every: str | None = None) ->
     site_hours = f"{output}/live_site_hours"
     table = MergedTable(estate.spark, f"{output}/live_server_hours", SERVER_HOURS_SCHEMA)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SERVER_DAY, "hour_start").agg(
-            F.sum("watts_sum").alias("watts_sum"), F.sum("watts_count").alias("watts_count")
-        )
-
     def publish(days: Days) -> None:
         replace_days(_sum_per_site(estate.during(days), table.read(days)), site_hours, days)
 
@@ -106,14 +104,7 @@ def stream_site_hours(estate: Estate, output: str, every: str | None = None) ->
         F.col("averageconsumedwatts").alias("watts_sum"),
         F.lit(1).alias("watts_count"),
     )
-    keep_merged(
-        readings,
-        table,
-        condense=add_up,
-        combine=lambda stored, arrivals: add_up(stored.unionByName(arrivals)),
-        publish=publish,
-        every=every,
-    )
+    keep_summed(readings, table, [*SERVER_DAY, "hour_start"], publish=publish, every=every)
     return read_days(estate.spark, site_hours, SITE_HOURS_SCHEMA).drop("period")
 
 

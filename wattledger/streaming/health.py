@@ -10,7 +10,7 @@ from wattledger.functions.times import HOUR, MICROS_PER_SECOND, slot_number, utc
 from wattledger.operators import polling
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import MergedTable, read_days, replace_days
-from wattledger.streaming.merging import keep_merged
+from wattledger.streaming.merging import keep_merged, keep_summed
 
 # A silence of this many seconds or more ends a session.
 SESSION_GAP = HOUR
@@ -52,7 +52,8 @@ def stream_reporting_sessions(estate: Estate, output: str, every: str | None = N
 
 def _unite_within_slots(sessions: DataFrame) -> DataFrame:
     """Readings in one slot as long as the gap belong together, however many there are."""
-    return _unite(sessions.groupBy("servername", slot_number("first_ts", SESSION_GAP).alias("part")))
+    slot = slot_number("first_ts", SESSION_GAP)
+    return _unite(sessions.groupBy("servername", slot.alias("part")))
 
 
 def _unite_neighbours(sessions: DataFrame) -> DataFrame:
@@ -84,14 +85,10 @@ def stream_poll_alerts(estate: Estate, output: str, every: str | None = None) ->
     alerts = f"{output}/poll_alerts"
     table = MergedTable(estate.spark, f"{output}/poll_spans", SPANS_SCHEMA)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period", "span_start", "hostname").agg(
-            F.sum("poll_count").alias("poll_count"), F.sum("failure_count").alias("failure_count")
-        )
-
     def publish(days: Days) -> None:
         rate = F.col("failure_count") / F.col("poll_count")
-        failing = table.read(days).where((F.col("poll_count") >= LEAST_POLLS) & (rate >= ALERT_RATE))
+        alarming = (F.col("poll_count") >= LEAST_POLLS) & (rate >= ALERT_RATE)
+        failing = table.read(days).where(alarming)
         replace_days(failing.withColumn("failure_rate", rate), alerts, days)
 
     polls = (
@@ -105,12 +102,5 @@ def stream_poll_alerts(estate: Estate, output: str, every: str | None = None) ->
             F.col("failed").cast("int").alias("failure_count"),
         )
     )
-    keep_merged(
-        polls,
-        table,
-        condense=add_up,
-        combine=lambda stored, arrivals: add_up(stored.unionByName(arrivals)),
-        publish=publish,
-        every=every,
-    )
+    keep_summed(polls, table, ["period", "span_start", "hostname"], publish=publish, every=every)
     return read_days(estate.spark, alerts, f"{SPANS_SCHEMA}, failure_rate double").drop("period")

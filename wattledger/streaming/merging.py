@@ -7,10 +7,11 @@ the days that it touches: its cost follows those days, not the length of the his
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.days import Days
 from wattledger.session import cached
@@ -18,6 +19,34 @@ from wattledger.sources.store import MergedTable, days_in
 from wattledger.sources.streams import checkpointed, run_streams
 
 
+def keep_summed(
+    stream: DataFrame,
+    table: MergedTable,
+    keys: Sequence[str],
+    *,
+    derived: Mapping[str, Column] | None = None,
+    publish: Callable[[Days], object] | None = None,
+    every: str | None = None,
+) -> None:
+    """Keep in `table` the sums of all other columns of a stream per `keys`.
+
+    `derived` columns, such as a mean, are worked out from the sums and stored beside them.
+    """
+    sums = [F.sum(name).alias(name) for name in stream.columns if name not in keys]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums).withColumns(dict(derived or {}))
+
+    keep_merged(
+        stream,
+        table,
+        condense=add_up,
+        combine=lambda stored, arrivals: add_up(stored.unionByName(arrivals)),
+        publish=publish,
+        every=every,
+    )
+
+
 def keep_merged(
     stream: DataFrame,
     table: MergedTable,
@@ -25,6 +54,7 @@ def keep_merged(
     condense: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     affected: Callable[[list[date]], Days] = Days.of,
+    prepare: Callable[[Days], object] | None = None,
     publish: Callable[[Days], object] | None = None,
     every: str | None = None,
 ) -> None:
@@ -32,8 +62,8 @@ def keep_merged(
 
     `condense` aggregates a micro-batch to rows with a `period`, and `affected` tells from their
     days which stored days can change. `combine` takes the stored rows of those days and the
-    condensed rows, and gives their new content. `publish` then refreshes whatever is derived from
-    those days; it may run again after a stop.
+    condensed rows, and gives their new content. `prepare` is called with those days before the
+    merge and `publish` after it; both may run again after a stop.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +72,8 @@ def keep_merged(
             if not touched:
                 return
             days = affected(touched)
+            if prepare:
+                prepare(days)
             table.merge(f"batch-{batch_id}", days, lambda stored: combine(stored, arrivals))
         if publish:
             publish(days)

@@ -40,8 +40,11 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
         # An interval can reach across midnight.
         days = Days.of(day + offset * ONE_DAY for day in touched for offset in (-1, 0, 1))
         history = read_days(spark, history_table, arrivals.schema, days)
-        new, old = history.where(F.col("batch") == batch_id), history.where(F.col("batch") < batch_id)
-        replace_table(pairs(new, history).union(pairs(old, new)), f"{table}/batch={batch_id}")
+        new = history.where(F.col("batch") == batch_id)
+        found = pairs(new, history)
+        if batch_id > 0:
+            found = found.union(pairs(history.where(F.col("batch") < batch_id), new))
+        replace_table(found, f"{table}/batch={batch_id}")
 
     points = power.unionByName(load, allowMissingColumns=True)
     dated = points.withColumn("period", utc_day(F.coalesce("ts", "sample_ts")))
