@@ -73,6 +73,16 @@ def test_a_day_that_lost_its_inventory_loses_its_rows(spark, estate_of, output):
     assert [spark.read.parquet(f"{output}/{name}").count() for name in FIVE_TABLES] == [0] * 5
 
 
+def test_the_dashboard_table_is_replaced_by_whole_months(spark, estate_of, output):
+    may = server("a", day=date(2024, 5, 9))
+    calculation.publish_footprint_report(estate_of(servers=[server("a"), may]), output)
+    calculation.publish_footprint_report(estate_of(servers=[may]), output, Days.of([MONTH]))
+    assert_rows(
+        spark.read.parquet(f"{output}/footprint_report").select("month_start", "level"),
+        [(date(2024, 5, 1), level) for level in ("estate", "site", "cluster", "server")],
+    )
+
+
 def test_attribution_in_parts_equals_attribution_of_all_days(spark, estate_of, output):
     estate = estate_of(**rough_tables(3))
     for days in (Days.between(None, DAYS[3]), Days.between(DAYS[2], None)):
@@ -204,7 +214,13 @@ def test_a_restatement_replaces_only_touched_days_and_only_once(spark, estate_of
     assert data_files(output, str(DAY)) == restated
     assert data_files(output, str(NEXT_DAY)) == other_day
 
-    deliver(estate.folder, readings=[reading(600, "a", 300), reading(600, "b", 500)])
+    even_later = power_file("later.csv", csv_line("2024-04-17T11:00:00Z", "b", 100))
+    deliver(estate.folder, landed_files=[even_later])
+    net_change = recalculation.restate_late_readings(estate, output).where("servername = 'b'")
+    assert_rows(net_change, [(DAY, "b", 2, "rated", "actual", 0, 0.0072)])
+
+    on_time = [reading(600, "a", 300), reading(600, "b", 500), reading(660, "b", 100)]
+    deliver(estate.folder, readings=on_time)
     full_calculation = defined(estate.folder, "workload_emissions")
     assert_same(calculation.stored_emissions(spark, output), full_calculation)
 

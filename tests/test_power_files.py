@@ -14,7 +14,7 @@ from tests.compare import assert_rows, assert_same
 from tests.samples import CSV_HEADER, at, csv_line, deliver, frame, power_file
 from wattledger import Estate
 from wattledger.jobs.power_files import convert_power_json, load_power_csv
-from wattledger.sources import power_files
+from wattledger.sources import filesystem, power_files
 
 MIDNIGHT = "2024-04-17T00:00:00Z"
 
@@ -43,6 +43,7 @@ def test_an_export_becomes_fully_quoted_csv(spark, source, output):
     convert_power_json(Estate(spark), output, str(source))
     lines = [CSV_HEADER, *(",".join(f'"{value}"' for value in poll) for poll in polls)]
     assert csv_texts(f"{output}/converted_csv") == ["\n".join(lines) + "\n"]
+    assert_rows(power_files.read_power_json(spark, str(source)), [map(str, poll) for poll in polls])
 
 
 def test_values_stay_as_written_and_unreadable_exports_are_reported(spark, estate_of, output):
@@ -98,11 +99,14 @@ def test_bad_lines_are_quarantined_without_harm_to_their_neighbours(spark, estat
         loaded.select("ts", "servername", "averageconsumedwatts", "path"),
         [(*values, "../up.csv") for values in good.values()],
     )
-    quarantine = spark.read.parquet(f"{output}/quarantined_lines")
+    quarantine = spark.read.parquet(f"{output}/quarantined_lines").drop("batch")
     assert_rows(quarantine, [("../up.csv", *verdict) for verdict in bad.items()])
 
 
-def test_each_landed_file_is_loaded_once_even_if_another_has_its_text(estate_of, output):
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted-folder", "object-store"])
+def test_each_file_is_loaded_once_even_if_it_has_a_twin(estate_of, output, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
     estate = estate_of(landed_files=[power_file("1.csv", csv_line(MIDNIGHT, "a"))])
     load_power_csv(estate, output)
     assert_rows(load_power_csv(estate, output).select("path"), [("1.csv",)])

@@ -42,6 +42,11 @@ class Days:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    @property
+    def is_one_day(self) -> bool:
+        """Whether this is exactly one day."""
+        return len({day for span in self.spans for day in span}) == 1
+
     def without(self, days: Iterable[date]) -> Days:
         """These days, less the given ones."""
         spans, dropped = [], sorted(set(days))

@@ -77,8 +77,8 @@ def stored_emissions(spark: SparkSession, output: str, days: Days = ALL_DAYS) ->
 def publish_footprint_report(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rebuild the dashboard table for the months that `days` touch.
 
-    It is partitioned by month and has `level` as a plain column to filter on.
+    It is partitioned by month and level, so a view of the sites never reads the servers.
     """
     months = days.whole_months()
     report = reports.footprint_report(calculation.workload_emissions(estate.during(months)))
-    return replace_days(report, f"{output}/footprint_report", months, "month_start")
+    return replace_days(report, f"{output}/footprint_report", months, "month_start", ["level"])

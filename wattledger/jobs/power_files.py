@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import ALL_DAYS, Days
+from wattledger.functions.times import utc_day
 from wattledger.session import cached, scratch_folder, side_by_side
-from wattledger.sources import filesystem, power_files
-from wattledger.sources.estate import Estate, read_table
+from wattledger.sources import power_files
+from wattledger.sources.estate import Estate
 from wattledger.sources.landing import POWER_CSV, POWER_JSON, TextFolder, unpack
 from wattledger.sources.schemas import INPUT_SCHEMAS
-from wattledger.sources.store import no_rows, replace_table
-from wattledger.sources.streams import append_by_day, append_to, read_appended, run_streams
+from wattledger.sources.store import append_batch, read_days, replace_table
+from wattledger.sources.streams import checkpointed, run_streams
 
 IMPORTED_READINGS = "imported_readings"
+IMPORTS_SCHEMA = f"{INPUT_SCHEMAS['readings']}, path string"
 
 
 def convert_power_json(estate: Estate, output: str, source: str | None = None) -> DataFrame:
@@ -29,7 +31,7 @@ def convert_power_json(estate: Estate, output: str, source: str | None = None) -
     else:
         files = TextFolder(spark, source)
     with cached(power_files.parse_power_json(files.read_bodies())) as exports:
-        unreadable = power_files.unreadable_exports(exports)
+        unreadable = files.with_origins(power_files.unreadable_exports(exports))
         side_by_side(
             spark,
             lambda: power_files.write_power_csv(power_files.exported_readings(exports), folder),
@@ -44,24 +46,26 @@ def load_power_csv(estate: Estate, output: str, source: str | None = None) -> Da
     Good lines are appended to the imported readings by day; bad ones go to a quarantine table
     with their file and the reason. Returns all readings imported so far.
     """
+    spark, table = estate.spark, f"{output}/{IMPORTED_READINGS}"
     if source is None:
         files = unpack(estate["landed_files"], POWER_CSV, f"{output}/landed_csv")
     else:
-        files = TextFolder(estate.spark, source)
-    lines = power_files.parse_power_csv(files.stream_lines())
-    readings, table = power_files.good_lines(lines), f"{output}/{IMPORTED_READINGS}"
-    run_streams(
-        [
-            append_by_day(readings, table, "ts"),
-            append_to(power_files.bad_lines(lines), f"{output}/quarantined_lines"),
-        ]
-    )
-    return read_appended(readings, table)
+        files = TextFolder(spark, source)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with cached(files.with_origins(power_files.parse_power_csv(batch))) as lines:
+            readings = power_files.good_lines(lines).withColumn("period", utc_day("ts"))
+            quarantine = f"{output}/quarantined_lines/batch={batch_id}"
+            side_by_side(
+                spark,
+                lambda: append_batch(readings, table, batch_id),
+                lambda: replace_table(power_files.bad_lines(lines), quarantine),
+            )
+
+    run_streams([checkpointed(files.stream_lines(), table).foreachBatch(load)])
+    return read_days(spark, table, IMPORTS_SCHEMA)
 
 
 def imported_readings(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """The readings of `days` that earlier runs have imported, if any."""
-    table = f"{output}/{IMPORTED_READINGS}"
-    if not filesystem.exists(spark, table):
-        return no_rows(spark, INPUT_SCHEMAS["readings"])
-    return read_table(spark, "readings", table, days)
+    return read_days(spark, f"{output}/{IMPORTED_READINGS}", INPUT_SCHEMAS["readings"], days)

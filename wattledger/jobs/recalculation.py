@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.days import Days
-from wattledger.functions.times import utc_day
 from wattledger.jobs.calculation import calculate_emissions, stored_emissions, stored_server_energy
 from wattledger.jobs.collection import COLLECTED_CSV, collect_power
 from wattledger.jobs.power_files import IMPORTED_READINGS, load_power_csv
@@ -16,12 +15,12 @@ from wattledger.operators.keys import SERVER_DAY
 from wattledger.sources import filesystem
 from wattledger.sources.estate import Estate
 from wattledger.sources.schemas import INPUT_SCHEMAS
-from wattledger.sources.store import days_in, no_rows, read_batches, replace_table
+from wattledger.sources.store import days_in, no_rows, read_batches, replace_table, stored_days
 from wattledger.sources.streams import checkpointed, parquet_stream, run_streams
 
 RESTATEMENT_SCHEMA = """
     period date, servername string, late_readings bigint, origin_before string,
-    origin_after string, energy_before_mwh double, energy_after_mwh double"""
+    origin_after string, energy_before_mwh double, energy_after_mwh double, batch bigint"""
 
 
 def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
@@ -44,8 +43,9 @@ def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
 def restate_late_readings(estate: Estate, output: str, source: str | None = None) -> DataFrame:
     """Import late CSV files and restate the calculated days that their readings fall on.
 
-    Returns the log of restatements: for each delivery and server-day with a late reading, its
-    origin and energy before and after. Files that were applied before change nothing.
+    Each delivery is logged. Returns every server-day with a late reading so far, with its origin
+    and energy before the first delivery and after the last. Files that were applied before change
+    nothing.
     """
     spark, log = estate.spark, f"{output}/restatements"
     load_power_csv(estate, output, source)
@@ -69,7 +69,17 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
         replace_table(changes.join(stored(days, "after"), SERVER_DAY), f"{log}/batch={batch_id}")
 
     _for_new_imports(estate, output, "restatements", restate)
-    return read_batches(spark, log, RESTATEMENT_SCHEMA)
+    return _net_changes(read_batches(spark, log, RESTATEMENT_SCHEMA))
+
+
+def _net_changes(log: DataFrame) -> DataFrame:
+    return log.groupBy(*SERVER_DAY).agg(
+        F.sum("late_readings").alias("late_readings"),
+        F.min_by("origin_before", "batch").alias("origin_before"),
+        F.max_by("origin_after", "batch").alias("origin_after"),
+        F.min_by("energy_before_mwh", "batch").alias("energy_before_mwh"),
+        F.max_by("energy_after_mwh", "batch").alias("energy_after_mwh"),
+    )
 
 
 def _for_new_imports(
@@ -82,6 +92,6 @@ def _for_new_imports(
             handle(arrivals, days, batch_id)
 
     table = f"{output}/{IMPORTED_READINGS}"
-    imports = parquet_stream(estate.spark, table, INPUT_SCHEMAS["readings"])
-    arrivals = imports.select(utc_day("ts").alias("period"), "servername")
-    run_streams([checkpointed(arrivals, f"{output}/{name}").foreachBatch(on_batch)])
+    if stored_days(estate.spark, table):
+        imports = parquet_stream(estate.spark, table, INPUT_SCHEMAS["readings"]).select(*SERVER_DAY)
+        run_streams([checkpointed(imports, f"{output}/{name}").foreachBatch(on_batch)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,15 +52,15 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
 def shard_count(rows: DataFrame, key: Column) -> Column:
     """The number of tasks that a `key` needs for its share of `rows`; 1 for all but hot keys.
 
-    Hot keys are found with a frequent-items sketch, in one pass and without shuffling any rows.
+    Hot keys are found right away, by one pass that brings back a frequent-items sketch.
     """
     tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    frequent = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
-    fair = F.col("fair_rows")
-    hot = F.filter("frequent", lambda found: found["count"] > fair)
-    needs = F.transform(hot, lambda found: F.struct(found["item"], F.ceil(found["count"] / fair)))
-    summary = rows.agg(frequent.alias("frequent"), (F.count("*") / tasks).alias("fair_rows"))
-    shards = summary.select(F.map_from_entries(needs)).scalar()
+    sketch = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
+    frequent, total = rows.agg(sketch, F.count("*")).first()
+    hot = {value: ceil(tasks * count / total) for value, count in frequent if tasks * count > total}
+    if not hot:
+        return F.lit(1)
+    shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     return F.coalesce(F.try_element_at(shards, key), F.lit(1))
 
 

@@ -57,6 +57,7 @@ def pairs_as_of(power: DataFrame, load: DataFrame, tolerance_seconds: int = HOUR
     lane = F.xxhash64("servername", "block")
     readings = power.withColumn("block", slot_number("ts", block_seconds))
     shards = shard_count(readings, lane)
+    # The number of the input task tells even exact copies apart, and is the same on a retry.
     readings = readings.withColumn("shard", F.pmod(F.hash("ts", F.spark_partition_id()), shards))
 
     expiry = F.timestamp_seconds(F.unix_seconds("sample_ts") + tolerance_seconds)
@@ -65,8 +66,7 @@ def pairs_as_of(power: DataFrame, load: DataFrame, tolerance_seconds: int = HOUR
         load.groupBy("servername", "sample_ts")
         .agg(F.max("cpu_util").alias("cpu_util"))
         .select("*", F.col("sample_ts").alias("ts"), F.explode(blocks).alias("block"))
-        .withColumn("shard", shards)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard") - 1)))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
     # A load has no watts, so it sorts before a reading of the same instant.
     so_far = (

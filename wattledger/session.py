@@ -25,6 +25,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike Spark's default type, this one has statistics by which a scan skips other days.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes only a few days need not sort its rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A JSON object that repeats a member is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -62,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is not None:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
     return context.getCheckpointDir()
@@ -79,11 +81,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, for a result with several readers.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, it also lets
-    each reader skip columns, and shows the planner the true size when it chooses a join.
+    each reader skip columns, and gives the planner a measured size to choose joins by.
     """
     spark = rows.sparkSession
     table = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(table)
+    # Building dictionaries does not pay for a table that is read just a few times.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 

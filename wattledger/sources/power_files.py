@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattledger.functions.arithmetic import parse_decimal, whole_number_text
 from wattledger.functions.documents import quote_numbers, with_document
 from wattledger.functions.times import format_instant, parse_instant
+from wattledger.sources.landing import TextFolder
 from wattledger.sources.schemas import MEASURE_FIELDS, MEASURES
 from wattledger.sources.streams import append_to
 
@@ -59,6 +60,11 @@ def unreadable_exports(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("readings").isNull()).select("path")
 
 
+def read_power_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The text readings of all readable JSON exports in a folder."""
+    return exported_readings(parse_power_json(TextFolder(spark, folder).read_bodies()))
+
+
 def readings_as_text(readings: DataFrame) -> DataFrame:
     """Collected readings, whose measures are whole numbers, as the text of their CSV fields."""
     measures = (whole_number_text(F.col(name)) for name in MEASURES)
@@ -82,7 +88,7 @@ def read_power_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_power_csv(lines: DataFrame) -> DataFrame:
-    """Each data `line` of collector files, with its typed values or the `reason` why it is bad.
+    """The typed values of each data line of collector files, or the `line` and a `reason` if bad.
 
     Lines are judged one by one, because a CSV parser would let the open quote of a torn line
     swallow the lines after it. Headers, wherever they stand, and empty lines are skipped.
@@ -104,7 +110,7 @@ def parse_power_csv(lines: DataFrame) -> DataFrame:
             F.replace(fields[1], F.lit('""'), F.lit('"')).alias("servername"),
             *(parse_decimal(fields[index]).alias(name) for index, name in enumerate(MEASURES, 2)),
             "path",
-            "line",
+            F.when(reason.isNotNull(), line).alias("line"),
             reason.alias("reason"),
         )
     )

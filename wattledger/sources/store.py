@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -48,50 +48,41 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _read_folders(
-    spark: SparkSession, table: str, schema: StructType | str, folders: list[str]
-) -> DataFrame:
-    if not folders:
-        return no_rows(spark, schema)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
-    return rows.select(*schema.names)
-
-
 def replace_days(
-    rows: DataFrame, table: str, days: Days = ALL_DAYS, column: str = "period"
+    rows: DataFrame,
+    table: str,
+    days: Days = ALL_DAYS,
+    column: str = "period",
+    within_day: Sequence[str] = (),
 ) -> DataFrame:
     """Make `rows` the table's content on `days`, and return those days as read back.
 
     Other days keep their files. Repeating the call, also after a stop, ends in the same state.
+    `within_day` are further partition columns, whose values must be the same on every day.
     """
     spark = rows.sparkSession
     outdated = {day for day in stored_days(spark, table, column) if day in days}
-    written = overwrite_partitions(rows.where(days.cover_date(column)), table, column)
+    inside = rows.where(days.cover_date(column))
+    gathered = inside if days.is_one_day else _gather_days(inside, column)
     # Spark leaves a partition alone when it gets no rows, so those are emptied here.
-    for day in outdated - written:
-        replace_table(no_rows(spark, rows.drop(column).schema), f"{table}/{column}={day}")
+    for day in outdated - _overwrite_partitions(gathered, table, column, *within_day):
+        emptier = no_rows(spark, rows.drop(column).schema).write.mode("overwrite")
+        emptier.partitionBy(*within_day).parquet(f"{table}/{column}={day}")
     return read_days(spark, table, rows.schema, days, column)
 
 
 def append_days(rows: DataFrame, table: str, column: str = "period") -> None:
     """Add `rows` to what their days already hold. Unlike `replace_days`, a repeat adds again."""
-    rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(table)
+    _gather_days(rows, column).write.mode("append").partitionBy(column).parquet(table)
 
 
-def overwrite_partitions(rows: DataFrame, table: str, day: str, *within_day: str) -> set[date]:
-    """Write `rows` in place of the partitions that they fall in, and return their days."""
-    written = Observation()
-    (
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.hint("rebalance", day)
-        .observe(written, F.collect_set(day).alias("days"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day, *within_day)
-        .parquet(table)
-    )
-    return set(written.get["days"])
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> set[date]:
+    """Add a micro-batch to a table by `period`, and return its days.
+
+    It gets a `batch` folder of its own in each day, so repeating it after a stop repeats no row.
+    """
+    numbered = _gather_days(rows).withColumn("batch", F.lit(batch_id))
+    return _overwrite_partitions(numbered, table, "period", "batch")
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
@@ -123,8 +114,8 @@ class MergedTable:
 
     def add_days(self, rows: DataFrame) -> None:
         """Store those of `rows` whose day the table does not have yet."""
-        missing = ALL_DAYS.without(self.days())
-        overwrite_partitions(rows.where(missing.cover_date("period")), self.path, "period")
+        new_rows = rows.where(ALL_DAYS.without(self.days()).cover_date("period"))
+        _overwrite_partitions(_gather_days(new_rows), self.path, "period")
 
     def merge(self, change: str, days: Days, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` with `combine` of them, once for each name of a change."""
@@ -159,3 +150,31 @@ class MergedTable:
 
     def _marker(self, change: str, state: str) -> str:
         return f"{self._markers}/{change}.{state}"
+
+
+def _read_folders(
+    spark: SparkSession, table: str, schema: StructType | str, folders: list[str]
+) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return rows.select(*schema.names)
+
+
+def _gather_days(rows: DataFrame, column: str = "period") -> DataFrame:
+    """Arrange rows for writing: a small day becomes one file, a large one goes to many tasks."""
+    return rows.hint("rebalance", column)
+
+
+def _overwrite_partitions(rows: DataFrame, table: str, day: str, *within_day: str) -> set[date]:
+    """Write `rows` in place of the partitions that they fall in, and return their days."""
+    written = Observation()
+    (
+        rows.observe(written, F.collect_set(day).alias("days"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day, *within_day)
+        .parquet(table)
+    )
+    return set(written.get["days"])

@@ -13,7 +13,7 @@ from wattledger.days import ONE_DAY, Days
 from wattledger.functions.times import utc_day
 from wattledger.operators import temporal
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import overwrite_partitions, read_batches, read_days, replace_table
+from wattledger.sources.store import append_batch, read_batches, read_days, replace_table
 from wattledger.sources.streams import checkpointed, run_streams
 
 
@@ -35,11 +35,10 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.withColumn("batch", F.lit(batch_id))
-        touched = overwrite_partitions(arrivals, history_table, "period", "batch")
+        touched = append_batch(batch, history_table, batch_id)
         # An interval can reach across midnight.
         days = Days.of(day + offset * ONE_DAY for day in touched for offset in (-1, 0, 1))
-        history = read_days(spark, history_table, arrivals.schema, days)
+        history = read_days(spark, history_table, f"{batch.schema.toDDL()}, batch bigint", days)
         new = history.where(F.col("batch") == batch_id)
         found = pairs(new, history)
         if batch_id > 0:
