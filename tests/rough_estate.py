@@ -21,6 +21,7 @@ from tests.samples import (
     page,
     power_body,
     power_file,
+    reading,
     response,
 )
 from wattledger.operators.emissions import MARKET_SOURCES
@@ -104,7 +105,8 @@ def _time_series(random: Random) -> dict[str, list[tuple]]:
 
     machines = [*HOSTS[:4] * 3, *VMS[:6], None]
     return {
-        "readings": [a_reading() for _ in range(2500)],
+        "readings": [a_reading() for _ in range(2500)]
+        + [reading(minute(3), "h4", pick([*[300] * 40, 301])) for _ in range(250)],
         "cpu_samples": [(at(minute()), pick(machines), pick(LOADS)) for _ in range(2500)]
         + [(at(minute()), "h5", pick([0, 2, 5])) for _ in range(300)],
         "poll_responses": [a_response() for _ in range(600)],

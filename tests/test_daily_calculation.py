@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import DAY, MONTH, NEXT_DAY, frame, reading
-from wattledger.operators import allocation, overheads, reports, telemetry, utilisation
+from wattledger.operators import allocation, audits, overheads, reports, telemetry, utilisation
 from wattledger.plans import attribution, calculation
 
 UK, HK = "United Kingdom", "Hong Kong"
@@ -209,11 +209,20 @@ def test_a_cluster_without_weight_gives_null_instead_of_failing(example):
     assert_rows(vms.select("energy_mwh", "total_mwh"), [(None, None)] * 7)
 
 
+def test_leakage_names_the_repeated_and_the_lost_energy(example):
+    estate = example(vms=[(DAY, "GB00004", name, 2) for name in ("left", "middle", "right")])
+    leakage = audits.allocation_leakage(*calculation.servers_and_weights(estate))
+    assert_rows(
+        leakage.select("datacenter", "repeated_mwh", "lost_mwh", "shifted_mwh"),
+        [("dc1", 2 * 0.0061488, CLUSTER_MWH, 0), ("dc2", 0, 0, 0)],
+    )
+
+
 def test_a_meter_below_the_servers_gives_negative_overheads_and_still_balances(example):
     estate = example(meters=[(DAY, "dc2", 0.02, 0.01)])
     emissions = calculation.workload_emissions(estate)
     assert by_workload(emissions)["HK00001"].it_overhead_mwh < 0
-    audit = reports.site_reconciliation(estate["meters"], emissions)
+    audit = audits.site_reconciliation(estate["meters"], emissions)
     assert_rows(audit, [(DAY, "dc2", 0.03, 2, 0, 0.03, "balanced")])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -23,40 +24,77 @@ def test_components_match_a_plain_merge_on_a_chain_a_star_and_random_links(spark
     links = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(1000)]
     links += [("hub", f"spoke{n}") for n in range(300)]
     links += [(f"x{random.randrange(200)}", f"y{random.randrange(200)}") for _ in range(200)]
-    group_of = {node: frozenset([node]) for link in links for node in link}
+    reach = {node: frozenset([node]) for link in links for node in link}
     for left, right in links:
-        united = group_of[left] | group_of[right]
-        group_of.update(dict.fromkeys(united, united))
+        united = reach[left] | reach[right]
+        reach.update(dict.fromkeys(united, united))
 
     odd = [("hub", "hub"), ("loner", "loner"), ("spoke0", "hub"), ("hub", None)]
     found = defaultdict(list)
     labels = migrations.connected_components(frame(spark, "a string, b string", links + odd))
     for node, component in labels.collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(group_of.values())))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(reach.values())))
 
 
 sizes = st.tuples(st.integers(0, 9), st.integers(0, 9))
 rooms = st.tuples(st.integers(-5, 25), st.integers(-5, 25))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(rooms, st.none() | st.lists(sizes, max_size=4)), min_size=1, max_size=7))
-def test_draining_empties_whole_hosts_and_overfills_none(described):
-    hosts = {
-        str(number): {
-            "servername": str(number),
-            "demand": sum(demand for demand, _ in guests or ()),
+def group_of(described: list[tuple]) -> dict[str, dict]:
+    """Hosts by name, from the spare demand and cores of each and those that its VMs need."""
+    hosts = {}
+    for name, (room, guests) in zip("abcdefg", described):
+        vms = [
+            {"vm_name": f"{name}{number}", "demand": demand, "cpu_cores": cores}
+            for number, (demand, cores) in enumerate(guests or ())
+        ]
+        hosts[name] = {
+            "servername": name,
+            "demand": sum(vm["demand"] for vm in vms),
             "spare_demand": room[0],
             "spare_cores": room[1],
-            "vms": guests
-            and [
-                {"vm_name": f"{number}-{index}", "demand": demand, "cpu_cores": cores}
-                for index, (demand, cores) in enumerate(guests)
-            ],
+            "vms": None if guests is None else vms,
         }
-        for number, (room, guests) in enumerate(described)
-    }
+    return hosts
+
+
+def fits(host: dict, arrivals: list[dict]) -> bool:
+    demand, cores = (sum(vm[size] for vm in arrivals) for size in ("demand", "cpu_cores"))
+    return demand <= host["spare_demand"] and cores <= host["spare_cores"]
+
+
+def most_hosts_off(hosts: dict[str, dict]) -> int:
+    """The optimum, by trying every set of hosts and every place for their VMs."""
+    for count in reversed(range(len(hosts))):
+        for off in combinations(hosts, count):
+            vms = [vm for name in off for vm in hosts[name]["vms"]]
+            for places in product(hosts.keys() - off, repeat=len(vms)):
+                moves = list(zip(vms, places))
+                if all(fits(hosts[to], [vm for vm, p in moves if p == to]) for to in set(places)):
+                    return count
+    return 0
+
+
+def test_draining_comes_close_to_the_best_of_all_packings():
+    random, found, best = Random(3), [], []
+
+    def size(limit: int) -> tuple[int, int]:
+        return random.randrange(1, limit), random.randrange(1, limit)
+
+    for _ in range(150):
+        described = [(size(25), [size(10) for _ in range(random.randrange(3))]) for _ in range(5)]
+        steps = drain_hosts(list(group_of(described).values()))
+        found.append(sum(step["vm_name"] is None for step in steps))
+        best.append(most_hosts_off(group_of(described)))
+    assert all(ours <= optimum for ours, optimum in zip(found, best))
+    assert sum(found) >= 0.9 * sum(best)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(rooms, st.none() | st.lists(sizes, max_size=4)), min_size=1, max_size=7))
+def test_draining_empties_whole_hosts_and_overfills_none(described):
+    hosts = group_of(described)
     steps = drain_hosts(list(hosts.values()))
     off = {step["servername"] for step in steps if step["vm_name"] is None}
     moves = [(step["vm_name"], step["target_host"]) for step in steps if step["vm_name"]]
@@ -65,10 +103,8 @@ def test_draining_empties_whole_hosts_and_overfills_none(described):
     assert len(off) < len(hosts)
     assert sorted(name for name, _ in moves) == sorted(evicted)
     for target in {target for _, target in moves}:
-        arrivals = [evicted[name] for name, host in moves if host == target]
         assert target not in off
-        assert sum(vm["demand"] for vm in arrivals) <= hosts[target]["spare_demand"]
-        assert sum(vm["cpu_cores"] for vm in arrivals) <= hosts[target]["spare_cores"]
+        assert fits(hosts[target], [evicted[name] for name, host in moves if host == target])
 
 
 def test_a_quiet_host_is_switched_off_and_saves_its_idle_energy(estate_of):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.arithmetic import or_zero
 from wattledger.operators.energy import SERVER_DETAILS
 from wattledger.operators.keys import CLUSTER_DAY, SERVER_DAY
-from wattledger.operators.relational import childless, lookup, lookup_with_nulls
+from wattledger.operators.relational import lookup, lookup_with_nulls, unmatched
 from wattledger.operators.utilisation import attach_utilisation, with_power_factor
 
 SPLIT_FIGURES = (
@@ -71,7 +71,7 @@ def trace_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFr
     hosts = lookup(own_energy, cluster_totals(server_energy, weights), CLUSTER_DAY)
     # Unlike one left join, an inner join and an anti join can be split at a host with many VMs.
     guests = weights.drop("clustername").join(hosts, SERVER_DAY)
-    bare = childless(own_energy, weights, SERVER_DAY)
+    bare = unmatched(own_energy, weights, SERVER_DAY)
     share = F.try_divide(F.col("cluster_mwh") * F.col("weight"), "cluster_weight")
     energy = F.when(F.col("clustername").isNull(), F.col("host_mwh")).otherwise(share)
     return guests.unionByName(bare, allowMissingColumns=True).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.emissions import with_emissions
 from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY, SITE_DAY
-from wattledger.operators.relational import childless, lookup
+from wattledger.operators.relational import lookup, unmatched
 
 APPLICATION_DAY = [*SITE_DAY, "application"]
 
@@ -16,7 +16,7 @@ def drop_infrastructure_services(app_instances: DataFrame) -> DataFrame:
     """Distinct instances, without the infrastructure services of machines that run other ones."""
     instances = _named_instances(app_instances)
     ordinary = instances.where(~F.col("is_infrastructure"))
-    alone = childless(instances.where("is_infrastructure"), ordinary, MACHINE_DAY)
+    alone = unmatched(instances.where("is_infrastructure"), ordinary, MACHINE_DAY)
     return ordinary.unionByName(alone).distinct()
 
 

@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, sum_where
-from wattledger.functions.power import daily_mwh
 from wattledger.functions.times import month_start, utc_day
-from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import lookup, lookup_with_nulls, repeat_rows
+from wattledger.operators.relational import lookup_with_nulls, repeat_rows
 from wattledger.session import materialise
 
 
@@ -42,8 +40,6 @@ RULES = {
 HIGHEST_VALUES = {"cpu_util": 100}
 READING_KEY = RULES["readings"].key
 
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def mark_repeats(rows: DataFrame, key_hash: Column) -> DataFrame:
     """Add `may_repeat`: whether another row has the same `key_hash`."""
@@ -163,38 +159,6 @@ def verdict_counts(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def orphan_readings(daily: DataFrame, servers: DataFrame) -> DataFrame:
-    """The measured server-days that the inventory lacks, the energy so lost, and the likely cause.
-
-    A name is 'misspelt' if the inventory has it without padding, capitals and domain.
-    """
-    listed = servers.select(*SERVER_DAY).distinct()
-    ever_listed = servers.select("servername", F.lit(True).alias("ever_listed")).distinct()
-    suggestions = listed.toDF("period", "tidy").withColumn("suggested_name", F.col("tidy"))
-    lower_case = F.translate(F.trim("servername"), UPPER_CASE, UPPER_CASE.lower())
-    orphans = (
-        daily.where(F.col("servername").isNotNull() & F.col("avg_watts").isNotNull())
-        .join(listed, SERVER_DAY, "left_anti")
-        .withColumn("tidy", F.substring_index(lower_case, ".", 1))
-    )
-    reason = (
-        F.when(F.col("suggested_name").isNotNull(), "misspelt")
-        .when(F.col("ever_listed"), "other_days")
-        .otherwise("unknown")
-    )
-    return (
-        lookup(orphans, suggestions, ["period", "tidy"])
-        .join(ever_listed, "servername", "left")
-        .select(
-            *SERVER_DAY,
-            "reading_count",
-            daily_mwh(F.col("avg_watts")).alias("lost_mwh"),
-            reason.alias("reason"),
-            "suggested_name",
-        )
-    )
-
-
 def _examined(name: str, rows: DataFrame) -> DataFrame:
     """What each row shows by itself. Its `key` and `row` go in a column named after the table."""
     rule = RULES[name]

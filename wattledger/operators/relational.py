@@ -34,9 +34,9 @@ def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return rows.join(table.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
 
 
-def childless(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The parents whose keys no child has."""
-    return lookup(parents, children.select(*keys).distinct(), keys, "left_anti")
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys none of the `others` has. Those are condensed before any shuffle."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
 def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +46,7 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
     join, so the childless parents are found apart. Both inputs are read twice.
     """
     families = lookup(children, parents, keys, "inner")
-    return families.unionByName(childless(parents, children, keys), allowMissingColumns=True)
+    return families.unionByName(unmatched(parents, children, keys), allowMissingColumns=True)
 
 
 def shard_count(rows: DataFrame, key: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Roll-ups, rankings and audits of the calculated energy and emissions."""
+"""Roll-ups and rankings of the calculated energy and emissions."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import or_zero, sum_where
+from wattledger.functions.arithmetic import sum_where
 from wattledger.functions.power import POWER_CURVE
 from wattledger.functions.times import month_start, utc_day, week_start
 from wattledger.operators.energy import is_actual
-from wattledger.operators.keys import SITE_DAY
-from wattledger.operators.meters import metered_days
 from wattledger.operators.relational import lookup, top_per_key
 from wattledger.operators.utilisation import valid_samples
 
@@ -64,61 +62,6 @@ def energy_rollup(host_energy: DataFrame) -> DataFrame:
     )
 
 
-def site_reconciliation(
-    meters: DataFrame, workload_emissions: DataFrame, tolerance_mwh: float = 1e-8
-) -> DataFrame:
-    """Per metered site-day, whether its workloads were given just the energy that was metered."""
-    allocations = workload_emissions.groupBy(*SITE_DAY).agg(
-        F.count("*").alias("workload_rows"),
-        F.count_if(F.col("total_mwh").isNull()).alias("unallocated_rows"),
-        F.sum("total_mwh").alias("allocated_mwh"),
-    )
-    excess = F.col("allocated_mwh") - F.col("metered_mwh")
-    status = (
-        F.when(excess.isNull(), "unknown")
-        .when(F.abs(excess) <= tolerance_mwh, "balanced")
-        .when(excess > 0, "over")
-        .otherwise("under")
-    )
-    return (
-        metered_days(meters)
-        .join(allocations, SITE_DAY, "left")
-        .select(
-            *SITE_DAY,
-            (F.col("it_energy") + F.col("building_energy")).alias("metered_mwh"),
-            *(or_zero(n).alias(n) for n in ("workload_rows", "unallocated_rows", "allocated_mwh")),
-        )
-        .withColumn("status", status)
-    )
-
-
-def measurement_coverage(server_energy: DataFrame, least_minutes: float = 720) -> DataFrame:
-    """Per site and day, how much of the energy is measured.
-
-    A thin server is measured for under `least_minutes`. A blind one is rated at no energy at all.
-    """
-    measured = F.col("measured")
-    return (
-        server_energy.groupBy(*SITE_DAY, "servername")
-        .agg(
-            F.bool_or(is_actual()).alias("measured"),
-            F.bool_or(or_zero("measured_minutes") < least_minutes).alias("brief"),
-            F.bool_or(or_zero("energy_mwh") > 0).alias("uses_energy"),
-            *_sums("energy_mwh"),
-        )
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.count("*").alias("server_count"),
-            F.count_if(measured).alias("measured_servers"),
-            F.count_if(measured & F.col("brief")).alias("thin_servers"),
-            F.count_if(~measured & ~F.col("uses_energy")).alias("blind_servers"),
-            or_zero(F.sum("energy_mwh")).alias("energy_mwh"),
-            sum_where(measured, "energy_mwh").alias("measured_mwh"),
-        )
-        .withColumn("measured_share", F.try_divide("measured_mwh", "energy_mwh"))
-    )
-
-
 def idle_servers(
     cpu_samples: DataFrame, host_energy: DataFrame, least_samples: int = 100, percent: int = 95
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.power import interval_mwh
 from wattledger.functions.times import (
+    HOUR,
     MINUTE,
     POLL_INTERVAL,
     is_weekend,
@@ -126,6 +127,37 @@ def site_peak_demand(readings: DataFrame, hosts: DataFrame) -> DataFrame:
     return first_per_key(demand, SITE_DAY, [F.round("peak_watts", 6).desc(), "peak_start"])
 
 
+def stuck_sensors(readings: DataFrame, least_hours: int = 6) -> DataFrame:
+    """Runs of at least `least_hours` clock hours in which a server reported just one mean power.
+
+    Real power wavers, so such a run is a frozen sensor that goes on counting as a measurement.
+    """
+    watts = F.col("averageconsumedwatts")
+    same_value = Window.partitionBy("servername", "watts").orderBy("hour")
+    return (
+        readings.where(F.col("servername").isNotNull() & watts.isNotNull())
+        .groupBy("servername", slot_number("ts", HOUR).alias("hour"))
+        .agg(
+            F.when(F.min(watts) == F.max(watts), F.min(watts)).alias("watts"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("reading_count"),
+        )
+        .where(F.col("watts").isNotNull())
+        # Along consecutive hours, the hour and the row number grow in step.
+        .withColumn("run", F.col("hour") - F.row_number().over(same_value))
+        .groupBy("servername", "watts", "run")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count("*").alias("hour_count"),
+            F.sum("reading_count").alias("reading_count"),
+        )
+        .where(F.col("hour_count") >= least_hours)
+        .drop("run")
+    )
+
+
 def power_anomalies(
     daily: DataFrame, threshold: float = 4.0, least_spread: float = 0.05, least_days: int = 5
 ) -> DataFrame:

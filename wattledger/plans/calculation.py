@@ -27,6 +27,11 @@ def vm_weights(estate: Estate) -> DataFrame:
     )
 
 
+def servers_and_weights(estate: Estate) -> list[DataFrame]:
+    """Server energy and VM weights, each computed once for the several steps that read it."""
+    return materialise_all(server_energy(estate), vm_weights(estate))
+
+
 def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> DataFrame:
     """Workloads with their share of the overhead pools and their emissions."""
     allocated = overheads.allocate_overheads(workloads, pools)
@@ -35,7 +40,7 @@ def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> Data
 
 def workload_emissions(estate: Estate) -> DataFrame:
     """The whole calculation, without storing its stages. Readings are scanned once."""
-    servers, weights = materialise_all(server_energy(estate), vm_weights(estate))
+    servers, weights = servers_and_weights(estate)
     split = overheads.rated_power_split(estate["servers"])
     return emissions_of(
         estate,

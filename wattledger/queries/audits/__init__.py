@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.quality import quarantine_readings, validate_inputs
-from wattledger.operators import energy, quality, reports, telemetry
+from wattledger.operators import audits, energy, telemetry
 from wattledger.plans import attribution, calculation
 from wattledger.session import scratch_folder
 from wattledger.sources.estate import Estate
@@ -35,7 +35,18 @@ def unmeasured_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured energy that is dropped because the inventory lacks the server, and why."""
     estate = Estate(spark, data_dir)
-    return quality.orphan_readings(telemetry.daily_power(estate["readings"]), estate["servers"])
+    return audits.orphan_readings(telemetry.daily_power(estate["readings"]), estate["servers"])
+
+
+def orphan_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The VMs and applications that get no energy because their machine is unknown that day."""
+    estate = Estate(spark, data_dir)
+    return audits.orphan_workloads(estate["servers"], estate["vms"], estate["app_instances"])
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of six or more hours in which a server's reported power never changed."""
+    return telemetry.stuck_sensors(Estate(spark, data_dir)["readings"])
 
 
 def power_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +61,7 @@ def gap_filled_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, the measured share of energy and the servers that count as nothing."""
-    return reports.measurement_coverage(calculation.server_energy(Estate(spark, data_dir)))
+    return audits.measurement_coverage(calculation.server_energy(Estate(spark, data_dir)))
 
 
 def energy_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +72,9 @@ def energy_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the daily calculation gives a site's workloads more or less than was metered."""
     estate = Estate(spark, data_dir)
-    return reports.site_reconciliation(estate["meters"], calculation.workload_emissions(estate))
+    return audits.site_reconciliation(estate["meters"], calculation.workload_emissions(estate))
+
+
+def allocation_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much host energy the daily calculation's VM split repeats, loses or shifts per site."""
+    return audits.allocation_leakage(*calculation.servers_and_weights(Estate(spark, data_dir)))

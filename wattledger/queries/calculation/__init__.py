@@ -10,7 +10,7 @@ from wattledger.jobs import recalculation
 from wattledger.jobs.calculation import calculate_day, calculate_emissions
 from wattledger.operators import allocation, energy, overheads, telemetry, utilisation
 from wattledger.plans import calculation as plan
-from wattledger.session import materialise_all, scratch_folder
+from wattledger.session import scratch_folder
 from wattledger.sources.estate import Estate
 
 DEFAULT_TARGET_DAY = date(2024, 4, 17)
@@ -82,16 +82,12 @@ def cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster energy split over VMs by weight; workloads outside clusters get their host's."""
-    estate = Estate(spark, data_dir)
-    servers, weights = materialise_all(plan.server_energy(estate), plan.vm_weights(estate))
-    return allocation.allocate_cluster_energy(servers, weights)
+    return allocation.allocate_cluster_energy(*plan.servers_and_weights(Estate(spark, data_dir)))
 
 
 def workload_energy_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workload's energy beside the host, cluster and weight figures that it comes from."""
-    estate = Estate(spark, data_dir)
-    servers, weights = materialise_all(plan.server_energy(estate), plan.vm_weights(estate))
-    return allocation.trace_cluster_energy(servers, weights)
+    return allocation.trace_cluster_energy(*plan.servers_and_weights(Estate(spark, data_dir)))
 
 
 def bottom_up_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
