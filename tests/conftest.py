@@ -14,6 +14,9 @@ from tests.samples import build_estate
 from wattledger import Estate
 from wattledger.session import session_builder
 
+# The tests run many tiny plans once each, so fully optimising their machine code does not pay.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

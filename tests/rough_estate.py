@@ -158,7 +158,10 @@ def _landed_files(random: Random) -> list[tuple]:
         odd = [listing(None), listing("h7", type="Physical"), listing("h8", lifeCycleState={}), 7]
         bodies = [physical, physical[:3] + odd, virtual, virtual[:2], [], None, '[{"hostname": "h']
         files += [page(str(number), body, day) for number, body in enumerate(bodies)]
-        for host in HOSTS:
+        # One host is sure to be polled, whatever happens to the others.
+        files.append(page("sure", [listing("h0")], day))
+        files.append(lookup_file("h0", device_body("h0.invalid"), day))
+        for host in HOSTS[1:]:
             vendor = pick([*["DELL", "LENOVO", "HEWLETT-PACKARD"] * 3, "Dell", "", None])
             good = device_body(pick([*[f"{host}.invalid"] * 5, "", None]), vendor)
             for attempt in range(pick([0, 1, 1, 1, 1, 1, 2])):

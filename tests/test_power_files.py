@@ -85,6 +85,7 @@ def test_bad_lines_are_quarantined_without_harm_to_their_neighbours(spark, estat
         whole.replace('"', ""): "not_six_quoted_fields",
         csv_line("2024-02-30T00:00:00Z", "a"): "bad_time",
         csv_line("2024-04-17 00:00:00", "a"): "bad_time",
+        csv_line("0000-01-01T00:00:00Z", "a"): "bad_time",
         csv_line(MIDNIGHT, ""): "no_name",
     }
     good = {

@@ -13,7 +13,8 @@ POLL_INTERVAL = 20 * MINUTE
 
 MICROS_PER_SECOND = 1_000_000
 
-ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?Z\z"
+# The year 0 is left out, because it is no day that Python can name.
+ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?Z\z"
 
 
 def slot_number(ts: Column | str, seconds: int) -> Column:

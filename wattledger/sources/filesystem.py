@@ -39,6 +39,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of some file at any depth of `folder`; None if it holds none."""
+    system, location = _locate(spark, folder)
+    for entry in system.listStatus(location):
+        path = f"{folder}/{entry.getPath().getName()}"
+        if found := any_file(spark, path) if entry.isDirectory() else path:
+            return found
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _locate(spark, path)

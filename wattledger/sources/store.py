@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from wattledger.sources import filesystem
 
 def days_in(rows: DataFrame, column: str = "period") -> list[date]:
     """The distinct days of `rows`, in order. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def stored_days(spark: SparkSession, table: str, column: str = "period") -> list[date]:
@@ -34,8 +34,7 @@ def read_days(
     column: str = "period",
 ) -> DataFrame:
     """Read some days of a table without listing the files of its other days."""
-    folders = [f"{table}/{column}={d}" for d in stored_days(spark, table, column) if d in days]
-    return _read_folders(spark, table, schema, folders)
+    return _read_folders(spark, table, schema, _day_folders(spark, table, days, column))
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
@@ -61,13 +60,16 @@ def replace_days(
     `within_day` are further partition columns, whose values must be the same on every day.
     """
     spark = rows.sparkSession
-    outdated = {day for day in stored_days(spark, table, column) if day in days}
+    folders = _day_folders(spark, table, days, column)
+    old_files = {folder: filesystem.any_file(spark, folder) for folder in folders}
     inside = rows.where(days.cover_date(column))
     gathered = inside if days.is_one_day else _gather_days(inside, column)
-    # Spark leaves a partition alone when it gets no rows, so those are emptied here.
-    for day in outdated - _overwrite_partitions(gathered, table, column, *within_day):
-        emptier = no_rows(spark, rows.drop(column).schema).write.mode("overwrite")
-        emptier.partitionBy(*within_day).parquet(f"{table}/{column}={day}")
+    _overwrite_partitions(gathered, table, column, *within_day)
+    # Spark leaves a day alone when it gets no rows. Such a day still has its old file.
+    for folder, old_file in old_files.items():
+        if old_file and filesystem.exists(spark, old_file):
+            nothing = no_rows(spark, rows.drop(column).schema)
+            nothing.write.mode("overwrite").partitionBy(*within_day).parquet(folder)
     return read_days(spark, table, rows.schema, days, column)
 
 
@@ -76,13 +78,13 @@ def append_days(rows: DataFrame, table: str, column: str = "period") -> None:
     _gather_days(rows, column).write.mode("append").partitionBy(column).parquet(table)
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> set[date]:
-    """Add a micro-batch to a table by `period`, and return its days.
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch to a table by `period`.
 
     It gets a `batch` folder of its own in each day, so repeating it after a stop repeats no row.
     """
     numbered = _gather_days(rows).withColumn("batch", F.lit(batch_id))
-    return _overwrite_partitions(numbered, table, "period", "batch")
+    _overwrite_partitions(numbered, table, "period", "batch")
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
@@ -152,6 +154,10 @@ class MergedTable:
         return f"{self._markers}/{change}.{state}"
 
 
+def _day_folders(spark: SparkSession, table: str, days: Days, column: str) -> list[str]:
+    return [f"{table}/{column}={day}" for day in stored_days(spark, table, column) if day in days]
+
+
 def _read_folders(
     spark: SparkSession, table: str, schema: StructType | str, folders: list[str]
 ) -> DataFrame:
@@ -167,14 +173,7 @@ def _gather_days(rows: DataFrame, column: str = "period") -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def _overwrite_partitions(rows: DataFrame, table: str, day: str, *within_day: str) -> set[date]:
-    """Write `rows` in place of the partitions that they fall in, and return their days."""
-    written = Observation()
-    (
-        rows.observe(written, F.collect_set(day).alias("days"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day, *within_day)
-        .parquet(table)
-    )
-    return set(written.get["days"])
+def _overwrite_partitions(rows: DataFrame, table: str, *partitions: str) -> None:
+    """Write `rows` in place of just the partitions that they fall in."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(table)

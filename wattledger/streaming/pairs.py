@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wattledger.days import ONE_DAY, Days
 from wattledger.functions.times import utc_day
 from wattledger.operators import temporal
+from wattledger.session import side_by_side
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import append_batch, read_batches, read_days, replace_table
+from wattledger.sources.store import append_batch, days_in, read_batches, read_days, replace_table
 from wattledger.sources.streams import checkpointed, run_streams
 
 
@@ -35,7 +36,9 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        touched = append_batch(batch, history_table, batch_id)
+        touched, _ = side_by_side(
+            spark, lambda: days_in(batch), lambda: append_batch(batch, history_table, batch_id)
+        )
         # An interval can reach across midnight.
         days = Days.of(day + offset * ONE_DAY for day in touched for offset in (-1, 0, 1))
         history = read_days(spark, history_table, f"{batch.schema.toDDL()}, batch bigint", days)
