@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.arithmetic import or_zero
 from wattledger.operators.energy import SERVER_DETAILS
 from wattledger.operators.keys import CLUSTER_DAY, SERVER_DAY
-from wattledger.operators.relational import lookup, lookup_with_nulls, unmatched
+from wattledger.operators.relational import unmatched
 from wattledger.operators.utilisation import attach_utilisation, with_power_factor
 
 SPLIT_FIGURES = (
@@ -62,13 +62,28 @@ def cluster_totals(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def with_cluster_figures(hosts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add to each host the `figures` of its cluster and day; they are null if it is standalone.
+
+    Standalone hosts go by their own names in the join, so they do not all meet under a null key.
+    """
+    by_cluster = F.concat(F.lit("cluster "), "clustername")
+    by_host = F.concat(F.lit("host "), "servername")
+    keyed = figures.withColumn("pool", by_cluster).drop("clustername")
+    return (
+        hosts.withColumn("pool", F.coalesce(by_cluster, by_host))
+        .join(keyed, ["period", "pool"], "left")
+        .drop("pool")
+    )
+
+
 def trace_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
     """The rows of `allocate_cluster_energy`, each with the figures that its energy comes from.
 
     A host without VMs takes no part in the split, so it shows only its `host_mwh`.
     """
     own_energy = server_energy.withColumnRenamed("energy_mwh", "host_mwh")
-    hosts = lookup(own_energy, cluster_totals(server_energy, weights), CLUSTER_DAY)
+    hosts = with_cluster_figures(own_energy, cluster_totals(server_energy, weights))
     # Unlike one left join, an inner join and an anti join can be split at a host with many VMs.
     guests = weights.drop("clustername").join(hosts, SERVER_DAY)
     bare = unmatched(own_energy, weights, SERVER_DAY)
@@ -118,21 +133,22 @@ def allocate_pool_energy(host_energy: DataFrame, placements: DataFrame) -> DataF
 
     Hosts without VMs then have 0. In a pool without any weight, hosts keep their own energy.
     """
-    pool, rate = [*CLUSTER_DAY, "standalone"], F.col("mwh_per_weight")
     carried = placements.groupBy(*SERVER_DAY).agg(F.sum("weight").alias("carried"))
-    hosts = host_energy.join(carried, SERVER_DAY, "left").withColumn(
-        "standalone", F.when(F.col("clustername").isNull(), F.col("servername"))
-    )
-    rates = hosts.groupBy(*pool).agg(
-        F.try_divide(F.sum("energy_mwh"), F.sum("carried")).alias("mwh_per_weight")
+    hosts = host_energy.join(carried, SERVER_DAY, "left")
+    clustered = F.col("clustername").isNotNull()
+    rates = (
+        hosts.where(clustered)
+        .groupBy(*CLUSTER_DAY)
+        .agg(F.try_divide(F.sum("energy_mwh"), F.sum("carried")).alias("cluster_rate"))
     )
+    rate = F.when(clustered, F.col("cluster_rate")).otherwise(F.try_divide("energy_mwh", "carried"))
     # Every host is a candidate workload beside its VMs. That makes the join an inner one, in which
     # Spark can split a host with very many VMs.
     candidates = placements.unionByName(host_energy.select(*SERVER_DAY), allowMissingColumns=True)
     is_split = rate.isNotNull() & F.col("carried").isNotNull()
     energy = F.coalesce(rate * or_zero("weight"), "energy_mwh").alias("energy_mwh")
     return (
-        lookup(candidates, lookup_with_nulls(hosts, rates, pool), SERVER_DAY, "inner")
+        candidates.join(with_cluster_figures(hosts, rates), SERVER_DAY)
         .where(F.when(is_split, F.col("vm_name").isNotNull()).otherwise(F.col("vm_name").isNull()))
         .select(*SERVER_DAY, "vm_name", "datacenter", "type", "clustername", energy)
     )

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, sum_where, without_noise
 from wattledger.functions.power import daily_mwh
-from wattledger.operators.allocation import allocate_cluster_energy, cluster_weight
+from wattledger.operators.allocation import (
+    allocate_cluster_energy,
+    cluster_weight,
+    with_cluster_figures,
+)
 from wattledger.operators.energy import is_actual
-from wattledger.operators.keys import CLUSTER_DAY, MACHINE_DAY, SERVER_DAY, SITE_DAY
+from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY, SITE_DAY
 from wattledger.operators.meters import metered_days
 from wattledger.operators.relational import lookup, unmatched
 
@@ -129,7 +133,7 @@ def allocation_leakage(server_energy: DataFrame, weights: DataFrame) -> DataFram
     or out to other sites, or that repeated rows multiply.
     """
     energy, standalone = F.col("energy_mwh"), F.col("clustername").isNull()
-    hosts = lookup(server_energy, cluster_weight(weights), CLUSTER_DAY).select(
+    hosts = with_cluster_figures(server_energy, cluster_weight(weights)).select(
         *SITE_DAY,
         energy.alias("host_mwh"),
         F.when(standalone, -energy).alias("repeated_mwh"),

@@ -1,30 +1,26 @@
 """Power readings condensed to days and time slots.
 
-An over-polled server is condensed before any window sees it: those only ever get one row per
-server and slot or day.
+Every operator here aggregates before it shuffles, so an over-polled server costs no more than its
+scan. Windows only ever see one row per server and slot or day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.power import interval_mwh
-from wattledger.functions.times import (
-    HOUR,
-    MINUTE,
-    POLL_INTERVAL,
-    is_weekend,
-    slot_number,
-    slot_start,
-    utc_day,
-)
+from wattledger.functions.times import HOUR, MINUTE, POLL_INTERVAL, is_weekend, slot_number, utc_day
 from wattledger.operators.keys import SERVER_DAY, SITE_DAY
-from wattledger.operators.relational import first_per_key, lookup
+from wattledger.operators.relational import first_per_key
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
 
+# A polling slot mostly holds just one reading, so slots are shuffled and joined in blocks, which
+# makes for far fewer rows. A day must be a whole number of blocks.
+SLOTS_PER_BLOCK = 6
+
 
 def daily_power(readings: DataFrame) -> DataFrame:
     """The unweighted mean power, covered minutes and number of readings per day and server."""
@@ -72,12 +68,19 @@ def powered_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("servername").isNotNull() & (F.col("averageconsumedwatts") > 0))
 
 
-def slot_power(readings: DataFrame, seconds: int = POLL_INTERVAL) -> DataFrame:
-    """Each server's mean `watts` in each numbered `slot` of time in which it drew power."""
+def block_power(readings: DataFrame) -> DataFrame:
+    """Each server's `slot_watts`: its mean power in each polling slot from `first_slot` on.
+
+    A slot in which the server showed no power is null.
+    """
+    slot, watts = F.col("slot"), F.col("averageconsumedwatts")
+    place = F.pmod(slot, F.lit(SLOTS_PER_BLOCK))
+    means = (F.avg(F.when(place == index, watts)) for index in range(SLOTS_PER_BLOCK))
     return (
         powered_readings(readings)
-        .groupBy("servername", slot_number("ts", seconds).alias("slot"))
-        .agg(F.avg("averageconsumedwatts").alias("watts"))
+        .withColumn("slot", slot_number("ts", POLL_INTERVAL))
+        .groupBy("servername", (slot - place).alias("first_slot"))
+        .agg(F.array(*means).alias("slot_watts"))
     )
 
 
@@ -88,7 +91,11 @@ def gap_filled_energy(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
     # Each observed slot stands for itself and for the short gap that follows it.
     last_filled = F.when(stride <= longest_gap + 1, stride - 1).otherwise(0)
     grid = (
-        slot_power(readings)
+        block_power(readings)
+        .repartition("servername")
+        .select("*", F.posexplode("slot_watts").alias("place", "watts"))
+        .where(F.col("watts").isNotNull())
+        .withColumn("slot", F.col("first_slot") + F.col("place"))
         .withColumns(
             {
                 "stride": F.lead("slot").over(timeline) - F.col("slot"),
@@ -98,7 +105,7 @@ def gap_filled_energy(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), last_filled)))
     )
     watts = F.col("watts") + F.when(ahead > 0, F.col("rise") * ahead / stride).otherwise(0.0)
-    day = utc_day(F.timestamp_seconds((F.col("slot") + ahead) * POLL_INTERVAL))
+    day = utc_day(_start_of(F.col("slot") + ahead))
     return grid.groupBy(day.alias("period"), "servername").agg(
         F.count_if(ahead == 0).alias("observed_slots"),
         F.count_if(ahead > 0).alias("filled_slots"),
@@ -108,20 +115,24 @@ def gap_filled_energy(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
 
 def site_peak_demand(readings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per site and day, the polling slot in which its measured servers drew the most power."""
-    sited = hosts.where(F.col("datacenter").isNotNull())
-    dated = powered_readings(readings).withColumn("period", utc_day("ts"))
-    slot = slot_start("ts", POLL_INTERVAL)
-    demand = (
-        # Joining first lets the grouping by server and slot reuse the join's shuffle.
-        lookup(dated, sited, SERVER_DAY, "inner")
-        .groupBy(*SERVER_DAY, "datacenter", "rated_watts", slot.alias("peak_start"))
-        .agg(F.avg("averageconsumedwatts").alias("watts"))
-        .groupBy(*SITE_DAY, "peak_start")
-        .agg(
-            F.sum("watts").alias("peak_watts"),
-            F.count("*").alias("server_count"),
-            F.sum("rated_watts").alias("rated_watts"),
+
+    def demand_in(place: int) -> Column:
+        watts = F.col("slot_watts")[place]
+        return F.struct(
+            _start_of(F.col("first_slot") + place).alias("peak_start"),
+            F.sum(watts).alias("peak_watts"),
+            F.count(watts).alias("server_count"),
+            F.sum(F.when(watts.isNotNull(), F.col("rated_watts"))).alias("rated_watts"),
         )
+
+    demand = (
+        block_power(readings)
+        .withColumn("period", utc_day(_start_of(F.col("first_slot"))))
+        .join(hosts.where(F.col("datacenter").isNotNull()), SERVER_DAY)
+        .groupBy(*SITE_DAY, "first_slot")
+        .agg(F.array(*map(demand_in, range(SLOTS_PER_BLOCK))).alias("slots"))
+        .select(*SITE_DAY, F.inline("slots"))
+        .where(F.col("server_count") > 0)
     )
     # Six decimals keep the order of summation from deciding between equal peaks.
     return first_per_key(demand, SITE_DAY, [F.round("peak_watts", 6).desc(), "peak_start"])
@@ -182,3 +193,7 @@ def power_anomalies(
         .where(F.abs(F.round("score", 6)) > threshold)
         .select(*SERVER_DAY, "avg_watts", "typical_watts", "spread_watts", "score")
     )
+
+
+def _start_of(slot: Column) -> Column:
+    return F.timestamp_seconds(slot * POLL_INTERVAL)
