@@ -153,7 +153,7 @@ def test_disaggregation_recovers_each_vms_watts_per_busy_core(spark):
     ).collect()
     assert len(parts) == 14
     for part in parts:
-        assert part.method == "learned"
+        assert (part.method, part.sampled_core_share) == ("learned", 1)
         assert part.watts_per_busy_core == pytest.approx(slopes[part.vm_name], abs=1)
         assert part.base_watts == pytest.approx(75, abs=2)
 

@@ -35,6 +35,9 @@ def disaggregate_power(
     sampled VM's `load_watts` are its slope times its busy cores. Of the power that this leaves,
     the part drawn even in the quietest hour is `base_watts`, shared by all VMs by their cores; the
     rest is the load of the VMs without samples, shared likewise.
+
+    A sampled VM is also credited with the load of unsampled ones that rise and fall with it, so
+    its figure is only as sure as the host's `sampled_core_share` is high.
     """
     power = materialise(_hourly_power(readings))
     host_days = power.groupBy(*SERVER_DAY).agg(
@@ -43,7 +46,7 @@ def disaggregate_power(
     # A VM without a usable core count is taken to have one core.
     placed = vm_placements(vms).withColumn("cpu_cores", F.greatest("cpu_cores", F.lit(1.0)))
     guests = materialise(lookup(placed, host_days, SERVER_DAY, "inner"))
-    loads = materialise(_hourly_loads(guests, cpu_samples))
+    loads = _with_slope_ids(materialise(_hourly_loads(guests, cpu_samples)))
     learned = (
         loads.groupBy(*PLACEMENT, "month_start", "slope_id")
         .agg(F.count("*").alias("sampled_hours"), F.avg("busy_cores").alias("busy_cores"))
@@ -64,19 +67,22 @@ def _hourly_power(readings: DataFrame) -> DataFrame:
 
 
 def _hourly_loads(guests: DataFrame, cpu_samples: DataFrame) -> DataFrame:
-    """The `busy_cores` of each guest in each sampled hour, and the `slope_id` to fit them by."""
+    """The `busy_cores` of each guest in each sampled hour."""
     hourly = (
         valid_samples(cpu_samples)
         .groupBy(utc_day("ts"), "servername", slot_number("ts", HOUR))
         .agg(F.avg("cpu_util"))
         .toDF("period", "vm_name", "hour", "cpu_util")
     )
-    loads = guests.join(hourly, ["period", "vm_name"]).select(
+    return guests.join(hourly, ["period", "vm_name"]).select(
         *PLACEMENT,
         month_start("period").alias("month_start"),
         "hour",
         (F.col("cpu_cores") * F.col("cpu_util") / 100).alias("busy_cores"),
     )
+
+
+def _with_slope_ids(loads: DataFrame) -> DataFrame:
     crowds = loads.groupBy(*HOST_MONTH).agg(F.count_distinct("vm_name").alias("sampled_vms"))
     shared_id = F.pmod(F.xxhash64("vm_name"), F.lit(SLOPES_PER_HOST)).cast("string")
     slope_id = F.when(F.col("sampled_vms") > SLOPES_PER_HOST, shared_id).otherwise(F.col("vm_name"))
@@ -130,6 +136,7 @@ def _divide(guests: DataFrame) -> DataFrame:
         cores,
         F.when(modelled.isNotNull(), "learned").otherwise("by_cores").alias("method"),
         or_zero("sampled_hours").alias("sampled_hours"),
+        (1 - F.col("unsampled_cores") / F.col("all_cores")).alias("sampled_core_share"),
         "watts_per_busy_core",
         host,
         base_watts.alias("base_watts"),
