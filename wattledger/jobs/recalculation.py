@@ -15,7 +15,7 @@ from wattledger.operators.keys import SERVER_DAY
 from wattledger.sources import filesystem
 from wattledger.sources.estate import Estate
 from wattledger.sources.schemas import INPUT_SCHEMAS
-from wattledger.sources.store import days_in, no_rows, read_batches, replace_table, stored_days
+from wattledger.sources.store import days_in, no_rows, read_stored, replace_table, stored_days
 from wattledger.sources.streams import checkpointed, parquet_stream, run_streams
 
 RESTATEMENT_SCHEMA = """
@@ -69,7 +69,7 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
         replace_table(changes.join(stored(days, "after"), SERVER_DAY), f"{log}/batch={batch_id}")
 
     _for_new_imports(estate, output, "restatements", restate)
-    return _net_changes(read_batches(spark, log, RESTATEMENT_SCHEMA))
+    return _net_changes(read_stored(spark, log, RESTATEMENT_SCHEMA))
 
 
 def _net_changes(log: DataFrame) -> DataFrame:

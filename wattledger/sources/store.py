@@ -34,11 +34,13 @@ def read_days(
     column: str = "period",
 ) -> DataFrame:
     """Read some days of a table without listing the files of its other days."""
+    if days == ALL_DAYS:
+        return read_stored(spark, table, schema)
     return _read_folders(spark, table, schema, _day_folders(spark, table, days, column))
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """Read a table that has one `batch` folder per micro-batch; it is empty before the first."""
+def read_stored(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """Read a whole table, which is empty if it has not been written yet."""
     return _read_folders(spark, table, schema, [table] if filesystem.exists(spark, table) else [])
 
 
