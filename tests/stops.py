@@ -27,6 +27,15 @@ def stopped_at(module: ModuleType, function: str, text: str = "") -> Iterator[No
         yield
 
 
+def forget_commits(output: str, batch: int) -> None:
+    """Leave the checkpoints as if the streams had stopped just before recording a micro-batch."""
+    commits = list(Path(output).glob(f"*.checkpoint/commits/{batch}"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+        commit.with_name(f".{batch}.crc").unlink(missing_ok=True)
+
+
 def data_files(folder: str, partition: str = "") -> set[Path]:
     """The Parquet files of a partition under `folder`. Rewriting a file gives it a new name."""
     found = {path for path in Path(folder).rglob("*.parquet") if partition in str(path.parent)}

@@ -30,10 +30,10 @@ from tests.samples import (
     response,
     server,
 )
-from tests.stops import data_files, stopped_at
+from tests.stops import data_files, forget_commits, stopped_at
 from wattledger import Days
 from wattledger.jobs import attribution, calculation, collection, quality, recalculation
-from wattledger.sources import store
+from wattledger.sources import filesystem, store
 from wattledger.sources.schemas import SchemaError
 
 FIVE_TABLES = (
@@ -150,11 +150,14 @@ def test_a_refresh_stores_its_three_tables_once_however_often_it_runs(spark, est
         assert_same(spark.read.parquet(f"{output}/{name}").select(expected.column_names), expected)
 
 
-def test_the_collector_appends_each_response_once(spark, estate_of, output):
+def test_the_collector_appends_each_response_once_wherever_it_stops(spark, estate_of, output):
     first = [response(0, "a", power_body(1)), response(0, "unlisted", None, 500)]
     estate = estate_of(landed_files=pollable("a"), poll_responses=first)
+    with stopped_at(filesystem, "rename"):
+        collection.collect_power(estate, output)
     collection.collect_power(estate, output)
-    earlier_files = set(Path(output, collection.COLLECTED_CSV).glob("*.csv"))
+    earlier_files = set(Path(output, collection.COLLECTED_CSV).rglob("*.csv"))
+    forget_commits(output, 0)
 
     second = [response(20, "a", power_body(2)), response(40, "a", "no", 401)]
     deliver(estate.folder, poll_responses=second)
@@ -163,9 +166,10 @@ def test_the_collector_appends_each_response_once(spark, estate_of, output):
     assert_rows(collected.select("averageconsumedwatts"), [("1",), ("2",)])
     failures = spark.read.parquet(f"{output}/collection_failures")
     assert_rows(failures.select("servername", "error_code", "period"), [("a", "401", DAY)])
-    files = set(Path(output, collection.COLLECTED_CSV).glob("*.csv"))
+    files = set(Path(output, collection.COLLECTED_CSV).rglob("*.csv"))
     assert earlier_files < files
     assert all(file.read_text().count(CSV_HEADER) == 1 for file in files)
+    assert sum(file.read_text().count('"a"') for file in files) == 2
 
 
 def test_the_chain_from_responses_counts_each_once_wherever_it_stops(spark, estate_of, output):

@@ -122,7 +122,7 @@ def test_readings_survive_the_way_through_csv(spark, source, output):
     text = power_files.readings_as_text(readings)
     instants = [MIDNIGHT.replace("Z", f"{fraction}Z") for fraction in fractions.values()]
     assert_rows(text.drop("servername"), [(ts, "-1", "0", "30000000000", "20") for ts in instants])
-    for _ in range(2):
-        power_files.write_power_csv(text, str(source), "append")
+    for delivery in ("first", "second", "second"):
+        power_files.append_power_csv(text, str(source), delivery)
     loaded = load_power_csv(Estate(spark), output, str(source))
     assert_same(loaded.drop("path"), readings.union(readings))

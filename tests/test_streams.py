@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_rows, assert_same, defined
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, at, deliver, power_body, reading, response, server
-from tests.stops import data_files
+from tests.stops import data_files, forget_commits
 from wattledger.streaming import appends, energy, health, pairs
 
 FEEDS = ("readings", "cpu_samples", "poll_responses")
@@ -28,15 +28,6 @@ STREAMS = {
 }
 
 
-def forget_commits(output: str, batch: int) -> None:
-    """Leave the checkpoints as if the streams had stopped just before recording a micro-batch."""
-    commits = list(Path(output).glob(f"*.checkpoint/commits/{batch}"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
-        commit.with_name(f".{batch}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(estate_of, output, name):
     tables = rough_tables(5)
@@ -58,7 +49,7 @@ def test_failed_polls_go_to_a_second_table(spark, estate_of, output):
     appends.stream_power_readings(estate, output)
     forget_commits(output, 0)
     appends.stream_power_readings(estate, output)
-    failures = spark.read.parquet(f"{output}/live_poll_failures").drop("period")
+    failures = spark.read.parquet(f"{output}/live_poll_failures").drop("period", "batch")
     assert_same(failures, defined(estate.folder, "poll_failures"))
 
 

@@ -14,7 +14,7 @@ from wattledger.session import cached, side_by_side
 from wattledger.sources import filesystem, power_files
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import no_rows, read_days, replace_days, replace_table, stored_days
-from wattledger.sources.streams import append_by_day, run_streams
+from wattledger.streaming.appends import route_responses
 
 POLL_TARGETS = "poll_targets"
 COLLECTED_CSV = "collected_csv"
@@ -57,15 +57,14 @@ def collect_power(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFra
     refreshed = refresh_poll_targets(estate, output, days)
     targets = read_days(estate.spark, f"{output}/{POLL_TARGETS}", refreshed.schema)
     responses = polling.listed_responses(estate.stream("poll_responses"), targets)
-    readings = power_files.readings_as_text(polling.extract_power_metrics(responses))
     folder = f"{output}/{COLLECTED_CSV}"
-    failures = polling.poll_failures(responses)
-    run_streams(
-        [
-            power_files.append_power_csv(readings, folder),
-            append_by_day(failures, f"{output}/collection_failures", "collected_at"),
-        ]
-    )
+
+    def store(readings: DataFrame, batch_id: int) -> None:
+        text = power_files.readings_as_text(readings)
+        power_files.append_power_csv(text, folder, f"batch-{batch_id:08}")
+
+    filesystem.make_folder(estate.spark, folder)
+    route_responses(responses, store, f"{output}/collection_failures")
     return power_files.read_power_csv(estate.spark, folder)
 
 

@@ -12,7 +12,7 @@ from wattledger.sources.estate import Estate
 from wattledger.sources.landing import POWER_CSV, POWER_JSON, TextFolder, unpack
 from wattledger.sources.schemas import INPUT_SCHEMAS
 from wattledger.sources.store import append_batch, read_days, replace_table
-from wattledger.sources.streams import checkpointed, run_streams
+from wattledger.sources.streams import run_stream
 
 IMPORTED_READINGS = "imported_readings"
 IMPORTS_SCHEMA = f"{INPUT_SCHEMAS['readings']}, path string"
@@ -62,7 +62,7 @@ def load_power_csv(estate: Estate, output: str, source: str | None = None) -> Da
                 lambda: replace_table(power_files.bad_lines(lines), quarantine),
             )
 
-    run_streams([checkpointed(files.stream_lines(), table).foreachBatch(load)])
+    run_stream(files.stream_lines().writeStream.foreachBatch(load), table)
     return read_days(spark, table, IMPORTS_SCHEMA)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.days import Days
+from wattledger.days import ALL_DAYS, Days
 from wattledger.jobs.calculation import calculate_emissions, stored_emissions, stored_server_energy
 from wattledger.jobs.collection import COLLECTED_CSV, collect_power
 from wattledger.jobs.power_files import IMPORTED_READINGS, load_power_csv
@@ -16,20 +16,21 @@ from wattledger.sources import filesystem
 from wattledger.sources.estate import Estate
 from wattledger.sources.schemas import INPUT_SCHEMAS
 from wattledger.sources.store import days_in, no_rows, read_stored, replace_table, stored_days
-from wattledger.sources.streams import checkpointed, parquet_stream, run_streams
+from wattledger.sources.streams import parquet_stream, run_stream
 
 RESTATEMENT_SCHEMA = """
     period date, servername string, late_readings bigint, origin_before string,
     origin_after string, energy_before_mwh double, energy_after_mwh double, batch bigint"""
 
 
-def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
+def responses_to_emissions(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Collect, import and calculate: from raw console responses to workload emissions.
 
     The collected readings take the place of the readings table. Each stage remembers what it has
-    consumed, so a rerun resumes where a stop left off. Returns all stored emissions.
+    consumed, so a rerun resumes where a stop left off. `days` are those whose poll list is
+    refreshed; the days to calculate follow from the readings. Returns all stored emissions.
     """
-    collect_power(estate, output)
+    collect_power(estate, output, days)
     load_power_csv(estate, output, f"{output}/{COLLECTED_CSV}")
     unread = estate.with_tables(readings=no_rows(estate.spark, INPUT_SCHEMAS["readings"]))
 
@@ -94,4 +95,4 @@ def _for_new_imports(
     table = f"{output}/{IMPORTED_READINGS}"
     if stored_days(estate.spark, table):
         imports = parquet_stream(estate.spark, table, INPUT_SCHEMAS["readings"]).select(*SERVER_DAY)
-        run_streams([checkpointed(imports, f"{output}/{name}").foreachBatch(on_batch)])
+        run_stream(imports.writeStream.foreachBatch(on_batch), f"{output}/{name}")

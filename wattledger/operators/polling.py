@@ -23,60 +23,63 @@ UNSPECIFIED_ERROR = "XXX"
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add the `metrics` of each response's first power control, if any, and whether it `failed`.
+    """Replace each response's body with its `metrics`, its `refusal` and whether it `failed`.
 
-    A redirect, or a valid answer without metrics, gives no reading and yet is no failure.
+    The metrics are those of the first power control, if any; the refusal is the body of a 4xx
+    answer. A redirect, or a valid answer without metrics, gives no reading and yet is no failure.
     """
-    status, succeeded = F.col("status"), _succeeded()
-    unreadable = succeeded & F.col("document").isNull()
+    status, body = F.col("status"), F.col("body")
+    unreadable = _succeeded() & F.col("document").isNull()
     return (
-        with_document(responses, F.when(succeeded, F.col("body")), POWER_RESOURCE_SCHEMA)
+        with_document(responses, F.when(_succeeded(), body), POWER_RESOURCE_SCHEMA)
         .withColumns(
             {
                 "metrics": F.get("document.PowerControl", 0)["PowerMetrics"],
+                "refusal": F.when(_refused() & (body != ""), body),
                 "failed": status.isNull() | (status >= 400) | unreadable,
             }
         )
-        .drop("document")
+        .drop("document", "body")
     )
 
 
-def extract_power_metrics(responses: DataFrame) -> DataFrame:
-    """One reading per response with metrics. Measures are whole; an unusable one becomes 0."""
+def readings_of(polls: DataFrame) -> DataFrame:
+    """A reading per classified response with metrics. Measures are whole; an unusable one is 0."""
 
     def measure(field: str) -> Column:
         return or_zero(toward_zero(parse_decimal(F.col("metrics")[field]))).alias(field.lower())
 
-    return (
-        classify_responses(responses.where(_succeeded()))
-        .where(F.col("metrics").isNotNull())
-        .select(
-            F.col("collected_at").alias("ts"),
-            F.col("hostname").alias("servername"),
-            *map(measure, MEASURE_FIELDS),
-        )
+    return polls.where(F.col("metrics").isNotNull()).select(
+        F.col("collected_at").alias("ts"),
+        F.col("hostname").alias("servername"),
+        *map(measure, MEASURE_FIELDS),
     )
 
 
-def poll_failures(responses: DataFrame) -> DataFrame:
-    """One row per failed poll. Only a 4xx refusal keeps its status and its body."""
-    refused = F.col("status").between(400, 499)
-    error_code = F.when(refused, F.col("status").cast("string")).otherwise(UNSPECIFIED_ERROR)
-    return (
-        classify_responses(responses)
-        .where("failed")
-        .select(
-            "collected_at",
-            F.col("hostname").alias("servername"),
-            "console_fqdn",
-            "url",
-            error_code.alias("error_code"),
-            F.col("error").alias("message"),
-            F.when(refused & (F.col("body") != ""), F.col("body")).alias("metadata"),
-        )
+def failures_of(polls: DataFrame) -> DataFrame:
+    """The classified responses that failed. Only a 4xx refusal keeps its status and its body."""
+    error_code = F.when(_refused(), F.col("status").cast("string")).otherwise(UNSPECIFIED_ERROR)
+    return polls.where("failed").select(
+        "collected_at",
+        F.col("hostname").alias("servername"),
+        "console_fqdn",
+        "url",
+        error_code.alias("error_code"),
+        F.col("error").alias("message"),
+        F.col("refusal").alias("metadata"),
     )
 
 
+def extract_power_metrics(responses: DataFrame) -> DataFrame:
+    """The readings in raw responses."""
+    return readings_of(classify_responses(responses.where(_succeeded())))
+
+
+def poll_failures(responses: DataFrame) -> DataFrame:
+    """The failed polls among raw responses."""
+    return failures_of(classify_responses(responses))
+
+
 def listed_responses(responses: DataFrame, poll_targets: DataFrame) -> DataFrame:
     """The responses of hosts that are on the poll list of the day they were collected."""
     dated = responses.withColumn("period", utc_day("collected_at"))
@@ -162,3 +165,7 @@ def poll_outages(responses: DataFrame, least_polls: int = 3) -> DataFrame:
 
 def _succeeded() -> Column:
     return F.col("status").between(200, 299)
+
+
+def _refused() -> Column:
+    return F.col("status").between(400, 499)

@@ -18,7 +18,8 @@ workloads AS (
     FROM workload_energy GROUP BY ALL
 )
 SELECT hosts.period, hosts.datacenter, host_mwh, workload_mwh, repeated_mwh, lost_mwh,
-       workload_mwh - host_mwh - repeated_mwh + lost_mwh AS shifted_mwh
+       if(abs(workload_mwh - host_mwh - repeated_mwh + lost_mwh) <= 1e-12,
+          0, workload_mwh - host_mwh - repeated_mwh + lost_mwh) AS shifted_mwh
 FROM hosts
 JOIN workloads
   ON workloads.period = hosts.period AND workloads.datacenter IS NOT DISTINCT FROM hosts.datacenter

@@ -55,6 +55,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that did not exist before, and have it removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.arithmetic import parse_decimal, whole_number_text
 from wattledger.functions.documents import quote_numbers, with_document
 from wattledger.functions.times import format_instant, parse_instant
+from wattledger.sources import filesystem
 from wattledger.sources.landing import TextFolder
 from wattledger.sources.schemas import MEASURE_FIELDS, MEASURES
-from wattledger.sources.streams import append_to
 
 # The members of a JSON export, which are also the header of a CSV file.
 FIELDS = ("ts", "ServerName", *MEASURE_FIELDS)
@@ -71,20 +70,28 @@ def readings_as_text(readings: DataFrame) -> DataFrame:
     return readings.select(format_instant("ts"), "servername", *measures).toDF(*COLUMNS)
 
 
-def write_power_csv(text_readings: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write text readings as fully quoted CSV, in place of earlier output unless `mode` differs."""
-    text_readings.toDF(*FIELDS).write.mode(mode).options(**CSV_OPTIONS).csv(folder)
+def write_power_csv(text_readings: DataFrame, folder: str) -> None:
+    """Write text readings as fully quoted CSV, in place of earlier output."""
+    text_readings.toDF(*FIELDS).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
-def append_power_csv(text_readings: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that appends a stream of text readings to a CSV folder, each exactly once."""
-    return append_to(text_readings.toDF(*FIELDS), folder, "csv").options(**CSV_OPTIONS)
+def append_power_csv(text_readings: DataFrame, folder: str, delivery: str) -> None:
+    """Add text readings to a CSV folder as the subfolder `delivery`, unless that is there already.
+
+    The subfolder gets its name only when it is whole, so no reader sees a reading twice.
+    """
+    spark, draft = text_readings.sparkSession, f"{folder}.staging/{delivery}"
+    if not filesystem.exists(spark, f"{folder}/{delivery}"):
+        write_power_csv(text_readings, draft)
+        filesystem.make_folder(spark, folder)
+        filesystem.rename(spark, draft, f"{folder}/{delivery}")
 
 
 def read_power_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back, as text, the CSV that this module wrote. An empty field is null."""
     schema = ", ".join(f"{column} string" for column in COLUMNS)
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder, schema)
 
 
 def parse_power_csv(lines: DataFrame) -> DataFrame:

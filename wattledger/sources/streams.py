@@ -1,14 +1,11 @@
-"""File streams, in and out."""
+"""Reading files as a stream, and running a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wattledger.functions.times import utc_day
 from wattledger.sources import filesystem
 
 # A backlog is worked off in micro-batches of this many input bytes for each core.
@@ -32,40 +29,15 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) ->
     return file_stream(spark).schema(schema).parquet(path)
 
 
-def checkpointed(rows: DataFrame, table: str) -> DataStreamWriter:
-    """A writer that records its progress next to the table it feeds, and resumes from there."""
-    return rows.writeStream.option("checkpointLocation", f"{table}.checkpoint")
-
-
-def append_to(rows: DataFrame, table: str, file_format: str = "parquet") -> DataStreamWriter:
-    """A writer that appends each row of a stream exactly once, by Spark's file sink log."""
-    return checkpointed(rows, table).format(file_format).option("path", table)
-
-
-def append_by_day(rows: DataFrame, table: str, time_column: str) -> DataStreamWriter:
-    """Like `append_to`, into a table partitioned by `period`, the UTC day of `time_column`."""
-    return append_to(rows.withColumn("period", utc_day(time_column)), table).partitionBy("period")
-
-
-def read_appended(rows: DataFrame, table: str) -> DataFrame:
-    """Everything that a stream like `rows` has appended to a Parquet table so far."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)
-
-
-def run_streams(writers: Iterable[DataStreamWriter], every: str | None = None) -> None:
-    """Run streams together until they have caught up with their input.
+def run_stream(writer: DataStreamWriter, table: str, every: str | None = None) -> None:
+    """Run a stream until it has caught up with its input, resuming where it last left off.
 
-    With an interval such as "20 minutes" in `every`, they go on until they are stopped. If one
-    fails, the others are stopped and its error is raised.
+    Its progress is recorded next to the `table` that it feeds. With an interval such as
+    "20 minutes" in `every`, it goes on until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
+    query = writer.option("checkpointLocation", f"{table}.checkpoint").trigger(**trigger).start()
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

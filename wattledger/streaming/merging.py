@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattledger.days import Days
 from wattledger.session import cached
 from wattledger.sources.store import MergedTable, days_in
-from wattledger.sources.streams import checkpointed, run_streams
+from wattledger.sources.streams import run_stream
 
 
 def keep_summed(
@@ -78,4 +78,4 @@ def keep_merged(
         if publish:
             publish(days)
 
-    run_streams([checkpointed(stream, table.path).foreachBatch(merge)], every)
+    run_stream(stream.writeStream.foreachBatch(merge), table.path, every)

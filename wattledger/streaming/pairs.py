@@ -15,7 +15,7 @@ from wattledger.operators import temporal
 from wattledger.session import side_by_side
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import append_batch, days_in, read_days, read_stored, replace_table
-from wattledger.sources.streams import checkpointed, run_streams
+from wattledger.sources.streams import run_stream
 
 
 def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None) -> DataFrame:
@@ -50,5 +50,5 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
 
     points = power.unionByName(load, allowMissingColumns=True)
     dated = points.withColumn("period", utc_day(F.coalesce("ts", "sample_ts")))
-    run_streams([checkpointed(dated, table).foreachBatch(append)], every)
+    run_stream(dated.writeStream.foreachBatch(append), table, every)
     return read_stored(spark, table, points.select(*temporal.PAIR_COLUMNS).schema)
