@@ -11,9 +11,16 @@ import pytest
 
 from tests.compare import assert_same
 from tests.samples import DAY, days_on, frame, reading
+from wattledger.functions import sketches
 from wattledger.operators import estimates
 
 
+@pytest.fixture(autouse=True)
+def small_task_groups(monkeypatch):
+    """Give both steps of every merge several sketches to work on."""
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+
+
 def test_percentiles_are_real_readings_of_nearly_the_right_rank(spark):
     random = Random(1)
     models = {"a": "R1", "b": "R1", "c": None, "d": "rare"}
@@ -64,7 +71,7 @@ def test_flooding_servers_are_found_among_many_quiet_ones(spark, order):
     loud = {"third": 33_000, "two-percent": 2000, "under-one-percent": 999}
     names = [*Counter(loud).elements(), *map(str, range(100_000 - sum(loud.values())))]
     rows = [reading(0, name, 1) for name in [*names, *[None] * 5000]][::order]
-    flooding = estimates.overpolled_servers(frame(spark, "readings", rows)).collect()
+    flooding = estimates.overpolled_servers(frame(spark, "readings", rows).repartition(6)).collect()
     assert sorted(row.servername for row in flooding) == ["third", "two-percent"]
     for row in flooding:
         assert row.day_readings == 100_000

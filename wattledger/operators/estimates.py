@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.sketches import frequency_sketch, most_frequent, task_group
 from wattledger.functions.times import month_start, utc_day, week_start
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup
@@ -13,23 +14,31 @@ from wattledger.operators.telemetry import powered_readings
 PERCENTILES = {"p50_watts": 0.5, "p95_watts": 0.95, "p99_watts": 0.99}
 
 
-def power_percentiles(
-    readings: DataFrame, hosts: DataFrame, rank_error: float = 0.001
-) -> DataFrame:
+def power_percentiles(readings: DataFrame, hosts: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """The median and high percentiles of measured power per month and hardware model.
 
-    Each is a real reading whose rank is off by at most `rank_error` of the group's size.
+    They come from KLL sketches. Each is a real reading, and at the default size its rank is within
+    0.04 percent of the group's size in 99 cases out of 100.
     """
-    watts = F.col("averageconsumedwatts")
-    quantiles = F.percentile_approx(watts, list(PERCENTILES.values()), int(1 / rank_error))
+    watts, month = F.col("averageconsumedwatts"), month_start("period").alias("month_start")
     dated = powered_readings(readings).withColumn("period", utc_day("ts"))
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
     return (
         lookup(dated, hosts, SERVER_DAY, "inner")
-        .groupBy(month_start("period").alias("month_start"), "model")
+        .groupBy(month, "model", task_group())
         .agg(
-            F.count("*").alias("reading_count"),
-            F.max(watts).alias("highest_watts"),
-            *(quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
+            F.count("*").alias("readings"),
+            F.max(watts).alias("highest"),
+            F.kll_sketch_agg_double(watts, sketch_size).alias("sketch"),
+        )
+        .groupBy("month_start", "model")
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.max("highest").alias("highest_watts"),
+            *(
+                F.kll_sketch_get_quantile_double(merged, F.lit(rank)).alias(name)
+                for name, rank in PERCENTILES.items()
+            ),
         )
     )
 
@@ -47,20 +56,26 @@ def application_reach(app_instances: DataFrame, precision_bits: int = 13) -> Dat
         value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.theta_sketch_agg(value, precision_bits).alias(column)
 
-    def estimate(column: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(column, precision_bits))
+    def merged(column: str) -> Column:
+        return F.theta_union_agg(column, precision_bits)
 
     # One bit per weekday counts the distinct days of a week exactly, in the same grouping.
-    days = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday("period"))))
+    weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday("period"))
     return (
         app_instances.where(F.col("application").isNotNull())
-        .groupBy("application", week_start("period").alias("week_start"))
-        .agg(days.alias("days"), sketch("host"), sketch("instance_id"))
+        .groupBy("application", week_start("period").alias("week_start"), task_group())
+        .agg(F.bit_or(weekday_bit).alias("weekdays"), sketch("host"), sketch("instance_id"))
+        .groupBy("application", "week_start")
+        .agg(
+            F.bit_count(F.bit_or("weekdays")).alias("days"),
+            merged("host").alias("host"),
+            merged("instance_id").alias("instance_id"),
+        )
         .groupingSets([["application", "week_start"], ["application"]], "application", "week_start")
         .agg(
             F.sum("days").alias("active_days"),
-            estimate("host").alias("machine_count"),
-            estimate("instance_id").alias("instance_count"),
+            F.theta_sketch_estimate(merged("host")).alias("machine_count"),
+            F.theta_sketch_estimate(merged("instance_id")).alias("instance_count"),
         )
     )
 
@@ -72,13 +87,14 @@ def overpolled_servers(readings: DataFrame, least_share: float = 0.015) -> DataF
     counters for each server that could qualify, which keeps the error under a tenth of the share.
     """
     candidates = int(1 / least_share) + 1
-    frequent = F.call_function(
-        "approx_top_k", F.col("servername"), F.lit(2 * candidates), F.lit(50 * candidates)
-    )
+    sketch = frequency_sketch(F.col("servername"), 50 * candidates)
+    frequent = most_frequent("sketch", 2 * candidates)
     return (
         readings.where(F.col("servername").isNotNull())
-        .groupBy(utc_day("ts").alias("period"))
-        .agg(F.count("*").alias("day_readings"), frequent.alias("frequent"))
+        .groupBy(utc_day("ts").alias("period"), task_group())
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
+        .groupBy("period")
+        .agg(F.sum("readings").alias("day_readings"), frequent.alias("frequent"))
         .select("*", F.inline("frequent").alias("servername", "estimated_readings"))
         .where(F.col("estimated_readings") >= least_share * F.col("day_readings"))
         .select(*SERVER_DAY, "day_readings", "estimated_readings")

@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.sketches import frequency_sketch, most_frequent, task_group
+
 COPIES_PER_CHUNK = 10_000
 
 # No more keys than this can each hold a thousandth of the rows.
@@ -52,12 +54,19 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
 def shard_count(rows: DataFrame, key: Column) -> Column:
     """The number of tasks that a `key` needs for its share of `rows`; 1 for all but hot keys.
 
-    Hot keys are found right away, by one pass that brings back a frequent-items sketch.
+    Hot keys are found right away, by one pass that brings back a single row of at most `HOT_KEYS`.
     """
     tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    sketch = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
-    frequent, total = rows.agg(sketch, F.count("*")).first()
-    hot = {value: ceil(tasks * count / total) for value, count in frequent if tasks * count > total}
+    sketch = frequency_sketch(key, 10 * HOT_KEYS)
+    parts = rows.groupBy(task_group()).agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    # Grouping by a constant gives no row, rather than an empty sketch, when there are no rows.
+    summary = parts.groupBy(F.lit(True)).agg(most_frequent("sketch", HOT_KEYS), F.sum("rows"))
+    hot = {
+        value: ceil(tasks * count / total)
+        for _, frequent, total in summary.collect()
+        for value, count in frequent
+        if tasks * count > total
+    }
     if not hot:
         return F.lit(1)
     shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
