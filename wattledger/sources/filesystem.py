@@ -44,7 +44,8 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     system, location = _locate(spark, folder)
     for entry in system.listStatus(location):
         path = f"{folder}/{entry.getPath().getName()}"
-        if found := any_file(spark, path) if entry.isDirectory() else path:
+        found = any_file(spark, path) if entry.isDirectory() else path
+        if found:
             return found
     return None
 
