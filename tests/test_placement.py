@@ -14,7 +14,7 @@ from tests.compare import assert_rows
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, MONTH, frame, server
 from wattledger.functions.solvers import drain_hosts
-from wattledger.operators import allocation, consolidation, migrations
+from wattledger.operators import allocation, consolidation, graph, migrations
 from wattledger.plans import attribution
 from wattledger.plans.consolidation import consolidation_plan
 
@@ -31,7 +31,7 @@ def test_components_match_a_plain_merge_on_a_chain_a_star_and_random_links(spark
 
     odd = [("hub", "hub"), ("loner", "loner"), ("spoke0", "hub"), ("hub", None)]
     found = defaultdict(list)
-    labels = migrations.connected_components(frame(spark, "a string, b string", links + odd))
+    labels = graph.connected_components(frame(spark, "a string, b string", links + odd))
     for node, component in labels.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(reach.values())))

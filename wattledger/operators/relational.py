@@ -90,6 +90,40 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def with_total_before(
+    rows: DataFrame,
+    weight: Column,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    tiers: Sequence[Column] = (),
+    buckets: int = 512,
+) -> DataFrame:
+    """Add `total_before`: the `weight` of all earlier rows with the same non-null `by` values.
+
+    Rows are ordered by `tiers`, which should have few values, and then by a hash of their `key`.
+    Each tier is summed in so many `buckets`, and only the buckets' totals meet in one task.
+    """
+
+    def before(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+    parts = [*tiers, F.pmod(F.xxhash64(*key), F.lit(buckets))]
+    bucket = {f"_bucket{number}": part for number, part in enumerate(parts)}
+    place = [*by, *bucket]
+    bucketed = rows.withColumns(bucket)
+    starts = (
+        bucketed.groupBy(*place)
+        .agg(F.sum(weight).alias("_weight"))
+        .select(*place, before(F.col("_weight"), by, list(bucket)).alias("_start"))
+    )
+    return (
+        bucketed.join(starts, place)
+        .withColumn("total_before", F.col("_start") + before(weight, place, key))
+        .drop("_start", *bucket)
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 

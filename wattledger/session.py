@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch folders made so far in the innermost open `scratch_scope`.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder for a session of one's own. The cluster and its size are left to the caller."""
@@ -55,6 +59,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for the actions inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -64,17 +84,34 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is not None:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts until the application ends."""
-    return filesystem.make_temporary_folder(
-        spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}"
-    )
+    """A new, empty folder in the shared folder.
+
+    It lasts until the enclosing `scratch_scope` ends or, without one, until the application does.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), name)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block, and no others, when it ends."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -83,11 +120,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, it also lets
     each reader skip columns, and gives the planner a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    table = scratch_folder(spark, "stage")
-    # Building dictionaries does not pay for a table that is read just a few times.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _stage(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def materialised(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialise its result, and remove the stages that led up to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        table = scratch_folder(rows.sparkSession, "stage")
+        with scratch_scope(rows.sparkSession):
+            return _stage(operator(rows, *args, **kwargs), table)
+
+    return run
 
 
 def materialise_all(*tables: DataFrame) -> list[DataFrame]:
@@ -109,5 +154,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
+
+
+def _stage(rows: DataFrame, table: str) -> DataFrame:
+    # Building dictionaries does not pay for a table that is read just a few times.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
