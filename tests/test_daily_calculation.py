@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import DAY, MONTH, NEXT_DAY, frame, reading
+from wattledger import Days, Estate
 from wattledger.operators import allocation, audits, overheads, reports, telemetry, utilisation
 from wattledger.plans import attribution, calculation
 
@@ -245,3 +246,15 @@ def test_the_report_tells_a_subtotal_from_a_null_cluster(example):
             (MONTH, "cluster", None, 6, 0.0986088 - CLUSTER_MWH),
         ],
     )
+
+
+def test_the_example_runs_from_parquet_with_timestamp_periods(spark, tmp_path, capsys):
+    for name, rows in EXAMPLE.items():
+        table = frame(spark, name, rows).drop("hardware_key")
+        if "period" in table.columns:
+            table = table.withColumn("period", F.timestamp_seconds(F.unix_date("period") * 86_400))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    estate = Estate(spark, str(tmp_path), Days.of([DAY]))
+    assert_as_worked_out(calculation.workload_emissions(estate))
+    estate["servers"].explain("formatted")
+    assert "GreaterThanOrEqual(period," in capsys.readouterr().out

@@ -95,3 +95,10 @@ def test_outages_match_a_plain_walk_over_dense_and_sparse_polls(spark):
                 recovery = min((at(m) for m in good_minutes if m > run[-1]), default=None)
                 expected.append((str(host), at(run[0]), at(run[-1]), len(run), recovery))
     assert_rows(polling.poll_outages(responses(spark, *rows)), expected)
+
+
+def test_nothing_may_follow_the_object_in_a_body(spark):
+    tails = ['],"x":[1', "]", ",1", f",{GOOD}", f"],[{GOOD}", ',"seal"]', " x"]
+    rows = responses(spark, *(response(0, "a", GOOD + tail) for tail in tails))
+    assert polling.extract_power_metrics(rows).count() == 0
+    assert polling.poll_failures(rows).count() == len(tails)

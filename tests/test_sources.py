@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import DAY, MONTH, NEXT_DAY, at, days_on, frame
+from tests.samples import DAY, MONTH, NEXT_DAY, at, days_on, frame, reading
 from tests.stops import data_files, stopped_at
 from wattledger import Days, Estate, session
 from wattledger.sources import filesystem, store
@@ -41,6 +41,20 @@ def test_wrong_tables_and_columns_are_named(spark):
         estate.with_tables(factor=factors)
 
 
+def test_a_stored_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    torso = frame(spark, "readings", [reading(0, "a", 300)]).drop("averageconsumedwatts")
+    torso.write.parquet(str(tmp_path / "readings.parquet"))
+    estate = Estate(spark, str(tmp_path))
+    for read in (estate.__getitem__, estate.stream):
+        with pytest.raises(SchemaError, match="readings.averageconsumedwatts is missing"):
+            read("readings")
+
+
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "vms.parquet").mkdir()
+    assert_rows(Estate(spark, str(tmp_path))["vms"].select("vm_name"), [])
+
+
 def test_one_day_sees_the_utilisation_of_its_whole_month(estate_of):
     rows = [(day, "a", 1) for day in (days_on(-17), MONTH, days_on(13), days_on(14))]
     assert_rows(estate_of(utilisation=rows).during(Days.of([DAY]))["utilisation"], rows[1:3])
@@ -57,8 +71,8 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
 
 
 def test_appending_keeps_the_rows_that_a_day_has(spark, output):
-    for number in range(2):
-        store.append_days(frame(spark, COUNTS, [(DAY, number)]), output)
+    for number in (0, 1, 1):
+        store.append_batch(frame(spark, COUNTS, [(DAY, number)]), output, number)
     assert_rows(store.read_days(spark, output, COUNTS), [(DAY, 0), (DAY, 1)])
 
 
@@ -103,6 +117,15 @@ def test_stages_are_written_to_the_folder_that_the_session_names(spark, tmp_path
     assert all(file.startswith(tmp_path.as_uri()) for file in stage.inputFiles())
 
 
+def test_a_scope_removes_its_own_stages_and_nothing_else(spark, tmp_path):
+    outer = session.scratch_folder(spark, "outer")
+    with session.scratch_scope(spark):
+        (inner,) = session.side_by_side(spark, lambda: session.scratch_folder(spark, "inner"))
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    left = [filesystem.exists(spark, path) for path in (outer, inner, str(tmp_path))]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

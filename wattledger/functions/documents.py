@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 ESCAPED_SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
+# A string that no document can know.
+SEAL = uuid.uuid4().hex
+
 
 def with_document(rows: DataFrame, text: Column | str, schema: str) -> DataFrame:
     """Add `document`: the JSON in `text`, read as `schema`.
@@ -15,15 +20,14 @@ def with_document(rows: DataFrame, text: Column | str, schema: str) -> DataFrame
     The document is null unless the text is exactly one valid JSON value of the schema's outer
     kind. Further in, a value of the wrong kind is null and leaves its neighbours alone.
     """
-    # Spark stops reading after the first value, so the text is parsed inside an envelope that
-    # trailing junk would break. `inline` keeps later filters from repeating the parse.
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    parsed = F.try_parse_json(envelope).try_cast(f"struct<_values:array<{schema}>,_closed:boolean>")
-    is_whole = F.col("_closed") & (F.size("_values") == 1)
+    # Spark stops reading after the first value, so the text is parsed inside an array, in which
+    # the seal must come right after it. The generator keeps later filters from repeating the parse.
+    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SEAL}"]')))
+    is_whole = F.try_variant_get("_envelope", "$[1]", "string") == SEAL
     return (
-        rows.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("document", F.when(is_whole, F.get("_values", 0)))
-        .drop("_values", "_closed")
+        rows.withColumn("_envelope", F.explode_outer(F.array(envelope)))
+        .withColumn("document", F.when(is_whole, F.try_variant_get("_envelope", "$[0]", schema)))
+        .drop("_envelope")
     )
 
 

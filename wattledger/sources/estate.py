@@ -5,38 +5,63 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.session import apply_defaults
-from wattledger.sources.schemas import INPUT_SCHEMAS, SchemaError, conform, schema_problems
+from wattledger.sources.schemas import (
+    INPUT_SCHEMAS,
+    SchemaError,
+    conform,
+    declared_schema,
+    schema_problems,
+)
 from wattledger.sources.streams import parquet_stream
 
 DAILY_TABLES = ("servers", "vms", "meters", "app_instances", "landed_files")
 MONTHLY_TABLES = ("utilisation",)
-TIME_COLUMNS = {"readings": "ts", "cpu_samples": "ts", "poll_responses": "collected_at"}
+TIME_COLUMNS = {
+    "readings": "ts",
+    "cpu_samples": "ts",
+    "guest_samples": "ts",
+    "poll_responses": "collected_at",
+}
+
+
+def stored_schema(spark: SparkSession, name: str, path: str) -> StructType:
+    """The schema that an input table's files have; the declared one if it has no files yet."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared_schema(name)
 
 
 def read_table(spark: SparkSession, name: str, path: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Scan the rows of an input table that bear on `days`, with its declared schema."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if name in TIME_COLUMNS and "period" in rows.columns:
-        # A time series that is stored by day has its other days skipped unopened.
-        rows = rows.where(days.cover_date("period"))
-    return select_period(name, conform(name, rows), days)
-
-
-def select_period(name: str, rows: DataFrame, days: Days) -> DataFrame:
-    """The rows of an input table that bear on `days`. Registers have no date and stay whole."""
-    if days == ALL_DAYS:
-        return rows
+    """Scan the rows of an input table that bear on `days`, cast to its declared schema."""
+    return select_period(name, spark.read.schema(stored_schema(spark, name, path)).parquet(path), days)
+
+
+def select_period(name: str, stored: DataFrame, days: Days) -> DataFrame:
+    """The rows of an input table that bear on `days`, cast to its declared schema.
+
+    Registers have no date and stay whole. A missing column raises a `SchemaError`.
+    """
+    if days == ALL_DAYS or name not in (*DAILY_TABLES, *MONTHLY_TABLES, *TIME_COLUMNS):
+        return conform(name, stored)
+    days = days.whole_months() if name in MONTHLY_TABLES else days
+    # A filter on the column as it is stored reaches the scan, and skips other days' folders.
+    period = {column.lower(): kind for column, kind in stored.dtypes}.get("period")
+    if period == "timestamp":
+        stored = stored.where(days.cover_instant("period"))
+    elif period == "date":
+        stored = stored.where(days.cover_date("period"))
     if name in TIME_COLUMNS:
-        return rows.where(days.cover_instant(TIME_COLUMNS[name]))
-    if name in DAILY_TABLES:
-        return rows.where(days.cover_date("period"))
-    if name in MONTHLY_TABLES:
-        return rows.where(days.whole_months().cover_date("period"))
-    return rows
+        return conform(name, stored).where(days.cover_instant(TIME_COLUMNS[name]))
+    return conform(name, stored).where(days.cover_date("period"))
 
 
 @dataclass(frozen=True)
@@ -51,14 +76,16 @@ class Estate:
     folder: str | None = None
     days: Days = ALL_DAYS
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.tables:
-            return select_period(name, conform(name, self.tables[name]), self.days)
-        return read_table(self.spark, name, self._path(name), self.days)
+        stored = self.tables.get(name)
+        if stored is None:
+            stored = self.spark.read.schema(self._schema(name)).parquet(self._path(name))
+        return select_period(name, stored, self.days)
 
     def during(self, days: Days) -> Estate:
         """The same tables, seen over `days` in place of the present ones."""
@@ -74,19 +101,22 @@ class Estate:
         """A table as a stream of the files that it has and gains, whatever their days."""
         if name in self.tables:
             return conform(name, self.tables[name])
-        return conform(name, parquet_stream(self.spark, self._path(name), INPUT_SCHEMAS[name]))
+        return conform(name, parquet_stream(self.spark, self._path(name), self._schema(name)))
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise a `SchemaError` that lists every missing or mistyped column of these tables."""
-        problems = []
-        for name in names:
-            stored = self.tables.get(name)
-            if stored is None:
-                stored = self.spark.read.parquet(self._path(name))
-            problems += schema_problems(name, stored.schema)
+        problems = [text for name in names for text in schema_problems(name, self._schema(name))]
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def _schema(self, name: str) -> StructType:
+        if name in self.tables:
+            return self.tables[name].schema
+        path = self._path(name)
+        if path not in self._schemas:
+            self._schemas[path] = stored_schema(self.spark, name, path)
+        return self._schemas[path]
+
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"the estate has neither a folder nor a DataFrame for {name}")

@@ -33,8 +33,14 @@ INPUT_SCHEMAS = {
     "factors": "country string, loc_m double, mar_m double",
     # The device register, one row per `hardware_key`.
     "hardware": "hardware_key bigint, vendor string, model string, max_watts double",
+    # The capacity register, one row per `hardware_key`.
+    "hardware_specs": "hardware_key bigint, physical_cores int, memory_gb double",
+    # The VM register, one row per `vm_name`, with its configured memory.
+    "vm_specs": "vm_name string, memory_gb double",
     # Raw CPU samples of hosts and VMs.
     "cpu_samples": "ts timestamp, servername string, cpu_util double",
+    # Hourly CPU samples that the host `servername` takes of all its running VMs.
+    "guest_samples": "ts timestamp, servername string, vm_name string, cpu_util double",
     # Daily snapshot of deployed software; `host` is a server or a VM.
     "app_instances": """
         period date, host string, application string, instance_id bigint,
@@ -56,6 +62,9 @@ INPUT_SCHEMAS = {
 # An estate without a device register can leave this column out.
 OPTIONAL_COLUMNS = {("servers", "hardware_key")}
 
+# Stored and declared types that differ and yet mean the same, since all times are UTC.
+EQUIVALENT_TYPES = {("timestamp_ntz", "timestamp"), ("timestamp", "date"), ("timestamp_ntz", "date")}
+
 # The four measures of a reading, as consoles and power files spell them. Tables use lower case.
 MEASURE_FIELDS = ("MinConsumedWatts", "AverageConsumedWatts", "MaxConsumedWatts", "IntervalInMin")
 MEASURES = tuple(field.lower() for field in MEASURE_FIELDS)
@@ -105,6 +114,6 @@ def schema_problems(name: str, stored: StructType) -> list[str]:
         if actual is None:
             if (name, field.name) not in OPTIONAL_COLUMNS:
                 problems.append(f"{name}.{field.name} is missing")
-        elif actual.removesuffix("_ntz") != declared:  # A timestamp without a zone reads as UTC.
+        elif actual != declared and (actual, declared) not in EQUIVALENT_TYPES:
             problems.append(f"{name}.{field.name} is {actual}, not {declared}")
     return problems

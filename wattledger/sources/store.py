@@ -75,13 +75,8 @@ def replace_days(
     return read_days(spark, table, rows.schema, days, column)
 
 
-def append_days(rows: DataFrame, table: str, column: str = "period") -> None:
-    """Add `rows` to what their days already hold. Unlike `replace_days`, a repeat adds again."""
-    _gather_days(rows, column).write.mode("append").partitionBy(column).parquet(table)
-
-
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Add a micro-batch to a table by `period`.
+def append_batch(rows: DataFrame, table: str, batch_id: int | str) -> None:
+    """Add a batch of rows to what the days of a table by `period` already hold.
 
     It gets a `batch` folder of its own in each day, so repeating it after a stop repeats no row.
     """
