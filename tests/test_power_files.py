@@ -12,6 +12,7 @@ import pytest
 
 from tests.compare import assert_rows, assert_same
 from tests.samples import CSV_HEADER, at, csv_line, deliver, frame, power_file
+from tests.stops import stopped_at
 from wattledger import Estate
 from wattledger.jobs.power_files import convert_power_json, load_power_csv
 from wattledger.sources import filesystem, power_files
@@ -104,17 +105,33 @@ def test_bad_lines_are_quarantined_without_harm_to_their_neighbours(spark, estat
     assert_rows(quarantine, [("../up.csv", *verdict) for verdict in bad.items()])
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mounted-folder", "object-store"])
-def test_each_file_is_loaded_once_even_if_it_has_a_twin(estate_of, output, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
+def test_each_file_is_loaded_once_after_a_stop_and_even_if_it_has_a_twin(estate_of, output):
     estate = estate_of(landed_files=[power_file("1.csv", csv_line(MIDNIGHT, "a"))])
-    load_power_csv(estate, output)
-    assert_rows(load_power_csv(estate, output).select("path"), [("1.csv",)])
+    with stopped_at(filesystem, "rename"):
+        load_power_csv(estate, output)
+    for _ in range(2):
+        assert_rows(load_power_csv(estate, output).select("path"), [("1.csv",)])
     deliver(estate.folder, landed_files=[power_file("2.csv", csv_line(MIDNIGHT, "a"))])
     assert_rows(load_power_csv(estate, output).select("path"), [("1.csv",), ("2.csv",)])
 
 
+def test_a_rerun_reads_only_the_folder_of_its_new_files(estate_of, output):
+    estate = estate_of(landed_files=[power_file("1.csv", csv_line(MIDNIGHT, "a"))])
+    load_power_csv(estate, output)
+    (earlier,) = Path(output, "landed_csv").glob("delivery=0/period=*/file_id=*")
+    (earlier / "stray.txt").write_text(csv_line(MIDNIGHT, "stray"))
+    deliver(estate.folder, landed_files=[power_file("2.csv", csv_line(MIDNIGHT, "b"))])
+    assert_rows(load_power_csv(estate, output).select("servername"), [("a",), ("b",)])
+
+
+def test_an_export_of_no_bytes_is_reported(spark, source, output):
+    (source / "no bytes.json").touch()
+    (source / "50% é.json").write_text("[]")
+    convert_power_json(Estate(spark), output, str(source))
+    unreadable = spark.read.parquet(f"{output}/unreadable_exports")
+    assert_rows(unreadable, [((source / "no bytes.json").as_uri(),)])
+
+
 def test_readings_survive_the_way_through_csv(spark, source, output):
     fractions = {0: "", 250_000: ".250", 1: ".000001"}
     rows = [(at() + timedelta(0, 0, micros), 'a,"b"', -1, 0, 3e10, 20) for micros in fractions]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.functions.times import utc_day
-from wattledger.session import cached, scratch_folder, side_by_side
-from wattledger.sources import power_files
+from wattledger.session import cached, scratch_folder, scratch_scope, side_by_side
+from wattledger.sources import filesystem, power_files
 from wattledger.sources.estate import Estate
-from wattledger.sources.landing import POWER_CSV, POWER_JSON, TextFolder, unpack
+from wattledger.sources.landing import POWER_CSV, POWER_JSON, TextFolder, of_kind, unpack
 from wattledger.sources.schemas import INPUT_SCHEMAS
-from wattledger.sources.store import append_batch, read_days, replace_table
+from wattledger.sources.store import append_batch, read_days, read_stored, replace_table
 from wattledger.sources.streams import run_stream
 
 IMPORTED_READINGS = "imported_readings"
@@ -25,18 +25,22 @@ def convert_power_json(estate: Estate, output: str, source: str | None = None) -
     empty. Returns the CSV as text.
     """
     spark, folder = estate.spark, f"{output}/converted_csv"
-    if source is None:
-        unpacked = f"{scratch_folder(spark, 'exports')}/json"
-        files = unpack(estate["landed_files"], POWER_JSON, unpacked)
-    else:
-        files = TextFolder(spark, source)
-    with cached(power_files.parse_power_json(files.read_bodies())) as exports:
-        unreadable = files.with_origins(power_files.unreadable_exports(exports))
-        side_by_side(
-            spark,
-            lambda: power_files.write_power_csv(power_files.exported_readings(exports), folder),
-            lambda: replace_table(unreadable, f"{output}/unreadable_exports"),
-        )
+    with scratch_scope(spark):
+        if source is None:
+            landed = of_kind(estate["landed_files"], POWER_JSON)
+            files = unpack(landed, f"{scratch_folder(spark, 'exports')}/json")
+        else:
+            files = TextFolder(spark, source)
+        bodies = files.read_bodies()
+        with cached(power_files.parse_power_json(bodies)) as exports:
+            readings = power_files.exported_readings(exports)
+            paths = files.paths_of(bodies)
+            unreadable = power_files.unreadable_exports(paths, files.with_origins(exports))
+            side_by_side(
+                spark,
+                lambda: power_files.write_power_csv(readings, folder),
+                lambda: replace_table(unreadable, f"{output}/unreadable_exports"),
+            )
     return power_files.read_power_csv(spark, folder)
 
 
@@ -48,24 +52,48 @@ def load_power_csv(estate: Estate, output: str, source: str | None = None) -> Da
     """
     spark, table = estate.spark, f"{output}/{IMPORTED_READINGS}"
     if source is None:
-        files = unpack(estate["landed_files"], POWER_CSV, f"{output}/landed_csv")
+        _load_landed_files(estate, output)
     else:
-        files = TextFolder(spark, source)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(files.with_origins(power_files.parse_power_csv(batch))) as lines:
-            readings = power_files.good_lines(lines).withColumn("period", utc_day("ts"))
-            quarantine = f"{output}/quarantined_lines/batch={batch_id}"
-            side_by_side(
-                spark,
-                lambda: append_batch(readings, table, batch_id),
-                lambda: replace_table(power_files.bad_lines(lines), quarantine),
-            )
-
-    run_stream(files.stream_lines().writeStream.foreachBatch(load), table)
+        lines = power_files.parse_power_csv(TextFolder(spark, source).stream_lines())
+        writer = lines.writeStream.foreachBatch(lambda batch, number: _store(batch, output, number))
+        run_stream(writer, table)
     return read_days(spark, table, IMPORTS_SCHEMA)
 
 
 def imported_readings(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """The readings of `days` that earlier runs have imported, if any."""
     return read_days(spark, f"{output}/{IMPORTED_READINGS}", INPUT_SCHEMAS["readings"], days)
+
+
+def _load_landed_files(estate: Estate, output: str) -> None:
+    """Lay out and load, as one delivery, the files that the table of loaded files lacks.
+
+    Only that delivery's folder is listed. It enters the table last, by a rename, so after a stop
+    the same delivery is made again and replaces whatever the first attempt wrote.
+    """
+    spark, loaded = estate.spark, f"{output}/loaded_files"
+    known = read_stored(spark, loaded, "path string")
+    new = of_kind(estate["landed_files"], POWER_CSV).join(known, "path", "left_anti")
+    if new.isEmpty():
+        return
+    delivery = len(filesystem.list_names(spark, loaded))
+    files = unpack(new, f"{output}/landed_csv/delivery={delivery}")
+    lines = files.with_origins(power_files.parse_power_csv(files.read_lines()))
+    side_by_side(
+        spark,
+        lambda: _store(lines, output, f"delivery-{delivery}"),
+        lambda: replace_table(new.select("path"), f"{loaded}.staging"),
+    )
+    filesystem.make_folder(spark, loaded)
+    filesystem.rename(spark, f"{loaded}.staging", f"{loaded}/delivery={delivery}")
+
+
+def _store(parsed_lines: DataFrame, output: str, batch: int | str) -> None:
+    with cached(parsed_lines) as lines:
+        readings = power_files.good_lines(lines).withColumn("period", utc_day("ts"))
+        quarantine = f"{output}/quarantined_lines/batch={batch}"
+        side_by_side(
+            lines.sparkSession,
+            lambda: append_batch(readings, f"{output}/{IMPORTED_READINGS}", batch),
+            lambda: replace_table(power_files.bad_lines(lines), quarantine),
+        )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import SparkSession
 
 
@@ -24,13 +22,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """`path` as the operating system knows it; None if it lies in HDFS or an object store."""
-    system, location = _locate(spark, path)
-    address = system.makeQualified(location).toUri()
-    return Path(address.getPath()) if address.getScheme() == "file" else None
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)

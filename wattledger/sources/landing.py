@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
-from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wattledger.sources import filesystem
 from wattledger.sources.streams import file_stream
 
 # The kinds of landed file.
@@ -28,80 +25,64 @@ def of_kind(landed_files: DataFrame, kind: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextFolder:
-    """A folder of text files, subfolders included. Spark passes over files of zero bytes."""
+    """A folder of text files, subfolders included."""
 
     spark: SparkSession
     folder: str
 
     def read_bodies(self) -> DataFrame:
-        """The `path` and `body` of each file that is there now."""
+        """The `path` and `body` of each file that is there now and has any bytes."""
         return self._load(self.spark.read.option("wholetext", True)).toDF("path", "body")
 
-    def stream_lines(self) -> DataFrame:
-        """The `path` and each `line` of the files that are there or arrive, each file once.
+    def read_lines(self) -> DataFrame:
+        """The `path` and each `line` of the files. Spark can spread a large one over many tasks."""
+        return self._load(self.spark.read.option("lineSep", "\n")).toDF("path", "line")
 
-        Reading by line lets Spark spread one large file over many tasks.
-        """
+    def stream_lines(self) -> DataFrame:
+        """The lines of the files that are there or arrive, each file once."""
         return self._load(file_stream(self.spark).option("lineSep", "\n")).toDF("path", "line")
 
+    def paths_of(self, rows: DataFrame) -> DataFrame:
+        """The `path` of every file that was read for `rows`, also of those without any bytes."""
+        return self.spark.createDataFrame(pa.table({"path": pa.array(rows.inputFiles(), "string")}))
+
     def with_origins(self, rows: DataFrame) -> DataFrame:
         """Rows from this folder, with the `path` by which their file is known outside it."""
         return rows
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.format("text").option("recursiveFileLookup", True).load(self.folder)
-        return texts.select("_metadata.file_path", "value")
+        return texts.select(F.input_file_name(), "value")
 
 
 @dataclass(frozen=True)
 class UnpackedFolder(TextFolder):
-    """A folder that `unpack` filled. Its files are known by the paths under which they landed."""
+    """A folder that `unpack` filled. Its files are known by the `paths` under which they landed."""
 
     paths: DataFrame
 
+    def paths_of(self, rows: DataFrame) -> DataFrame:
+        return self.paths.select("path")
+
     def with_origins(self, rows: DataFrame) -> DataFrame:
-        identified = rows.withColumn("file_id", _file_id("path")).drop("path")
+        file_id = F.substring_index(F.substring_index("path", "/file_id=", -1), "/", 1)
+        identified = rows.withColumn("file_id", file_id).drop("path")
         return identified.join(self.paths, "file_id", "left").select(*rows.columns)
 
 
-def unpack(landed_files: DataFrame, kind: str, folder: str) -> UnpackedFolder:
-    """Lay out the landed bodies of one kind as files, skipping those that are already there.
+def unpack(landed_files: DataFrame, folder: str) -> UnpackedFolder:
+    """Make landed bodies the files of a folder, in one subfolder per landing day.
 
     Files are filed under a digest of their path, so no path from the data reaches the file system.
-    Each ends in a line break, so that Spark sees even an empty body.
     """
     spark = landed_files.sparkSession
-    files = of_kind(landed_files, kind).withColumn("file_id", F.sha2("path", 256))
-    missing = files.select("file_id", F.coalesce("body", F.lit("")).alias("body"))
-    if filesystem.exists(spark, folder):
-        # Only the names are selected, so no file is opened.
-        listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-        present = listing.select(_file_id("path").alias("file_id"))
-        missing = missing.join(present, "file_id", "left_anti")
-
-    if mounted := filesystem.mounted_path(spark, folder):
-        _write_to_mount(missing, mounted)
-    else:
+    files = landed_files.withColumn("file_id", F.sha2("path", 256))
+    (
+        files.select("period", "file_id", F.coalesce("body", F.lit("")))
         # Creating files costs more than their bytes, so every core gets a part of any load.
-        spread = missing.repartition(spark.sparkContext.defaultParallelism, "file_id")
-        spread.write.mode("append").partitionBy("file_id").text(folder)
+        .repartition(spark.sparkContext.defaultParallelism, "file_id")
+        .write.mode("overwrite")
+        .partitionBy("period", "file_id")
+        .text(folder)
+    )
     return UnpackedFolder(spark, folder, files.select("file_id", "path"))
-
-
-def _write_to_mount(files: DataFrame, folder: Path) -> None:
-    """Have the tasks write the files themselves; Hadoop would start three processes for each."""
-
-    def write(rows: Iterable[Row]) -> None:
-        # A file gets its name only when it is whole, and a retried task gives it the same name.
-        draft = folder / f"_{uuid.uuid4().hex}"
-        for row in rows:
-            draft.write_bytes(row.body + b"\n")
-            draft.replace(folder / f"file_id={row.file_id}")
-
-    folder.mkdir(parents=True, exist_ok=True)
-    files.withColumn("body", F.col("body").cast("binary")).foreachPartition(write)
-
-
-def _file_id(location: str) -> Column:
-    """The digest in the location of an unpacked file."""
-    return F.substring_index(F.substring_index(location, "/file_id=", -1), "/", 1)

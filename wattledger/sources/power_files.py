@@ -54,9 +54,9 @@ def exported_readings(exports: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_exports(exports: DataFrame) -> DataFrame:
-    """The paths of the parsed exports that hold no JSON array."""
-    return exports.where(F.col("readings").isNull()).select("path")
+def unreadable_exports(paths: DataFrame, exports: DataFrame) -> DataFrame:
+    """Those of the files' `paths` for which the parsed exports hold no JSON array."""
+    return paths.join(exports.where(F.col("readings").isNotNull()), "path", "left_anti")
 
 
 def read_power_json(spark: SparkSession, folder: str) -> DataFrame:
