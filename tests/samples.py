@@ -115,6 +115,12 @@ def lookup_file(host: str | None, body: str | None, day: date = DAY, attempt: in
     return f"devices/{day}/{host}-{attempt}", "device", day, host, body
 
 
+def pollable(*hosts: str, day: date = DAY) -> list[tuple]:
+    """The rows of `landed_files` that put hosts on a day's poll list."""
+    lookups = (lookup_file(host, device_body(f"{host}.invalid"), day) for host in hosts)
+    return [page("+".join(hosts), [listing(host) for host in hosts], day), *lookups]
+
+
 def power_file(path: str, body: str | None):
     """A row of `landed_files` that holds a power file of the kind that its path ends in."""
     return path, f"power_{path.rpartition('.')[2]}", DAY, None, body

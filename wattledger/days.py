@@ -42,6 +42,9 @@ class Days:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    def __or__(self, other: Days) -> Days:
+        return Days(self.spans + other.spans)
+
     @property
     def is_one_day(self) -> bool:
         """Whether this is exactly one day."""

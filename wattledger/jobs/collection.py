@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from wattledger.days import ALL_DAYS, ONE_DAY, Days
+from wattledger.days import ALL_DAYS, Days
 from wattledger.functions.times import utc_day
 from wattledger.operators import discovery, polling
 from wattledger.plans import collection
 from wattledger.session import cached, side_by_side
 from wattledger.sources import filesystem, power_files
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import no_rows, read_days, replace_days, replace_table, stored_days
-from wattledger.streaming.appends import route_responses
+from wattledger.sources.store import (
+    append_batch,
+    no_rows,
+    read_stored,
+    replace_days,
+    replace_table,
+    stored_days,
+)
+from wattledger.streaming.poll_lists import pass_listed
 
 POLL_TARGETS = "poll_targets"
 COLLECTED_CSV = "collected_csv"
@@ -22,6 +31,7 @@ COLLECTED_CSV = "collected_csv"
 REGISTRY_SCHEMA = """
     hostname string, first_seen date, last_seen date, days_listed bigint, console_fqdn string,
     vendor string, model string, active boolean"""
+STAMP_PREFIX = "_made-from-"
 
 
 def refresh_poll_targets(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -48,23 +58,27 @@ def refresh_poll_targets(estate: Estate, output: str, days: Days = ALL_DAYS) ->
     return targets
 
 
-def collect_power(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Refresh the poll list, then append its hosts' new readings to CSV and failures to a table.
+def collect_power(estate: Estate, output: str, every: str | None = None) -> DataFrame:
+    """Refresh the poll list, and append its hosts' new readings to CSV and failures to a table.
 
-    `days` are those to refresh; responses of other days are held to the list as stored. Each
-    response file is taken exactly once, across reruns and stops. Returns the CSV as text.
+    The list is refreshed for each day on which inventory files have landed since the last run. A
+    response whose host is not listed yet waits until it is, and none is appended twice, across
+    reruns and stops. Returns the CSV as text.
     """
-    refreshed = refresh_poll_targets(estate, output, days)
-    targets = read_days(estate.spark, f"{output}/{POLL_TARGETS}", refreshed.schema)
-    responses = polling.listed_responses(estate.stream("poll_responses"), targets)
-    folder = f"{output}/{COLLECTED_CSV}"
+    folder, failures = f"{output}/{COLLECTED_CSV}", f"{output}/collection_failures"
 
-    def store(readings: DataFrame, batch_id: int) -> None:
-        text = power_files.readings_as_text(readings)
-        power_files.append_power_csv(text, folder, f"batch-{batch_id:08}")
+    def store(polls: DataFrame, batch_id: int) -> None:
+        text = power_files.readings_as_text(polling.readings_of(polls))
+        side_by_side(
+            estate.spark,
+            lambda: power_files.append_power_csv(text, folder, f"batch-{batch_id:08}"),
+            lambda: append_batch(polling.failures_of(polls, "period"), failures, batch_id),
+        )
 
     filesystem.make_folder(estate.spark, folder)
-    route_responses(responses, store, f"{output}/collection_failures")
+    polls = polling.classify_responses(estate.stream("poll_responses"))
+    dated = polls.withColumn("period", utc_day("collected_at"))
+    pass_listed(estate, dated, failures, partial(refresh_poll_targets, estate, output), store, every)
     return power_files.read_power_csv(estate.spark, folder)
 
 
@@ -75,29 +89,39 @@ def record_poll_failures(estate: Estate, output: str, days: Days = ALL_DAYS) ->
     return replace_days(dated, f"{output}/poll_failures", days).drop("period")
 
 
-def update_host_registry(estate: Estate, output: str, days_per_step: int = 30) -> DataFrame:
-    """Merge each day's refresh that is not yet in the host registry, and return the registry.
+def update_host_registry(estate: Estate, output: str) -> DataFrame:
+    """Merge each day's refresh that the host registry does not reflect yet, and return it.
 
-    A backlog is merged in order, `days_per_step` days at a time, with the same outcome as day by
-    day. Every step writes a new snapshot, `as_of` its last day, and leaves the one before
-    untouched. A run resumes from the last complete snapshot.
+    Every day gets a snapshot, `as_of` that day, which is stamped with the files and the snapshot
+    that it was made from. A run resumes at the first day whose stamp is missing or out of date, so
+    files that land late for a day are merged too. Days whose files are gone stay merged.
     """
     spark, table = estate.spark, f"{output}/host_registry"
 
     def snapshot(day: date) -> str:
         return f"{table}/as_of={day}"
 
-    registry, pending = no_rows(spark, REGISTRY_SCHEMA), estate
-    for day in reversed(stored_days(spark, table, "as_of")):
-        if filesystem.is_complete(spark, snapshot(day)):
-            registry = spark.read.schema(REGISTRY_SCHEMA).parquet(snapshot(day))
-            pending = estate.during(Days.between(day + ONE_DAY))
-            break
-
-    backlog = collection.refresh_days(pending)
-    for start in range(0, len(backlog), days_per_step):
-        step = backlog[start : start + days_per_step]
-        listed = collection.host_consoles(estate.during(Days.of(step)))
-        merged = discovery.merge_refreshes(registry, listed, step[-1])
-        registry = replace_table(merged, snapshot(step[-1]))
+    def stamp_of(day: date) -> str:
+        names = filesystem.list_names(spark, snapshot(day))
+        return next((name for name in names if name.startswith(STAMP_PREFIX)), "")
+
+    landed = collection.refresh_fingerprints(estate)
+    merged_day, stamp, backlog = None, "", {}
+    for day in sorted({*landed, *stored_days(spark, table, "as_of")}):
+        if day in landed:
+            stamp = STAMP_PREFIX + sha256(f"{stamp} {landed[day]}".encode()).hexdigest()
+            if backlog or stamp_of(day) != stamp:
+                backlog[day] = stamp
+            else:
+                merged_day = day
+        elif not backlog and stamp_of(day):
+            merged_day, stamp = day, stamp_of(day)
+
+    registry = no_rows(spark, REGISTRY_SCHEMA)
+    if merged_day:
+        registry = read_stored(spark, snapshot(merged_day), REGISTRY_SCHEMA)
+    for day, stamp in backlog.items():
+        listed = collection.host_consoles(estate.during(Days.of([day])))
+        registry = replace_table(discovery.merge_refreshes(registry, listed, day), snapshot(day))
+        filesystem.touch(spark, f"{snapshot(day)}/{stamp}")
     return registry

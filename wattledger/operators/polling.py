@@ -43,30 +43,27 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def readings_of(polls: DataFrame) -> DataFrame:
+def readings_of(polls: DataFrame, *also: str) -> DataFrame:
     """A reading per classified response with metrics. Measures are whole; an unusable one is 0."""
-
-    def measure(field: str) -> Column:
-        return or_zero(toward_zero(parse_decimal(F.col("metrics")[field]))).alias(field.lower())
-
     return polls.where(F.col("metrics").isNotNull()).select(
         F.col("collected_at").alias("ts"),
         F.col("hostname").alias("servername"),
-        *map(measure, MEASURE_FIELDS),
+        *(_measure(field).alias(field.lower()) for field in MEASURE_FIELDS),
+        *also,
     )
 
 
-def failures_of(polls: DataFrame) -> DataFrame:
+def failures_of(polls: DataFrame, *also: str) -> DataFrame:
     """The classified responses that failed. Only a 4xx refusal keeps its status and its body."""
-    error_code = F.when(_refused(), F.col("status").cast("string")).otherwise(UNSPECIFIED_ERROR)
     return polls.where("failed").select(
         "collected_at",
         F.col("hostname").alias("servername"),
         "console_fqdn",
         "url",
-        error_code.alias("error_code"),
+        _error_code().alias("error_code"),
         F.col("error").alias("message"),
         F.col("refusal").alias("metadata"),
+        *also,
     )
 
 
@@ -80,16 +77,27 @@ def poll_failures(responses: DataFrame) -> DataFrame:
     return failures_of(classify_responses(responses))
 
 
-def listed_responses(responses: DataFrame, poll_targets: DataFrame) -> DataFrame:
-    """The responses of hosts that are on the poll list of the day they were collected."""
-    dated = responses.withColumn("period", utc_day("collected_at"))
-    return dated.join(poll_targets, CONSOLE_DAY, "left_semi").select(*responses.columns)
-
-
-def active_readings(readings: DataFrame, poll_targets: DataFrame) -> DataFrame:
-    """The readings of hosts on that day's poll list, with their `vendor` and `console_fqdn`."""
-    dated = readings.withColumns({"period": utc_day("ts"), "hostname": F.col("servername")})
-    return dated.join(poll_targets, CONSOLE_DAY).select(*readings.columns, "vendor", "console_fqdn")
+def response_outcomes(polls: DataFrame, poll_targets: DataFrame, paged_days: DataFrame) -> DataFrame:
+    """What became of each classified response, given the lists of the days with server pages."""
+    outcome = (
+        F.when(F.col("paged").isNull(), "waiting")
+        .when(F.col("vendor").isNull(), "unlisted")
+        .when(F.col("metrics").isNotNull(), "reading")
+        .when(F.col("failed"), "failed")
+        .otherwise("no_metrics")
+    )
+    return (
+        polls.join(paged_days.select("period", F.lit(True).alias("paged")), "period", "left")
+        .join(poll_targets.select(*CONSOLE_DAY, "vendor"), CONSOLE_DAY, "left")
+        .select(
+            F.col("collected_at").alias("ts"),
+            F.col("hostname").alias("servername"),
+            outcome.alias("outcome"),
+            "vendor",
+            *(F.when(outcome == "reading", _measure(f)).alias(f.lower()) for f in MEASURE_FIELDS),
+            F.when(outcome == "failed", _error_code()).alias("error_code"),
+        )
+    )
 
 
 def polling_funnel(hosts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -163,6 +171,14 @@ def poll_outages(responses: DataFrame, least_polls: int = 3) -> DataFrame:
     )
 
 
+def _measure(field: str) -> Column:
+    return or_zero(toward_zero(parse_decimal(F.col("metrics")[field])))
+
+
+def _error_code() -> Column:
+    return F.when(_refused(), F.col("status").cast("string")).otherwise(UNSPECIFIED_ERROR)
+
+
 def _succeeded() -> Column:
     return F.col("status").between(200, 299)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.operators import discovery
 from wattledger.sources.estate import Estate
-from wattledger.sources.landing import SERVER_PAGE, of_kind
+from wattledger.sources.landing import SERVER_PAGE, inventory_files, of_kind
 from wattledger.sources.store import days_in
 
 
@@ -17,6 +18,16 @@ def refresh_days(estate: Estate) -> list[date]:
     return days_in(of_kind(estate["landed_files"], SERVER_PAGE))
 
 
+def refresh_fingerprints(estate: Estate) -> dict[date, str]:
+    """For each day with a server page, a text that changes when any inventory file is added."""
+    days = (
+        inventory_files(estate["landed_files"])
+        .groupBy("period")
+        .agg(F.count("*"), F.bit_xor(F.xxhash64("path")), F.bool_or(F.col("kind") == SERVER_PAGE))
+    )
+    return {day: f"{files} {digest}" for day, files, digest, paged in days.collect() if paged}
+
+
 def server_pages(estate: Estate) -> DataFrame:
     """The parsed server pages."""
     return discovery.parse_server_pages(estate["landed_files"])

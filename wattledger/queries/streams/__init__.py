@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.session import scratch_folder
 from wattledger.sources.estate import Estate
-from wattledger.streaming import appends, energy, health, pairs
+from wattledger.streaming import appends, collector, energy, health, pairs
+
+
+def stream_power_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each console response in a collector that follows the landing poll lists."""
+    return collector.stream_power_collection(Estate(spark, data_dir), scratch_folder(spark, "live"))
 
 
 def stream_power_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def of_kind(landed_files: DataFrame, kind: str) -> DataFrame:
     return landed_files.where(F.col("kind") == kind)
 
 
+def inventory_files(landed_files: DataFrame) -> DataFrame:
+    """The landed files that a poll list is made from."""
+    return landed_files.where(F.col("kind").isin(SERVER_PAGE, DEVICE_LOOKUP))
+
+
 @dataclass(frozen=True)
 class TextFolder:
     """A folder of text files, subfolders included."""

@@ -84,6 +84,21 @@ def append_batch(rows: DataFrame, table: str, batch_id: int | str) -> None:
     _overwrite_partitions(numbered, table, "period", "batch")
 
 
+def earlier_batches(
+    spark: SparkSession, table: str, schema: StructType, days: Days, batch_id: int
+) -> DataFrame:
+    """What the micro-batches before this one have appended to some days."""
+    rows = read_days(spark, table, f"{schema.toDDL()}, batch bigint", days)
+    return rows.where(F.col("batch") < batch_id).drop("batch")
+
+
+def clear_batches(spark: SparkSession, table: str, days: Days) -> None:
+    """Overwrite some days of a table of batches with no rows, so that they can be filled anew."""
+    nothing = no_rows(spark, "batch bigint, placeholder int")
+    for folder in _day_folders(spark, table, days, "period"):
+        nothing.write.mode("overwrite").partitionBy("batch").parquet(folder)
+
+
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Write `rows` as an unpartitioned table, and return it as read back."""
     rows.write.mode("overwrite").parquet(table)
@@ -120,7 +135,10 @@ class MergedTable:
         """Replace the rows of `days` with `combine` of them, once for each name of a change."""
         if filesystem.exists(self.spark, self._marker(change, "applied")):
             return
-        if not filesystem.exists(self.spark, self._marker(change, "staged")):
+        if filesystem.exists(self.spark, self._marker(change, "staged")):
+            # The caller may have chosen `days` by looking at a table that is half changed.
+            days |= Days.of(days_in(self._staged_rows()))
+        else:
             combine(self.read(days)).write.mode("overwrite").parquet(self._staging)
             filesystem.touch(self.spark, self._marker(change, "staged"))
         self._apply(change, days)

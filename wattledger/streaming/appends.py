@@ -2,63 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wattledger.days import Days
 from wattledger.functions.times import utc_day
 from wattledger.operators import polling
 from wattledger.plans import collection
-from wattledger.session import cached, materialise, side_by_side
+from wattledger.session import cached, side_by_side
 from wattledger.sources.estate import Estate
 from wattledger.sources.schemas import INPUT_SCHEMAS
 from wattledger.sources.store import append_batch, read_stored
 from wattledger.sources.streams import run_stream
+from wattledger.streaming.poll_lists import pass_listed
 
+ACTIVE_SCHEMA = f"{INPUT_SCHEMAS['readings']}, vendor string, console_fqdn string"
 
-def route_responses(
-    responses: DataFrame,
-    store_readings: Callable[[DataFrame, int], None],
-    failures_table: str,
-    every: str | None = None,
-) -> None:
-    """Run a stream that parses each response once and stores its reading or its failure.
 
-    `store_readings` gets the readings and the number of each micro-batch, again after a stop.
-    """
+def stream_power_readings(estate: Estate, output: str, every: str | None = None) -> DataFrame:
+    """Turn arriving console responses into readings, with failed polls in a second table."""
+    readings, failures = f"{output}/live_readings", f"{output}/live_poll_failures"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as polls:
-            failures = polling.failures_of(polls).withColumn("period", utc_day("collected_at"))
+        with cached(batch.withColumn("period", utc_day("collected_at"))) as polls:
             side_by_side(
                 batch.sparkSession,
-                lambda: store_readings(polling.readings_of(polls), batch_id),
-                lambda: append_batch(failures, failures_table, batch_id),
+                lambda: append_batch(polling.readings_of(polls, "period"), readings, batch_id),
+                lambda: append_batch(polling.failures_of(polls, "period"), failures, batch_id),
             )
 
-    classified = polling.classify_responses(responses)
-    run_stream(classified.writeStream.foreachBatch(route), failures_table, every)
-
-
-def stream_power_readings(estate: Estate, output: str, every: str | None = None) -> DataFrame:
-    """Turn arriving console responses into readings, with failed polls in a second table."""
-    table = f"{output}/live_readings"
-
-    def store(readings: DataFrame, batch_id: int) -> None:
-        append_batch(readings.withColumn("period", utc_day("ts")), table, batch_id)
-
-    route_responses(estate.stream("poll_responses"), store, f"{output}/live_poll_failures", every)
-    return read_stored(estate.spark, table, INPUT_SCHEMAS["readings"])
+    classified = polling.classify_responses(estate.stream("poll_responses"))
+    run_stream(classified.writeStream.foreachBatch(route), failures, every)
+    return read_stored(estate.spark, readings, INPUT_SCHEMAS["readings"])
 
 
 def stream_active_readings(estate: Estate, output: str, every: str | None = None) -> DataFrame:
     """Keep the arriving readings of hosts on their day's poll list, with vendor and console.
 
-    The poll list is worked out once, when the stream starts. Spark's file sink keeps a log of the
-    files that belong to the table, which makes each row appear once.
+    A reading that arrives before the files that list its host is appended when those land.
     """
-    targets, table = materialise(collection.poll_targets(estate)), f"{output}/active_readings"
-    readings = polling.active_readings(estate.stream("readings"), targets)
-    writer = readings.withColumn("period", utc_day("ts")).writeStream.partitionBy("period")
-    run_stream(writer.format("parquet").option("path", table), table, every)
-    return read_stored(estate.spark, table, readings.schema)
+    table = f"{output}/active_readings"
+
+    def poll_list(days: Days) -> DataFrame:
+        return collection.poll_targets(estate.during(days))
+
+    def store(listed: DataFrame, batch_id: int) -> None:
+        append_batch(listed.drop("hostname"), table, batch_id)
+
+    host_day = {"period": utc_day("ts"), "hostname": F.col("servername")}
+    readings = estate.stream("readings").dropna(subset="servername").withColumns(host_day)
+    pass_listed(estate, readings, table, poll_list, store, every)
+    return read_stored(estate.spark, table, ACTIVE_SCHEMA)
