@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same, defined
 from tests.rough_estate import rough_tables
-from tests.samples import DAY, at, deliver, power_body, reading, response, server
+from tests.samples import (
+    DAY,
+    NEXT_DAY,
+    at,
+    days_on,
+    deliver,
+    lookup_file,
+    pollable,
+    power_body,
+    reading,
+    response,
+    server,
+)
 from tests.stops import data_files, forget_commits
-from wattledger.streaming import appends, energy, health, pairs
+from wattledger import Estate
+from wattledger.streaming import appends, collector, energy, health, pairs
 
 FEEDS = ("readings", "cpu_samples", "poll_responses")
 
 STREAMS = {
+    "stream_power_collection": collector.stream_power_collection,
     "stream_power_readings": appends.stream_power_readings,
     "stream_active_readings": appends.stream_active_readings,
     "stream_daily_power": energy.stream_daily_power,
@@ -70,6 +87,51 @@ def test_a_late_reading_unites_sessions_across_midnight_and_spares_old_days(esta
     assert data_files(output, str(at(old).date())) == old_day
 
 
+def test_an_old_reading_rewrites_only_the_days_of_the_sessions_that_it_joins(estate_of, output):
+    daily = [reading(1440 * day + 600, "daily", 100) for day in range(6)]
+    unbroken = [reading(minute, "long", 100) for minute in range(600, 3500, 50)]
+    estate = estate_of(readings=daily + unbroken)
+    health.stream_reporting_sessions(estate, output)
+    before = [data_files(output, str(days_on(day))) for day in range(6)]
+    deliver(estate.folder, readings=[reading(570, name, 100) for name in ("long", "other")])
+    sessions = health.stream_reporting_sessions(estate, output)
+    assert_same(sessions, defined(estate.folder, "stream_reporting_sessions"))
+    rewritten = [day for day in range(6) if data_files(output, str(days_on(day))) != before[day]]
+    assert rewritten == [0, 2]
+
+
+def test_new_points_meet_only_the_history_of_nearby_slots(spark, estate_of, output, capsys):
+    estate = estate_of(readings=[reading(minute, "a", 100) for minute in range(-1440, 2880, 20)])
+    pairs.stream_power_cpu_pairs(estate, output)
+    history = f"{output}/power_cpu_pairs.history"
+    new = spark.read.parquet(history).drop("batch").where(F.col("ts").isin(at(0), at(600)))
+    nearby = pairs.nearby_history(new, history, batch_id=1)
+    assert_rows(nearby.select("ts"), [(at(minute),) for minute in (-20, 0, 20, 580, 600, 620)])
+    assert not any(str(NEXT_DAY) in file for file in nearby.inputFiles())
+    nearby.explain("formatted")
+    assert "GreaterThanOrEqual(slot," in capsys.readouterr().out
+
+
+def test_late_inventory_files_settle_and_overturn_responses(spark, estate_of, output):
+    def outcomes() -> list[str]:
+        rows = collector.stream_power_collection(estate, output).sort("ts").collect()
+        return [row.outcome for row in rows]
+
+    answers = [("a", power_body(), 200), ("a", None, 500), ("a", "{}", 200), ("b", power_body(), 200)]
+    estate = estate_of(poll_responses=[response(n, *answer) for n, answer in enumerate(answers)])
+    assert outcomes() == ["waiting"] * 4
+    deliver(estate.folder, landed_files=pollable("b"))
+    assert outcomes() == ["unlisted"] * 3 + ["reading"]
+    forget_commits(output, 1)
+    deliver(estate.folder, landed_files=[*pollable("a"), lookup_file("b", "[]", attempt=2)])
+    assert outcomes() == ["reading", "failed", "no_metrics", "unlisted"]
+    deliver(estate.folder, poll_responses=[response(9, "a", power_body())])
+    assert outcomes()[-1] == "reading"
+    for table, minutes in (("listed_readings", (0, 9)), ("listed_failures", (1,))):
+        stored = spark.read.parquet(f"{output}/{table}")
+        assert_rows(stored.select(stored.columns[:2]), [(at(minute), "a") for minute in minutes])
+
+
 def test_later_responses_overturn_an_alert(estate_of, output):
     estate = estate_of(poll_responses=[response(minute, "a", None, 500) for minute in range(3)])
     spans = [(at(-20 * back), "a", 3, 3, 1.0) for back in range(6)]
@@ -78,22 +140,36 @@ def test_later_responses_overturn_an_alert(estate_of, output):
     assert_rows(health.stream_poll_alerts(estate, output), [])
 
 
-def test_a_running_stream_takes_up_an_inventory_day_that_arrives_later(spark, estate_of, output):
-    def wait_for_batch(number: int) -> None:
-        commit = Path(output, "live_host_energy.checkpoint", "commits", str(number))
-        deadline = time.monotonic() + 120
-        while not commit.exists():
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.1)
-
-    estate = estate_of()
+@contextmanager
+def running(stream: Callable, estate: Estate, output: str) -> Iterator[Future]:
+    """Keep a stream running from before the block until it has taken up what the block delivered."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(energy.stream_host_energy, estate, output, "200 milliseconds")
+        result = pool.submit(stream, estate, output, "200 milliseconds")
         try:
-            wait_for_batch(0)
-            deliver(estate.folder, servers=[server("a")], readings=[reading(0, "a", 300)])
-            wait_for_batch(1)
+            deadline = time.monotonic() + 120
+            while not any(Path(output).glob("*.checkpoint/commits/0")):
+                assert time.monotonic() < deadline and not result.done()
+                time.sleep(0.1)
+            yield result
+            # The first call may return on a listing from before the delivery.
+            for query in estate.spark.streams.active * 2:
+                query.processAllAvailable()
         finally:
-            for query in spark.streams.active:
+            for query in estate.spark.streams.active:
                 query.stop()
-    assert_rows(running.result(), [(DAY, "a", "north", "actual", 0.0001, 1)])
+
+
+def test_a_running_stream_takes_up_an_inventory_day_that_arrives_later(estate_of, output):
+    estate = estate_of()
+    with running(energy.stream_host_energy, estate, output) as table:
+        deliver(estate.folder, servers=[server("a")], readings=[reading(0, "a", 300)])
+    assert_rows(table.result(), [(DAY, "a", "north", "actual", 0.0001, 1)])
+
+
+def test_a_running_stream_takes_up_the_poll_list_of_a_new_day(estate_of, output):
+    estate = estate_of(landed_files=pollable("a"), readings=[reading(1440, "a", 100)])
+    with running(appends.stream_active_readings, estate, output) as table:
+        deliver(estate.folder, landed_files=pollable("a", day=NEXT_DAY))
+        deliver(estate.folder, readings=[reading(1460, "a", 200), reading(1460, "unlisted", 1)])
+    kept = table.result().select("averageconsumedwatts", "console_fqdn")
+    assert_rows(kept, [(100, "a.invalid"), (200, "a.invalid")])

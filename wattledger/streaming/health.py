@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wattledger.days import ONE_DAY, Days
 from wattledger.functions.times import HOUR, MICROS_PER_SECOND, slot_number, utc_day
 from wattledger.operators import polling
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import MergedTable, read_days, replace_days
+from wattledger.sources.store import MergedTable, days_in, read_days, replace_days
 from wattledger.streaming.merging import keep_merged, keep_summed
 
 # A silence of this many seconds or more ends a session.
@@ -27,8 +29,8 @@ SPANS_SCHEMA = """
 def stream_reporting_sessions(estate: Estate, output: str, every: str | None = None) -> DataFrame:
     """Keep a table of each server's unbroken stretches of reporting.
 
-    A session is filed under the day on which it last reported. A reading can only touch sessions
-    that end less than an hour before it or later, so older days are never read again.
+    A session is filed under the day on which it last reported. A micro-batch rewrites only the
+    days of its readings and of the sessions that come within an hour of those.
     """
     table = MergedTable(estate.spark, f"{output}/reporting_sessions", SESSIONS_SCHEMA)
     named = estate.stream("readings").where(F.col("servername").isNotNull())
@@ -39,17 +41,36 @@ def stream_reporting_sessions(estate: Estate, output: str, every: str | None = N
         F.lit(1).alias("reading_count"),
         F.col("maxconsumedwatts").alias("peak_watts"),
     )
+
+    def days_of_neighbours(arrivals: DataFrame, first_day: date) -> list[date]:
+        later = Days.between(first_day - ONE_DAY)
+        if not any(day in later for day in table.days()):
+            return []
+        return days_in(_within_reach(table.read(later), arrivals))
+
     keep_merged(
         single_readings,
         table,
         condense=_unite_within_slots,
         combine=lambda stored, arrivals: _unite_neighbours(stored.unionByName(arrivals)),
-        affected=lambda touched: Days.between(min(touched) - ONE_DAY),
+        also_affected=days_of_neighbours,
         every=every,
     )
     return table.read().drop("period")
 
 
+def _within_reach(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The sessions that come within the gap of what a server's day has gained."""
+    gap = F.make_dt_interval(secs=F.lit(SESSION_GAP))
+    reach = arrivals.groupBy(F.col("servername").alias("reporter"), "period").agg(
+        (F.min("first_ts") - gap).alias("earliest"), (F.max("last_ts") + gap).alias("latest")
+    )
+    # As a constant, the bound lets the scan skip the files of sessions that began later.
+    latest = F.timestamp_micros(F.lit(reach.agg(F.max(F.unix_micros("latest"))).first()[0]))
+    near = F.expr("servername = reporter AND last_ts > earliest AND first_ts < latest")
+    return sessions.where(F.col("first_ts") < latest).join(reach.drop("period"), near, "left_semi")
+
+
 def _unite_within_slots(sessions: DataFrame) -> DataFrame:
     """Readings in one slot as long as the gap belong together, however many there are."""
     slot = slot_number("first_ts", SESSION_GAP)

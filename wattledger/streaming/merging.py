@@ -7,7 +7,7 @@ the days that it touches: its cost follows those days, not the length of the his
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -53,17 +53,17 @@ def keep_merged(
     *,
     condense: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    affected: Callable[[list[date]], Days] = Days.of,
+    also_affected: Callable[[DataFrame, date], Iterable[date]] | None = None,
     prepare: Callable[[Days], object] | None = None,
     publish: Callable[[Days], object] | None = None,
     every: str | None = None,
 ) -> None:
     """Run a stream that merges each micro-batch into `table` exactly once.
 
-    `condense` aggregates a micro-batch to rows with a `period`, and `affected` tells from their
-    days which stored days can change. `combine` takes the stored rows of those days and the
-    condensed rows, and gives their new content. `prepare` is called with those days before the
-    merge and `publish` after it; both may run again after a stop.
+    `condense` aggregates a micro-batch to rows with a `period`. Their days change, and any that
+    `also_affected` names, given those rows and their first day. `combine` takes the stored rows of
+    these days and the condensed rows, and gives their new content. `prepare` is called with the
+    days before the merge and `publish` after it; both may run again after a stop.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,9 @@ def keep_merged(
             touched = days_in(arrivals)
             if not touched:
                 return
-            days = affected(touched)
+            if also_affected:
+                touched += also_affected(arrivals, touched[0])
+            days = Days.of(touched)
             if prepare:
                 prepare(days)
             table.merge(f"batch-{batch_id}", days, lambda stored: combine(stored, arrivals))

@@ -1,20 +1,25 @@
 """A join of two streams that stays exact however late either side is.
 
 Spark's own stream-stream join must either drop late rows or hold both streams in its state store
-for ever. Here their history is a table by day, and a micro-batch reads only the days it touches.
+for ever. Here their history is a table by day, of which a micro-batch reads only the polling slots
+next to its own rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime, timezone
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.days import ONE_DAY, Days
-from wattledger.functions.times import utc_day
+from wattledger.days import Days
+from wattledger.functions.times import DAY, POLL_INTERVAL, slot_number, utc_day
 from wattledger.operators import temporal
-from wattledger.session import side_by_side
+from wattledger.session import cached, side_by_side
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import append_batch, days_in, read_days, read_stored, replace_table
+from wattledger.sources.store import append_batch, earlier_batches, read_stored, replace_table
 from wattledger.sources.streams import run_stream
 
 
@@ -25,7 +30,7 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
     writes only to folders of its own, so repeating it after a stop repeats no row.
     """
     spark, table = estate.spark, f"{output}/power_cpu_pairs"
-    history_table = f"{table}.history"
+    history = f"{table}.history"
     power = temporal.power_points(estate.stream("readings"))
     load = temporal.load_points(estate.stream("cpu_samples"))
 
@@ -36,19 +41,34 @@ def stream_power_cpu_pairs(estate: Estate, output: str, every: str | None = None
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        touched, _ = side_by_side(
-            spark, lambda: days_in(batch), lambda: append_batch(batch, history_table, batch_id)
-        )
-        # An interval can reach across midnight.
-        days = Days.of(day + offset * ONE_DAY for day in touched for offset in (-1, 0, 1))
-        history = read_days(spark, history_table, f"{batch.schema.toDDL()}, batch bigint", days)
-        new = history.where(F.col("batch") == batch_id)
-        found = pairs(new, history)
-        if batch_id > 0:
-            found = found.union(pairs(history.where(F.col("batch") < batch_id), new))
-        replace_table(found, f"{table}/batch={batch_id}")
-
-    points = power.unionByName(load, allowMissingColumns=True)
-    dated = points.withColumn("period", utc_day(F.coalesce("ts", "sample_ts")))
+        with cached(batch) as new:
+            old = nearby_history(new, history, batch_id)
+            found = pairs(new, new.unionByName(old)).union(pairs(old, new))
+            side_by_side(
+                spark,
+                lambda: append_batch(new, history, batch_id),
+                lambda: replace_table(found, f"{table}/batch={batch_id}"),
+            )
+
+    points, time = power.unionByName(load, allowMissingColumns=True), F.coalesce("ts", "sample_ts")
+    dated = points.withColumns({"period": utc_day(time), "slot": slot_number(time, POLL_INTERVAL)})
     run_stream(dated.writeStream.foreachBatch(append), table, every)
     return read_stored(spark, table, points.select(*temporal.PAIR_COLUMNS).schema)
+
+
+def nearby_history(points: DataFrame, history: str, batch_id: int) -> DataFrame:
+    """The earlier points in the slots of these `points` and next to them."""
+    # The calendar bounds the number of slots.
+    own = points.select("slot").distinct().collect()
+    slots = sorted({slot + offset for (slot,) in own for offset in (-1, 0, 1)})
+    days = Days.of(datetime.fromtimestamp(s * POLL_INTERVAL, timezone.utc).date() for s in slots)
+    earlier = earlier_batches(points.sparkSession, history, points.schema, days, batch_id)
+    # A range for each day lets the scan skip the files of other hours, which a long list does not.
+    ranges = (f"slot BETWEEN {first} AND {last}" for first, last in _daily_ranges(slots))
+    wanted = f"({' OR '.join(ranges)}) AND slot IN ({', '.join(map(str, slots))})"
+    return earlier.where(wanted if slots else "false")
+
+
+def _daily_ranges(slots: Iterable[int]) -> list[tuple[int, int]]:
+    days = (list(day) for _, day in groupby(slots, lambda slot: slot * POLL_INTERVAL // DAY))
+    return [(day[0], day[-1]) for day in days]
