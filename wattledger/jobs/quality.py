@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.operators import quality
-from wattledger.session import side_by_side
+from wattledger.session import scratch_scope, side_by_side
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import replace_days, replace_table
 
@@ -18,16 +20,20 @@ def validate_inputs(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataF
     """
     estate.check_schemas(quality.RULES)
     tables = {name: estate.during(days)[name] for name in quality.RULES}
-    offences = replace_table(quality.offending_rows(tables), f"{output}/input_offences")
+    with scratch_scope(estate.spark):
+        checks = (partial(quality.offending_rows, name, rows) for name, rows in tables.items())
+        found = reduce(DataFrame.union, side_by_side(estate.spark, *checks))
+        offences = replace_table(found, f"{output}/input_offences")
     return quality.validation_summary(tables, offences)
 
 
 def quarantine_readings(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rebuild `days` in the clean and the quarantined readings, and count each day's verdicts."""
-    clean, rejected = quality.judge_readings(estate.during(days)["readings"])
-    stored = side_by_side(
-        estate.spark,
-        lambda: replace_days(clean, f"{output}/clean_readings", days),
-        lambda: replace_days(rejected, f"{output}/quarantined_readings", days),
-    )
+    with scratch_scope(estate.spark):
+        clean, rejected = quality.judge_readings(estate.during(days)["readings"])
+        stored = side_by_side(
+            estate.spark,
+            lambda: replace_days(clean, f"{output}/clean_readings", days),
+            lambda: replace_days(rejected, f"{output}/quarantined_readings", days),
+        )
     return quality.verdict_counts(*stored)

@@ -1,22 +1,18 @@
-"""Checks that find the rows which would silently distort the calculation.
-
-Nearly all rows are sound, so whole rows are compared only where a key may be repeated. Those keys
-are found first, by shuffling nothing but a hash of each.
-"""
+"""Checks that find the rows which would silently distort the calculation."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, sum_where
 from wattledger.functions.times import month_start, utc_day
-from wattledger.operators.relational import lookup_with_nulls, repeat_rows
+from wattledger.operators.relational import lookup, repeat_rows, shard_count
 from wattledger.session import materialise
 
 
@@ -41,53 +37,62 @@ HIGHEST_VALUES = {"cpu_util": 100}
 READING_KEY = RULES["readings"].key
 
 
-def mark_repeats(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """Add `may_repeat`: whether another row has the same `key_hash`."""
-    hashed = rows.withColumn("_hash", key_hash)
-    repeated = materialise(hashed.groupBy("_hash").count().where(F.col("count") > 1))
-    may_repeat = F.col("count").isNotNull().alias("may_repeat")
-    return hashed.join(repeated, "_hash", "left").select(*rows.columns, may_repeat)
-
-
-def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct row with its `row_count`, and whether a different row `shares_key` with it."""
-    counted = materialise(rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")))
-    shared = counted.groupBy(*key).agg((F.count("*") > 1).alias("shares_key")).where("shares_key")
-    return lookup_with_nulls(counted, shared, key).fillna({"shares_key": False})
-
+def distinct_rows(rows: DataFrame, key: Column, wanted: Column | None = None) -> DataFrame:
+    """Each distinct row with its `key`, its `row_count`, and whether another row `shares_key`.
 
-def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per distinct row of the input tables and `reason` why it offends.
+    All rows are shuffled once, by key, and only the `wanted` ones are stored. A hot key is spread
+    over several tasks, whose few partial counts are then added up apart.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    keyed = rows.withColumn("key", key)
+    shards = shard_count(keyed, F.xxhash64("key"))
+    # The number of the input task tells even exact copies apart, and is the same on a retry.
+    shard = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), shards)
+    counted = materialise(
+        keyed.withColumns({"is_hot": shards > 1, "shard": shard})
+        .repartition("key", "shard")
+        .groupBy(*keyed.columns, "is_hot", "shard")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("shares_key", F.count("*").over(Window.partitionBy("key", "shard")) > 1)
+        .where(F.col("is_hot") | wanted)
+        .drop("key", "shard")
+    ).withColumn("key", key)
+    hot = counted.where("is_hot").groupBy(*keyed.columns).agg(F.sum("row_count").alias("row_count"))
+    shared = hot.groupBy("key").agg((F.count("*") > 1).alias("shares_key"))
+    settled = counted.where("NOT is_hot").drop("is_hot")
+    return settled.unionByName(lookup(hot, shared, ["key"]).where(wanted))
+
+
+def offending_rows(name: str, rows: DataFrame) -> DataFrame:
+    """One row per distinct row of an input table and `reason` why it offends.
 
     The key and the row are JSON text. `row_count` says how often the row occurs; under the reason
     'copy' it leaves out the one original.
     """
-    everything = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (_examined(name, rows) for name, rows in tables.items()),
-    )
-
-    def as_json(part: str) -> Column:
-        return F.coalesce(*(_as_json(F.col(name)[part]) for name in tables)).alias(part)
-
-    suspects = (
-        mark_repeats(everything, F.col("key_hash"))
-        .where(F.col("may_repeat") | F.col("null_key") | F.col("bad_value"))
-        .select("table_name", as_json("key"), as_json("row"), "null_key", "bad_value")
-    )
+    rule = RULES[name]
+    key = [
+        month_start(part).alias(part) if rule.monthly and part == "period" else F.col(part)
+        for part in rule.key
+    ]
+    null_key = reduce(or_, (F.col(part).isNull() for part in rule.key))
     reasons = {
-        "null_key": F.col("null_key"),
+        "null_key": null_key,
         "copy": F.col("row_count") > 1,
-        "conflicting_key": F.col("shares_key") & ~F.col("null_key"),
-        "bad_value": F.col("bad_value"),
+        "conflicting_key": F.col("shares_key") & ~null_key,
+        "bad_value": reduce(or_, map(_is_bad, rule.measures)),
     }
     found = F.array(*(F.when(test, reason) for reason, test in reasons.items()))
-    occurrences = F.col("row_count") - (F.col("reason") == "copy").cast("int")
     return (
-        distinct_rows(suspects, ["table_name", "key"])
+        distinct_rows(rows, F.struct(*key), wanted=reduce(or_, reasons.values()))
         .withColumn("reason", F.explode(found))
         .where(F.col("reason").isNotNull())
-        .select("table_name", "reason", "key", "row", occurrences.alias("row_count"))
+        .select(
+            F.lit(name).alias("table_name"),
+            "reason",
+            _as_json(F.col("key")).alias("key"),
+            _as_json(F.struct(*rows.columns)).alias("row"),
+            (F.col("row_count") - (F.col("reason") == "copy").cast("int")).alias("row_count"),
+        )
     )
 
 
@@ -121,28 +126,23 @@ def judge_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     watts = F.col("averageconsumedwatts")
     out_of_range = (watts < F.col("minconsumedwatts")) | (watts > F.col("maxconsumedwatts"))
-
-    def verdict(shares_key: Column) -> Column:
-        return (
-            F.when(F.col("servername").isNull(), "no_name")
-            .when(shares_key, "conflict")
-            .when(or_zero(watts) <= 0, "no_power")
-            .when(out_of_range, "bad_range")
-            .when(or_zero("intervalinmin") <= 0, "bad_interval")
-            .otherwise("ok")
-        )
-
-    dated = readings.withColumn("period", utc_day("ts"))
-    marked = mark_repeats(dated, F.xxhash64(*READING_KEY))
-    beyond_doubt = ~F.col("may_repeat") & (verdict(F.lit(False)) == "ok")
-    doubtful = distinct_rows(marked.where(~beyond_doubt).select(*dated.columns), READING_KEY)
-    originals = doubtful.select(*dated.columns, verdict(F.col("shares_key")).alias("verdict"))
-    copies = doubtful.select(
-        *dated.columns, F.lit("copy").alias("verdict"), (F.col("row_count") - 1).alias("copies")
+    verdict = (
+        F.when(F.col("servername").isNull(), "no_name")
+        .when(F.col("shares_key"), "conflict")
+        .when(or_zero(watts) <= 0, "no_power")
+        .when(out_of_range, "bad_range")
+        .when(or_zero("intervalinmin") <= 0, "bad_interval")
+        .otherwise("ok")
+    )
+    distinct = distinct_rows(readings, F.struct(*READING_KEY))
+    dated = [*readings.columns, utc_day("ts").alias("period")]
+    originals = distinct.select(*dated, verdict.alias("verdict"))
+    copies = distinct.select(
+        *dated, F.lit("copy").alias("verdict"), (F.col("row_count") - 1).alias("copies")
     )
     is_ok = F.col("verdict") == "ok"
     return (
-        marked.where(beyond_doubt).drop("may_repeat").union(originals.where(is_ok).drop("verdict")),
+        originals.where(is_ok).drop("verdict"),
         originals.where(~is_ok).union(repeat_rows(copies, "copies")),
     )
 
@@ -159,27 +159,6 @@ def verdict_counts(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def _examined(name: str, rows: DataFrame) -> DataFrame:
-    """What each row shows by itself. Its `key` and `row` go in a column named after the table."""
-    rule = RULES[name]
-    key = [
-        month_start(part).alias(part) if rule.monthly and part == "period" else F.col(part)
-        for part in rule.key
-    ]
-    # Adding 0 makes -0.0 and 0.0, which are equal, the same text too.
-    values = [
-        (F.col(column) + 0 if kind == "double" else F.col(column)).alias(column)
-        for column, kind in rows.dtypes
-    ]
-    return rows.select(
-        F.lit(name).alias("table_name"),
-        F.xxhash64(F.lit(name), *key).alias("key_hash"),
-        reduce(or_, (F.col(part).isNull() for part in rule.key)).alias("null_key"),
-        reduce(or_, map(_is_bad, rule.measures)).alias("bad_value"),
-        F.struct(F.struct(*key).alias("key"), F.struct(*values).alias("row")).alias(name),
-    )
-
-
 def _is_bad(measure: str) -> Column:
     value = F.col(measure)
     too_high = value > HIGHEST_VALUES[measure] if measure in HIGHEST_VALUES else F.lit(False)
