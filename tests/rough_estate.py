@@ -45,7 +45,8 @@ def rough_tables(seed: int) -> dict[str, list[tuple]]:
     for rows in feeds.values():
         rows += random.choices(rows, k=len(rows) // 10 + 1)
         random.shuffle(rows)
-    return feeds | _registers(random) | {"landed_files": _landed_files(random)}
+    others = _registers(random) | {"landed_files": _landed_files(random)}
+    return feeds | others | _hypervisor_tables(random)
 
 
 def _snapshots(random: Random) -> dict[str, list[tuple]]:
@@ -138,6 +139,22 @@ def _registers(random: Random) -> dict[str, list[tuple]]:
     }
 
 
+def _hypervisor_tables(random: Random) -> dict[str, list[tuple]]:
+    pick = random.choice
+
+    def a_sample() -> tuple:
+        host, guest = pick([*HOSTS[:2] * 4, "H1", None]), pick([*VMS[:5], "desktop", None])
+        return at(10 * random.randrange(144 * 6)), host, guest, pick(LOADS)
+
+    return {
+        "hardware_specs": [
+            (key, pick([None, 0, *[16, 64] * 4]), pick([None, *[64, 256] * 4])) for key in range(11)
+        ],
+        "vm_specs": [(name, pick([None, -1, 0, 999, *[4, 16] * 6])) for name in VMS[1:]],
+        "guest_samples": [sample for _ in range(900) for sample in [a_sample()] * pick([1, 1, 2])],
+    }
+
+
 def _landed_files(random: Random) -> list[tuple]:
     pick = random.choice
 

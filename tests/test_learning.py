@@ -12,6 +12,7 @@ from tests.compare import assert_rows, assert_same
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, at, days_on, frame, reading, server
 from wattledger import Estate
+from wattledger.functions import solvers
 from wattledger.operators import disaggregation, forecast, load_shapes, power_models
 from wattledger.plans import attribution, learning
 from wattledger.session import materialise
@@ -150,6 +151,7 @@ def test_disaggregation_recovers_each_vms_watts_per_busy_core(spark):
         frame(spark, "readings", [reading(60 * n + 10, "h", w) for n, w in enumerate(draws)]),
         frame(spark, "vms", [(days_on(n), "h", name, 4) for n in range(7) for name in slopes]),
         frame(spark, "cpu_samples", samples),
+        frame(spark, "guest_samples", []),
     ).collect()
     assert len(parts) == 14
     for part in parts:
@@ -158,9 +160,37 @@ def test_disaggregation_recovers_each_vms_watts_per_busy_core(spark):
         assert part.base_watts == pytest.approx(75, abs=2)
 
 
-@pytest.mark.parametrize("slopes_per_host", [disaggregation.SLOPES_PER_HOST, 1])
-def test_vms_add_up_to_their_host_on_odd_rows(estate_of, monkeypatch, slopes_per_host):
-    monkeypatch.setattr(disaggregation, "SLOPES_PER_HOST", slopes_per_host)
+def test_each_vm_of_a_crowded_host_gets_its_own_slope(spark, monkeypatch):
+    monkeypatch.setattr(disaggregation, "VMS_PER_PART", 70)
+    random, readings, samples, vms, truth = Random(6), [], [], [], {}
+    # The last host runs desktops, which no inventory lists, about twenty at a time.
+    for host, count, running in (("a", 129, 129), ("b", 300, 300), ("c", 200, 20)):
+        slopes = {f"{host}{number}": random.choice([2, 30]) for number in range(count)}
+        truth |= slopes
+        if running == count:
+            vms += [(days_on(day - 16), host, name, 1) for day in range(30) for name in slopes]
+        for minute in range(-16 * 1440, 14 * 1440, 60):
+            loads = {name: random.uniform(0, 100) for name in random.sample([*slopes], running)}
+            samples += [(at(minute), host, *load) for load in loads.items()]
+            draw = 150 + sum(slopes[name] * load / 100 for name, load in loads.items())
+            readings.append(reading(minute, host, random.gauss(draw, 0.5)))
+    tables = {"readings": readings, "vms": vms, "cpu_samples": [], "guest_samples": samples}
+    parts = disaggregation.disaggregate_power(*(frame(spark, *table) for table in tables.items()))
+    learned = dict(parts.select("vm_name", "watts_per_busy_core").distinct().collect())
+    assert learned == pytest.approx(truth, abs=1)
+
+
+def test_condensing_regressors_in_parts_changes_no_weight():
+    random = np.random.default_rng(7)
+    series, hours = random.normal(size=(2000, solvers.HOURS_IN_MONTH)), np.arange(5, 200)
+    target = series[:50, hours].sum(axis=0)
+    condensed = solvers.condense(np.vstack([*map(solvers.condense, np.split(series, 2))]))
+    assert len(condensed) == solvers.HOURS_IN_MONTH
+    expected = solvers.dual_weights(series, hours, target)
+    assert solvers.dual_weights(condensed, hours, target) == pytest.approx(expected, abs=1e-6)
+
+
+def test_vms_add_up_to_their_host_on_odd_rows(estate_of):
     parts = learning.vm_power(estate_of(**rough_tables(8))).toPandas()
     assert set(parts.method) == {"learned", "by_cores"}
     assert not parts.duplicated(disaggregation.PLACEMENT).any()

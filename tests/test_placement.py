@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations, product
+from itertools import product
 from random import Random
 
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
 from tests.compare import assert_rows
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, MONTH, frame, server
-from wattledger.functions.solvers import drain_hosts
-from wattledger.operators import allocation, consolidation, graph, migrations
+from wattledger.operators import consolidation, graph, repacking
 from wattledger.plans import attribution
-from wattledger.plans.consolidation import consolidation_plan
+from wattledger.plans.consolidation import consolidation_plan, host_headroom
+
+HOSTS = """
+    period date, datacenter string, clustername string, servername string, core_limit double,
+    memory_limit double"""
+DEMANDS = "period date, servername string, vm_name string, core_demand double, memory_demand double"
 
 
 def test_components_match_a_plain_merge_on_a_chain_a_star_and_random_links(spark):
@@ -37,83 +37,77 @@ def test_components_match_a_plain_merge_on_a_chain_a_star_and_random_links(spark
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(reach.values())))
 
 
-sizes = st.tuples(st.integers(0, 9), st.integers(0, 9))
-rooms = st.tuples(st.integers(-5, 25), st.integers(-5, 25))
-
-
-def group_of(described: list[tuple]) -> dict[str, dict]:
-    """Hosts by name, from the spare demand and cores of each and those that its VMs need."""
-    hosts = {}
-    for name, (room, guests) in zip("abcdefg", described):
-        vms = [
-            {"vm_name": f"{name}{number}", "demand": demand, "cpu_cores": cores}
-            for number, (demand, cores) in enumerate(guests or ())
-        ]
-        hosts[name] = {
-            "servername": name,
-            "demand": sum(vm["demand"] for vm in vms),
-            "spare_demand": room[0],
-            "spare_cores": room[1],
-            "vms": None if guests is None else vms,
-        }
-    return hosts
-
-
-def fits(host: dict, arrivals: list[dict]) -> bool:
-    demand, cores = (sum(vm[size] for vm in arrivals) for size in ("demand", "cpu_cores"))
-    return demand <= host["spare_demand"] and cores <= host["spare_cores"]
-
-
-def most_hosts_off(hosts: dict[str, dict]) -> int:
-    """The optimum, by trying every set of hosts and every place for their VMs."""
-    for count in reversed(range(len(hosts))):
-        for off in combinations(hosts, count):
-            vms = [vm for name in off for vm in hosts[name]["vms"]]
-            for places in product(hosts.keys() - off, repeat=len(vms)):
-                moves = list(zip(vms, places))
-                if all(fits(hosts[to], [vm for vm, p in moves if p == to]) for to in set(places)):
-                    return count
+def repacked(spark, pools: dict[str, list[list[tuple]]]) -> dict[str, dict[str, list[tuple]]]:
+    """The sizes on each host of each pool after repacking, where every limit is 20."""
+    homes = [(pool, f"{pool}/{n}", vms) for pool in pools for n, vms in enumerate(pools[pool])]
+    vms = {f"{host}/{n}": size for _, host, sizes in homes for n, size in enumerate(sizes)}
+    places = repacking.repack(
+        frame(spark, HOSTS, [(DAY, "north", pool, host, 20, 20) for pool, host, _ in homes]),
+        frame(spark, DEMANDS, [(DAY, vm.rpartition("/")[0], vm, *vms[vm]) for vm in vms]),
+    ).collect()
+    assert sorted(place.vm_name for place in places) == sorted(vms)
+    found = defaultdict(lambda: defaultdict(list))
+    for place in places:
+        pool = place.vm_name.partition("/")[0]
+        assert place.target_host.startswith(f"{pool}/")
+        found[pool][place.target_host].append(vms[place.vm_name])
+    return found
+
+
+def fits(sizes: list[tuple]) -> bool:
+    return all(sum(demands) <= 20 for demands in zip(*sizes))
+
+
+def fewest_hosts(sizes: list[tuple]) -> int:
+    """The optimum, by trying every place for every VM."""
+    for count in range(1, len(sizes) + 1):
+        for places in product(range(count), repeat=len(sizes)):
+            if all(fits([s for s, p in zip(sizes, places) if p == host]) for host in range(count)):
+                return count
     return 0
 
 
-def test_draining_comes_close_to_the_best_of_all_packings():
-    random, found, best = Random(3), [], []
+def test_pools_of_any_size_come_close_to_the_best_of_all_packings(spark):
+    random = Random(3)
 
-    def size(limit: int) -> tuple[int, int]:
-        return random.randrange(1, limit), random.randrange(1, limit)
+    def guests() -> list[tuple]:
+        return [(random.randint(1, 10), random.randint(1, 10)) for _ in range(random.randint(1, 2))]
 
-    for _ in range(150):
-        described = [(size(25), [size(10) for _ in range(random.randrange(3))]) for _ in range(5)]
-        steps = drain_hosts(list(group_of(described).values()))
-        found.append(sum(step["vm_name"] is None for step in steps))
-        best.append(most_hosts_off(group_of(described)))
-    assert all(ours <= optimum for ours, optimum in zip(found, best))
-    assert sum(found) >= 0.9 * sum(best)
+    small = {f"small{number}": [guests() for _ in range(4)] for number in range(100)}
+    large = {"light": [[(0.03, 0.03)]] * 640, "crowded": [[(0.01, 0.01)] * 501, [(10, 10)]]}
+    found = repacked(spark, small | large)
+    assert all(fits(sizes) for hosts in found.values() for sizes in hosts.values())
+    assert len(found["light"]) == 1 and list(found["crowded"]) == ["crowded/1"]
+    best = sum(4 - fewest_hosts(sum(hosts, [])) for hosts in small.values())
+    assert sum(4 - len(found[pool]) for pool in small) >= 0.9 * best
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(rooms, st.none() | st.lists(sizes, max_size=4)), min_size=1, max_size=7))
-def test_draining_empties_whole_hosts_and_overfills_none(described):
-    hosts = group_of(described)
-    steps = drain_hosts(list(hosts.values()))
-    off = {step["servername"] for step in steps if step["vm_name"] is None}
-    moves = [(step["vm_name"], step["target_host"]) for step in steps if step["vm_name"]]
-    evicted = {vm["vm_name"]: vm for name in off for vm in hosts[name]["vms"]}
-
-    assert len(off) < len(hosts)
-    assert sorted(name for name, _ in moves) == sorted(evicted)
-    for target in {target for _, target in moves}:
-        assert target not in off
-        assert fits(hosts[target], [evicted[name] for name, host in moves if host == target])
+def test_each_reason_locks_a_host(estate_of):
+    sizes = {"fits": 8, "over": 8.1, "vague": -1, "unsized": 1, "working": 1, "supported": 1}
+    estate = estate_of(
+        servers=[server(name, key=1 + (name == "unsized")) for name in [*sizes, "idle", "busy"]],
+        hardware_specs=[(1, 10, 10), (2, None, 10)],
+        vms=[(DAY, host, f"on-{host}", 4) for host in sizes] + [(DAY, "idle", "on-fits", 64)],
+        vm_specs=[(f"on-{host}", size) for host, size in sizes.items()],
+        utilisation=[(MONTH, "on-fits", 50), (MONTH, "idle", 5), (MONTH, "busy", 6)],
+        app_instances=[(DAY, "working", "wiki", 1, None), (DAY, "supported", "agent", 2, True)],
+    )
+    rows = host_headroom(estate).where("NOT locked")
+    assert_rows(
+        rows.select("servername", "vm_count", "core_demand", "memory_demand", "memory_limit"),
+        [("fits", 1, 2, 8, 8), ("supported", 1, 2, 1, 8), ("idle", 0, 0, 0, 8)],
+    )
 
 
-def test_a_quiet_host_is_switched_off_and_saves_its_idle_energy(estate_of):
-    loads = {"quiet": 5, "roomy": 40, "full": 79}
+def test_only_hosts_without_work_are_switched_off_and_save_their_idle_energy(estate_of):
+    loads = {"c": [5, 40, 79], "busy": [95, 95, 95], "idle": [0, 5]}
+    hosts = {f"{pool}{n}": (pool, load) for pool in loads for n, load in enumerate(loads[pool])}
     estate = estate_of(
-        servers=[server(name, cluster="c", key=1) for name in loads],
-        hardware=[(1, "DELL", "R1", 1000)],
-        vms=[(DAY, "quiet", "v1", 2), (DAY, "roomy", "v2", 4), (DAY, "full", "v3", 8)],
-        utilisation=[(MONTH, *load) for load in loads.items()],
+        servers=[server(name, cluster=pool, key=1) for name, (pool, _) in hosts.items()],
+        hardware_specs=[(1, 16, 100)],
+        vms=[(DAY, f"c{number}", f"v{number}", 4) for number in range(3)],
+        vm_specs=[("v0", 10), ("v1", 40), ("v2", 75)],
+        utilisation=[(MONTH, "v0", 50), *((MONTH, name, load) for name, (_, load) in hosts.items())],
         meters=[(DAY, "north", 0.5, 1)],
         factors=[("Norland", 0.5, 0)],
     )
@@ -121,38 +115,40 @@ def test_a_quiet_host_is_switched_off_and_saves_its_idle_energy(estate_of):
     changes = plan.where("action IN ('switch_off', 'move')")
     assert_rows(
         changes.select("servername", "vm_name", "target_host"),
-        [("quiet", None, None), ("quiet", "v1", "roomy")],
+        [("c0", None, None), ("c0", "v0", "c1"), ("idle1", None, None)],
     )
     assert_rows(
-        consolidation.consolidation_savings(plan),
+        consolidation.consolidation_savings(plan).where("clustername = 'c'"),
         [(DAY, "north", "c", 3, 2, 3, 1, 0.024 * (0.3 + 0.56 + 0.82), 0.0072, 0.0108, 0.0054, 0)],
     )
 
 
-@pytest.mark.parametrize("hosts_per_group", [consolidation.HOSTS_PER_GROUP, 4])
-def test_a_plan_over_odd_rows_is_whole_and_feasible(estate_of, monkeypatch, hosts_per_group):
-    monkeypatch.setattr(consolidation, "HOSTS_PER_GROUP", hosts_per_group)
+def test_a_plan_over_odd_rows_is_whole_and_feasible(estate_of):
     random, tables = Random(2), rough_tables(9)
     for host in (f"extra{number}" for number in range(30)):
+        guests = [f"{host}-{n}" for n in range(random.randrange(5))]
         tables["servers"].append(server(host, cluster="c1", key=random.randrange(1, 9)))
         tables["utilisation"].append((MONTH, host, random.randrange(60)))
-        tables["vms"] += [(DAY, host, f"{host}-{n}", 2) for n in range(random.randrange(5))]
+        tables["vms"] += [(DAY, host, name, 2) for name in guests]
+        tables["vm_specs"] += [(name, random.choice([4, 16, 32])) for name in guests]
     estate = estate_of(**tables)
     rows = consolidation_plan(estate).collect()
     hosts = {(row.period, row.servername): row for row in rows if row.vm_name is None}
 
     clustered = attribution.rated_hosts(estate).dropna(subset="clustername")
-    guests = allocation.vm_placements(estate["vms"]).join(clustered, ["period", "servername"])
-    assert (len(hosts), len(rows) - len(hosts)) == (clustered.count(), guests.count())
+    (guests,) = host_headroom(estate).dropna(subset="clustername").groupBy().sum("vm_count").first()
+    assert (len(hosts), len(rows) - len(hosts)) == (clustered.count(), guests)
 
     afterwards = defaultdict(list)
     for vm in rows:
         if vm.vm_name is not None:
             afterwards[hosts[vm.period, vm.target_host]].append(vm)
     assert any(vm.action == "move" for vm in rows)
+    assert {row.action for row in rows if row.locked} == {"keep", "stay"}
     for host, vms in afterwards.items():
         assert host.action == "keep"
         assert all((vm.datacenter, vm.clustername) == host[1:3] for vm in vms)
         if any(vm.action == "move" for vm in vms):
-            assert sum(vm.cpu_cores for vm in vms) <= host.core_capacity
-            assert sum(vm.demand for vm in vms) <= host.demand_capacity + 1e-6
+            assert not host.locked
+            for demand, limit in repacking.RESOURCES.items():
+                assert sum(vm[demand] for vm in vms) <= host[limit] + 1e-6

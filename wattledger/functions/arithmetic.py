@@ -32,6 +32,11 @@ def without_noise(mwh: Column) -> Column:
     return F.when(F.abs(mwh) <= NOISE_MWH, 0.0).otherwise(mwh)
 
 
+def exceeds(total: Column, limit: Column) -> Column:
+    """Whether a sum is above a limit at six decimals, so that the order of summation cannot decide."""
+    return F.round(total, 6) > F.round(limit, 6)
+
+
 def parse_decimal(text: Column) -> Column:
     """The decimal number that `text` holds, else null. A plain cast also takes 'NaN' and '1d'."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

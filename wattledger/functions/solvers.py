@@ -1,4 +1,9 @@
-"""The two small solvers that run as Python inside tasks, each on one group of bounded size."""
+"""Ridge regression over the hours of one month, for any number of regressors.
+
+The residuals depend on the regressors only through the sum of their outer products, which has a row
+and a column per hour. So regressors can be condensed, a part at a time, to no more than there are
+hours, and the calendar bounds every matrix here.
+"""
 
 from __future__ import annotations
 
@@ -7,68 +12,37 @@ import sys
 import numpy as np
 from pyspark import cloudpickle
 
+HOURS_IN_MONTH = 31 * 24
 
-def drain_hosts(hosts: list[dict]) -> list[dict]:
-    """Choose the hosts of one group to switch off, and a new host for each of their VMs.
+# The penalties that cross-validation chooses from, for regressors of length 1.
+PENALTIES = np.logspace(-4, 2, 13)
 
-    A host has a `servername`, its `demand`, its `spare_demand` and `spare_cores`, and its `vms`,
-    which are None if it has to stay on. The least busy hosts are tried first. One is switched off
-    only if all of its VMs fit elsewhere: the largest first, each where it leaves the least room.
-    A host that has taken in a VM stays on, so no VM moves twice. One host always stays on.
 
-    The result has a row without `vm_name` for each host to switch off, and one for each move.
-    """
-    room = {host["servername"]: (host["spare_demand"], host["spare_cores"]) for host in hosts}
-    receivers, steps = set(), []
-    for host in sorted(hosts, key=lambda host: (host["demand"], host["servername"])):
-        name = host["servername"]
-        if host["vms"] is None or name in receivers or len(room) == 1:
-            continue
-        trial = {other: spare for other, spare in room.items() if other != name}
-        moves = []
-        for vm in sorted(host["vms"], key=lambda vm: (-vm["demand"], vm["vm_name"])):
-            fitting = [
-                (demand - vm["demand"], cores - vm["cpu_cores"], other)
-                for other, (demand, cores) in trial.items()
-                if demand >= vm["demand"] and cores >= vm["cpu_cores"]
-            ]
-            if not fitting:
-                break
-            *left, target = min(fitting)
-            trial[target] = left
-            moves.append({"servername": name, "vm_name": vm["vm_name"], "target_host": target})
-        else:
-            room = trial
-            receivers.update(move["target_host"] for move in moves)
-            steps += [{"servername": name, "vm_name": None, "target_host": None}, *moves]
-    return steps
+def condense(series: np.ndarray) -> np.ndarray:
+    """At most one series per hour, with the same sum of outer products as these rows."""
+    return np.linalg.qr(series, mode="r") if len(series) > series.shape[1] else series
 
 
-def non_negative_slopes(
-    loads: np.ndarray, watts: np.ndarray, shrinkage: float, sweeps: int = 500
-) -> np.ndarray:
-    """The slopes, none below 0, by which the columns of `loads` best add up to `watts`.
+def dual_weights(series: np.ndarray, hours: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """A weight for each of the `hours`. A regressor's slope is its sum under these weights.
 
-    Each slope is pulled toward the one slope that fits all columns together, with `shrinkage` times
-    the weight of an average column's evidence. So columns that rise and fall together share their
-    effect evenly. The solution is found by coordinate descent.
+    Every day has an intercept of its own, so only swings within a day are evidence. The penalty is
+    the one with the least error in generalised cross-validation.
     """
-    gram, moments = loads.T @ loads, loads.T @ watts
-    if not gram.trace() > 0:
-        return np.zeros(len(moments))
-    common = max(moments.sum() / gram.sum(), 0.0) if gram.sum() > 0 else 0.0
-    penalty = shrinkage * gram.trace() / len(moments)
-    gram, moments = gram + penalty * np.eye(len(moments)), moments + penalty * common
-    slopes = np.full(len(moments), common)
-    for _ in range(sweeps):
-        before = slopes.copy()
-        for column in np.flatnonzero(gram.diagonal()):
-            step = (moments[column] - gram[column] @ slopes) / gram[column, column]
-            slopes[column] = max(slopes[column] + step, 0.0)
-        if np.allclose(slopes, before, rtol=1e-9, atol=1e-12):
-            break
-    return slopes
+    _, day, day_hours = np.unique(hours // 24, return_inverse=True, return_counts=True)
+    in_day = np.eye(len(day_hours))[day]
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (values @ in_day / day_hours)[..., day]
+
+    target = centred(target)
+    _, strengths, directions = np.linalg.svd(centred(series[:, hours]), full_matrices=False)
+    fitted = strengths**2 / (strengths**2 + PENALTIES[:, None])
+    residuals = target - (fitted * (directions @ target)) @ directions
+    freedom = (len(hours) - len(day_hours) - fitted.sum(axis=1) - 1).clip(1e-9)
+    best = np.argmin(np.square(residuals).sum(axis=1) / freedom**2)
+    return residuals[best] / PENALTIES[best]
 
 
-# Tasks receive this code with their closure, so executors do not need the package installed.
+# Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,57 +1,83 @@
-"""A plan to run each cluster's VMs on fewer hosts, and what that would save.
-
-The inventory has no processor counts, so size is taken from what it does have. A host's CPU
-capacity goes by its rated power, and CPU `demand` is in the same unit: a 1,000 W host that peaks
-at 30 percent has a demand of 300. A host can take as many virtual cores as any host of its model
-has carried.
-"""
+"""The room that hosts have left, a plan to run each cluster's VMs on fewer, and what it saves."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.arithmetic import exceeds, or_zero
 from wattledger.functions.power import POWER_CURVE
-from wattledger.functions.solvers import drain_hosts
-from wattledger.functions.times import utc_day
-from wattledger.operators.allocation import vm_placements
+from wattledger.operators.emissions import lowest_factors
 from wattledger.operators.keys import SERVER_DAY, SITE_DAY
 from wattledger.operators.meters import usable_days
-from wattledger.operators.relational import lookup, lookup_with_nulls
-from wattledger.operators.utilisation import valid_samples
-from wattledger.session import materialise
+from wattledger.operators.relational import first_per_key, lookup
+from wattledger.operators.repacking import POOL, RESOURCES, repack
+from wattledger.session import materialise, materialised
 
-# VMs move only within their cluster and their site.
-POOL = ["period", "datacenter", "clustername"]
 SAVINGS = ("saved_mwh", "saved_total_mwh", "saved_location_tco2e", "saved_market_tco2e")
 
-IDLE_POWER_FACTOR = POWER_CURVE[0][1]
+# A machine is idle on the lowest step of the power curve.
+IDLE_CPU, IDLE_POWER_FACTOR = POWER_CURVE[0]
 
-# A larger pool is packed in independent groups of about this many hosts.
-HOSTS_PER_GROUP = 64
 
+def vm_demands(loaded_vms: DataFrame, vm_specs: DataFrame) -> DataFrame:
+    """Each VM once a day, on its first host by name, with the busy cores and memory that it needs.
 
-def daily_peaks(cpu_samples: DataFrame) -> DataFrame:
-    """The highest valid CPU load of each machine and day."""
-    return (
-        valid_samples(cpu_samples)
-        .groupBy(utc_day("ts").alias("period"), "servername")
-        .agg(F.max("cpu_util").alias("peak_cpu"))
+    A demand that is missing or negative is unknown, and null here.
+    """
+
+    def known(demand: Column) -> Column:
+        return F.when(demand >= 0, demand)
+
+    order = ["servername", F.desc_nulls_last("cpu_cores")]
+    homes = first_per_key(loaded_vms, ["period", "vm_name"], order)
+    return homes.join(vm_specs, "vm_name", "left").select(
+        *SERVER_DAY,
+        "vm_name",
+        known(F.col("cpu_cores") * F.col("cpu_util") / 100).alias("core_demand"),
+        known(F.col("memory_gb")).alias("memory_demand"),
     )
 
 
-def vm_activity(loaded_vms: DataFrame, peaks: DataFrame) -> DataFrame:
-    """Each placed VM's `cpu_cores` and `activity`: its cores times its peak, else its monthly load.
+def with_headroom(
+    hosts: DataFrame,
+    demands: DataFrame,
+    hardware_specs: DataFrame,
+    app_instances: DataFrame,
+    usable: float = 0.8,
+) -> DataFrame:
+    """Add each host-day's VMs, their demands, its limits and whether it is `locked`.
 
-    Every VM is taken to keep at least one core one percent busy.
+    Limits are the `usable` part of the capacity. Consolidation must leave a host alone if a limit
+    or a demand is unknown, if it is over a limit, if it runs an application itself, or if it has no
+    VM and is not known to be idle.
     """
-    columns = [*SERVER_DAY, "vm_name", "month_start", "cpu_util", "cpu_cores"]
-    vm_peaks = peaks.withColumnRenamed("servername", "vm_name")
-    sampled = lookup(vm_placements(loaded_vms.select(*columns)), vm_peaks, ["period", "vm_name"])
-    percent = F.greatest(F.coalesce("peak_cpu", "cpu_util"), F.lit(1.0))
-    activity = F.greatest("cpu_cores", F.lit(1.0)) * percent
-    return sampled.select(*SERVER_DAY, "vm_name", "cpu_cores", activity.alias("activity"))
+    carried = demands.groupBy(*SERVER_DAY).agg(
+        F.count("*").alias("vm_count"),
+        *(F.sum(demand).alias(demand) for demand in RESOURCES),
+        F.bool_or(sum(map(F.col, RESOURCES)).isNull()).alias("unknown"),
+    )
+    working = (
+        app_instances.where("application IS NOT NULL AND is_infrastructure IS NOT TRUE")
+        .select("period", F.col("host").alias("servername"), F.lit(True).alias("working"))
+        .distinct()
+    )
+    limits = hardware_specs.select(
+        "hardware_key",
+        (usable * F.col("physical_cores")).alias("core_limit"),
+        (usable * F.col("memory_gb")).alias("memory_limit"),
+    )
+    # A comparison with an unknown value is null, which locks the host too.
+    doubts = [F.coalesce(exceeds(F.col(d), F.col(limit)), F.lit(True)) for d, limit in RESOURCES.items()]
+    busy = (F.col("vm_count") == 0) & F.coalesce(F.col("cpu_util") > IDLE_CPU, F.lit(True))
+    return (
+        hosts.join(carried, SERVER_DAY, "left")
+        .join(working, SERVER_DAY, "left")
+        .join(limits, "hardware_key", "left")
+        .withColumns({name: or_zero(name) for name in ("vm_count", *RESOURCES)})
+        .withColumn("locked", F.greatest(*doubts, busy, "unknown", "working"))
+        .drop("unknown", "working")
+    )
 
 
 def value_idle_energy(hosts: DataFrame, meters: DataFrame, factors: DataFrame) -> DataFrame:
@@ -64,9 +90,7 @@ def value_idle_energy(hosts: DataFrame, meters: DataFrame, factors: DataFrame) -
     ratios = usable_days(meters).select(
         *SITE_DAY, (F.col("metered_mwh") / F.col("it_energy")).alias("site_ratio")
     )
-    national = factors.groupBy(F.col("country").alias("locationname")).agg(
-        F.min("loc_m").alias("loc_m"), F.min("mar_m").alias("mar_m")
-    )
+    national = lowest_factors(factors).withColumnRenamed("country", "locationname")
     idle_share = IDLE_POWER_FACTOR / F.greatest("pf", F.lit(IDLE_POWER_FACTOR))
     idle = F.greatest("energy_mwh", F.lit(0.0)) * idle_share
     total = idle * F.greatest("site_ratio", F.lit(1.0))
@@ -76,48 +100,46 @@ def value_idle_energy(hosts: DataFrame, meters: DataFrame, factors: DataFrame) -
     )
 
 
-def consolidation_plan(
-    hosts: DataFrame,
-    guests: DataFrame,
-    peaks: DataFrame,
-    cpu_limit: float = 80.0,
-    most_moves_per_host: int = 500,
-) -> DataFrame:
+@materialised
+def consolidation_plan(hosts: DataFrame, demands: DataFrame) -> DataFrame:
     """Per day, one row for each clustered host and one for each of its VMs, with its `action`.
 
-    A host is kept or switched off; a VM stays or moves to `target_host`. No move takes a host's
-    peak above `cpu_limit` percent, and a host with more VMs than can be moved in a day is kept.
-    The `SAVINGS` stand on the rows of the hosts that are switched off.
+    A host is kept or switched off; a VM stays or moves to a `target_host` of the same cluster and
+    site, which it never takes beyond a limit. Locked hosts and those of an unknown site are left
+    alone, and every cluster keeps a host on at each site. The `SAVINGS` stand on the rows of the
+    hosts that are switched off.
     """
-    hosts = materialise(_sized_hosts(hosts, guests, peaks, cpu_limit))
-    guests = guests.join(hosts, SERVER_DAY).select(
-        *POOL,
-        "servername",
-        "vm_name",
-        "cpu_cores",
-        "vm_count",
-        (F.col("demand") * F.col("activity") / F.col("all_activity")).alias("demand"),
+    hosts = materialise(hosts.where(F.col("clustername").isNotNull()))
+    movable = hosts.where(~F.col("locked") & F.col("datacenter").isNotNull())
+    places = repack(movable, demands)
+    occupied = places.select("period", F.col("target_host").alias("servername")).distinct()
+    empty = materialise(lookup(movable.select(*POOL, "servername"), occupied, SERVER_DAY, "left_anti"))
+    served = hosts.join(empty, SERVER_DAY, "left_anti").select(*POOL).distinct()
+    standbys = first_per_key(lookup(empty, served, POOL, "left_anti"), POOL, ["servername"])
+    off = empty.join(standbys, SERVER_DAY, "left_anti").select(*SERVER_DAY, F.lit(True).alias("off"))
+
+    target = F.coalesce("target_host", "servername")
+    guests = (
+        demands.join(hosts.select(*POOL, "servername", "locked"), SERVER_DAY)
+        .join(places, ["period", "vm_name"], "left")
+        .withColumn("target_host", target)
+        .withColumn("action", F.when(target == F.col("servername"), "stay").otherwise("move"))
     )
-    steps = _pack(hosts, guests, most_moves_per_host).withColumn("changes", F.lit(True))
-    machines = hosts.withColumnRenamed("all_cores", "cpu_cores").unionByName(
-        guests, allowMissingColumns=True
-    )
-    is_host, changes = F.col("vm_name").isNull(), F.col("changes").isNotNull()
-    action = F.when(is_host, F.when(changes, "switch_off").otherwise("keep")).otherwise(
-        F.when(changes, "move").otherwise("stay")
-    )
-    return lookup_with_nulls(machines, steps, [*SERVER_DAY, "vm_name"]).select(
-        *POOL,
-        "servername",
-        "vm_name",
-        action.alias("action"),
-        F.when(~is_host, F.coalesce("target_host", "servername")).alias("target_host"),
-        "cpu_cores",
-        "core_capacity",
-        "demand",
-        "demand_capacity",
-        "energy_mwh",
-        *(F.when(is_host & changes, F.col(name)).otherwise(0.0).alias(name) for name in SAVINGS),
+    return (
+        hosts.join(off, SERVER_DAY, "left")
+        .withColumn("action", F.when(F.col("off"), "switch_off").otherwise("keep"))
+        .unionByName(guests, allowMissingColumns=True)
+        .select(
+            *POOL,
+            "servername",
+            "vm_name",
+            "action",
+            "target_host",
+            "locked",
+            *(column for pair in RESOURCES.items() for column in pair),
+            "energy_mwh",
+            *(F.when(F.col("off"), F.col(name)).otherwise(0.0).alias(name) for name in SAVINGS),
+        )
     )
 
 
@@ -131,69 +153,3 @@ def consolidation_savings(plan: DataFrame) -> DataFrame:
         F.count_if(action == "move").alias("moved_vms"),
         *(F.sum(name).alias(name) for name in ("energy_mwh", *SAVINGS)),
     )
-
-
-def _sized_hosts(
-    hosts: DataFrame, guests: DataFrame, peaks: DataFrame, cpu_limit: float
-) -> DataFrame:
-    """Clustered hosts with what they carry and what they could carry."""
-    carried = guests.groupBy(*SERVER_DAY).agg(
-        F.count("*").alias("vm_count"),
-        F.sum("cpu_cores").alias("all_cores"),
-        F.sum("activity").alias("all_activity"),
-    )
-    loaded = hosts.join(carried, SERVER_DAY, "left").fillna(0, ["vm_count", "all_cores"])
-    proven = loaded.groupBy("model").agg(F.max("all_cores").alias("proven_cores"))
-    size = F.when(F.col("rated_watts") > 0, F.col("rated_watts"))
-    return (
-        lookup(loaded.where(F.col("clustername").isNotNull()), proven, ["model"])
-        .join(peaks, SERVER_DAY, "left")
-        .select(
-            *POOL,
-            "servername",
-            "vm_count",
-            "all_cores",
-            "all_activity",
-            F.coalesce("proven_cores", "all_cores").alias("core_capacity"),
-            (size * F.coalesce("peak_cpu", "cpu_util") / 100).alias("demand"),
-            (size * cpu_limit / 100).alias("demand_capacity"),
-            "energy_mwh",
-            *SAVINGS,
-        )
-    )
-
-
-def _pack(hosts: DataFrame, guests: DataFrame, most_moves_per_host: int) -> DataFrame:
-    """The steps that `drain_hosts` finds. Hosts of unknown size, load or site are left alone."""
-    fields = ("servername", "vm_name", "target_host")
-    steps_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
-
-    def drain(groups: pa.Array) -> pa.Array:
-        return pa.array([drain_hosts(group.as_py()) for group in groups], steps_type)
-
-    schema = f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
-    drain_udf = F.arrow_udf(drain, schema)
-    movable = F.col("vm_count") <= most_moves_per_host
-    # Nine decimals keep the order of summation from deciding between equal demands.
-    demand = F.round("demand", 9).alias("demand")
-    luggage = (
-        guests.where(movable)
-        .groupBy(*SERVER_DAY)
-        .agg(F.collect_list(F.struct("vm_name", "cpu_cores", demand)).alias("vms"))
-    )
-    known = hosts.dropna(subset=["demand", "datacenter"])
-    pools = known.groupBy(*POOL).agg(F.ceil(F.count("*") / HOSTS_PER_GROUP).alias("groups"))
-    described = F.struct(
-        "servername",
-        demand,
-        (F.col("demand_capacity") - demand).alias("spare_demand"),
-        (F.col("core_capacity") - F.col("all_cores")).alias("spare_cores"),
-        F.when(movable, F.coalesce("vms", F.array())).alias("vms"),
-    )
-    return (
-        lookup(known, pools, POOL)
-        .join(luggage, SERVER_DAY, "left")
-        .groupBy(*POOL, F.pmod(F.xxhash64("servername"), F.col("groups")))
-        .agg(F.collect_list(described).alias("hosts"))
-        .select("period", F.inline(drain_udf("hosts")))
-    )

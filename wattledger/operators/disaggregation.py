@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -9,51 +11,75 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, sum_where
 from wattledger.functions.power import daily_mwh
-from wattledger.functions.solvers import non_negative_slopes
+from wattledger.functions.solvers import HOURS_IN_MONTH, condense, dual_weights
 from wattledger.functions.times import HOUR, month_start, slot_number, utc_day
 from wattledger.operators.allocation import vm_placements
 from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.relational import lookup, unmatched
 from wattledger.operators.telemetry import powered_readings
 from wattledger.operators.utilisation import valid_samples
-from wattledger.session import materialise
+from wattledger.session import materialise, materialise_all, materialised
 
 HOST_MONTH = ["month_start", "servername"]
+HOST_HOUR = [*SERVER_DAY, "hour"]
+TENANT = [*HOST_MONTH, "vm_name"]
 PLACEMENT = [*SERVER_DAY, "vm_name"]
 
-# A month has at most 744 hours, too few to tell many more slopes apart than this. On a host with
-# more sampled VMs, they share this many slopes by a hash of their names.
-SLOPES_PER_HOST = 128
+# A host's VMs are condensed in parts of about this many. It has no bearing on the result.
+VMS_PER_PART = 2000
 
 
+@materialised
 def disaggregate_power(
-    readings: DataFrame, vms: DataFrame, cpu_samples: DataFrame, shrinkage: float = 0.05
+    readings: DataFrame, vms: DataFrame, cpu_samples: DataFrame, guest_samples: DataFrame
 ) -> DataFrame:
     """Each VM's mean watts on every day on which its host was measured. They add up to the host's.
 
-    A host's hourly power is regressed on the busy cores of its sampled VMs, month by month. A
-    sampled VM's `load_watts` are its slope times its busy cores. Of the power that this leaves,
-    the part drawn even in the quietest hour is `base_watts`, shared by all VMs by their cores; the
-    rest is the load of the VMs without samples, shared likewise.
+    A host's hourly power is regressed on the busy cores of its sampled VMs, month by month, with a
+    slope for each VM however many there are. The hypervisor's `guest_samples` are used on the days
+    that have any, for VMs that `vms` does not list too, and the agents' `cpu_samples` otherwise.
 
-    A sampled VM is also credited with the load of unsampled ones that rise and fall with it, so
-    its figure is only as sure as the host's `sampled_core_share` is high.
+    A sampled VM's `load_watts` are its slope times its busy cores. Of the power that this leaves,
+    the part drawn even in the quietest hour is `base_watts`, shared by all VMs by their cores; the
+    rest is the load of the VMs without samples, shared likewise. A sampled VM is also credited with
+    the load of unsampled ones that rise and fall with it, so its figure is only as sure as the
+    host's `sampled_core_share` is high.
     """
-    power = materialise(_hourly_power(readings))
+    # A VM without a usable core count is taken to have one core.
+    cores = F.greatest("cpu_cores", F.lit(1.0))
+    power, placed = materialise_all(
+        _hourly_power(readings), vm_placements(vms).withColumn("cpu_cores", cores)
+    )
     host_days = power.groupBy(*SERVER_DAY).agg(
-        F.avg("watts").alias("host_watts"), F.min("watts").alias("quietest_watts")
+        F.avg("watts").alias("host_watts"),
+        F.min("watts").alias("quietest_watts"),
+        F.count("*").alias("measured_hours"),
+    )
+    loads = materialise(
+        _hourly_loads(placed, cpu_samples, guest_samples)
+        .join(power, HOST_HOUR)
+        .withColumn("busy_cores", cores * F.col("cpu_util") / 100)
+        .withColumn("month_start", month_start("period"))
     )
-    # A VM without a usable core count is taken to have one core.
-    placed = vm_placements(vms).withColumn("cpu_cores", F.greatest("cpu_cores", F.lit(1.0)))
-    guests = materialise(lookup(placed, host_days, SERVER_DAY, "inner"))
-    loads = _with_slope_ids(materialise(_hourly_loads(guests, cpu_samples)))
     learned = (
-        loads.groupBy(*PLACEMENT, "month_start", "slope_id")
-        .agg(F.count("*").alias("sampled_hours"), F.avg("busy_cores").alias("busy_cores"))
-        .join(_fit_slopes(loads, power, shrinkage), [*HOST_MONTH, "slope_id"])
-        .withColumn("modelled_watts", F.col("watts_per_busy_core") * F.col("busy_cores"))
+        loads.groupBy(*PLACEMENT, "month_start")
+        .agg(F.count("*").alias("sampled_hours"), F.sum("busy_cores").alias("busy_core_hours"))
+        .join(_fit_slopes(loads), TENANT)
     )
-    return _divide(materialise(guests.join(learned, PLACEMENT, "left")))
+    hours = F.when(_is_listed(), F.col("sampled_hours")).otherwise(F.col("measured_hours"))
+    modelled = F.col("watts_per_busy_core") * F.col("busy_core_hours") / hours
+    guests = lookup(placed.join(learned, PLACEMENT, "full"), host_days, SERVER_DAY, "inner")
+    return _divide(materialise(guests.withColumns({"modelled_watts": modelled, "cpu_cores": cores})))
+
+
+def _is_listed() -> Column:
+    """A listed VM runs all day, with or without samples. Any other runs just when it is sampled."""
+    return F.col("cpu_cores").isNotNull()
+
+
+def _hour_of_month() -> Column:
+    first_hour = F.unix_date(month_start(utc_day("ts"))) * 24
+    return (slot_number("ts", HOUR) - first_hour).alias("hour")
 
 
 def _hourly_power(readings: DataFrame) -> DataFrame:
@@ -61,54 +87,94 @@ def _hourly_power(readings: DataFrame) -> DataFrame:
     return (
         powered_readings(readings)
         .where(watts <= F.coalesce("maxconsumedwatts", watts))
-        .groupBy(utc_day("ts").alias("period"), "servername", slot_number("ts", HOUR).alias("hour"))
+        .groupBy(utc_day("ts").alias("period"), "servername", _hour_of_month())
         .agg(F.avg(watts).alias("watts"))
     )
 
 
-def _hourly_loads(guests: DataFrame, cpu_samples: DataFrame) -> DataFrame:
-    """The `busy_cores` of each guest in each sampled hour."""
-    hourly = (
-        valid_samples(cpu_samples)
-        .groupBy(utc_day("ts"), "servername", slot_number("ts", HOUR))
-        .agg(F.avg("cpu_util"))
-        .toDF("period", "vm_name", "hour", "cpu_util")
+def _hourly_loads(placed: DataFrame, cpu_samples: DataFrame, guest_samples: DataFrame) -> DataFrame:
+    """The `cpu_util` of each VM on each host in each sampled hour, and its cores if it is listed."""
+
+    def hourly(samples: DataFrame, *names: Column | str) -> DataFrame:
+        hours = valid_samples(samples).groupBy(utc_day("ts").alias("period"), _hour_of_month(), *names)
+        return hours.agg(F.avg("cpu_util").alias("cpu_util"))
+
+    by_hypervisor = hourly(guest_samples.dropna(subset="vm_name"), "servername", "vm_name")
+    by_agents = hourly(cpu_samples, F.col("servername").alias("vm_name"))
+    elsewhere = unmatched(placed, by_hypervisor, SERVER_DAY).join(by_agents, ["period", "vm_name"])
+    return by_hypervisor.join(placed, PLACEMENT, "left").unionByName(elsewhere)
+
+
+def _fit_slopes(loads: DataFrame) -> DataFrame:
+    """Each VM's `watts_per_busy_core`: its host's common slope, plus what sets the VM apart."""
+
+    def swing(name: str, *keys: str) -> Column:
+        return F.round(F.col(name) - F.avg(name).over(Window.partitionBy(*keys)), 9)
+
+    own = F.when(_is_listed(), swing("busy_cores", *TENANT, "period")).otherwise(F.col("busy_cores"))
+    swings = materialise(
+        loads.repartition(*TENANT)
+        .withColumn("swing", own)
+        .withColumn("length", F.sqrt(F.sum(F.pow("swing", 2)).over(Window.partitionBy(*TENANT))))
     )
-    return guests.join(hourly, ["period", "vm_name"]).select(
-        *PLACEMENT,
-        month_start("period").alias("month_start"),
-        "hour",
-        (F.col("cpu_cores") * F.col("cpu_util") / 100).alias("busy_cores"),
+    # This window holds one row per hour of a month.
+    common = F.regr_slope("watts", "total_swing").over(Window.partitionBy(*HOST_MONTH))
+    host_hours = (
+        swings.groupBy(*HOST_MONTH, "period", "hour", "watts")
+        .agg(F.sum("swing").alias("total"))
+        .withColumn("total_swing", swing("total", *SERVER_DAY))
+        .withColumn("common", F.greatest(common, F.lit(0.0)))
+    )
+    apart = F.sum(F.try_divide(F.col("swing") * F.col("weight"), F.pow("length", 2)))
+    slope = F.greatest(F.max("common") + or_zero(apart), F.lit(0.0))
+    return (
+        swings.join(_hour_weights(_condensed_series(swings), host_hours), [*HOST_MONTH, "hour"])
+        .groupBy(*TENANT)
+        .agg(slope.alias("watts_per_busy_core"))
     )
 
 
-def _with_slope_ids(loads: DataFrame) -> DataFrame:
-    crowds = loads.groupBy(*HOST_MONTH).agg(F.count_distinct("vm_name").alias("sampled_vms"))
-    shared_id = F.pmod(F.xxhash64("vm_name"), F.lit(SLOPES_PER_HOST)).cast("string")
-    slope_id = F.when(F.col("sampled_vms") > SLOPES_PER_HOST, shared_id).otherwise(F.col("vm_name"))
-    return lookup(loads, crowds, HOST_MONTH).select(*loads.columns, slope_id.alias("slope_id"))
+def _condensed_series(swings: DataFrame) -> DataFrame:
+    """For each part of a host's VMs, a few hourly `series` that stand for all their swings."""
+
+    def condense_part(key: tuple, rows: pa.Table) -> pa.Table:
+        names, vm = np.unique(rows["vm_name"].to_numpy(), return_inverse=True)
+        series = np.zeros((len(names), HOURS_IN_MONTH))
+        series[vm, rows["hour"].to_numpy()] = rows["value"].to_numpy()
+        kept = list(condense(series))
+        host = [pa.repeat(value, len(kept)) for value in key[: len(HOST_MONTH)]]
+        return pa.table([*host, kept], [*HOST_MONTH, "series"])
+
+    parts = F.ceil(F.count_distinct("vm_name") / VMS_PER_PART).alias("parts")
+    part = F.pmod(F.xxhash64("vm_name"), F.col("parts")).alias("part")
+    return (
+        lookup(swings, swings.groupBy(*HOST_MONTH).agg(parts), HOST_MONTH)
+        .select(*TENANT, part, "hour", or_zero(F.try_divide("swing", "length")).alias("value"))
+        .groupBy(*HOST_MONTH, "part")
+        .applyInArrow(condense_part, "month_start date, servername string, series array<double>")
+    )
+
 
+def _hour_weights(series: DataFrame, host_hours: DataFrame) -> DataFrame:
+    """The `weight` of each host-hour in the regression of what the `common` slope leaves."""
 
-def _fit_slopes(loads: DataFrame, power: DataFrame, shrinkage: float) -> DataFrame:
-    def fit(key: tuple, swings: pa.Table) -> pa.Table:
-        hours, row = np.unique(swings["hour"].to_numpy(), return_inverse=True)
-        ids, column = np.unique(swings["slope_id"].to_numpy(), return_inverse=True)
-        cores, watts = np.zeros((len(hours), len(ids))), np.zeros(len(hours))
-        cores[row, column], watts[row] = swings["swing"].to_numpy(), swings["watts"].to_numpy()
-        host = [pa.repeat(part, len(ids)) for part in key]
-        return pa.table([*host, ids, non_negative_slopes(cores, watts, shrinkage)], names=columns)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regressors, measured = np.empty((0, HOURS_IN_MONTH)), []
+        for batch in batches:
+            more = batch["series"].flatten().to_numpy().reshape(-1, HOURS_IN_MONTH)
+            regressors = condense(np.vstack([regressors, more]))
+            measured.append(batch.filter(batch["series"].is_null()))
+        hours = pa.concat_batches(measured).sort_by("hour")
+        weights = dual_weights(regressors, hours["hour"].to_numpy(), hours["rest"].to_numpy())
+        yield hours.select([*HOST_MONTH, "hour", "common"]).append_column("weight", weights)
 
-    columns = [*HOST_MONTH, "slope_id", "watts_per_busy_core"]
-    # Only swings within a day are evidence: from day to day, unsampled VMs come and go too.
-    same_day = Window.partitionBy(*SERVER_DAY, "slope_id")
+    rest = F.col("watts") - F.col("common") * F.col("total")
     return (
-        loads.groupBy(*HOST_MONTH, "period", "hour", "slope_id")
-        .agg(F.sum("busy_cores").alias("busy_cores"))
-        .join(power, [*SERVER_DAY, "hour"])
-        .withColumn("swing", F.round(F.col("busy_cores") - F.avg("busy_cores").over(same_day), 9))
+        host_hours.select(*HOST_MONTH, "hour", "common", rest.alias("rest"))
+        .unionByName(series, allowMissingColumns=True)
         .groupBy(*HOST_MONTH)
         .applyInArrow(
-            fit, "month_start date, servername string, slope_id string, watts_per_busy_core double"
+            solve, "month_start date, servername string, hour long, common double, weight double"
         )
     )
 

@@ -40,6 +40,11 @@ def national_emissions(allocated: DataFrame, factors: DataFrame) -> DataFrame:
     return with_emissions(rated.select(*kept, "loc_m", "mar_m"))
 
 
+def lowest_factors(factors: DataFrame) -> DataFrame:
+    """One row per `country`, with the lowest of its `loc_m` and of its `mar_m` values."""
+    return factors.groupBy("country").agg(*(F.min(name).alias(name) for name in ("loc_m", "mar_m")))
+
+
 def choose_factors(site_days: DataFrame, sites: DataFrame, factors: DataFrame) -> DataFrame:
     """Add the site's `country` and the factors `loc_m` and `mar_m` that apply on each site-day."""
     return site_days.join(_with_national_factor(sites, factors), "datacenter", "left").select(

@@ -1,4 +1,4 @@
-"""The inputs of the consolidation plan."""
+"""The inputs of the headroom check and of the consolidation plan."""
 
 from __future__ import annotations
 
@@ -9,11 +9,17 @@ from wattledger.functions.power import daily_mwh
 from wattledger.operators import consolidation
 from wattledger.operators.energy import plausible_watts
 from wattledger.plans import attribution
-from wattledger.session import materialise, materialise_all
+from wattledger.session import materialise
 from wattledger.sources.estate import Estate
 
 
-def consolidation_plan(estate: Estate, cpu_limit: float = 80.0) -> DataFrame:
+def host_headroom(estate: Estate, usable: float = 0.8) -> DataFrame:
+    """Every host-day with its VMs' demands, the `usable` part of its capacity, and its lock."""
+    hosts = attribution.rated_host_energy(estate)
+    return _with_headroom(estate, hosts, _vm_demands(estate), usable)
+
+
+def consolidation_plan(estate: Estate, usable: float = 0.8) -> DataFrame:
     """The consolidation plan for every cluster and day.
 
     A host's energy is its mean measured power over 24 hours where that is plausible, else the
@@ -21,9 +27,15 @@ def consolidation_plan(estate: Estate, cpu_limit: float = 80.0) -> DataFrame:
     """
     energy = F.coalesce(daily_mwh(plausible_watts()), "energy_mwh")
     observed = attribution.observed_hosts(estate).withColumn("energy_mwh", energy)
-    peaks = materialise(consolidation.daily_peaks(estate["cpu_samples"]))
-    hosts, guests = materialise_all(
-        consolidation.value_idle_energy(observed, estate["meters"], estate["factors"]),
-        consolidation.vm_activity(attribution.loaded_vms(estate), peaks),
-    )
-    return consolidation.consolidation_plan(hosts, guests, peaks, cpu_limit)
+    valued = consolidation.value_idle_energy(observed, estate["meters"], estate["factors"])
+    demands = materialise(_vm_demands(estate))
+    return consolidation.consolidation_plan(_with_headroom(estate, valued, demands, usable), demands)
+
+
+def _vm_demands(estate: Estate) -> DataFrame:
+    return consolidation.vm_demands(attribution.loaded_vms(estate), estate["vm_specs"])
+
+
+def _with_headroom(estate: Estate, hosts: DataFrame, demands: DataFrame, usable: float) -> DataFrame:
+    specs, instances = estate["hardware_specs"], estate["app_instances"]
+    return consolidation.with_headroom(hosts, demands, specs, instances, usable)

@@ -24,7 +24,7 @@ def training_pairs(estate: Estate) -> DataFrame:
 
 def vm_power(estate: Estate) -> DataFrame:
     """Each VM's learned part of its measured host's power, with the host's site and cluster."""
-    readings, vms, cpu_samples = (estate[name] for name in ("readings", "vms", "cpu_samples"))
-    parts = disaggregation.disaggregate_power(readings, vms, cpu_samples)
+    inputs = (estate[name] for name in ("readings", "vms", "cpu_samples", "guest_samples"))
+    parts = disaggregation.disaggregate_power(*inputs)
     listed = hosts.distinct_hosts(estate["servers"])
     return lookup(parts, listed.select(*SERVER_DAY, "datacenter", "clustername"), SERVER_DAY)

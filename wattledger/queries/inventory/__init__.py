@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import consolidation, hosts, migrations
 from wattledger.plans import attribution
-from wattledger.plans.consolidation import consolidation_plan
+from wattledger.plans import consolidation as plan
 from wattledger.session import materialise
 from wattledger.sources.estate import Estate
 
@@ -36,9 +36,24 @@ def migration_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrations.migration_domains(estate["vms"], estate["servers"])
 
 
+def host_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's daily core and memory demand beside its limits, and whether it must stay as is."""
+    return plan.host_headroom(Estate(spark, data_dir)).select(
+        "period",
+        "servername",
+        "clustername",
+        "vm_count",
+        "core_demand",
+        "core_limit",
+        "memory_demand",
+        "memory_limit",
+        "locked",
+    )
+
+
 def vm_consolidation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which VMs to move and hosts to switch off each day, and the energy and emissions saved."""
-    return consolidation_plan(Estate(spark, data_dir))
+    return plan.consolidation_plan(Estate(spark, data_dir))
 
 
 def consolidation_savings(spark: SparkSession, data_dir: str) -> DataFrame:
