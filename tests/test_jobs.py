@@ -24,6 +24,7 @@ from tests.samples import (
     listing,
     lookup_file,
     page,
+    pollable,
     power_body,
     power_file,
     reading,
@@ -31,8 +32,8 @@ from tests.samples import (
     server,
 )
 from tests.stops import data_files, forget_commits, stopped_at
-from wattledger import Days
-from wattledger.jobs import attribution, calculation, collection, quality, recalculation
+from wattledger import Days, Estate
+from wattledger.jobs import attribution, calculation, collection, quality, recalculation, warehouse
 from wattledger.sources import filesystem, store
 from wattledger.sources.schemas import SchemaError
 
@@ -45,11 +46,6 @@ FIVE_TABLES = (
 )
 
 
-def pollable(*hosts: str, day: date = DAY) -> list[tuple]:
-    lookups = (lookup_file(host, device_body(f"{host}.invalid"), day) for host in hosts)
-    return [page("0", [listing(host) for host in hosts], day), *lookups]
-
-
 def test_rebuilding_a_day_after_a_stop_gives_five_right_tables(spark, estate_of, output):
     estate = estate_of(**rough_tables(2))
     calculation.calculate_emissions(estate, output)
@@ -83,6 +79,71 @@ def test_the_dashboard_table_is_replaced_by_whole_months(spark, estate_of, outpu
     )
 
 
+def test_reports_use_stored_days_and_calculate_the_others(estate_of, output):
+    def estate(watts: float):
+        services = [{"name": "mail"}, {"name": "wiki"}]
+        return estate_of(
+            servers=[server("a"), server("bare"), server("a", day=NEXT_DAY)],
+            vms=[(DAY, "a", "v", 2), (NEXT_DAY, "a", "v", 2)],
+            readings=[reading(0, "a", watts), reading(0, "bare", 50), reading(1440, "a", watts)],
+            landed_files=[page("0", [listing("v", "Virtual", services=services)])],
+        )
+
+    calculation.calculate_day(estate(100), output, DAY)
+    report = calculation.publish_footprint_report(estate(300), output)
+    assert_rows(report.where("level = 'estate'").select("energy_mwh"), [(450 * 24e-6,)])
+    for _ in range(2):
+        by_service = calculation.publish_service_report(estate(300), output)
+    assert_rows(
+        by_service.where("level = 'service'").select("service", "day_count", "vm_count", "energy_mwh"),
+        [("mail", 1, 1, 50 * 24e-6), ("wiki", 1, 1, 50 * 24e-6), (None, 2, 1, 350 * 24e-6)],
+    )
+
+
+def test_a_stored_curve_changes_rated_hosts_and_weights_by_the_hosts_type(spark, estate_of, output):
+    steps = [("compute", 15, 0.2), ("compute", 55, 0.6), ("network", 15, 0.9)]
+    curve = f"{output}/own_curve"
+    frame(spark, "type string, upper_bound int, learned_pf double", steps).write.parquet(curve)
+    estate = estate_of(
+        servers=[server("a", cluster="c"), server("disk", kind="storage")],
+        vms=[(DAY, "a", "low", 1), (DAY, "a", "high", 1)],
+        utilisation=[(MONTH, "a", 10), (MONTH, "disk", 10), (MONTH, "low", 10), (MONTH, "high", 50)],
+        meters=[(DAY, "north", 0.02, 0.06)],
+    )
+    calculation.calculate_emissions(estate, output)
+    standard_files = data_files(output, "workload_emissions")
+    compared = calculation.recalibrate_emissions(estate, output, curve)
+    assert data_files(output, "workload_emissions") == standard_files
+    expected = [
+        ("low", 0.0012, 0.01, 0.01008 * 0.42 / 1.03),
+        ("high", 0.0036, 0.03, 0.01008 * 0.61 / 1.03),
+        (None, 0.01008, 0.04, 0.01008),
+    ]
+    columns = ["vm_name", "energy_mwh", "total_mwh"]
+    assert_rows(compared.select(*columns, "standard_energy_mwh"), expected)
+    by_curve = calculation.calculate_day(estate, output, DAY, power_curve=curve)
+    assert_rows(by_curve.select(*columns), [row[:-1] for row in expected])
+
+
+def test_imported_warehouse_tables_give_the_same_emissions(spark, estate_of, output):
+    estate = estate_of(**rough_tables(6))
+    midnight = F.timestamp_seconds(F.unix_date("period") * 86_400)
+    export = estate.with_tables(
+        **{
+            name: estate[name].withColumn("period", midnight).drop("hardware_key")
+            for name in ("servers", "vms", "utilisation", "meters")
+        }
+    )
+    with pytest.raises(SchemaError, match="factors.mar_m is missing"):
+        torso = export.with_tables(factors=estate["factors"].drop("mar_m"))
+        warehouse.import_warehouse_tables(torso, output)
+    assert not Path(output).exists()
+    for days in (Days.between(None, DAYS[3]), Days.between(DAYS[2], None)):
+        warehouse.import_warehouse_tables(export, output, days)
+    emissions = calculation.calculate_emissions(Estate(spark, output), f"{output}/results")
+    assert_same(emissions, defined(estate.folder, "workload_emissions"))
+
+
 def test_attribution_in_parts_equals_attribution_of_all_days(spark, estate_of, output):
     estate = estate_of(**rough_tables(3))
     for days in (Days.between(None, DAYS[3]), Days.between(DAYS[2], None)):
@@ -107,10 +168,16 @@ def test_the_utilisation_upsert_survives_a_stop_and_spares_other_months(estate_o
     with stopped_at(store, "replace_days"):
         attribution.upsert_utilisation(estate, output)
     spared = data_files(output, str(march))
-    assert_rows(
-        attribution.upsert_utilisation(estate, output).select("period", "servername", "cpu_util"),
-        [(march, "a", 10), (MONTH, "a", 60), (MONTH, "b", None), (MONTH, "c", 5)],
-    )
+    for _ in range(2):
+        assert_rows(
+            attribution.upsert_utilisation(estate, output),
+            [
+                (march, "a", 10, 10, "kept"),
+                (MONTH, "a", 60, 30, "updated"),
+                (MONTH, "b", None, None, "kept"),
+                (MONTH, "c", 5, None, "inserted"),
+            ],
+        )
     assert data_files(output, str(march)) == spared
 
 
@@ -125,7 +192,7 @@ def test_the_registry_resumes_and_never_forgets_a_host_or_a_console(estate_of, o
     ]
     estate = estate_of(landed_files=pollable("stays", "moves", "leaves") + later)
     with stopped_at(collection, "replace_table", str(NEXT_DAY)):
-        collection.update_host_registry(estate, output, days_per_step=1)
+        collection.update_host_registry(estate, output)
     first_snapshot = data_files(output, str(DAY))
     for _ in range(2):
         assert_rows(
@@ -140,6 +207,18 @@ def test_the_registry_resumes_and_never_forgets_a_host_or_a_console(estate_of, o
     assert data_files(output, str(DAY)) == first_snapshot
 
 
+@pytest.mark.parametrize("late_day", [DAY, NEXT_DAY])
+def test_files_that_land_late_for_a_merged_day_reach_the_registry(estate_of, output, late_day):
+    estate = estate_of(landed_files=pollable("a", "b") + pollable("a", day=NEXT_DAY))
+    collection.update_host_registry(estate, output)
+    late = [page("late", [listing("b")], late_day), *pollable("new", day=late_day)]
+    deliver(estate.folder, landed_files=late)
+    expected = defined(estate.folder, "host_registry_upsert")
+    assert_same(collection.update_host_registry(estate, output), expected)
+    purged = estate.with_tables(landed_files=estate["landed_files"].where(F.col("period") > DAY))
+    assert_same(collection.update_host_registry(purged, output), expected)
+
+
 def test_a_refresh_stores_its_three_tables_once_however_often_it_runs(spark, estate_of, output):
     estate = estate_of(landed_files=rough_tables(4)["landed_files"])
     collection.refresh_poll_targets(estate, output)
@@ -161,7 +240,7 @@ def test_the_collector_appends_each_response_once_wherever_it_stops(spark, estat
 
     second = [response(20, "a", power_body(2)), response(40, "a", "no", 401)]
     deliver(estate.folder, poll_responses=second)
-    collected = collection.collect_power(estate, output, Days.of([NEXT_DAY]))
+    collected = collection.collect_power(estate, output)
 
     assert_rows(collected.select("averageconsumedwatts"), [("1",), ("2",)])
     failures = spark.read.parquet(f"{output}/collection_failures")
@@ -172,6 +251,30 @@ def test_the_collector_appends_each_response_once_wherever_it_stops(spark, estat
     assert sum(file.read_text().count('"a"') for file in files) == 2
 
 
+def test_a_response_that_precedes_its_pages_is_collected_once(estate_of, output):
+    early = [response(0, "a", power_body(1)), response(0, "b", power_body(2))]
+    estate = estate_of(poll_responses=early)
+    assert collection.collect_power(estate, output).count() == 0
+    deliver(estate.folder, landed_files=pollable("a"))
+    assert collection.collect_power(estate, output).count() == 1
+    # The repeated micro-batch finds more files than it did the first time.
+    forget_commits(output, 1)
+    deliver(estate.folder, landed_files=pollable("b"))
+    collected = collection.collect_power(estate, output)
+    assert_rows(collected.select("servername", "averageconsumedwatts"), [("a", "1"), ("b", "2")])
+
+
+def test_collecting_day_by_day_gives_what_one_run_does(spark, data_root, estate_of, output):
+    sample = Estate(spark, str(data_root / "sf0.01"))
+    estate = estate_of()
+    sample["poll_responses"].write.mode("append").parquet(f"{estate.folder}/poll_responses.parquet")
+    for day in (days_on(-1), DAY, NEXT_DAY):
+        files = sample.during(Days.of([day]))["landed_files"]
+        files.write.mode("append").parquet(f"{estate.folder}/landed_files.parquet")
+        collected = collection.collect_power(estate, output)
+    assert_same(collected, defined(sample.folder, "power_collection"))
+
+
 def test_the_chain_from_responses_counts_each_once_wherever_it_stops(spark, estate_of, output):
     estate = estate_of(
         landed_files=pollable("a", "failing"),
@@ -223,6 +326,7 @@ def test_a_restatement_replaces_only_touched_days_and_only_once(spark, estate_of
     net_change = recalculation.restate_late_readings(estate, output).where("servername = 'b'")
     assert_rows(net_change, [(DAY, "b", 2, "rated", "actual", 0, 0.0072)])
 
+    calculation.calculate_day(estate, output, DAY)
     on_time = [reading(600, "a", 300), reading(600, "b", 500), reading(660, "b", 100)]
     deliver(estate.folder, readings=on_time)
     full_calculation = defined(estate.folder, "workload_emissions")

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same
+from tests.history import recorded
 from tests.rough_estate import rough_tables
-from tests.samples import DAY, build_estate, frame
+from tests.samples import DAY, MONTH, build_estate, frame, server
 from wattledger import Days, Estate
 from wattledger.functions.times import utc_day
-from wattledger.operators import relational, telemetry
+from wattledger.operators import allocation, overheads, quality, relational, telemetry, utilisation
 from wattledger.plans import attribution, calculation, collection, learning
 from wattledger.session import apply_defaults
 from wattledger.sources.estate import read_table
+from wattledger.sources.schemas import MEASURES
 from wattledger.sources.store import replace_days
 
 
@@ -76,8 +79,8 @@ def test_each_document_is_parsed_once_and_other_kinds_are_not_read(estate, plan_
 @pytest.mark.parametrize(
     ("build", "shuffles"),
     [
-        (calculation.server_energy, 5),
-        (calculation.vm_weights, 4),
+        (calculation.server_energy, 6),
+        (calculation.vm_weights, 6),
         (attribution.rated_hosts, 3),
         (attribution.host_energy, 10),
         (learning.aligned_pairs, 2),
@@ -112,3 +115,42 @@ def test_a_huge_count_of_copies_is_expanded_by_many_tasks(spark):
     assert_rows(copies.groupBy("name").count(), [("hot", 400_001), ("one", 1)])
     tasks = copies.where("name = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
+POOLS = """
+    period date, datacenter string, type string, locationname string, group_mwh double,
+    it_pool_mwh double, building_pool_mwh double"""
+
+
+@pytest.mark.parametrize(
+    ("join", "table", "row"),
+    [
+        (allocation.attach_cluster, "servers", server("a")),
+        (partial(utilisation.attach_utilisation, name="servername"), "utilisation", (MONTH, "a", 5)),
+        (overheads.allocate_overheads, POOLS, (DAY, "north", "compute", "Norland", 1, 1, 1)),
+    ],
+    ids=["servers", "utilisation", "pools"],
+)
+def test_copies_on_the_right_of_a_join_multiply_without_being_shuffled(cluster, join, table, row):
+    schema = "period date, servername string, datacenter string, type string, energy_mwh double"
+    left = frame(cluster, schema, [(DAY, "a", "north", "compute", 1), (DAY, "b", None, None, 1)])
+    left = left.drop("type") if table == "servers" else left
+    with recorded(cluster) as history:
+        assert join(left, frame(cluster, table, [row] * 25_000)).toArrow().num_rows == 25_001
+    assert max(history.shuffled_rows) < 100
+
+
+def test_the_quality_checks_shuffle_the_readings_once_and_spread_a_hot_key(skewed):
+    measures = (F.lit(1.0).alias(name) for name in MEASURES)
+    readings = skewed.select(
+        F.timestamp_seconds("key").alias("ts"), F.lit("a").alias("servername"), *measures
+    )
+    with recorded(skewed.sparkSession) as judging:
+        clean, rejected = (rows.toArrow() for rows in quality.judge_readings(readings))
+    with recorded(skewed.sparkSession) as validating:
+        offences = quality.offending_rows("readings", readings).select("reason", "row_count")
+        assert_rows(offences, [("copy", 29_999)])
+    assert (len(clean), len(rejected)) == (60_001, 29_999)
+    for history in (judging, validating):
+        *others, largest = sorted(history.shuffled_rows)
+        assert largest == 90_000 and 1 < sum(others) < 1000

@@ -72,9 +72,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--day", required=True, help="the UTC day to rebuild", **a_day)
     if "source" in takes:
         command.add_argument("--source", help="folder of files; default: the landed files")
-    if "with_imports" in takes:
-        about = "also count the readings that were imported into the output folder"
-        command.add_argument("--with-imports", action="store_true", help=about)
+    if "power_curve" in takes:
+        required = takes["power_curve"].default is not None
+        command.add_argument("--power-curve", required=required, help="folder of a stored curve")
     if "every" in takes:
         command.add_argument("--every", help="such as '20 minutes'; default: catch up and stop")
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from wattledger.days import ALL_DAYS, Days
 from wattledger.operators import power_models, utilisation
 from wattledger.plans import attribution, learning
-from wattledger.session import cached, materialise
+from wattledger.session import cached, materialise, scratch_scope
 from wattledger.sources.estate import Estate
 from wattledger.sources.store import MergedTable, days_in, replace_days, replace_table
 
+POWER_CURVE_TABLE = "power_curve"
 UTILISATION_SCHEMA = """
     period date, servername string, cpu_util double, previous_cpu_util double, action string"""
 
@@ -28,11 +29,12 @@ def attribute_to_applications(estate: Estate, output: str, days: Days = ALL_DAYS
     Nothing is written unless each day's applications add up to that day's hosts.
     """
     estate = estate.during(days)
-    hosts, applications = attribution.hosts_and_applications(estate)
-    applications = materialise(applications)
-    check_conservation(hosts, applications)
-    footprint = attribution.footprint_of(estate, hosts, applications)
-    return replace_days(footprint, f"{output}/application_footprint", days)
+    with scratch_scope(estate.spark):
+        hosts, applications = attribution.hosts_and_applications(estate)
+        applications = materialise(applications)
+        check_conservation(hosts, applications)
+        footprint = attribution.footprint_of(estate, hosts, applications)
+        return replace_days(footprint, f"{output}/application_footprint", days)
 
 
 def check_conservation(given: DataFrame, received: DataFrame, tolerance: float = 1e-9) -> None:
@@ -71,6 +73,6 @@ def upsert_utilisation(estate: Estate, output: str) -> DataFrame:
 
 
 def calibrate_power_curve(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Learn a power curve per equipment type from `days`, and store it for `apply_power_curve`."""
+    """Learn a power curve per equipment type from `days`, and store it for the calculation."""
     curve = power_models.learn_power_curve(learning.training_pairs(estate.during(days)))
-    return replace_table(curve, f"{output}/power_curve")
+    return replace_table(curve, f"{output}/{POWER_CURVE_TABLE}")

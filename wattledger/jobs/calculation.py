@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import ALL_DAYS, Days
-from wattledger.jobs.power_files import imported_readings
-from wattledger.operators import allocation, overheads, reports
-from wattledger.plans import calculation
-from wattledger.session import materialise, side_by_side
+from wattledger.jobs.power_files import IMPORTED_READINGS, imported_readings
+from wattledger.operators import allocation, discovery, overheads, reports
+from wattledger.plans import calculation, collection
+from wattledger.session import materialise, scratch_scope, side_by_side
 from wattledger.sources.estate import Estate
-from wattledger.sources.store import read_days, replace_days
+from wattledger.sources.store import read_days, replace_days, stored_days
 
 SERVER_ENERGY = "server_energy"
 SERVER_ENERGY_SCHEMA = """
@@ -29,39 +29,62 @@ WORKLOAD_EMISSIONS_SCHEMA = """
 
 
 def calculate_emissions(
-    estate: Estate, output: str, days: Days = ALL_DAYS, with_imports: bool = False
+    estate: Estate, output: str, days: Days = ALL_DAYS, power_curve: str | None = None
 ) -> DataFrame:
     """Rebuild `days` in the five derived tables, and return their stored workload emissions.
 
     Other days are left alone. Each table is a function of the inputs alone, so a rerun after a
-    stop between two tables ends in the same state as one clean run. With `with_imports`, the
-    readings that were imported into `output` count beside the estate's own.
+    stop between two tables ends in the same state as one clean run. Readings that were imported
+    into `output` count beside the estate's own. `power_curve` is the path of a stored curve to use
+    in place of the standard one.
     """
-    estate = estate.during(days)
-    if with_imports:
-        imports = imported_readings(estate.spark, output, days)
-        estate = estate.with_tables(readings=estate["readings"].union(imports))
+    spark, estate = estate.spark, _with_imports(estate, output, days)
+    curve = _read_curve(spark, power_curve) if power_curve else None
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return replace_days(rows, f"{output}/{name}", days)
 
-    servers, split, weights = side_by_side(
-        estate.spark,
-        lambda: store(SERVER_ENERGY, calculation.server_energy(estate)),
-        lambda: store("rated_power_split", overheads.rated_power_split(estate["servers"])),
-        lambda: materialise(calculation.vm_weights(estate)),
-    )
-    workloads, pools = side_by_side(
-        estate.spark,
-        lambda: store("workload_energy", allocation.allocate_cluster_energy(servers, weights)),
-        lambda: store("overhead_pools", overheads.overhead_pools(estate["meters"], servers, split)),
-    )
+    def store_pools() -> DataFrame:
+        return store("overhead_pools", overheads.overhead_pools(estate["meters"], servers, split))
+
+    with scratch_scope(spark):
+        servers, split, weights = side_by_side(
+            spark,
+            lambda: store(SERVER_ENERGY, calculation.server_energy(estate, curve)),
+            lambda: store("rated_power_split", overheads.rated_power_split(estate["servers"])),
+            lambda: materialise(calculation.vm_weights(estate, curve)),
+        )
+        workloads, pools = side_by_side(
+            spark,
+            lambda: store("workload_energy", allocation.allocate_cluster_energy(servers, weights)),
+            store_pools,
+        )
     return store(WORKLOAD_EMISSIONS, calculation.emissions_of(estate, workloads, pools))
 
 
-def calculate_day(estate: Estate, output: str, day: date, with_imports: bool = False) -> DataFrame:
+def calculate_day(
+    estate: Estate, output: str, day: date, power_curve: str | None = None
+) -> DataFrame:
     """The scheduled run: rebuild one day in the five derived tables."""
-    return calculate_emissions(estate, output, Days.of([day]), with_imports)
+    return calculate_emissions(estate, output, Days.of([day]), power_curve)
+
+
+def recalibrate_emissions(
+    estate: Estate, output: str, power_curve: str, days: Days = ALL_DAYS
+) -> DataFrame:
+    """Rebuild `days` in a table of workload figures by a stored curve, beside the standard ones.
+
+    The five tables of the standard calculation are left alone.
+    """
+    spark, estate = estate.spark, _with_imports(estate, output, days)
+    with scratch_scope(spark):
+        recalibrated, standard = side_by_side(
+            spark,
+            lambda: calculation.workload_emissions(estate, _read_curve(spark, power_curve)),
+            lambda: calculation.workload_emissions(estate),
+        )
+        compared = reports.compare_workloads(recalibrated, standard)
+        return replace_days(compared, f"{output}/recalibrated_emissions", days)
 
 
 def stored_server_energy(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -77,8 +100,45 @@ def stored_emissions(spark: SparkSession, output: str, days: Days = ALL_DAYS) ->
 def publish_footprint_report(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rebuild the dashboard table for the months that `days` touch.
 
-    It is partitioned by month and level, so a view of the sites never reads the servers.
+    Days that are calculated already count as stored, restatements included. The table is
+    partitioned by month and level, so a view of the sites never reads the servers.
     """
     months = days.whole_months()
-    report = reports.footprint_report(calculation.workload_emissions(estate.during(months)))
-    return replace_days(report, f"{output}/footprint_report", months, "month_start", ["level"])
+    with scratch_scope(estate.spark):
+        report = reports.footprint_report(_stored_or_calculated(estate, output, months))
+        return replace_days(report, f"{output}/footprint_report", months, "month_start", ["level"])
+
+
+def publish_service_report(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Rebuild the dashboard table by service for the months that `days` touch.
+
+    Like the footprint report, it uses stored days and is partitioned by month and level.
+    """
+    months, table = days.whole_months(), f"{output}/service_footprint_report"
+    with scratch_scope(estate.spark):
+        pages = collection.server_pages(estate.during(months))
+        emissions, memberships = side_by_side(
+            estate.spark,
+            lambda: _stored_or_calculated(estate, output, months),
+            lambda: materialise(discovery.service_memberships(pages)),
+        )
+        report = reports.service_footprint_report(emissions, memberships)
+        return replace_days(report, table, months, "month_start", ["level"])
+
+
+def _with_imports(estate: Estate, output: str, days: Days) -> Estate:
+    estate = estate.during(days)
+    if not stored_days(estate.spark, f"{output}/{IMPORTED_READINGS}"):
+        return estate
+    imports = imported_readings(estate.spark, output, days)
+    return estate.with_tables(readings=estate["readings"].union(imports))
+
+
+def _read_curve(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("type", "upper_bound", "learned_pf")
+
+
+def _stored_or_calculated(estate: Estate, output: str, days: Days) -> DataFrame:
+    missing = days.without(stored_days(estate.spark, f"{output}/{WORKLOAD_EMISSIONS}"))
+    calculated = calculation.workload_emissions(_with_imports(estate, output, missing))
+    return calculated.unionByName(stored_emissions(estate.spark, output, days))

@@ -14,9 +14,10 @@ from wattledger.jobs import (
     power_files,
     quality,
     recalculation,
+    warehouse,
 )
 from wattledger.sources.estate import Estate
-from wattledger.streaming import appends, energy, health, pairs
+from wattledger.streaming import appends, collector, energy, health, pairs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "refresh-poll-targets": collection.refresh_poll_targets,
@@ -25,16 +26,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "record-poll-failures": collection.record_poll_failures,
     "convert-power-json": power_files.convert_power_json,
     "load-power-csv": power_files.load_power_csv,
+    "import-warehouse-tables": warehouse.import_warehouse_tables,
     "validate-inputs": quality.validate_inputs,
     "quarantine-readings": quality.quarantine_readings,
     "calculate-emissions": calculation.calculate_emissions,
     "calculate-day": calculation.calculate_day,
+    "recalibrate-emissions": calculation.recalibrate_emissions,
     "publish-footprint-report": calculation.publish_footprint_report,
+    "publish-service-report": calculation.publish_service_report,
     "responses-to-emissions": recalculation.responses_to_emissions,
     "restate-late-readings": recalculation.restate_late_readings,
     "attribute-to-applications": attribution.attribute_to_applications,
     "upsert-utilisation": attribution.upsert_utilisation,
     "calibrate-power-curve": attribution.calibrate_power_curve,
+    "stream-power-collection": collector.stream_power_collection,
     "stream-power-readings": appends.stream_power_readings,
     "stream-active-readings": appends.stream_active_readings,
     "stream-daily-power": energy.stream_daily_power,

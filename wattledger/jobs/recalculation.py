@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.days import ALL_DAYS, Days
+from wattledger.days import Days
 from wattledger.jobs.calculation import calculate_emissions, stored_emissions, stored_server_energy
 from wattledger.jobs.collection import COLLECTED_CSV, collect_power
 from wattledger.jobs.power_files import IMPORTED_READINGS, load_power_csv
@@ -23,19 +23,19 @@ RESTATEMENT_SCHEMA = """
     origin_after string, energy_before_mwh double, energy_after_mwh double, batch bigint"""
 
 
-def responses_to_emissions(estate: Estate, output: str, days: Days = ALL_DAYS) -> DataFrame:
+def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
     """Collect, import and calculate: from raw console responses to workload emissions.
 
     The collected readings take the place of the readings table. Each stage remembers what it has
-    consumed, so a rerun resumes where a stop left off. `days` are those whose poll list is
-    refreshed; the days to calculate follow from the readings. Returns all stored emissions.
+    consumed, so a rerun resumes where a stop left off. The days to calculate follow from the new
+    readings. Returns all stored emissions.
     """
-    collect_power(estate, output, days)
+    collect_power(estate, output)
     load_power_csv(estate, output, f"{output}/{COLLECTED_CSV}")
     unread = estate.with_tables(readings=no_rows(estate.spark, INPUT_SCHEMAS["readings"]))
 
     def calculate(arrivals: DataFrame, days: Days, batch_id: int) -> None:
-        calculate_emissions(unread, output, days, with_imports=True)
+        calculate_emissions(unread, output, days)
 
     _for_new_imports(estate, output, "calculated_imports", calculate)
     return stored_emissions(estate.spark, output)
@@ -65,7 +65,7 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
         aside = f"{log}.before/batch={batch_id}"
         if not filesystem.is_complete(spark, aside):
             replace_table(before, aside)
-        calculate_emissions(estate, output, days, with_imports=True)
+        calculate_emissions(estate, output, days)
         changes = spark.read.schema(before.schema).parquet(aside)
         replace_table(changes.join(stored(days, "after"), SERVER_DAY), f"{log}/batch={batch_id}")
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.arithmetic import or_zero
 from wattledger.operators.energy import SERVER_DETAILS
 from wattledger.operators.keys import CLUSTER_DAY, SERVER_DAY
-from wattledger.operators.relational import unmatched
-from wattledger.operators.utilisation import attach_utilisation, with_power_factor
+from wattledger.operators.relational import join_repeated, unmatched
+from wattledger.operators.utilisation import attach_utilisation, recalibrate, with_power_factor
 
 SPLIT_FIGURES = (
     "host_mwh",
@@ -27,13 +27,16 @@ SPLIT_FIGURES = (
 
 
 def attach_cluster(vms: DataFrame, servers: DataFrame) -> DataFrame:
-    """Add the `clustername` of each inventory row for the VM's host on that day."""
-    return vms.join(servers.select(*SERVER_DAY, "clustername"), SERVER_DAY, "left")
+    """Add the `clustername` and `type` of each inventory row for the VM's host on that day."""
+    return join_repeated(vms, servers.select(*SERVER_DAY, "clustername", "type"), SERVER_DAY)
 
 
-def vm_weights(vms: DataFrame, utilisation: DataFrame) -> DataFrame:
-    """Add each VM's `cpu_util`, its `pf` and its `weight`, which is cores times power factor."""
-    scored = with_power_factor(attach_utilisation(vms, utilisation, "vm_name"))
+def vm_weights(vms: DataFrame, utilisation: DataFrame, curve: DataFrame | None = None) -> DataFrame:
+    """Add each VM's `cpu_util`, its `pf` and its `weight`, which is cores times power factor.
+
+    With a stored `curve`, the VMs need the `type` of their host.
+    """
+    scored = recalibrate(with_power_factor(attach_utilisation(vms, utilisation, "vm_name")), curve)
     return scored.withColumn("weight", F.col("cpu_cores") * F.col("pf"))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero
-from wattledger.functions.power import daily_mwh, power_factor
+from wattledger.functions.power import daily_mwh
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup
-from wattledger.operators.utilisation import attach_utilisation, with_power_factor
+from wattledger.operators.utilisation import attach_utilisation, recalibrate, with_power_factor
 
 # The two origins of an energy figure.
 ACTUAL = "actual"
@@ -47,17 +47,21 @@ def rated_energy(servers: DataFrame, daily: DataFrame, utilisation: DataFrame) -
     )
 
 
-def server_energy(servers: DataFrame, daily: DataFrame, utilisation: DataFrame) -> DataFrame:
+def server_energy(
+    servers: DataFrame, daily: DataFrame, utilisation: DataFrame, curve: DataFrame | None = None
+) -> DataFrame:
     """The energy of each named inventory row, as the daily calculation has it.
 
     A measured server's mean power is taken to last 24 hours, however few its readings. Any other
     server is rated: nameplate power times the power factor of that month's utilisation. These are
-    the rows of `actual_energy` and of `rated_energy`, from one pass over the inventory.
+    the rows of `actual_energy` and of `rated_energy`, from one pass over the inventory. A stored
+    `curve` takes the place of the standard steps that it has values for.
     """
     measured = F.col("avg_watts").isNotNull()
     rows = lookup(_named(servers), _measurements(daily), SERVER_DAY)
     rows = attach_utilisation(rows, utilisation, "servername", only_if=~measured)
-    rated_watts = power_factor(F.col("cpu_util")) * F.col("watts")
+    rows = recalibrate(with_power_factor(rows), curve)
+    rated_watts = F.col("pf") * F.col("watts")
     return rows.select(
         "period",
         F.when(measured, ACTUAL).otherwise(RATED).alias("origin"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY
+from wattledger.operators.keys import MACHINE_DAY, SERVER_DAY, SITE_DAY
 from wattledger.operators.relational import expand, first_per_key
 
 # Of several inventory rows for a server-day, the one with the most watts counts, then the first
@@ -47,6 +47,13 @@ def rated_hosts(servers: DataFrame, hardware: DataFrame) -> DataFrame:
     )
 
 
+def site_countries(hosts: DataFrame) -> DataFrame:
+    """The `country` that most hosts of each site-day name; of equally common ones the first."""
+    named = hosts.select(*SITE_DAY, F.col("locationname").alias("country")).dropna()
+    votes = named.groupBy(*named.columns).count()
+    return first_per_key(votes, SITE_DAY, [F.desc("count"), "country"]).drop("count")
+
+
 def estate_map(
     hosts: DataFrame, hardware: DataFrame, vms: DataFrame, app_instances: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, without_noise
+from wattledger.functions.times import month_start
 from wattledger.operators.keys import SITE_DAY
+from wattledger.operators.relational import lookup
+from wattledger.session import materialise
 
 
 def metered_days(meters: DataFrame) -> DataFrame:
@@ -44,6 +47,35 @@ def data_gap(meters: DataFrame, host_energy: DataFrame) -> DataFrame:
     )
 
 
+def unmetered_energy(meters: DataFrame, host_energy: DataFrame) -> DataFrame:
+    """Estimate the energy of the site-days that have hosts but no meter value.
+
+    The hosts' energy is raised by the `uplift` that meters showed over it in that month: at the
+    same site if it had a usable day, which is the `basis` 'site', or else over the whole 'estate'.
+    """
+    bottom_up, metered = F.col("bottom_up_mwh"), F.col("it_energy") + F.col("building_energy")
+    site_days = materialise(
+        host_energy.where(F.col("datacenter").isNotNull())
+        .groupBy(*SITE_DAY)
+        .agg(F.sum("energy_mwh").alias("bottom_up_mwh"))
+        .join(metered_days(meters), SITE_DAY, "left")
+        .withColumn("month_start", month_start("period"))
+    )
+    donors = site_days.where(metered.isNotNull() & (F.col("it_energy") > 0) & (bottom_up > 0))
+    bases = {"site": ["month_start", "datacenter"], "estate": ["month_start"]}
+    unmetered = site_days.where(F.coalesce("it_energy", "building_energy").isNull())
+    for basis, keys in bases.items():
+        uplifts = donors.groupBy(*keys).agg((F.sum(metered) / F.sum(bottom_up)).alias(basis))
+        unmetered = lookup(unmetered, uplifts, keys)
+    return unmetered.select(
+        *SITE_DAY,
+        bottom_up,
+        F.coalesce(*(F.when(F.col(basis).isNotNull(), basis) for basis in bases)).alias("basis"),
+        F.coalesce(*bases).alias("uplift"),
+        (bottom_up * F.coalesce(*bases)).alias("estimated_mwh"),
+    )
+
+
 def declared_fractions(sites: DataFrame) -> DataFrame:
     """The `fraction` of its IT energy that each site declares for each equipment type."""
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, without_noise
 from wattledger.operators.keys import SITE_DAY, SITE_TYPE_DAY
-from wattledger.operators.relational import lookup_with_nulls
+from wattledger.operators.relational import join_repeated, lookup_with_nulls
 
 
 def rated_power_split(servers: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def allocate_overheads(workloads: DataFrame, pools: DataFrame) -> DataFrame:
     it_overhead = share * F.col("it_pool_mwh")
     building_overhead = share * F.col("building_pool_mwh")
     located_pools = pools.withColumnRenamed("locationname", "country")
-    return workloads.join(located_pools, SITE_TYPE_DAY, "left").select(
+    return join_repeated(workloads, located_pools, SITE_TYPE_DAY).select(
         *workloads.columns,
         share.alias("workload_share"),
         it_overhead.alias("it_overhead_mwh"),

@@ -51,6 +51,17 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
     return families.unionByName(unmatched(parents, children, keys), allowMissingColumns=True)
 
 
+def join_repeated(rows: DataFrame, table: DataFrame, on: Column | Sequence[str]) -> DataFrame:
+    """A left join to a `table` that may hold very many copies of a row.
+
+    Spark cannot split a hot key on the right of a left join. So copies are counted before they are
+    shuffled, joined once, and repeated afterwards as the rows stream on.
+    """
+    counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    joined = rows.join(counted, on, "left").fillna({"_copies": 1})
+    return _expand_chunks(_in_chunks(joined, "_copies"), "_copies")
+
+
 def shard_count(rows: DataFrame, key: Column) -> Column:
     """The number of tasks that a `key` needs for its share of `rows`; 1 for all but hot keys.
 
@@ -129,13 +140,16 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
     Large counts are cut into chunks that are spread over the cluster before they are expanded.
     """
-    count = F.col(times)
-    chunks = rows.where(count > 0).withColumn(
-        "_made", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_CHUNK)))
-    )
-    chunk_size = F.least(count - F.col("_made"), F.lit(COPIES_PER_CHUNK))
-    return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .drop(times, "_made", "_copy")
-    )
+    chunks = _in_chunks(rows.where(F.col(times) > 0), times)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return _expand_chunks(chunks.repartition(tasks, *chunks.columns), times)
+
+
+def _in_chunks(rows: DataFrame, times: str) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_CHUNK))
+    return rows.withColumn("_made", F.explode_outer(starts))
+
+
+def _expand_chunks(chunks: DataFrame, times: str) -> DataFrame:
+    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_made"), F.lit(COPIES_PER_CHUNK)))
+    return chunks.withColumn("_copy", F.explode_outer(copies)).drop(times, "_made", "_copy")

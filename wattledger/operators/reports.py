@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import sum_where
+from wattledger.functions.arithmetic import sum_where, without_noise
 from wattledger.functions.power import POWER_CURVE
 from wattledger.functions.times import month_start, utc_day, week_start
 from wattledger.operators.energy import is_actual
@@ -30,18 +30,56 @@ def footprint_report(emissions: DataFrame, levels: Mapping[str, str] = PLACE_LEV
     """
     columns = list(levels.values())
     measures = ["workload_rows", "energy_mwh", *FOOTPRINT]
-    groupings = [["month_start", *columns[:depth]] for depth in range(len(columns) + 1)]
-    depth = len(columns) - F.bit_count(F.grouping_id())
-    return (
-        # Summing at the lowest level first spares copying every workload-day into each level.
-        emissions.groupBy(month_start("period").alias("month_start"), *columns)
-        .agg(F.count("*").alias("workload_rows"), *_sums("energy_mwh", *FOOTPRINT))
-        .groupingSets(groupings, "month_start", *columns)
-        .agg(F.lit(["estate", *levels])[depth].alias("level"), *_sums(*measures))
-        .select("month_start", "level", *columns, *measures)
+    # Summing at the lowest level first spares copying every workload-day into each level.
+    lowest = emissions.groupBy(month_start("period").alias("month_start"), *columns).agg(
+        F.count("*").alias("workload_rows"), *_sums("energy_mwh", *FOOTPRINT)
+    )
+    report = _at_each_level(lowest, "estate", ["month_start"], levels, _sums(*measures))
+    return report.select("month_start", "level", *columns, *measures)
+
+
+def service_footprint_report(emissions: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Monthly totals of each service, and of its sites, clusters and servers.
+
+    A VM's footprint is divided equally among its services of that day. Everything else goes to the
+    null service, so each level adds up to the estate.
+    """
+    vm_day, top = ["period", "vm_name"], ["month_start", "service"]
+    places, measures = list(PLACE_LEVELS.values()), ["energy_mwh", *FOOTPRINT]
+    sharers = memberships.groupBy(*vm_day).agg(F.count("*").alias("sharers"))
+    shares = lookup(memberships, sharers, vm_day)
+    guests = emissions.where(F.col("vm_name").isNotNull()).join(shares, vm_day, "left")
+    # Bare hosts stay out of the join, in which they would all meet under a null key.
+    portions = guests.unionByName(emissions.where("vm_name IS NULL"), allowMissingColumns=True)
+    # A bit for each day of the month lets days be counted at every level without keeping them apart.
+    day_bit = F.expr("shiftleft(1L, dayofmonth(period))")
+    lowest = (
+        portions.withColumn("month_start", month_start("period"))
+        .groupBy(*top, *places, "vm_name")
+        .agg(
+            F.bit_or(day_bit).alias("days"),
+            *(F.sum(F.col(m) / F.coalesce("sharers", F.lit(1))).alias(m) for m in measures),
+        )
+    )
+    totals = [
+        F.bit_count(F.bit_or("days")).cast("long").alias("day_count"),
+        F.count_distinct("vm_name").alias("vm_count"),
+        *(without_noise(F.sum(name)).alias(name) for name in measures),
+    ]
+    return _at_each_level(lowest, "service", top, PLACE_LEVELS, totals).select(
+        "month_start", "level", "service", *places, "day_count", "vm_count", *measures
     )
 
 
+def compare_workloads(recalibrated: DataFrame, standard: DataFrame) -> DataFrame:
+    """Each workload's daily figures from one calculation, beside the `standard_` ones of another."""
+    key, measures = ["period", "datacenter", "servername", "vm_name"], ["energy_mwh", *FOOTPRINT]
+    renamed = {name: f"standard_{name}" for name in measures}
+    both = recalibrated.unionByName(standard.withColumnsRenamed(renamed), allowMissingColumns=True)
+    sums = (without_noise(F.sum(name)).alias(name) for name in [*measures, *renamed.values()])
+    return both.groupBy(*key).agg(*sums)
+
+
 def energy_rollup(host_energy: DataFrame) -> DataFrame:
     """Daily, weekly and yearly energy per server and, under a null name, for the whole estate."""
     starts = {
@@ -164,6 +202,16 @@ def emission_changes(application_footprint: DataFrame) -> DataFrame:
     )
 
 
+def _at_each_level(
+    rows: DataFrame, top: str, keys: list[str], levels: Mapping[str, str], totals: list[Column]
+) -> DataFrame:
+    """The `totals` by `keys`, a `level` called `top`, and by one more column for each of `levels`."""
+    columns = list(levels.values())
+    groupings = [[*keys, *columns[:depth]] for depth in range(len(columns) + 1)]
+    level = F.lit([top, *levels])[len(columns) - F.bit_count(F.grouping_id())]
+    return rows.groupingSets(groupings, *keys, *columns).agg(level.alias("level"), *totals)
+
+
 def _attributed(application_footprint: DataFrame) -> DataFrame:
     return application_footprint.where(
         F.col("application").isNotNull() & F.col("location_tco2e").isNotNull()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.power import POWER_CURVE, Curve, is_percentage, power_factor
+from wattledger.functions.power import POWER_CURVE, Curve, curve_step, is_percentage, power_factor
 from wattledger.functions.times import month_start, utc_day
 from wattledger.operators.keys import SERVER_DAY
-from wattledger.operators.relational import lookup
+from wattledger.operators.relational import join_repeated, lookup
 
 
 def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
@@ -16,6 +16,19 @@ def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
     return rows.withColumn("pf", power_factor(F.col("cpu_util"), curve))
 
 
+def recalibrate(rows: DataFrame, curve: DataFrame | None) -> DataFrame:
+    """Replace `pf` where a stored `curve` has a `learned_pf` for the row's `type` and step."""
+    if curve is None:
+        return rows
+    step = ["type", "upper_bound"]
+    learned = curve.groupBy(*step).agg(F.avg("learned_pf").alias("learned_pf"))
+    return (
+        lookup(rows.withColumn("upper_bound", curve_step(F.col("cpu_util"))), learned, step)
+        .withColumn("pf", F.coalesce("learned_pf", "pf"))
+        .select(*rows.columns)
+    )
+
+
 def attach_utilisation(
     rows: DataFrame, utilisation: DataFrame, name: str, only_if: Column | None = None
 ) -> DataFrame:
@@ -30,7 +43,7 @@ def attach_utilisation(
     matches = (F.col(name) == F.col("_machine")) & (month_start("period") == F.col("_month"))
     if only_if is not None:
         matches &= only_if
-    return rows.join(reports, matches, "left").drop("_month", "_machine")
+    return join_repeated(rows, reports, matches).drop("_month", "_machine")
 
 
 def valid_samples(cpu_samples: DataFrame) -> DataFrame:
@@ -57,20 +70,22 @@ def monthly_reports(utilisation: DataFrame) -> DataFrame:
 
 
 def merge_averages(stored: DataFrame, averages: DataFrame) -> DataFrame:
-    """Upsert monthly averages into stored months, noting what happened to each row."""
-    old = stored.select(
-        *SERVER_DAY, F.col("cpu_util").alias("previous_cpu_util"), F.lit(True).alias("was_stored")
-    )
-    action = (
-        F.when(F.col("cpu_util").isNull(), "kept")
-        .when(F.col("was_stored"), "updated")
+    """Upsert monthly averages into stored months.
+
+    `previous_cpu_util` and `action` compare a row with the value that the table started from, so
+    merging the same averages again changes nothing.
+    """
+    action = F.col("action")
+    new_action = (
+        F.when(F.col("average").isNull(), action)
+        .when(action.isin("kept", "updated"), "updated")
         .otherwise("inserted")
     )
-    return old.join(averages, SERVER_DAY, "full").select(
+    return stored.join(averages.withColumnRenamed("cpu_util", "average"), SERVER_DAY, "full").select(
         *SERVER_DAY,
-        F.coalesce("cpu_util", "previous_cpu_util").alias("cpu_util"),
+        F.coalesce("average", "cpu_util").alias("cpu_util"),
         "previous_cpu_util",
-        action.alias("action"),
+        new_action.alias("action"),
     )
 
 

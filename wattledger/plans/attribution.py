@@ -7,6 +7,7 @@ up reading intervals instead of extrapolating them, and conserves energy at ever
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.operators import (
     allocation,
@@ -19,7 +20,8 @@ from wattledger.operators import (
     telemetry,
     utilisation,
 )
-from wattledger.operators.keys import SERVER_DAY
+from wattledger.operators.keys import SERVER_DAY, SITE_DAY
+from wattledger.operators.relational import lookup
 from wattledger.session import materialise, materialise_all
 from wattledger.sources.estate import Estate
 
@@ -60,10 +62,8 @@ def hosts_and_workloads(estate: Estate) -> tuple[DataFrame, DataFrame]:
 def hosts_and_applications(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The energy of every host-day, and the same energy per site, day and application."""
     instances = estate["app_instances"]
-    host_days, placements, tenancy = materialise_all(
-        host_energy(estate), _placements(estate), applications.machine_tenancy(instances)
-    )
-    workloads = allocation.allocate_pool_energy(host_days, placements)
+    host_days, workloads = hosts_and_workloads(estate)
+    tenancy = applications.machine_tenancy(instances)
     portions = materialise(applications.tenant_portions(workloads, tenancy))
     return host_days, applications.allocate_to_applications(portions, instances)
 
@@ -84,6 +84,16 @@ def workload_emissions(estate: Estate) -> DataFrame:
     )
 
 
+def unmetered_site_emissions(estate: Estate) -> DataFrame:
+    """The estimated energy of unmetered site-days, and its emissions at national factors."""
+    estimates = meters.unmetered_energy(estate["meters"], host_energy(estate))
+    located = estimates.join(hosts.site_countries(rated_hosts(estate)), SITE_DAY, "left")
+    rated = lookup(located, emissions.lowest_factors(estate["factors"]), ["country"])
+    return emissions.with_emissions(rated.withColumn("total_mwh", F.col("estimated_mwh"))).select(
+        *SITE_DAY, "country", *estimates.drop(*SITE_DAY).columns, "location_tco2e", "market_tco2e"
+    )
+
+
 def footprint_of(estate: Estate, host_days: DataFrame, application_energy: DataFrame) -> DataFrame:
     """Application energy with the overheads that `host_days` leave, and its emissions."""
     gap = with_site_factors(estate, meters.data_gap(estate["meters"], host_days))

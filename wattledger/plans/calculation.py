@@ -1,7 +1,8 @@
 """The daily calculation: from readings and inventory to the emissions of each workload.
 
 It takes its inputs as they are, so repeated rows and keys multiply. `plans.attribution` is the
-method that cleans them up and conserves energy.
+method that cleans them up and conserves energy. Wherever a `curve` may be given, it is a table of
+`learned_pf` by equipment `type` and `upper_bound` that replaces those steps of the standard one.
 """
 
 from __future__ import annotations
@@ -13,23 +14,23 @@ from wattledger.session import materialise_all
 from wattledger.sources.estate import Estate
 
 
-def server_energy(estate: Estate) -> DataFrame:
+def server_energy(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
     """The measured or rated energy of every inventory row."""
     daily = telemetry.daily_power(estate["readings"])
-    return energy.server_energy(estate["servers"], daily, estate["utilisation"])
+    return energy.server_energy(estate["servers"], daily, estate["utilisation"], curve)
 
 
-def vm_weights(estate: Estate) -> DataFrame:
+def vm_weights(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
     """Every VM row with its host's cluster and its weight."""
-    weighted = allocation.vm_weights(estate["vms"], estate["utilisation"])
-    return allocation.attach_cluster(weighted, estate["servers"]).select(
+    housed = allocation.attach_cluster(estate["vms"], estate["servers"])
+    return allocation.vm_weights(housed, estate["utilisation"], curve).select(
         "period", "servername", "vm_name", "cpu_cores", "clustername", "cpu_util", "pf", "weight"
     )
 
 
-def servers_and_weights(estate: Estate) -> list[DataFrame]:
+def servers_and_weights(estate: Estate, curve: DataFrame | None = None) -> list[DataFrame]:
     """Server energy and VM weights, each computed once for the several steps that read it."""
-    return materialise_all(server_energy(estate), vm_weights(estate))
+    return materialise_all(server_energy(estate, curve), vm_weights(estate, curve))
 
 
 def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> Data
     return emissions.national_emissions(allocated, estate["factors"])
 
 
-def workload_emissions(estate: Estate) -> DataFrame:
+def workload_emissions(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
     """The whole calculation, without storing its stages. Readings are scanned once."""
-    servers, weights = servers_and_weights(estate)
+    servers, weights = servers_and_weights(estate, curve)
     split = overheads.rated_power_split(estate["servers"])
     return emissions_of(
         estate,

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import recalculation
-from wattledger.jobs.calculation import calculate_day, calculate_emissions
+from wattledger.jobs.attribution import POWER_CURVE_TABLE, calibrate_power_curve
+from wattledger.jobs.calculation import calculate_day, calculate_emissions, recalibrate_emissions
 from wattledger.operators import allocation, energy, overheads, telemetry, utilisation
 from wattledger.plans import calculation as plan
 from wattledger.session import scratch_folder
@@ -41,6 +42,13 @@ def late_readings_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalculation.restate_late_readings(estate, output)
 
 
+def recalibrated_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workload's energy and emissions by the learned power curve, beside the standard ones."""
+    estate, output = Estate(spark, data_dir), scratch_folder(spark, "recalibration")
+    calibrate_power_curve(estate, output)
+    return recalibrate_emissions(estate, output, f"{output}/{POWER_CURVE_TABLE}")
+
+
 def daily_server_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's mean measured power, covered minutes and number of readings per day."""
     return telemetry.daily_power(Estate(spark, data_dir)["readings"])

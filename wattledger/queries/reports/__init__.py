@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.days import Days
-from wattledger.jobs.calculation import publish_footprint_report
+from wattledger.jobs.calculation import publish_footprint_report, publish_service_report
 from wattledger.operators import discovery, reports
 from wattledger.plans import attribution, calculation, collection
 from wattledger.session import scratch_folder
@@ -17,6 +17,11 @@ def footprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_footprint_report(Estate(spark, data_dir), scratch_folder(spark, "report"))
 
 
+def service_footprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table by service: monthly totals by site, cluster and server, and the rest."""
+    return publish_service_report(Estate(spark, data_dir), scratch_folder(spark, "report"))
+
+
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host energy by day, week and year, per server and for the estate."""
     return reports.energy_rollup(attribution.host_energy(Estate(spark, data_dir)))

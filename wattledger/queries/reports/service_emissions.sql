@@ -1,16 +1,7 @@
--- uses: workload_emissions, vm_services
-WITH named AS (
-    SELECT DISTINCT import_date AS period, name AS vm_name,
-           unnest(json_extract_string(services, '$[*].name')) AS service
-    FROM vm_services
-),
-shared AS (
-    SELECT *, count(*) OVER (PARTITION BY period, vm_name) AS sharers
-    FROM named WHERE service IS NOT NULL
-)
+-- uses: workload_emissions, service_shares
 SELECT period, service, count(DISTINCT vm_name) AS vm_count,
        sum(total_mwh / sharers) AS total_mwh,
        sum(location_tco2e / sharers) AS location_tco2e,
        sum(market_tco2e / sharers) AS market_tco2e
-FROM workload_emissions JOIN shared USING (period, vm_name)
+FROM workload_emissions JOIN service_shares USING (period, vm_name)
 GROUP BY period, service

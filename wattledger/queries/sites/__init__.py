@@ -56,6 +56,11 @@ def scope2_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions.scope2_statement(attribution.with_site_factors(estate, site_days))
 
 
+def unmetered_site_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated energy and emissions of the site-days that the statement omits for lack of a meter."""
+    return attribution.unmetered_site_emissions(Estate(spark, data_dir))
+
+
 def site_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's ratio of total to IT energy, per day and over the trailing week."""
     return meters.efficiency_trend(Estate(spark, data_dir)["meters"])
