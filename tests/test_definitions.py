@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -29,9 +30,9 @@ WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": str(data_root / "sf0.01"),
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    samples = os.environ.get("TEST_DATA_DIR")
+    return ({"sample": f"{samples}/sf0.01"} if samples else {}) | {
         "rough": build_estate(spark, tmp_path_factory.mktemp("rough"), **rough_tables(1)).folder,
         "empty": build_estate(spark, tmp_path_factory.mktemp("empty")).folder,
     }
@@ -50,13 +51,15 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
         if item.module is request.module and "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if case[0] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("estate", ["sample", "rough", "empty"])
 def test_query_returns_what_its_sql_defines(results, folders, estate, name):
+    if estate not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     result = results[estate, name].result(timeout=900)
     if name not in WITHOUT_SQL:
         assert_same(result, defined(folders[estate], name))
