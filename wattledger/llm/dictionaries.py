@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,17 +60,18 @@ class Dictionaries:
     ) -> Dictionaries:
         """Train on the `included` texts, given the numbers of the texts that use each stem.
 
-        Where one dictionary has a stem, the other has the stem's harmless beginning at the same
-        offset. Whatever tells nothing thus costs the same with both.
+        Where one dictionary has a stem, the other has its look-alikes at the same offsets: the stem
+        inside a word, and less its last letter. Whatever tells nothing thus costs the same in both.
         """
         toxic = _telling_stems(users, included & is_toxic, included & ~is_toxic)
         ordinary = _telling_stems(users, included & ~is_toxic, included & is_toxic)
-        entries = _spell(pa.array(toxic + ordinary, pa.binary())).to_pylist()
-        beginnings = [FILLER + entry[1:] for entry in entries]
+        spelt = _spell(pa.array(toxic + ordinary, pa.binary())).to_pylist()
+        entries = [stem + FILLER + stem[1:] for stem in spelt]
+        alikes = [stem[:-INITIAL_REPEATS].ljust(len(stem) + 1, FILLER) + stem[1:] for stem in spelt]
         split, margin = len(toxic), [FILLER * 8]
         return cls(
-            FILLER.join(margin + entries[:split] + beginnings[split:] + margin),
-            FILLER.join(margin + beginnings[:split] + entries[split:] + margin),
+            FILLER.join(margin + entries[:split] + alikes[split:] + margin),
+            FILLER.join(margin + alikes[:split] + entries[split:] + margin),
         )
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +101,19 @@ def _telling_stems(users: dict[bytes, np.ndarray], own: np.ndarray, other: np.nd
     The rare words of a text that is covered already add nothing, however often it was copied.
     """
     least = CONTRAST * own.sum() / max(other.sum(), 1)
-    odds = {stem: own[texts].sum() / (other[texts].sum() + 0.5) for stem, texts in users.items()}
     weights, chosen = own.astype(float), []
-    for stem in sorted(odds, key=lambda stem: (-odds[stem], len(stem), stem)):
-        telling = odds[stem] >= least and weights[users[stem]].sum() >= LEAST_COVER
+
+    def odds(texts: np.ndarray) -> float:
+        return own[texts].sum() / (other[texts].sum() + 0.5)
+
+    ranked = sorted((-odds(texts), len(stem), stem) for stem, texts in users.items())
+    for stem in (stem for rank, _, stem in ranked if -rank >= least):
+        # A stem has to earn its place on the texts that its chosen extensions do not reach.
+        texts = reduce(np.setdiff1d, (users[c] for c in chosen if c.startswith(stem)), users[stem])
+        telling = odds(texts) >= least and weights[texts].sum() >= LEAST_COVER
         if telling and not stem.startswith(tuple(chosen)):
             chosen.append(stem)
-            weights[users[stem]] /= 2
+            weights[texts] /= 2
     return chosen
 
 
@@ -116,8 +124,10 @@ def _spell(words: pa.Array) -> pa.Array:
 
 
 def _lengths(windows: Sequence[bytes], content: bytes) -> np.ndarray:
+    # A small dictionary would get a small hash table, in which stems displace each other.
+    padded = content.rjust(1 << COMPRESSION["hash_log"], FILLER)
     compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+        dict_data=zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters(**COMPRESSION),
     )
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
