@@ -81,17 +81,9 @@ def cross_entropy_difference(
 
 def shared_vocabulary(documents: DataFrame, size: int) -> pa.Array:
     """The commonest words that occur twice or more, at most `size`. Tied words stay or go together."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = (_words(batch["text"][part]) for part in slices(batch["text"]))
-            tables = [pa.table([w.distinct, np.bincount(w.index)], ["word", "n"]) for w in parts]
-            merged = pa.concat_tables(tables).group_by("word", use_threads=False)
-            yield from merged.aggregate([("n", "sum")]).to_batches()
-
     with scratch_scope(documents.sparkSession):
-        counted = documents.select(text_or_empty()).mapInArrow(count, "word string, n_sum long")
-        words = materialise(counted.groupBy("word").agg(F.sum("n_sum").alias("n")).where("n > 1"))
+        counted = documents.select(text_or_empty()).mapInArrow(_count_words, "word string, n long")
+        words = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
         histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
         too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > size]
         common = words.where(F.col("n") > int(too_rare.max(initial=0)))
@@ -102,6 +94,13 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts))
 
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            words = _words(batch["text"][part])
+            yield pa.record_batch([words.distinct, np.bincount(words.index)], ["word", "n"])
+
+
 @dataclass(frozen=True)
 class _Models:
     """Counts n-grams in two columns, the target's and the corpus's, and scores by their totals."""
