@@ -20,7 +20,7 @@ from wattledger.llm.language_id import fit_languages, keep_identified
 from wattledger.llm.packing import build_sequences, cut_pieces, pack_pieces
 from wattledger.llm.queries import read_table
 from wattledger.llm.tokenization import MODEL_TOKENIZER, MULTILINGUAL_TOKENIZER, TokenizerFile
-from wattledger.session import materialised, session_builder
+from wattledger.session import apply_defaults, materialised, session_builder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -30,27 +30,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letters go. A null `lang` is no reason to drop a row.
     """
+    apply_defaults(spark)
     return keep_identified(docs, fit_languages(docs, TokenizerFile.read(MULTILINGUAL_TOKENIZER)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in their whitespace, keep one row with the smallest id."""
+    apply_defaults(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 in 5-word shingles, keep the smallest id."""
+    apply_defaults(spark)
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the words, with more weight on small sources, languages and topics."""
+    apply_defaults(spark)
     marginals = mixing.tempered_marginals(mixing.topic())
     return mixing.sample_to_targets(docs, marginals, mixing.word_count(), keep=0.5)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a 2048-token sequence."""
+    apply_defaults(spark)
     return pack_pieces(cut_pieces(docs, TokenizerFile.read(MODEL_TOKENIZER)))
 
 
