@@ -30,6 +30,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A JSON object that repeats a member is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Batches for Python are held outside the heap on both sides, and those pools never shrink.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 # Settings for a session that this library starts itself. They only save time.
