@@ -118,9 +118,9 @@ def _prefixes(candidates: DataFrame, classes: DataFrame, bar: Fraction) -> DataF
 
 def _chunk(heads: DataFrame, tokens_per_chunk: int) -> DataFrame:
     """Add a `family` that near copies mostly have in common, and a bounded `part` of it."""
-    level = F.shiftright(F.array_max("prefix"), LEVEL_SHIFT)
-    commonest = F.filter("prefix", lambda token: F.shiftright(token, LEVEL_SHIFT) == F.col("level"))
-    families = heads.withColumn("level", level).withColumn("family", F.array_min(commonest))
+    level = F.shiftright(F.element_at("prefix", -1), LEVEL_SHIFT)
+    commonest = F.filter("prefix", lambda token: F.shiftright(token, LEVEL_SHIFT) == level)
+    families = heads.withColumn("family", commonest[0])
     weight = F.col("tokens") + TOKENS_PER_SET
     queued = with_total_before(families, weight, key=["node"], by=["family"])
     part = F.floor(F.col("total_before") / tokens_per_chunk)
