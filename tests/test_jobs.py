@@ -94,8 +94,9 @@ def test_reports_use_stored_days_and_calculate_the_others(estate_of, output):
     assert_rows(report.where("level = 'estate'").select("energy_mwh"), [(450 * 24e-6,)])
     for _ in range(2):
         by_service = calculation.publish_service_report(estate(300), output)
+    top = by_service.where("level = 'service'")
     assert_rows(
-        by_service.where("level = 'service'").select("service", "day_count", "vm_count", "energy_mwh"),
+        top.select("service", "day_count", "vm_count", "energy_mwh"),
         [("mail", 1, 1, 50 * 24e-6), ("wiki", 1, 1, 50 * 24e-6), (None, 2, 1, 350 * 24e-6)],
     )
 
@@ -107,7 +108,7 @@ def test_a_stored_curve_changes_rated_hosts_and_weights_by_the_hosts_type(spark,
     estate = estate_of(
         servers=[server("a", cluster="c"), server("disk", kind="storage")],
         vms=[(DAY, "a", "low", 1), (DAY, "a", "high", 1)],
-        utilisation=[(MONTH, "a", 10), (MONTH, "disk", 10), (MONTH, "low", 10), (MONTH, "high", 50)],
+        utilisation=[(MONTH, name, 10) for name in ("a", "disk", "low")] + [(MONTH, "high", 50)],
         meters=[(DAY, "north", 0.02, 0.06)],
     )
     calculation.calculate_emissions(estate, output)

@@ -107,7 +107,7 @@ def test_only_hosts_without_work_are_switched_off_and_save_their_idle_energy(est
         hardware_specs=[(1, 16, 100)],
         vms=[(DAY, f"c{number}", f"v{number}", 4) for number in range(3)],
         vm_specs=[("v0", 10), ("v1", 40), ("v2", 75)],
-        utilisation=[(MONTH, "v0", 50), *((MONTH, name, load) for name, (_, load) in hosts.items())],
+        utilisation=[(MONTH, "v0", 50), *((MONTH, h, load) for h, (_, load) in hosts.items())],
         meters=[(DAY, "north", 0.5, 1)],
         factors=[("Norland", 0.5, 0)],
     )

@@ -15,7 +15,8 @@ from tests.rough_estate import rough_tables
 from tests.samples import DAY, MONTH, build_estate, frame, server
 from wattledger import Days, Estate
 from wattledger.functions.times import utc_day
-from wattledger.operators import allocation, overheads, quality, relational, telemetry, utilisation
+from wattledger.operators import allocation, overheads, quality, relational, telemetry
+from wattledger.operators.utilisation import attach_utilisation
 from wattledger.plans import attribution, calculation, collection, learning
 from wattledger.session import apply_defaults
 from wattledger.sources.estate import read_table
@@ -126,7 +127,7 @@ POOLS = """
     ("join", "table", "row"),
     [
         (allocation.attach_cluster, "servers", server("a")),
-        (partial(utilisation.attach_utilisation, name="servername"), "utilisation", (MONTH, "a", 5)),
+        (partial(attach_utilisation, name="servername"), "utilisation", (MONTH, "a", 5)),
         (overheads.allocate_overheads, POOLS, (DAY, "north", "compute", "Norland", 1, 1, 1)),
     ],
     ids=["servers", "utilisation", "pools"],

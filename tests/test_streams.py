@@ -117,7 +117,7 @@ def test_late_inventory_files_settle_and_overturn_responses(spark, estate_of, ou
         rows = collector.stream_power_collection(estate, output).sort("ts").collect()
         return [row.outcome for row in rows]
 
-    answers = [("a", power_body(), 200), ("a", None, 500), ("a", "{}", 200), ("b", power_body(), 200)]
+    answers = [("a", power_body()), ("a", None, 500), ("a", "{}"), ("b", power_body())]
     estate = estate_of(poll_responses=[response(n, *answer) for n, answer in enumerate(answers)])
     assert outcomes() == ["waiting"] * 4
     deliver(estate.folder, landed_files=pollable("b"))
@@ -142,7 +142,7 @@ def test_later_responses_overturn_an_alert(estate_of, output):
 
 @contextmanager
 def running(stream: Callable, estate: Estate, output: str) -> Iterator[Future]:
-    """Keep a stream running from before the block until it has taken up what the block delivered."""
+    """Run a stream from before the block until it has taken up what the block delivered."""
     with ThreadPoolExecutor(1) as pool:
         result = pool.submit(stream, estate, output, "200 milliseconds")
         try:

@@ -33,7 +33,7 @@ def without_noise(mwh: Column) -> Column:
 
 
 def exceeds(total: Column, limit: Column) -> Column:
-    """Whether a sum is above a limit at six decimals, so that the order of summation cannot decide."""
+    """Whether a sum is above a limit at six decimals, whatever the order of summation."""
     return F.round(total, 6) > F.round(limit, 6)
 
 

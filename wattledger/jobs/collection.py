@@ -78,7 +78,8 @@ def collect_power(estate: Estate, output: str, every: str | None = None) -> Data
     filesystem.make_folder(estate.spark, folder)
     polls = polling.classify_responses(estate.stream("poll_responses"))
     dated = polls.withColumn("period", utc_day("collected_at"))
-    pass_listed(estate, dated, failures, partial(refresh_poll_targets, estate, output), store, every)
+    refresh = partial(refresh_poll_targets, estate, output)
+    pass_listed(estate, dated, failures, refresh, store, every)
     return power_files.read_power_csv(estate.spark, folder)
 
 

@@ -10,7 +10,7 @@ from wattledger.functions.power import POWER_CURVE
 from wattledger.operators.emissions import lowest_factors
 from wattledger.operators.keys import SERVER_DAY, SITE_DAY
 from wattledger.operators.meters import usable_days
-from wattledger.operators.relational import first_per_key, lookup
+from wattledger.operators.relational import first_per_key, lookup, unmatched
 from wattledger.operators.repacking import POOL, RESOURCES, repack
 from wattledger.session import materialise, materialised
 
@@ -68,7 +68,7 @@ def with_headroom(
         (usable * F.col("memory_gb")).alias("memory_limit"),
     )
     # A comparison with an unknown value is null, which locks the host too.
-    doubts = [F.coalesce(exceeds(F.col(d), F.col(limit)), F.lit(True)) for d, limit in RESOURCES.items()]
+    doubts = [F.coalesce(exceeds(*map(F.col, pair)), F.lit(True)) for pair in RESOURCES.items()]
     busy = (F.col("vm_count") == 0) & F.coalesce(F.col("cpu_util") > IDLE_CPU, F.lit(True))
     return (
         hosts.join(carried, SERVER_DAY, "left")
@@ -112,11 +112,11 @@ def consolidation_plan(hosts: DataFrame, demands: DataFrame) -> DataFrame:
     hosts = materialise(hosts.where(F.col("clustername").isNotNull()))
     movable = hosts.where(~F.col("locked") & F.col("datacenter").isNotNull())
     places = repack(movable, demands)
-    occupied = places.select("period", F.col("target_host").alias("servername")).distinct()
-    empty = materialise(lookup(movable.select(*POOL, "servername"), occupied, SERVER_DAY, "left_anti"))
-    served = hosts.join(empty, SERVER_DAY, "left_anti").select(*POOL).distinct()
-    standbys = first_per_key(lookup(empty, served, POOL, "left_anti"), POOL, ["servername"])
-    off = empty.join(standbys, SERVER_DAY, "left_anti").select(*SERVER_DAY, F.lit(True).alias("off"))
+    occupied = places.select("period", F.col("target_host").alias("servername"))
+    empty = materialise(unmatched(movable.select(*POOL, "servername"), occupied, SERVER_DAY))
+    served = hosts.join(empty, SERVER_DAY, "left_anti")
+    standbys = first_per_key(unmatched(empty, served, POOL), POOL, ["servername"])
+    off = unmatched(empty, standbys, SERVER_DAY).select(*SERVER_DAY, F.lit(True).alias("off"))
 
     target = F.coalesce("target_host", "servername")
     guests = (

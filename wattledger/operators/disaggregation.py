@@ -69,7 +69,8 @@ def disaggregate_power(
     hours = F.when(_is_listed(), F.col("sampled_hours")).otherwise(F.col("measured_hours"))
     modelled = F.col("watts_per_busy_core") * F.col("busy_core_hours") / hours
     guests = lookup(placed.join(learned, PLACEMENT, "full"), host_days, SERVER_DAY, "inner")
-    return _divide(materialise(guests.withColumns({"modelled_watts": modelled, "cpu_cores": cores})))
+    guests = guests.withColumns({"modelled_watts": modelled, "cpu_cores": cores})
+    return _divide(materialise(guests))
 
 
 def _is_listed() -> Column:
@@ -93,11 +94,11 @@ def _hourly_power(readings: DataFrame) -> DataFrame:
 
 
 def _hourly_loads(placed: DataFrame, cpu_samples: DataFrame, guest_samples: DataFrame) -> DataFrame:
-    """The `cpu_util` of each VM on each host in each sampled hour, and its cores if it is listed."""
+    """The `cpu_util` of each VM on each host in each sampled hour, and its listed cores."""
 
     def hourly(samples: DataFrame, *names: Column | str) -> DataFrame:
-        hours = valid_samples(samples).groupBy(utc_day("ts").alias("period"), _hour_of_month(), *names)
-        return hours.agg(F.avg("cpu_util").alias("cpu_util"))
+        keys = [utc_day("ts").alias("period"), _hour_of_month(), *names]
+        return valid_samples(samples).groupBy(*keys).agg(F.avg("cpu_util").alias("cpu_util"))
 
     by_hypervisor = hourly(guest_samples.dropna(subset="vm_name"), "servername", "vm_name")
     by_agents = hourly(cpu_samples, F.col("servername").alias("vm_name"))
@@ -111,7 +112,7 @@ def _fit_slopes(loads: DataFrame) -> DataFrame:
     def swing(name: str, *keys: str) -> Column:
         return F.round(F.col(name) - F.avg(name).over(Window.partitionBy(*keys)), 9)
 
-    own = F.when(_is_listed(), swing("busy_cores", *TENANT, "period")).otherwise(F.col("busy_cores"))
+    own = F.coalesce(F.when(_is_listed(), swing("busy_cores", *TENANT, "period")), "busy_cores")
     swings = materialise(
         loads.repartition(*TENANT)
         .withColumn("swing", own)

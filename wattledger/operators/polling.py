@@ -77,7 +77,9 @@ def poll_failures(responses: DataFrame) -> DataFrame:
     return failures_of(classify_responses(responses))
 
 
-def response_outcomes(polls: DataFrame, poll_targets: DataFrame, paged_days: DataFrame) -> DataFrame:
+def response_outcomes(
+    polls: DataFrame, poll_targets: DataFrame, paged_days: DataFrame
+) -> DataFrame:
     """What became of each classified response, given the lists of the days with server pages."""
     outcome = (
         F.when(F.col("paged").isNull(), "waiting")

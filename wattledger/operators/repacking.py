@@ -87,8 +87,12 @@ def _hand_over(vms: DataFrame, pairs: DataFrame) -> DataFrame:
     fits_alone = fit({demand: F.col(demand) for demand in RESOURCES})
     so_far = {demand: F.sum(F.when(fits_alone, F.col(demand))).over(queue) for demand in RESOURCES}
     new_host = F.when(fits_alone & fit(so_far), taker["target_host"])
-    moved = vms.join(pairs, TARGET, "left").withColumn("new_host", new_host)
-    return moved.withColumn("target_host", F.coalesce("new_host", "target_host")).select(vms.columns)
+    return (
+        vms.join(pairs, TARGET, "left")
+        .withColumn("new_host", new_host)
+        .withColumn("target_host", F.coalesce("new_host", "target_host"))
+        .select(*vms.columns)
+    )
 
 
 def _undo_needless_moves(hosts: DataFrame, vms: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def _undo_needless_moves(hosts: DataFrame, vms: DataFrame) -> DataFrame:
     welcoming = (
         _occupied(hosts.join(vms, TARGET, "left_semi"), vms.unionByName(away))
         .where(~overfull)
-        .select("period", F.col("target_host").alias("servername"), F.col("target_host").alias("home"))
+        .selectExpr("period", "target_host AS servername", "target_host AS home")
     )
     return vms.join(welcoming, SERVER_DAY, "left").select(
         "period", "vm_name", F.coalesce("home", "target_host").alias("target_host")

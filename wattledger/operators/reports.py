@@ -51,7 +51,7 @@ def service_footprint_report(emissions: DataFrame, memberships: DataFrame) -> Da
     guests = emissions.where(F.col("vm_name").isNotNull()).join(shares, vm_day, "left")
     # Bare hosts stay out of the join, in which they would all meet under a null key.
     portions = guests.unionByName(emissions.where("vm_name IS NULL"), allowMissingColumns=True)
-    # A bit for each day of the month lets days be counted at every level without keeping them apart.
+    # A bit for each day of the month lets every level count days without a row for each.
     day_bit = F.expr("shiftleft(1L, dayofmonth(period))")
     lowest = (
         portions.withColumn("month_start", month_start("period"))
@@ -72,7 +72,7 @@ def service_footprint_report(emissions: DataFrame, memberships: DataFrame) -> Da
 
 
 def compare_workloads(recalibrated: DataFrame, standard: DataFrame) -> DataFrame:
-    """Each workload's daily figures from one calculation, beside the `standard_` ones of another."""
+    """Each workload's daily figures by one calculation, and its `standard_` ones by another."""
     key, measures = ["period", "datacenter", "servername", "vm_name"], ["energy_mwh", *FOOTPRINT]
     renamed = {name: f"standard_{name}" for name in measures}
     both = recalibrated.unionByName(standard.withColumnsRenamed(renamed), allowMissingColumns=True)
@@ -205,7 +205,7 @@ def emission_changes(application_footprint: DataFrame) -> DataFrame:
 def _at_each_level(
     rows: DataFrame, top: str, keys: list[str], levels: Mapping[str, str], totals: list[Column]
 ) -> DataFrame:
-    """The `totals` by `keys`, a `level` called `top`, and by one more column for each of `levels`."""
+    """The `totals` by `keys`, a `level` called `top`, and by one more column per level."""
     columns = list(levels.values())
     groupings = [[*keys, *columns[:depth]] for depth in range(len(columns) + 1)]
     level = F.lit([top, *levels])[len(columns) - F.bit_count(F.grouping_id())]

@@ -81,7 +81,8 @@ def merge_averages(stored: DataFrame, averages: DataFrame) -> DataFrame:
         .when(action.isin("kept", "updated"), "updated")
         .otherwise("inserted")
     )
-    return stored.join(averages.withColumnRenamed("cpu_util", "average"), SERVER_DAY, "full").select(
+    news = averages.withColumnRenamed("cpu_util", "average")
+    return stored.join(news, SERVER_DAY, "full").select(
         *SERVER_DAY,
         F.coalesce("average", "cpu_util").alias("cpu_util"),
         "previous_cpu_util",

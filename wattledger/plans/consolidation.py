@@ -29,13 +29,16 @@ def consolidation_plan(estate: Estate, usable: float = 0.8) -> DataFrame:
     observed = attribution.observed_hosts(estate).withColumn("energy_mwh", energy)
     valued = consolidation.value_idle_energy(observed, estate["meters"], estate["factors"])
     demands = materialise(_vm_demands(estate))
-    return consolidation.consolidation_plan(_with_headroom(estate, valued, demands, usable), demands)
+    hosts = _with_headroom(estate, valued, demands, usable)
+    return consolidation.consolidation_plan(hosts, demands)
 
 
 def _vm_demands(estate: Estate) -> DataFrame:
     return consolidation.vm_demands(attribution.loaded_vms(estate), estate["vm_specs"])
 
 
-def _with_headroom(estate: Estate, hosts: DataFrame, demands: DataFrame, usable: float) -> DataFrame:
+def _with_headroom(
+    estate: Estate, hosts: DataFrame, demands: DataFrame, usable: float
+) -> DataFrame:
     specs, instances = estate["hardware_specs"], estate["app_instances"]
     return consolidation.with_headroom(hosts, demands, specs, instances, usable)

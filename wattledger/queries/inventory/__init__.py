@@ -37,7 +37,7 @@ def migration_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's daily core and memory demand beside its limits, and whether it must stay as is."""
+    """Each host's daily core and memory demand beside its limits, and whether it is locked."""
     return plan.host_headroom(Estate(spark, data_dir)).select(
         "period",
         "servername",

@@ -57,7 +57,7 @@ def scope2_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmetered_site_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated energy and emissions of the site-days that the statement omits for lack of a meter."""
+    """Estimated energy and emissions of the unmetered site-days, which the statement omits."""
     return attribution.unmetered_site_emissions(Estate(spark, data_dir))
 
 

@@ -42,7 +42,8 @@ def stored_schema(spark: SparkSession, name: str, path: str) -> StructType:
 
 def read_table(spark: SparkSession, name: str, path: str, days: Days = ALL_DAYS) -> DataFrame:
     """Scan the rows of an input table that bear on `days`, cast to its declared schema."""
-    return select_period(name, spark.read.schema(stored_schema(spark, name, path)).parquet(path), days)
+    stored = spark.read.schema(stored_schema(spark, name, path)).parquet(path)
+    return select_period(name, stored, days)
 
 
 def select_period(name: str, stored: DataFrame, days: Days) -> DataFrame:

@@ -63,7 +63,11 @@ INPUT_SCHEMAS = {
 OPTIONAL_COLUMNS = {("servers", "hardware_key")}
 
 # Stored and declared types that differ and yet mean the same, since all times are UTC.
-EQUIVALENT_TYPES = {("timestamp_ntz", "timestamp"), ("timestamp", "date"), ("timestamp_ntz", "date")}
+EQUIVALENT_TYPES = {
+    ("timestamp_ntz", "timestamp"),
+    ("timestamp_ntz", "date"),
+    ("timestamp", "date"),
+}
 
 # The four measures of a reading, as consoles and power files spell them. Tables use lower case.
 MEASURE_FIELDS = ("MinConsumedWatts", "AverageConsumedWatts", "MaxConsumedWatts", "IntervalInMin")
