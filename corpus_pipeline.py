@@ -54,7 +54,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 2048-token sequence."""
+    """One row per piece of a document, with its ids and its place in a 2048-token sequence."""
     apply_defaults(spark)
     return pack_pieces(cut_pieces(docs, TokenizerFile.read(MODEL_TOKENIZER)))
 
