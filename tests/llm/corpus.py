@@ -11,15 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+SYLLABLES = ("ka", "lo", "mi", "su", "te", "ra")
 CLASHING_NAMES = (
-    *"row key size shard slot score tokens draw probability keep_id text_sha256 component_id".split(),
-    *"piece length offset node digest wanted fold weight total_before dotted.name".split(),
+    *"row key size shard slot score tokens draw probability keep_id text_sha256".split(),
+    *"component_id piece length offset node digest wanted fold weight total_before dotted.name".split(),
 )
 
 
-def prose(random: Random, words: int, syllables: Sequence[str] = "ka lo mi su te ra".split()) -> str:
+def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """So many words of two to four syllables."""
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose(Random(0), 120_000)

@@ -35,7 +35,7 @@ def all_pairs(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
 
 
 def edited_copies(random: Random, texts: int) -> list[str]:
-    """Texts that descend from a few others by small edits, so similarities lie all around any bar."""
+    """Texts that descend from a few others by small edits, with similarities around any bar."""
     found = [prose(random, words).split() for words in (1, 2, 6, 15, 40, 40, 120)]
     while len(found) < texts:
         words = list(random.choice(found))

@@ -37,8 +37,8 @@ def segmentations(word: bytes) -> list[list[int]]:
 
 @pytest.fixture(scope="module")
 def model(spark, multilingual) -> LanguageModel:
-    random = Random(6)
-    rows = [(n, prose(random, 40, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+    random, languages = Random(6), [*SYLLABLES] * 20
+    rows = [(n, prose(random, 40, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
     labelled = frame(spark, "doc_id long, text string, lang string", rows)
     return fit_languages(labelled, multilingual, documents_per_language=10)
 

@@ -51,7 +51,7 @@ def ids(spark, values):
     return frame(spark, "doc_id long", [(value,) for value in values])
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 16])
 def test_scores_match_plain_models(spark, monkeypatch, order):
     monkeypatch.setattr(corpus_counts, "KEYS_PER_SHARD", 50)
     random = Random(order)

@@ -52,7 +52,8 @@ def test_buckets_are_probed_in_order_of_the_borders_crossed():
 
 def test_on_clustered_vectors_few_candidates_reach_the_recall():
     random = np.random.default_rng(11)
-    vectors = np.repeat(random.normal(size=(300, 32)), 5, axis=0) + random.normal(0, 0.2, (1500, 32))
+    vectors = np.repeat(random.normal(size=(300, 32)), 5, axis=0)
+    vectors += random.normal(0, 0.2, vectors.shape)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tuned = tune(vectors[:750:5], vectors[1:750:5], HashTables(tables=8, probes=32), recall=0.95)
     probed, stored = tuned.probe_order(vectors[750::5]), tuned.buckets(vectors)

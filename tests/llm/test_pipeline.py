@@ -39,7 +39,12 @@ def test_the_stages_in_turn_give_what_a_run_does(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("language_id", {1, 2, 3, 4}), ("exact_dedup", {2, 6}), ("jaccard_join", {6}), ("mixing", None)],
+    [
+        ("language_id", {1, 2, 3, 4}),
+        ("exact_dedup", {2, 6}),
+        ("jaccard_join", {6}),
+        ("mixing", None),
+    ],
 )
 def test_a_filter_passes_on_odd_rows_as_they_are(spark, odd_documents, name, dropped):
     kept = materialise(STAGES[name](spark, odd_documents, ""))

@@ -24,9 +24,8 @@ FILES = [tokenization.MODEL_TOKENIZER, tokenization.MULTILINGUAL_TOKENIZER, "wor
 def encoders(name: str):
     file = TokenizerFile.read(name)
     if name.endswith(".tiktoken"):
-        plain = tiktoken.Encoding(
-            name, pat_str=tokenization.SPLIT_PATTERN, mergeable_ranks=file.ranks(), special_tokens={}
-        )
+        pattern, ranks = tokenization.SPLIT_PATTERN, file.ranks()
+        plain = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         return Encoder(file), plain.encode_ordinary
     plain = Tokenizer.from_buffer(file.content)
     plain.encode_special_tokens = True

@@ -61,5 +61,6 @@ def test_odd_labels_give_a_model(spark, odd_documents):
 
 def test_without_examples_nothing_is_toxic_and_no_rows_give_no_rows(spark, no_documents, model):
     untaught = fit_toxicity(no_documents, frame(spark, LABELS, []))
-    assert score_toxicity(numbered(spark, ["grobnik", None]), untaught).where("predicted = 1").isEmpty()
+    scores = score_toxicity(numbered(spark, ["grobnik", None]), untaught)
+    assert scores.where("predicted = 1").isEmpty()
     assert score_toxicity(no_documents, model).isEmpty()

@@ -95,7 +95,9 @@ def stems(texts: pa.Array) -> pa.Array:
     return pa.array(of_text, pa.list_(pa.binary()))
 
 
-def _telling_stems(users: dict[bytes, np.ndarray], own: np.ndarray, other: np.ndarray) -> list[bytes]:
+def _telling_stems(
+    users: dict[bytes, np.ndarray], own: np.ndarray, other: np.ndarray
+) -> list[bytes]:
     """Cover the `own` texts with the stems that best tell them from the `other` ones.
 
     The rare words of a text that is covered already add nothing, however often it was copied.

@@ -60,9 +60,9 @@ def drop_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 @materialised
 def frequent_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The `keep_id` and `group_size` of each `text_sha256` in over `1 / (counters + 1)` of the rows.
+    """The `keep_id` and `group_size` of each frequent `text_sha256`.
 
-    There can be no more than `counters` of them.
+    Each is in over `1 / (counters + 1)` of the rows, so there are at most `counters`.
     """
     summaries = materialise(
         digests.select("text_sha256").mapInArrow(

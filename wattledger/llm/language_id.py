@@ -205,8 +205,8 @@ def _count_words(sample: DataFrame) -> DataFrame:
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for part in slices(texts):
                     words = Words.of_letters(texts[part])
-                    columns = [pa.repeat(lang, len(words.distinct)), words.distinct]
-                    yield pa.record_batch([*columns, np.bincount(words.index)], ["lang", "word", "n"])
+                    langs, counts = pa.repeat(lang, len(words.distinct)), np.bincount(words.index)
+                    yield pa.record_batch([langs, words.distinct, counts], ["lang", "word", "n"])
 
     counted = sample.mapInArrow(count, "lang string, word string, n long")
     totals = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))

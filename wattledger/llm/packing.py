@@ -1,8 +1,8 @@
 """Packing tokenized documents into few sequences of a fixed length, by islands of evolution.
 
 `cut_pieces` tokenizes, `pack_pieces` gives every piece its place and `build_sequences` joins the
-ids. Pieces are dealt into blocks of bounded size with the same mix of lengths. Several islands, each
-a group of its own for Spark, breed packings of a block. Between epochs a shuffle carries each
+ids. Pieces are dealt into blocks of bounded size with the same mix of lengths. Several islands,
+each a group of its own for Spark, breed packings of a block. Between epochs a shuffle carries each
 island's best packing to the next island, and in the end the block's best packing is used.
 """
 
@@ -141,7 +141,8 @@ def _evolve(dealt: DataFrame, capacity: int, search: Search) -> DataFrame:
     def run_epoch(residents: pa.Table) -> pa.Table:
         block, number, epoch = (residents[name][0].as_py() for name in ("block", "island", "epoch"))
         lengths = residents["lengths"][0].values.to_numpy()
-        island = Island(lengths, capacity, np.random.default_rng([search.seed, block, number, epoch]))
+        random = np.random.default_rng([search.seed, block, number, epoch])
+        island = Island(lengths, capacity, random)
         population = _in_order(residents) if epoch else island.found(search.population)
         population = island.evolve(population, search.generations)[: search.population]
         homes = [number] * len(population) + [(number + 1) % search.islands]

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings. Each is a function of `(spark, data_dir)`."""
+"""The corpus operators with their production settings, as functions of `(spark, data_dir)`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Exact scoring of the candidates in a cell of hash buckets, and the merge of all cells' results."""
+"""Exact scoring of the candidates in a cell of hash buckets, and the merge of all cells."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ NO_HITS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 @dataclass(frozen=True)
 class Reranker:
-    """Keeps the `count` largest inner products of each query with vectors of so many `dimensions`."""
+    """Keeps the `count` largest inner products of each query in so many `dimensions`."""
 
     count: int
     dimensions: int
@@ -68,7 +68,7 @@ class Reranker:
         return pa.table(columns, ["query_id", "vec_ids", "scores"])
 
     def merge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rank the candidates of rows sorted by query. A batch's last query may go on in the next."""
+        """Rank the candidates of rows sorted by query. One query may span several batches."""
         names = ["query_id", "rank", "vec_id", "score"]
         ranked, unfinished = None, NO_HITS
         for batch in batches:

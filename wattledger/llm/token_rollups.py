@@ -82,7 +82,7 @@ class TokenRollup:
         return list(self._log())
 
     def totals(self, after: str | None = None) -> DataFrame:
-        """The totals after a batch, by default the last. Null is a source or language of its own."""
+        """The totals after a batch, by default the last. Null counts as a source or language."""
         log = self._log()
         if after is None and not log:
             return no_rows(self.spark, TOTALS)

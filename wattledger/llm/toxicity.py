@@ -117,9 +117,9 @@ def _stem_users(
     examples: DataFrame, keys: np.ndarray, is_toxic: np.ndarray
 ) -> dict[bytes, np.ndarray]:
     """For the stems that lean towards one class, the places in `keys` of the texts with them."""
-    uses = materialise(
-        examples.select("key", "is_toxic", over_texts(lambda: stems, "array<binary>").alias("stems"))
-    ).select("key", "is_toxic", F.explode("stems").alias("stem"))
+    own_stems = over_texts(lambda: stems, "array<binary>").alias("stems")
+    stemmed = materialise(examples.select("key", "is_toxic", own_stems))
+    uses = stemmed.select("key", "is_toxic", F.explode("stems").alias("stem"))
     balance = float((is_toxic.sum() + 1) / ((~is_toxic).sum() + 1))
     toxic, ordinary = F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))
     lean = F.greatest(toxic / (ordinary + 0.5) / balance, ordinary / (toxic + 0.5) * balance)
