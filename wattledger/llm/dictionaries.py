@@ -32,19 +32,27 @@ LEAST_COVER = 1.5
 # No word holds this byte.
 FILLER = b"\x01"
 
+# Entries lie a window apart, or the offset of one match would find chance matches in the next.
+# They begin at every third position, which wins over the others in zstandard's hash table.
+SLOT_BYTES = 15 * WINDOW_WORDS
+
+# A small dictionary would get a small hash table, in which stems displace each other.
+PADDING = FILLER * (3 << 16)
+
 # Literals are stored as they are, so a byte that the dictionary supplies is a whole byte saved.
 COMPRESSION = {
     "strategy": zstandard.STRATEGY_FAST,
     "target_length": 1,
     "min_match": STEM_BYTES[0] + INITIAL_REPEATS,
-    "hash_log": 17,
-    "chain_log": 17,
+    "hash_log": 18,
+    "chain_log": 18,
     "search_log": 1,
     "window_log": 20,
 }
 
-# zstandard stores a block raw unless it shrinks enough, and seeks no match in its last bytes.
-OPENING, CLOSING = bytes(32), b"\x02" * 9
+# zstandard stores a block raw unless it shrinks enough, sizes its tables by the block, and seeks no
+# match in its last bytes. So a window lies between a long run and a few bytes that cannot shrink.
+OPENING, CLOSING = bytes(512), bytes(range(2, 11))
 
 
 @dataclass(frozen=True)
@@ -60,18 +68,18 @@ class Dictionaries:
     ) -> Dictionaries:
         """Train on the `included` texts, given the numbers of the texts that use each stem.
 
-        Where one dictionary has a stem, the other has its look-alikes at the same offsets: the stem
-        inside a word, and less its last letter. Whatever tells nothing thus costs the same in both.
+        Where one dictionary has a stem, the other has its look-alikes: the stem inside a word, and
+        less its last letter. Whatever tells nothing thus costs the same with both.
         """
         toxic = _telling_stems(users, included & is_toxic, included & ~is_toxic)
         ordinary = _telling_stems(users, included & ~is_toxic, included & is_toxic)
         spelt = _spell(pa.array(toxic + ordinary, pa.binary())).to_pylist()
-        entries = [stem + FILLER + stem[1:] for stem in spelt]
-        alikes = [stem[:-INITIAL_REPEATS].ljust(len(stem) + 1, FILLER) + stem[1:] for stem in spelt]
-        split, margin = len(toxic), [FILLER * 8]
+        entries = [_slot(b"") + _slot(stem) for stem in spelt]
+        alikes = [_slot(stem[:-INITIAL_REPEATS]) + _slot(FILLER + stem[1:]) for stem in spelt]
+        split = len(toxic)
         return cls(
-            FILLER.join(margin + entries[:split] + alikes[split:] + margin),
-            FILLER.join(margin + alikes[:split] + entries[split:] + margin),
+            b"".join([PADDING, *entries[:split], *alikes[split:]]),
+            b"".join([PADDING, *alikes[:split], *entries[split:]]),
         )
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,11 +133,13 @@ def _spell(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.binary_reverse(words), initials, b"")
 
 
+def _slot(content: bytes) -> bytes:
+    return content.ljust(SLOT_BYTES, FILLER)
+
+
 def _lengths(windows: Sequence[bytes], content: bytes) -> np.ndarray:
-    # A small dictionary would get a small hash table, in which stems displace each other.
-    padded = content.rjust(1 << COMPRESSION["hash_log"], FILLER)
     compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT),
+        dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters(**COMPRESSION),
     )
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
