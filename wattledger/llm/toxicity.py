@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import over_texts, slices, sums, to_lists
-from wattledger.llm.columns import text_or_empty, uniform
+from wattledger.llm.columns import text_or_empty
 from wattledger.llm.dictionaries import CONTRAST, Dictionaries, stems
-from wattledger.operators.relational import first_per_key, top_per_key
+from wattledger.llm.sampling import sample_per_class
+from wattledger.operators.relational import first_per_key
 from wattledger.session import materialise, scratch_scope
 
 FOLDS = 5
@@ -96,21 +97,15 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic"))
     )
-    totals = dict(classes.groupBy("is_toxic").count().collect())
-    weights = {kind: max(totals.get(kind, 0) / per_class, 1.0) for kind in (True, False)}
-    chosen = top_per_key(classes, ["is_toxic"], [uniform("doc_id", 0), "doc_id"], per_class)
+    chosen = F.broadcast(sample_per_class(classes, "is_toxic", per_class))
     texts = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(text_or_empty(), "is_toxic")
+        .join(chosen, "doc_id")
+        .select(text_or_empty(), "is_toxic", "weight")
         .withColumn("key", F.xxhash64("text"))
     )
-    return first_per_key(texts, ["key"], [F.desc("is_toxic")]).withColumns(
-        {
-            "fold": F.pmod("key", F.lit(FOLDS)),
-            "weight": F.when(F.col("is_toxic"), weights[True]).otherwise(weights[False]),
-        }
-    )
+    distinct = first_per_key(texts, ["key"], [F.desc("is_toxic")])
+    return distinct.withColumn("fold", F.pmod("key", F.lit(FOLDS)))
 
 
 def _stem_users(
