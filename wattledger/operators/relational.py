@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.sketches import frequency_sketch, most_frequent, task_group
+from wattledger.session import is_broadcast_size
 
 COPIES_PER_CHUNK = 10_000
 
@@ -55,8 +56,11 @@ def join_repeated(rows: DataFrame, table: DataFrame, on: Column | Sequence[str])
     """A left join to a `table` that may hold very many copies of a row.
 
     Spark cannot split a hot key on the right of a left join. So copies are counted before they are
-    shuffled, joined once, and repeated afterwards as the rows stream on.
+    shuffled, joined once, and repeated afterwards as the rows stream on. A table that Spark will
+    broadcast is not shuffled by its key at all, and is joined as it is.
     """
+    if is_broadcast_size(table):
+        return rows.join(table, on, "left")
     counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
     joined = rows.join(counted, on, "left").fillna({"_copies": 1})
     return _expand_chunks(_in_chunks(joined, "_copies"), "_copies")

@@ -28,6 +28,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes only a few days need not sort its rows by day first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing the folders of a few months one by one takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # A JSON object that repeats a member is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Batches for Python are held outside the heap on both sides, and those pools never shrink.
@@ -77,6 +79,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether the planner knows `rows` to be within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
