@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from wattledger.llm.batches import from_binary, runs, to_binary
 
 KEYS_PER_SHARD = 1 << 19
+MESSAGE = "shard long, block long, data binary"
+
+# Counting shuffles a few times the corpus. Those files are of no use once a result is stored.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Tally:
-    """A block's distinct 64-bit hashed `keys` in order, their rows of `counts`, and its `notes`."""
+    """A block's distinct, evenly spread `keys` in order, their rows of `counts`, and `notes`."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -38,6 +42,7 @@ class Tally:
 class Counting(Protocol):
     """What an operator counts, and what it makes of the totals."""
 
+    key_type: np.dtype
     answer_type: np.dtype
     result_schema: str
 
@@ -68,15 +73,12 @@ def count_across_corpus(rows: DataFrame, counting: Counting, expected_keys: int)
     return (
         # Rows in a fixed order make a task that is run again form the very same blocks.
         rows.sortWithinPartitions(*rows.columns)
-        .mapInArrow(
-            lambda batches: _ask(batches, counting, shards),
-            "shard long, block long, data binary, counts binary",
-        )
+        .mapInArrow(lambda batches: _ask(batches, counting, shards), f"{MESSAGE}, counts binary")
         .repartitionById(tasks, F.pmod("shard", F.lit(tasks)).cast("int"))
         .withColumn("answering", F.explode(passes))
         .withColumn("counts", F.when(F.col("answering") == 0, F.col("counts")))
         .sortWithinPartitions("shard", "answering")
-        .mapInArrow(lambda batches: _reply(batches, counting), "shard long, block long, data binary")
+        .mapInArrow(lambda batches: _reply(batches, counting), MESSAGE)
         .groupBy("block")
         .applyInArrow(finish, counting.result_schema)
     )
@@ -93,7 +95,7 @@ def _ask(
         block = (task << 32) + number
         notes = zstandard.compress(pickle.dumps(tally.notes), 1)
         yield pa.record_batch([[-1 - task - number], [block], [notes], [b""]], names)
-        shard = (tally.keys >> np.uint64(32)).astype(np.int64) * shards >> 32
+        shard = (tally.keys >> 8 * tally.keys.itemsize - 32).astype(np.int64) * shards >> 32
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         bounds = np.append(starts, len(shard))
         arrays = [to_binary(values, bounds) for values in (tally.keys, tally.counts.astype("u4"))]
@@ -107,18 +109,20 @@ def _reply(batches: Iterable[pa.RecordBatch], counting: Counting) -> Iterator[pa
     parts = (batch[run] for batch in batches for run in runs(turn(batch)))
     for (shard, answering), requests in groupby(parts, lambda part: divmod(turn(part)[0], 2)):
         if not answering:
-            keys, totals = _add_up(requests)
+            keys, totals = _add_up(requests, counting.key_type)
             answers = counting.answer(totals)
             continue
         for part in requests:
             data = part["data"]
             if shard >= 0:
-                asked, bounds = from_binary(data, np.uint64)
+                asked, bounds = from_binary(data, counting.key_type)
                 data = to_binary(answers[np.searchsorted(keys, asked)], bounds)
             yield part.select(["shard", "block"]).append_column("data", data)
 
 
-def _add_up(requests: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(
+    requests: Iterable[pa.RecordBatch], key_type: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct keys in order and their totals, in memory that only those need."""
 
     def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +132,7 @@ def _add_up(requests: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]
 
     parts, unmerged = [], 0
     for part in requests:
-        keys, counts = from_binary(part["data"], np.uint64)[0], from_binary(part["counts"], "u4")[0]
+        keys, counts = from_binary(part["data"], key_type)[0], from_binary(part["counts"], "u4")[0]
         parts.append((keys, counts.reshape(len(keys), -1)))
         unmerged += len(keys)
         if unmerged > 2 * KEYS_PER_SHARD:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import offsets, owners, ranges
+from wattledger.llm.corpus_counts import FREE_SHUFFLE_FILES
 from wattledger.llm.shingles import LEVEL_SHIFT, shingle_sets
 from wattledger.operators.graph import connected_components
 from wattledger.operators.relational import lookup, with_total_before
@@ -35,9 +36,6 @@ ROWS_PER_BATCH = 1 << 16
 # What a set counts for in a chunk besides its tokens, which bounds the sets in a chunk too.
 TOKENS_PER_SET = 512
 
-# Counting shingles is the one large shuffle. Its files are of no use once the sets are stored.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @materialised
 def similar_documents(
@@ -83,9 +81,9 @@ def similar_documents(
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each group of linked documents, the one with the smallest id, with its columns as they are.
+    """Of each group of linked documents, the one with the smallest id, with all its columns.
 
-    Rows stay or go by their `doc_id`, so those that repeat an id share its fate and a null one stays.
+    Rows stay or go by their `doc_id`, so those with one id share their fate. A null id stays.
     """
     copies = similar_documents(documents, width, threshold).where("doc_id != component_id")
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
@@ -154,7 +152,7 @@ def _visits(heads: DataFrame, bar: Fraction) -> DataFrame:
 
 
 def _errands(heads: DataFrame, visits: DataFrame, probes_per_lane: int) -> DataFrame:
-    """Where each set is needed. The visitors of a chunk are spread over lanes that each get a copy."""
+    """Where each set is needed. A chunk's visitors are spread over lanes that each get a copy."""
     lanes = visits.groupBy(*CHUNK).agg(F.ceil(F.count("*") / probes_per_lane).alias("lanes"))
     described = heads.select("node", "size", "copies", F.col("family").alias("kin"), *CHUNK)
     members = lookup(described, lanes, CHUNK, "inner").withColumns(

@@ -24,21 +24,23 @@ from wattledger.llm.batches import (
     over_texts,
     owners,
     ranges,
-    scramble,
     slices,
     to_binary,
 )
 from wattledger.llm.columns import text_or_empty
-from wattledger.llm.corpus_counts import Tally, count_across_corpus
+from wattledger.llm.corpus_counts import FREE_SHUFFLE_FILES, Tally, count_across_corpus
 from wattledger.operators.relational import lookup
-from wattledger.session import materialise, materialised, scratch_scope
+from wattledger.session import materialise, materialised, scratch_scope, settings
 
-# The ids that come before those of the words.
-BEGIN, END, UNKNOWN = range(3)
+# The ids that come before those of the words. No n-gram of two or more begins with the first.
+END, BEGIN, UNKNOWN = range(3)
 FIRST_WORD = 3
 
 TOKENS_PER_BLOCK = 1 << 19
 
+# An odd multiplier, from the golden ratio, that spreads numbers evenly and one to one.
+SPREAD = 0x9E3779B97F4A7C15
+
 
 @materialised
 def cross_entropy_difference(
@@ -60,7 +62,8 @@ def cross_entropy_difference(
     a null `doc_id` is never in the target. Without a target all scores are 0. Other columns are
     ignored, and no rows give no rows.
     """
-    vocabulary = shared_vocabulary(documents, vocabulary_size - FIRST_WORD)
+    with settings(documents.sparkSession, FREE_SHUFFLE_FILES):
+        vocabulary = shared_vocabulary(documents, vocabulary_size - FIRST_WORD)
     id_type = np.min_scalar_type(len(vocabulary) + FIRST_WORD - 1)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -72,7 +75,8 @@ def cross_entropy_difference(
         F.col("doc_id").cast("long"), over_texts(lambda: encode, "binary").alias("ids")
     )
     wanted = target.select("doc_id").distinct().withColumn("wanted", F.lit(1))
-    rows = materialise(lookup(encoded, wanted, ["doc_id"]).fillna({"wanted": 0}))
+    with settings(documents.sparkSession, FREE_SHUFFLE_FILES):
+        rows = materialise(lookup(encoded, wanted, ["doc_id"]).fillna({"wanted": 0}))
     tokens = (F.octet_length("ids") / id_type.itemsize).cast("long") + 1
     totals = rows.agg(F.sum(tokens * F.col("wanted")), F.sum(tokens)).first()
     models = _Models(order, smoothing, len(vocabulary) + 2, id_type, *(n or 0 for n in totals))
@@ -80,7 +84,7 @@ def cross_entropy_difference(
 
 
 def shared_vocabulary(documents: DataFrame, size: int) -> pa.Array:
-    """The commonest words that occur twice or more, at most `size`. Tied words stay or go together."""
+    """The commonest words that occur twice or more, at most `size`. Ties stay or go together."""
     with scratch_scope(documents.sparkSession):
         counted = documents.select(text_or_empty()).mapInArrow(_count_words, "word string, n long")
         words = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
@@ -117,6 +121,11 @@ class _Models:
         "doc_id long, tokens long, target_bits double, background_bits double, score double"
     )
 
+    @property
+    def key_type(self) -> np.dtype:
+        """Four bytes, if they can number all n-grams."""
+        return np.dtype(np.uint32 if (self.outcomes + 1) ** self.order <= 2**32 else np.uint64)
+
     def tally(self, batch: pa.RecordBatch) -> Iterator[Tally]:
         for part in slices(batch["ids"], TOKENS_PER_BLOCK * self.id_type.itemsize):
             ids, bounds = from_binary(batch["ids"][part], self.id_type)
@@ -162,16 +171,20 @@ class _Models:
     def _ngrams(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys, and for each order the key of the n-gram that ends at each position.
 
-        An n-gram that would reach back beyond the beginning of its text gets a key that none uses.
+        A key is made from the number whose digits are the n-gram's ids. One that would reach back
+        beyond the beginning of its text stands for two beginnings, which no text has.
         """
+        base, limit = self.outcomes + 1, 1 << 8 * self.key_type.itemsize
+        base = base if base**self.order <= limit else SPREAD
         bounds = offsets(lengths + 2)
-        sequence = np.full(bounds[-1], END, np.uint64)
+        sequence = np.full(bounds[-1], END, self.key_type)
         sequence[bounds[:-1]] = BEGIN
         sequence[ranges(bounds[:-1] + 1, lengths)] = ids
-        place, hashes = ranges(0, lengths + 2), [scramble(sequence + np.uint64(1))]
+        place, numbers = ranges(0, lengths + 2), [sequence]
         for history in range(1, self.order):
-            hashes.append(scramble(np.roll(hashes[-1], 1) + sequence) * (place >= history))
-        keys, index = np.unique(np.concatenate(hashes), return_inverse=True)
+            longer = np.roll(numbers[-1], 1) * base + sequence
+            numbers.append(np.where(place >= history, longer, BEGIN * base + BEGIN))
+        keys, index = np.unique(np.concatenate(numbers) * (SPREAD % limit), return_inverse=True)
         return keys, index.reshape(self.order, -1)
 
 

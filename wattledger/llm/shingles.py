@@ -42,6 +42,7 @@ class _ShingleCounting:
     width: int
     threshold: Fraction
 
+    key_type = np.dtype(np.uint64)
     answer_type = np.dtype(np.uint32)
     result_schema = "doc_id long, size long, shared array<long>, digest binary"
 
