@@ -23,7 +23,9 @@ RESTATEMENT_SCHEMA = """
     origin_after string, energy_before_mwh double, energy_after_mwh double, batch bigint"""
 
 
-def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
+def responses_to_emissions(
+    estate: Estate, output: str, power_curve: str | None = None
+) -> DataFrame:
     """Collect, import and calculate: from raw console responses to workload emissions.
 
     The collected readings take the place of the readings table. Each stage remembers what it has
@@ -35,18 +37,20 @@ def responses_to_emissions(estate: Estate, output: str) -> DataFrame:
     unread = estate.with_tables(readings=no_rows(estate.spark, INPUT_SCHEMAS["readings"]))
 
     def calculate(arrivals: DataFrame, days: Days, batch_id: int) -> None:
-        calculate_emissions(unread, output, days)
+        calculate_emissions(unread, output, days, power_curve)
 
     _for_new_imports(estate, output, "calculated_imports", calculate)
     return stored_emissions(estate.spark, output)
 
 
-def restate_late_readings(estate: Estate, output: str, source: str | None = None) -> DataFrame:
+def restate_late_readings(
+    estate: Estate, output: str, source: str | None = None, power_curve: str | None = None
+) -> DataFrame:
     """Import late CSV files and restate the calculated days that their readings fall on.
 
     Each delivery is logged. Returns every server-day with a late reading so far, with its origin
     and energy before the first delivery and after the last. Files that were applied before change
-    nothing.
+    nothing. Days that were calculated by a stored `power_curve` need the same one here.
     """
     spark, log = estate.spark, f"{output}/restatements"
     load_power_csv(estate, output, source)
@@ -65,7 +69,7 @@ def restate_late_readings(estate: Estate, output: str, source: str | None = None
         aside = f"{log}.before/batch={batch_id}"
         if not filesystem.is_complete(spark, aside):
             replace_table(before, aside)
-        calculate_emissions(estate, output, days)
+        calculate_emissions(estate, output, days, power_curve)
         changes = spark.read.schema(before.schema).parquet(aside)
         replace_table(changes.join(stored(days, "after"), SERVER_DAY), f"{log}/batch={batch_id}")
 

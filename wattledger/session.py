@@ -137,10 +137,11 @@ def materialised(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     """Make an operator materialise its result, and remove the stages that led up to it."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
-        table = scratch_folder(rows.sparkSession, "stage")
-        with scratch_scope(rows.sparkSession):
-            return _stage(operator(rows, *args, **kwargs), table)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        spark = next(a.sparkSession for a in (*args, *kwargs.values()) if isinstance(a, DataFrame))
+        table = scratch_folder(spark, "stage")
+        with scratch_scope(spark):
+            return _stage(operator(*args, **kwargs), table)
 
     return run
 
