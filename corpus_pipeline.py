@@ -3,7 +3,7 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage gets all that the one before it kept. All but the last return rows with their columns as
-they are, extra ones too, and each returns no rows for no rows.
+they are, extra ones too. Each reads texts of any length whole, and returns no rows for no rows.
 """
 
 from __future__ import annotations
@@ -28,33 +28,46 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name theirs, and drop texts that are in none clearly.
 
-    Texts that are null or have no letters go. A null `lang` is no reason to drop a row.
+    Texts that are null or have no letters go. A null `lang` or a repeat is no reason to go.
     """
     apply_defaults(spark)
     return keep_identified(docs, fit_languages(docs, TokenizerFile.read(MULTILINGUAL_TOKENIZER)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in their whitespace, keep one row with the smallest id."""
+    """Of texts that differ only in their whitespace, keep one row with the smallest id.
+
+    A null text counts as empty, a null id as the largest, and a repeated row stays once.
+    """
     apply_defaults(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 in 5-word shingles, keep the smallest id."""
+    """Of texts linked by a similarity of 0.8 in 5-word shingles, keep the smallest id.
+
+    Null and blank texts are linked to nothing. Rows with one id share their fate; a null id stays.
+    """
     apply_defaults(spark)
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the words, with more weight on small sources, languages and topics."""
+    """Sample half of the words, with more weight on small sources, languages and topics.
+
+    Null is a source or language of its own, and a null or empty text counts as one word. Rows with
+    one id share their draw.
+    """
     apply_defaults(spark)
     marginals = mixing.tempered_marginals(mixing.topic())
     return mixing.sample_to_targets(docs, marginals, mixing.word_count(), keep=0.5)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a 2048-token sequence."""
+    """One row per piece of a document, with its ids and its place in a 2048-token sequence.
+
+    A null or empty text is its end marker alone, and a repeated row is packed again.
+    """
     apply_defaults(spark)
     return pack_pieces(cut_pieces(docs, TokenizerFile.read(MODEL_TOKENIZER)))
 
