@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = ("ka", "lo", "mi", "su", "te", "ra")
 CLASHING_NAMES = (
     *"row key size shard slot score tokens draw probability keep_id text_sha256".split(),
-    *"component_id piece length offset node digest wanted fold weight total_before dotted.name".split(),
+    *"component_id piece length offset node digest wanted fold weight total_before".split(),
+    "dotted.name",
 )
 
 
