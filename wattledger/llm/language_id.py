@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import Words, from_binary, over_texts, owners, ranges, runs, slices
-from wattledger.llm.columns import text_or_empty, uniform
+from wattledger.llm.columns import text_or_empty
+from wattledger.llm.sampling import sample_per_class
 from wattledger.llm.tokenization import TokenizerFile
-from wattledger.operators.relational import top_per_key
 from wattledger.session import materialise, scratch_scope
 
 UNDETERMINED = "und"
@@ -144,13 +144,14 @@ def fit_languages(
     documents_per_language: int = 5000,
     iterations: int = 4,
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of a sample of at most `documents_per_language` ids each.
+    """Learn from the `text` and `lang` of a sample of at most `documents_per_language` each.
 
     `vocabulary` is a `.tiktoken` file. Rows without a language or without letters teach nothing,
     and repeated rows count again. With nothing to learn from, the model knows no language.
     """
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty())
     with scratch_scope(labelled.sparkSession):
-        words = materialise(_count_words(_sample(labelled, documents_per_language)))
+        words = materialise(_count_words(sample_per_class(rows, "lang", documents_per_language)))
         languages = tuple(sorted(lang for (lang,) in words.select("lang").distinct().collect()))
         tree = PieceTree.of(vocabulary.ranks())
         model = LanguageModel(tree, languages, np.full((tree.size, len(languages)), 1 / tree.size))
@@ -188,16 +189,6 @@ def _language(model: LanguageModel) -> Column:
     return over_texts(lambda: model.predict, "name string, score double")
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """The rows with the smallest draws of each language. Only ids are shuffled to find them."""
-    rows = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), text_or_empty(), uniform("doc_id", 0).alias("draw")
-    )
-    drawn = top_per_key(rows.drop("text"), ["lang"], ["draw"], size)
-    limits = materialise(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    return rows.join(limits, "lang").where("draw <= last_draw").select("lang", "text")
-
-
 def _count_words(sample: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
