@@ -60,6 +60,34 @@ def test_one_day_sees_the_utilisation_of_its_whole_month(estate_of):
     assert_rows(estate_of(utilisation=rows).during(Days.of([DAY]))["utilisation"], rows[1:3])
 
 
+def test_one_day_lists_no_files_of_later_days(spark, tmp_path):
+    table, rows = tmp_path / "vms.parquet", [(day, "a", "vm", 2.0) for day in (days_on(-1), DAY)]
+    vms = frame(spark, "vms", rows)
+    vms.write.partitionBy("period").parquet(str(table))
+    (table / f"period={days_on(-2)}").mkdir()
+    # Spark refuses a table as soon as it has listed folders of different depths.
+    vms.drop("period").write.partitionBy("vm_name").parquet(f"{table}/period={NEXT_DAY}")
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        spark.read.parquet(str(table))
+
+    estate = Estate(spark, str(tmp_path))
+    assert_rows(estate.during(Days.of([DAY]))["vms"], rows[1:])
+    assert_rows(estate.during(Days.of([days_on(5)]))["vms"], [])
+
+
+def test_day_folders_of_a_monthly_table_are_read_by_the_month(spark, tmp_path):
+    rows = [(day, "a", 1.0) for day in (days_on(-17), MONTH, days_on(13), days_on(14))]
+    writer = frame(spark, "utilisation", rows).write.partitionBy("period")
+    writer.parquet(str(tmp_path / "utilisation.parquet"))
+    assert_rows(Estate(spark, str(tmp_path), Days.of([DAY]))["utilisation"], rows[1:3])
+
+
+def test_a_folder_that_names_no_day_does_not_hide_the_days(spark, tmp_path):
+    rows = [(day, "a", "vm", 2.0) for day in (DAY, NEXT_DAY, None)]
+    frame(spark, "vms", rows).write.partitionBy("period").parquet(str(tmp_path / "vms.parquet"))
+    assert_rows(Estate(spark, str(tmp_path), Days.of([DAY]))["vms"], rows[:1])
+
+
 def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, output):
     store.replace_days(frame(spark, COUNTS, [(days_on(n), n) for n in range(3)]), output)
     spared = data_files(output, str(days_on(2)))

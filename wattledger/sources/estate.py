@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.days import ALL_DAYS, Days
 from wattledger.session import apply_defaults
+from wattledger.sources import filesystem
 from wattledger.sources.schemas import (
     INPUT_SCHEMAS,
     SchemaError,
@@ -18,6 +20,7 @@ from wattledger.sources.schemas import (
     declared_schema,
     schema_problems,
 )
+from wattledger.sources.store import read_days
 from wattledger.sources.streams import parquet_stream
 
 DAILY_TABLES = ("servers", "vms", "meters", "app_instances", "landed_files")
@@ -29,21 +32,28 @@ TIME_COLUMNS = {
     "poll_responses": "collected_at",
 }
 
+DAY_FOLDER = re.compile(r"period=\d{4}-\d\d-\d\d")
+
 
 def stored_schema(spark: SparkSession, name: str, path: str) -> StructType:
-    """The schema that an input table's files have; the declared one if it has no files yet."""
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return declared_schema(name)
+    """The schema that an input table's files have; the declared one if it has no files yet.
+
+    A table in day folders is listed only as far as its first day with files.
+    """
+    folders = _day_folders(spark, path)
+    reader = spark.read.option("basePath", path) if folders else spark.read
+    for part in folders or [path]:
+        try:
+            return reader.parquet(part).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    return declared_schema(name)
 
 
 def read_table(spark: SparkSession, name: str, path: str, days: Days = ALL_DAYS) -> DataFrame:
     """Scan the rows of an input table that bear on `days`, cast to its declared schema."""
-    stored = spark.read.schema(stored_schema(spark, name, path)).parquet(path)
-    return select_period(name, stored, days)
+    return _scan(spark, name, path, stored_schema(spark, name, path), days)
 
 
 def select_period(name: str, stored: DataFrame, days: Days) -> DataFrame:
@@ -51,9 +61,9 @@ def select_period(name: str, stored: DataFrame, days: Days) -> DataFrame:
 
     Registers have no date and stay whole. A missing column raises a `SchemaError`.
     """
-    if days == ALL_DAYS or name not in (*DAILY_TABLES, *MONTHLY_TABLES, *TIME_COLUMNS):
+    days = _days_needed(name, days)
+    if days == ALL_DAYS:
         return conform(name, stored)
-    days = days.whole_months() if name in MONTHLY_TABLES else days
     # A filter on the column as it is stored reaches the scan, and skips other days' folders.
     period = {column.lower(): kind for column, kind in stored.dtypes}.get("period")
     if period == "timestamp":
@@ -83,10 +93,9 @@ class Estate:
         apply_defaults(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored = self.tables.get(name)
-        if stored is None:
-            stored = self.spark.read.schema(self._schema(name)).parquet(self._path(name))
-        return select_period(name, stored, self.days)
+        if name in self.tables:
+            return select_period(name, self.tables[name], self.days)
+        return _scan(self.spark, name, self._path(name), self._schema(name), self.days)
 
     def during(self, days: Days) -> Estate:
         """The same tables, seen over `days` in place of the present ones."""
@@ -122,3 +131,23 @@ class Estate:
         if self.folder is None:
             raise KeyError(f"the estate has neither a folder nor a DataFrame for {name}")
         return f"{self.folder.rstrip('/')}/{name}.parquet"
+
+
+def _scan(spark: SparkSession, name: str, path: str, schema: StructType, days: Days) -> DataFrame:
+    """Spark lists all files of a table before it prunes any, so name the folders where possible."""
+    needed = _days_needed(name, days)
+    if needed != ALL_DAYS and _day_folders(spark, path):
+        return select_period(name, read_days(spark, path, schema, needed), days)
+    return select_period(name, spark.read.schema(schema).parquet(path), days)
+
+
+def _days_needed(name: str, days: Days) -> Days:
+    if days == ALL_DAYS or name not in (*DAILY_TABLES, *MONTHLY_TABLES, *TIME_COLUMNS):
+        return ALL_DAYS
+    return days.whole_months() if name in MONTHLY_TABLES else days
+
+
+def _day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that has one per day, in order; none if it is laid out otherwise."""
+    names = sorted(filesystem.list_names(spark, path, "period=*"))
+    return [f"{path}/{name}" for name in names] if all(map(DAY_FOLDER.fullmatch, names)) else []

@@ -22,12 +22,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside `folder` that match a glob `pattern`; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [status.getPath().getName() for status in system.listStatus(location, matching)]
 
 
 def any_file(spark: SparkSession, folder: str) -> str | None:
