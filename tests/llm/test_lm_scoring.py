@@ -14,7 +14,9 @@ from wattledger.llm import corpus_counts
 from wattledger.llm.lm_scoring import cross_entropy_difference
 
 
-def plain_scores(rows: list[tuple], target: set[int], order: int, words: int) -> list[tuple]:
+def plain_scores(
+    rows: list[tuple], target: set[int], order: int, words: int, smoothing: float = 5
+) -> list[tuple]:
     texts = [(text or "").lower().encode().split() for _, text in rows]
     counted = Counter(word for text in texts for word in text)
     too_rare = max([1, *sorted(counted.values(), reverse=True)[words:]])
@@ -33,7 +35,8 @@ def plain_scores(rows: list[tuple], target: set[int], order: int, words: int) ->
             chance = (scale * counts[own[at],] + 1) / (size + len(known) + 2)
             for start in range(at - 1, max(at - order, -1), -1):
                 ngram = tuple(own[start : at + 1])
-                chance = (scale * counts[ngram] + 5 * chance) / (scale * counts[ngram[:-1]] + 5)
+                context = scale * counts[ngram[:-1]]
+                chance = (scale * counts[ngram] + smoothing * chance) / (context + smoothing)
             total -= log2(chance)
         return total / (len(own) - 1)
 
@@ -60,6 +63,31 @@ def test_scores_match_plain_models(spark, monkeypatch, order):
     assert_rows(found, plain_scores(list(enumerate(texts)), set(range(12)), order, words=20))
 
 
+def test_every_repeated_word_counts_in_a_large_vocabulary(spark):
+    # Made up for the test: 70,000 words seen twice, half of them in the target, and two seen once.
+    liked, other = (" ".join(f"{letter}{n}" for n in range(35_000)) for letter in "ab")
+    texts = [liked, f"{liked} once", other, f"{other} alone"]
+    found = cross_entropy_difference(numbered(spark, texts), ids(spark, [0, 1]))
+    assert_rows(found, plain_scores(list(enumerate(texts)), {0, 1}, 2, 70_000, smoothing=1000))
+    assert [row.score < 0 for row in found.sort("doc_id").collect()] == [True, True, False, False]
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_words_keep_one_id_across_blocks_and_shards(spark, monkeypatch, order):
+    monkeypatch.setattr(corpus_counts, "KEYS_PER_SHARD", 50)
+    random = Random(order)
+    texts = [prose(random, random.randrange(200)) for _ in range(30)]
+    documents = numbered(spark, texts).repartition(5)
+    found = cross_entropy_difference(documents, ids(spark, range(9)), order, smoothing=5.0)
+    assert_rows(found, plain_scores(list(enumerate(texts)), set(range(9)), order, words=6000))
+
+
+def test_a_corpus_without_words_is_scored_on_its_ends(spark):
+    texts = ["", None, " "]
+    found = cross_entropy_difference(numbered(spark, texts), ids(spark, [0]), smoothing=5.0)
+    assert_rows(found, plain_scores(list(enumerate(texts)), {0}, 2, words=0))
+
+
 def test_word_order_alone_tells_texts_like_the_target_from_others(spark):
     texts = ["one two three " * 20] * 6 + ["three two one " * 20] * 6
     scored = cross_entropy_difference(numbered(spark, texts), ids(spark, range(4)), smoothing=5.0)

@@ -110,6 +110,24 @@ def from_binary(strings: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarr
     return values, (bounds - bounds[0]) // np.dtype(dtype).itemsize
 
 
+def to_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like `to_binary`, but a string holds its numbers' first bytes, then their second, and so on.
+
+    Small or sorted numbers then form long runs, which compress to almost nothing.
+    """
+    parts = (values[start:end].ravel().view(np.uint8) for start, end in pairwise(bounds))
+    return pa.array([part.reshape(-1, values.itemsize).T.tobytes() for part in parts], pa.binary())
+
+
+def from_planes(strings: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Like `from_binary`, for strings that `to_planes` made."""
+    (planes, bounds), dtype = from_binary(strings), np.dtype(dtype)
+    data, width = np.empty_like(planes), dtype.base.itemsize
+    for start, end in pairwise(bounds):
+        data[start:end].reshape(-1, width).T[:] = planes[start:end].reshape(width, -1)
+    return np.frombuffer(data, dtype), bounds // dtype.itemsize
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """One list for each run of `values`."""
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)

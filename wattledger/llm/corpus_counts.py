@@ -9,7 +9,7 @@ and an n-gram that is in every document costs its shard one entry per block.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Any, Protocol
@@ -56,15 +56,29 @@ class Counting(Protocol):
         """A block's result, given the answer for each of its keys and the shard that gave it."""
 
 
-def count_across_corpus(rows: DataFrame, counting: Counting, expected_keys: int) -> DataFrame:
-    """The results of all blocks of `rows`. `expected_keys` only sets the number of shards."""
-    shards = expected_keys // KEYS_PER_SHARD + 1
+def shards_for(expected_keys: int) -> int:
+    """The number of shards that so many keys are spread over."""
+    return expected_keys // KEYS_PER_SHARD + 1
+
+
+def count_across_corpus(
+    rows: DataFrame,
+    counting: Counting,
+    expected_keys: int,
+    pack: Callable = to_binary,
+    unpack: Callable = from_binary,
+) -> DataFrame:
+    """The results of all blocks of `rows`. `expected_keys` only sets the number of shards.
+
+    `pack` and `unpack` turn arrays into the strings that are shuffled, and back.
+    """
+    shards = shards_for(expected_keys)
     tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def finish(replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("shard")
         notes = pickle.loads(zstandard.decompress(replies["data"][0].as_py()))
-        answers, bounds = from_binary(replies["data"].combine_chunks()[1:], counting.answer_type)
+        answers, bounds = unpack(replies["data"].combine_chunks()[1:], counting.answer_type)
         origins = np.repeat(replies["shard"].to_numpy()[1:], np.diff(bounds))
         return counting.finish(notes, answers, origins)
 
@@ -73,19 +87,21 @@ def count_across_corpus(rows: DataFrame, counting: Counting, expected_keys: int)
     return (
         # Rows in a fixed order make a task that is run again form the very same blocks.
         rows.sortWithinPartitions(*rows.columns)
-        .mapInArrow(lambda batches: _ask(batches, counting, shards), f"{MESSAGE}, counts binary")
+        .mapInArrow(
+            lambda batches: _ask(batches, counting, shards, pack), f"{MESSAGE}, counts binary"
+        )
         .repartitionById(tasks, F.pmod("shard", F.lit(tasks)).cast("int"))
         .withColumn("answering", F.explode(passes))
         .withColumn("counts", F.when(F.col("answering") == 0, F.col("counts")))
         .sortWithinPartitions("shard", "answering")
-        .mapInArrow(lambda batches: _reply(batches, counting), MESSAGE)
+        .mapInArrow(lambda batches: _reply(batches, counting, pack, unpack), MESSAGE)
         .groupBy("block")
         .applyInArrow(finish, counting.result_schema)
     )
 
 
 def _ask(
-    batches: Iterable[pa.RecordBatch], counting: Counting, shards: int
+    batches: Iterable[pa.RecordBatch], counting: Counting, shards: int, pack: Callable
 ) -> Iterator[pa.RecordBatch]:
     """A request from each block to each shard of its keys, and its notes under a negative shard."""
     names = ["shard", "block", "data", "counts"]
@@ -98,30 +114,32 @@ def _ask(
         shard = (tally.keys >> 8 * tally.keys.itemsize - 32).astype(np.int64) * shards >> 32
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         bounds = np.append(starts, len(shard))
-        arrays = [to_binary(values, bounds) for values in (tally.keys, tally.counts.astype("u4"))]
+        arrays = [pack(values, bounds) for values in (tally.keys, tally.counts.astype("u4"))]
         yield pa.record_batch([shard[starts], np.full(len(starts), block), *arrays], names)
 
 
-def _reply(batches: Iterable[pa.RecordBatch], counting: Counting) -> Iterator[pa.RecordBatch]:
+def _reply(
+    batches: Iterable[pa.RecordBatch], counting: Counting, pack: Callable, unpack: Callable
+) -> Iterator[pa.RecordBatch]:
     def turn(requests: pa.RecordBatch) -> np.ndarray:
         return 2 * requests["shard"].to_numpy() + requests["answering"].to_numpy()
 
     parts = (batch[run] for batch in batches for run in runs(turn(batch)))
     for (shard, answering), requests in groupby(parts, lambda part: divmod(turn(part)[0], 2)):
         if not answering:
-            keys, totals = _add_up(requests, counting.key_type)
+            keys, totals = _add_up(requests, counting.key_type, unpack)
             answers = counting.answer(totals)
             continue
         for part in requests:
             data = part["data"]
             if shard >= 0:
-                asked, bounds = from_binary(data, counting.key_type)
-                data = to_binary(answers[np.searchsorted(keys, asked)], bounds)
+                asked, bounds = unpack(data, counting.key_type)
+                data = pack(answers[np.searchsorted(keys, asked)], bounds)
             yield part.select(["shard", "block"]).append_column("data", data)
 
 
 def _add_up(
-    requests: Iterable[pa.RecordBatch], key_type: np.dtype
+    requests: Iterable[pa.RecordBatch], key_type: np.dtype, unpack: Callable
 ) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct keys in order and their totals, in memory that only those need."""
 
@@ -132,7 +150,7 @@ def _add_up(
 
     parts, unmerged = [], 0
     for part in requests:
-        keys, counts = from_binary(part["data"], key_type)[0], from_binary(part["counts"], "u4")[0]
+        keys, counts = unpack(part["data"], key_type)[0], unpack(part["counts"], "u4")[0]
         parts.append((keys, counts.reshape(len(keys), -1)))
         unmerged += len(keys)
         if unmerged > 2 * KEYS_PER_SHARD:

@@ -4,6 +4,9 @@ One n-gram model is counted from the target documents and one from the whole cor
 matched: they have one vocabulary, one order and one smoothing, and the corpus counts are scaled
 down to the size of the target. A document's own n-grams are left out of both when it is scored, so
 it gains nothing from being in the target.
+
+The vocabulary grows with the corpus, so no process holds it. Words get their ids from the shards
+that count them, and a second count across the corpus gives the totals of the n-grams of those ids.
 """
 
 from __future__ import annotations
@@ -14,23 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import (
-    Words,
-    from_binary,
-    offsets,
-    over_texts,
-    owners,
-    ranges,
-    slices,
-    to_binary,
-)
+from wattledger.llm.batches import Words, from_planes, offsets, owners, ranges, slices, to_planes
 from wattledger.llm.columns import text_or_empty
-from wattledger.llm.corpus_counts import FREE_SHUFFLE_FILES, Tally, count_across_corpus
+from wattledger.llm.corpus_counts import FREE_SHUFFLE_FILES, Tally, count_across_corpus, shards_for
 from wattledger.operators.relational import lookup
-from wattledger.session import materialise, materialised, scratch_scope, settings
+from wattledger.session import materialise, materialised, settings
 
 # The ids that come before those of the words. No n-gram of two or more begins with the first.
 END, BEGIN, UNKNOWN = range(3)
@@ -38,6 +33,9 @@ FIRST_WORD = 3
 
 TOKENS_PER_BLOCK = 1 << 19
 
+# About how often a block uses each of its distinct words. It only sets the number of shards.
+USES_PER_WORD = 8
+
 # An odd multiplier, from the golden ratio, that spreads numbers evenly and one to one.
 SPREAD = 0x9E3779B97F4A7C15
 
@@ -47,51 +45,57 @@ def cross_entropy_difference(
     documents: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 65_536,
+    vocabulary_size: int | None = None,
     smoothing: float = 1000.0,
 ) -> DataFrame:
     """Per row, its `doc_id`, `tokens`, `target_bits`, `background_bits` and `score`.
 
     `target` holds the `doc_id` of the documents that show what is wanted. Tokens are the words of
     the whole text in lower case, and its end. Bits are per token, and `score` is the target's less
-    the background's: the lower, the more a document is like the target. Words beyond the commonest
-    `vocabulary_size` count as one unknown word in both models. Single words are smoothed by adding
-    one, and each longer n-gram by `smoothing` counts that follow the next shorter.
+    the background's: the lower, the more a document is like the target. Single words are
+    smoothed by adding one, and each longer n-gram by `smoothing` counts that follow the next
+    shorter.
+
+    The vocabulary is every word that the corpus has twice or more, told apart by 64-bit hashes.
+    A word seen once has no count outside its own document, so those are one unknown word in both
+    models. Only a caller who gives a `vocabulary_size` gets the commonest words alone.
 
     A null or empty text is scored on its end alone. A repeated row is a document of its own, and
     a null `doc_id` is never in the target. Without a target all scores are 0. Other columns are
     ignored, and no rows give no rows.
     """
-    with settings(documents.sparkSession, FREE_SHUFFLE_FILES):
-        vocabulary = shared_vocabulary(documents, vocabulary_size - FIRST_WORD)
-    id_type = np.min_scalar_type(len(vocabulary) + FIRST_WORD - 1)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        known = pc.add(pc.index_in(words.distinct, vocabulary), FIRST_WORD).fill_null(UNKNOWN)
-        return to_binary(known.to_numpy().astype(id_type)[words.index], offsets(words.counts))
-
-    encoded = documents.select(
-        F.col("doc_id").cast("long"), over_texts(lambda: encode, "binary").alias("ids")
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     wanted = target.select("doc_id").distinct().withColumn("wanted", F.lit(1))
     with settings(documents.sparkSession, FREE_SHUFFLE_FILES):
+        uses, words = _word_histogram(texts)
+        too_rare = _too_rare(uses, words, vocabulary_size)
+        keys = int(uses @ words) // USES_PER_WORD
+        vocabulary = _Vocabulary(int(words[uses > too_rare].sum()), too_rare, shards_for(keys))
+        encoded = count_across_corpus(texts, vocabulary, keys, to_planes, from_planes)
         rows = materialise(lookup(encoded, wanted, ["doc_id"]).fillna({"wanted": 0}))
-    tokens = (F.octet_length("ids") / id_type.itemsize).cast("long") + 1
-    totals = rows.agg(F.sum(tokens * F.col("wanted")), F.sum(tokens)).first()
-    models = _Models(order, smoothing, len(vocabulary) + 2, id_type, *(n or 0 for n in totals))
-    return count_across_corpus(rows, models, models.corpus_tokens * order // 2)
+    tokens = F.col("tokens")
+    totals = rows.agg(F.max("last_id"), F.sum(tokens * F.col("wanted")), F.sum(tokens)).first()
+    models = _Models(
+        order, smoothing, vocabulary.size + 2, vocabulary.id_type, *(n or 0 for n in totals)
+    )
+    keys = models.corpus_tokens * order // 2
+    rows = rows.select("doc_id", "ids", "wanted")
+    return count_across_corpus(rows, models, keys, to_planes, from_planes)
 
 
-def shared_vocabulary(documents: DataFrame, size: int) -> pa.Array:
-    """The commonest words that occur twice or more, at most `size`. Ties stay or go together."""
-    with scratch_scope(documents.sparkSession):
-        counted = documents.select(text_or_empty()).mapInArrow(_count_words, "word string, n long")
-        words = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-        histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
-        too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > size]
-        common = words.where(F.col("n") > int(too_rare.max(initial=0)))
-        return common.toArrow()["word"].combine_chunks().sort()
+def _word_histogram(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each number of uses that some word has, from the largest down, and how many words have it."""
+    counted = texts.select("text").mapInArrow(_count_words, "word string, n long")
+    words = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    histogram = materialise(words.groupBy("n").count()).toArrow().sort_by([("n", "descending")])
+    return histogram["n"].to_numpy(), histogram["count"].to_numpy()
+
+
+def _too_rare(uses: np.ndarray, words: np.ndarray, vocabulary_size: int | None) -> int:
+    """The most uses that leave a word unknown. Ties stay or go together."""
+    if vocabulary_size is None:
+        return 1
+    return int(uses[np.cumsum(words) > vocabulary_size - FIRST_WORD].max(initial=1))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -105,6 +109,57 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([words.distinct, np.bincount(words.index)], ["word", "n"])
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Counts words, and turns texts into the ids of the `size` words that are not too rare.
+
+    Each shard ranks its words from common to rare, and the shards take ids in turns. So ids leave
+    few gaps, and common words get small ones. No id in a row is above its `last_id`.
+    """
+
+    size: int
+    too_rare: int
+    shards: int
+
+    key_type = np.dtype(np.uint64)
+    answer_type = np.dtype(np.uint32)
+    result_schema = "doc_id long, ids binary, tokens long, last_id long"
+
+    @property
+    def id_type(self) -> np.dtype:
+        """Wide enough even if one shard has all words."""
+        return np.min_scalar_type(FIRST_WORD + self.size * self.shards)
+
+    def tally(self, batch: pa.RecordBatch) -> Iterator[Tally]:
+        for part in slices(batch["text"]):
+            words = _words(batch["text"][part])
+            spellings = words.distinct.cast(pa.binary()).to_pylist()
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+            keys, places = np.unique(hashes, return_inverse=True)
+            index = places.astype(np.uint32)[words.index]
+            doc_ids = batch["doc_id"][part].to_pylist()
+            notes = (doc_ids, to_planes(index, offsets([len(index)])), words.counts)
+            yield Tally(keys, np.bincount(index)[:, None], notes)
+
+    def answer(self, totals: np.ndarray) -> np.ndarray:
+        ranks = np.argsort(np.argsort(-totals[:, 0], kind="stable")) + 1
+        return np.where(totals[:, 0] > self.too_rare, ranks, 0).astype(np.uint32)
+
+    def finish(self, notes: tuple, answers: np.ndarray, shards: np.ndarray) -> pa.Table:
+        doc_ids, planes, lengths = notes
+        index, _ = from_planes(planes, np.uint32)
+        ranks = answers.astype(np.int64)
+        ids = np.where(ranks > 0, FIRST_WORD + (ranks - 1) * self.shards + shards, UNKNOWN)
+        return pa.table(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "ids": to_planes(ids.astype(self.id_type)[index], offsets(lengths)),
+                "tokens": lengths + 1,
+                "last_id": np.full(len(lengths), ids.max(initial=UNKNOWN)),
+            }
+        )
+
+
 @dataclass(frozen=True)
 class _Models:
     """Counts n-grams in two columns, the target's and the corpus's, and scores by their totals."""
@@ -113,10 +168,11 @@ class _Models:
     smoothing: float
     outcomes: int
     id_type: np.dtype
+    last_id: int
     target_tokens: int
     corpus_tokens: int
 
-    answer_type = np.dtype((np.float32, 2))
+    answer_type = np.dtype((np.int64, 2))
     result_schema = (
         "doc_id long, tokens long, target_bits double, background_bits double, score double"
     )
@@ -124,23 +180,25 @@ class _Models:
     @property
     def key_type(self) -> np.dtype:
         """Four bytes, if they can number all n-grams."""
-        return np.dtype(np.uint32 if (self.outcomes + 1) ** self.order <= 2**32 else np.uint64)
+        return np.dtype(np.uint32 if (self.last_id + 1) ** self.order <= 2**32 else np.uint64)
 
     def tally(self, batch: pa.RecordBatch) -> Iterator[Tally]:
         for part in slices(batch["ids"], TOKENS_PER_BLOCK * self.id_type.itemsize):
-            ids, bounds = from_binary(batch["ids"][part], self.id_type)
+            ids, bounds = from_planes(batch["ids"][part], self.id_type)
             lengths, wanted = np.diff(bounds), batch["wanted"][part].to_numpy()
             keys, index = self._ngrams(ids, lengths)
             in_target = index[:, np.repeat(wanted > 0, lengths + 2)]
             counts = [np.bincount(used.ravel(), minlength=len(keys)) for used in (in_target, index)]
-            notes = (batch["doc_id"][part].to_pylist(), ids, lengths, wanted)
+            planes = to_planes(ids, offsets([len(ids)]))
+            notes = (batch["doc_id"][part].to_pylist(), planes, lengths, wanted)
             yield Tally(keys, np.stack(counts, axis=1), notes)
 
     def answer(self, totals: np.ndarray) -> np.ndarray:
-        return totals.astype(np.float32)
+        return totals.astype(np.int64)
 
     def finish(self, notes: tuple, answers: np.ndarray, shards: np.ndarray) -> pa.Table:
-        doc_ids, ids, lengths, wanted = notes
+        doc_ids, planes, lengths, wanted = notes
+        ids, _ = from_planes(planes, self.id_type)
         _, index = self._ngrams(ids, lengths)
         row, place, tokens = owners(lengths + 2), ranges(0, lengths + 2), lengths + 1
         own = [_repeats(ngrams * len(lengths) + row) for ngrams in index]
@@ -172,10 +230,13 @@ class _Models:
         """The distinct keys, and for each order the key of the n-gram that ends at each position.
 
         A key is made from the number whose digits are the n-gram's ids. One that would reach back
-        beyond the beginning of its text stands for two beginnings, which no text has.
+        beyond the beginning of its text stands for two beginnings, which no text has. The low bits
+        that a key does not need stay zero, so that they take no room in a shuffle.
         """
-        base, limit = self.outcomes + 1, 1 << 8 * self.key_type.itemsize
-        base = base if base**self.order <= limit else SPREAD
+        base, width = self.last_id + 1, 8 * self.key_type.itemsize
+        needed = min((base**self.order - 1).bit_length(), width)
+        spread = (SPREAD >> 64 - needed | 1) << width - needed
+        base = base if base**self.order <= 1 << width else SPREAD
         bounds = offsets(lengths + 2)
         sequence = np.full(bounds[-1], END, self.key_type)
         sequence[bounds[:-1]] = BEGIN
@@ -184,7 +245,7 @@ class _Models:
         for history in range(1, self.order):
             longer = np.roll(numbers[-1], 1) * base + sequence
             numbers.append(np.where(place >= history, longer, BEGIN * base + BEGIN))
-        keys, index = np.unique(np.concatenate(numbers) * (SPREAD % limit), return_inverse=True)
+        keys, index = np.unique(np.concatenate(numbers) * spread, return_inverse=True)
         return keys, index.reshape(self.order, -1)
 
 
