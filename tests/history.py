@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 MOST_QUERIES = 200
@@ -29,13 +30,23 @@ def recorded(spark: SparkSession) -> Iterator[History]:
         store = spark._jsparkSession.sharedState().statusStore()
         return _items(store.executionsList().takeRight(count))
 
-    before = max((query.executionId() for query in latest(1)), default=-1)
+    def stages(query) -> Iterator:
+        for number in _items(query.stages().toSeq()):
+            try:
+                yield context.statusStore().lastStageAttempt(number)
+            except Py4JJavaError as error:
+                if "No stage with id" not in error.java_exception.toString():
+                    raise
+
+    spark.range(1).collect()
+    (marker,) = latest(1)
     yield history
     for query in latest(MOST_QUERIES):
-        if query.executionId() > before:
+        if query.executionId() > marker.executionId():
             history.plans += query.physicalPlanDescription()
-            stages = map(context.statusStore().lastStageAttempt, _items(query.stages().toSeq()))
-            history.shuffled_rows += [stage.shuffleWriteRecords() for stage in stages]
+            history.shuffled_rows += [stage.shuffleWriteRecords() for stage in stages(query)]
+    # A long session forgets its skipped stages first, which wrote nothing, and then the oldest.
+    assert list(stages(marker)), "the session has forgotten stages that ran inside the block"
 
 
 def _items(sequence) -> list:

@@ -7,6 +7,7 @@ from itertools import product
 from random import Random
 
 from tests.compare import assert_rows
+from tests.history import recorded
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, MONTH, frame, server
 from wattledger.operators import consolidation, graph, repacking
@@ -82,6 +83,14 @@ def test_pools_of_any_size_come_close_to_the_best_of_all_packings(spark):
     assert sum(4 - len(found[pool]) for pool in small) >= 0.9 * best
 
 
+def test_a_finished_pool_is_not_shuffled_while_a_larger_one_plays_on(spark):
+    pools = {"slow": [[(0.1, 0.1)]] * 16, "quick": [[(0.001, 0.001)] * 5000, [(1, 1)]]}
+    with recorded(spark) as history:
+        found = repacked(spark, pools)
+    assert len(found["slow"]) == 1 and list(found["quick"]) == ["quick/0"]
+    assert sum(history.shuffled_rows) < 3 * 5000
+
+
 def test_each_reason_locks_a_host(estate_of):
     sizes = {"fits": 8, "over": 8.1, "vague": -1, "unsized": 1, "working": 1, "supported": 1}
     estate = estate_of(

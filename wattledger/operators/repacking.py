@@ -4,11 +4,15 @@ The hosts of a pool meet in pairs, and the smaller one hands the larger as many
 the giver is now empty or the taker is full, and only the other one plays on. So a pool of any size
 is through after a logarithm of its hosts in steps, and no step looks at more than two hosts at a
 time. Tournaments with new pairings follow for as long as they empty any host of the pool.
+
+VMs whose host or pool is out of play are set aside. A step therefore costs only as much as is still
+being played for, however many steps the largest pool takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,68 +34,105 @@ RESOURCES = {"core_demand": "core_limit", "memory_demand": "memory_limit"}
 @materialised
 def repack(hosts: DataFrame, demands: DataFrame) -> DataFrame:
     """The `target_host` of each day's VMs on these hosts, none of which may be over its limits."""
-    guests = demands.join(hosts, SERVER_DAY, "left_semi")
-    vms = materialise(guests.withColumn("target_host", F.col("servername")))
     hosts = hosts.select(*POOL, F.col("servername").alias("target_host"), *RESOURCES.values())
-    draws, entrants = count(), materialise(_occupied(hosts, vms))
-    while not entrants.isEmpty():
-        vms = _tournament(entrants, hosts, vms, draws)
-        improved = entrants.join(vms, TARGET, "left_anti").select(*POOL).distinct()
-        entrants = materialise(_occupied(lookup(hosts, improved, POOL, "left_semi"), vms))
-    return _undo_needless_moves(hosts, vms)
-
-
-def _occupied(hosts: DataFrame, vms: DataFrame) -> DataFrame:
-    """The hosts that have VMs now, with the sums of their demands."""
-    loads = vms.groupBy(*TARGET).agg(*(F.sum(demand).alias(demand) for demand in RESOURCES))
-    return hosts.join(loads, TARGET)
-
-
-def _tournament(
-    players: DataFrame, hosts: DataFrame, vms: DataFrame, draws: Iterator[int]
-) -> DataFrame:
-    """The VMs after all pools have played until one host is left in each."""
+    vms = demands.withColumn("target_host", F.col("servername"))
+    draws, entrants, settled = count(), hosts, []
     while True:
-        pairs = materialise(_pair_up(players, next(draws)))
-        contested = pairs.where("target_host != taker.target_host").select(*TARGET, "taker")
-        if contested.isEmpty():
-            return vms
-        vms = materialise(_hand_over(vms, contested))
-        still_used = vms.select(*TARGET, F.col("target_host").alias("giver")).distinct()
-        winners = pairs.join(still_used, TARGET, "left").select(
-            "period", F.coalesce("giver", "taker.target_host").alias("target_host")
-        )
-        players = materialise(_occupied(hosts.join(winners, TARGET), vms))
+        standings = materialise(_standings(entrants, vms, opening=not settled))
+        vms = materialise(vms.join(standings.select(*TARGET, "plays_on"), TARGET))
+        vms, resting = _split(vms)
+        settled.append(resting)
+        entrants, _ = _split(standings)
+        if entrants.isEmpty():
+            return _undo_needless_moves(hosts, reduce(DataFrame.unionByName, settled))
+        vms = _tournament(entrants, vms, draws)
+
+
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are marked `plays_on`, and all others."""
+    plays_on = F.col("plays_on").eqNullSafe(True)
+    return rows.where(plays_on).drop("plays_on"), rows.where(~plays_on).drop("plays_on")
+
+
+def _loads(vms: DataFrame) -> DataFrame:
+    """The number of VMs that each host has now, and the sums of their demands."""
+    sums = (F.sum(demand).alias(demand) for demand in RESOURCES)
+    return vms.groupBy(*TARGET).agg(F.count("*").alias("vm_count"), *sums)
+
+
+def _standings(hosts: DataFrame, vms: DataFrame, opening: bool) -> DataFrame:
+    """The hosts that have VMs now, with their loads and whether their pool `plays_on`.
+
+    That takes two such hosts and, except for the `opening` tournament, one that was just emptied.
+    """
+    loaded = materialise(hosts.drop(*RESOURCES).join(_loads(vms), TARGET, "left"))
+    occupied = F.count("vm_count")
+    plays_on = (occupied > 1) & (F.lit(opening) | (occupied < F.count("*")))
+    pools = loaded.groupBy(*POOL).agg(plays_on.alias("plays_on"))
+    return lookup(loaded.dropna(subset="vm_count"), pools, POOL).drop("vm_count")
+
+
+def _tournament(players: DataFrame, vms: DataFrame, draws: Iterator[int]) -> DataFrame:
+    """The players' VMs after all pools have played until one host is left in each."""
+    settled = []
+    for draw in draws:
+        if players.isEmpty():
+            break
+        pools = players.groupBy(*POOL).agg((F.count("*") > 2).alias("plays_on"))
+        pairs = materialise(lookup(_pair_up(players, draw), pools, POOL))
+        vms, resting = _split(materialise(_hand_over(vms, pairs)))
+        settled.append(resting)
+        players = materialise(_winners(pairs.where("plays_on"), vms))
+    return reduce(DataFrame.unionByName, settled, vms)
 
 
 def _pair_up(players: DataFrame, draw: int) -> DataFrame:
-    """Each giver, as `target_host`, with its `taker`. The odd one out is paired with itself."""
+    """Each `giver` with its `taker`. The odd one out is paired with itself."""
     drawn = players.withColumn("lot", F.xxhash64(F.lit(draw), "target_host"))
     queued = with_total_before(drawn, F.lit(1), key=["lot"], by=POOL)
     # Rounding keeps the order of summation from deciding between equal loads.
     loads = (F.round(demand, 9).alias(demand) for demand in reversed(RESOURCES))
     player = F.struct(*reversed(RESOURCES.values()), *loads, "target_host")
     return queued.groupBy(*POOL, F.floor(F.col("total_before") / 2).alias("pair")).agg(
-        F.min(player)["target_host"].alias("target_host"), F.max(player).alias("taker")
+        F.min(player).alias("giver"), F.max(player).alias("taker")
     )
 
 
 def _hand_over(vms: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Move a giver's VMs to its taker, largest first, for as long as they fit."""
-    taker = F.col("taker")
+    """Move a giver's VMs to its taker, largest first, for as long as they fit.
+
+    Every VM gains the `plays_on` of its host's pair, which is null if the host is in none.
+    """
+    taker, host = F.col("taker"), F.col("target_host")
 
     def fit(needs: dict[str, Column]) -> Column:
         return ~F.greatest(*(exceeds(taker[d] + needs[d], taker[RESOURCES[d]]) for d in needs))
 
+    both = F.array_distinct(F.array("giver.target_host", "taker.target_host"))
+    seats = pairs.withColumn("target_host", F.explode(both)).select(
+        *TARGET, "plays_on", F.when(host != taker["target_host"], taker).alias("taker")
+    )
     queue = Window.partitionBy(*TARGET).orderBy(*map(F.desc, reversed(RESOURCES)), "vm_name")
     fits_alone = fit({demand: F.col(demand) for demand in RESOURCES})
     so_far = {demand: F.sum(F.when(fits_alone, F.col(demand))).over(queue) for demand in RESOURCES}
     new_host = F.when(fits_alone & fit(so_far), taker["target_host"])
     return (
-        vms.join(pairs, TARGET, "left")
+        vms.join(seats, TARGET, "left")
         .withColumn("new_host", new_host)
-        .withColumn("target_host", F.coalesce("new_host", "target_host"))
-        .select(*vms.columns)
+        .withColumn("target_host", F.coalesce("new_host", host))
+        .select(*vms.columns, "plays_on")
+    )
+
+
+def _winners(pairs: DataFrame, vms: DataFrame) -> DataFrame:
+    """Of each pair the giver if it still has VMs, and else the taker, with its load."""
+    loads = _loads(vms)
+    winner = F.when(F.col("vm_count").isNotNull(), F.col("giver")).otherwise(F.col("taker"))
+    return (
+        pairs.withColumn("target_host", F.col("giver.target_host"))
+        .join(loads, TARGET, "left")
+        .select(*POOL, *(winner[name].alias(name) for name in ("target_host", *RESOURCES.values())))
+        .join(loads.drop("vm_count"), TARGET)
     )
 
 
@@ -100,7 +141,8 @@ def _undo_needless_moves(hosts: DataFrame, vms: DataFrame) -> DataFrame:
     away = vms.where("target_host != servername").withColumn("target_host", F.col("servername"))
     overfull = F.greatest(*(exceeds(F.col(d), F.col(limit)) for d, limit in RESOURCES.items()))
     welcoming = (
-        _occupied(hosts.join(vms, TARGET, "left_semi"), vms.unionByName(away))
+        hosts.join(vms, TARGET, "left_semi")
+        .join(_loads(vms.unionByName(away)), TARGET)
         .where(~overfull)
         .selectExpr("period", "target_host AS servername", "target_host AS home")
     )
