@@ -132,6 +132,24 @@ def test_only_hosts_without_work_are_switched_off_and_save_their_idle_energy(est
     )
 
 
+def test_savings_do_not_take_a_lone_hosts_vms_through_the_steps_of_other_clusters(spark, estate_of):
+    homes = {f"v{n}": f"h{n}" for n in range(16)} | {f"w{n}": "lone" for n in range(5000)}
+    estate = estate_of(
+        servers=[server(host, cluster=host[0], key=1) for host in set(homes.values())],
+        hardware_specs=[(1, 10_000, 10_000)],
+        vms=[(DAY, host, name, 1) for name, host in homes.items()],
+        vm_specs=[(name, 1) for name in homes],
+        utilisation=[(MONTH, "v0", 50)],
+    )
+    with recorded(spark) as history:
+        savings = consolidation.consolidation_savings(consolidation_plan(estate))
+        assert_rows(
+            savings.select("clustername", "hosts_before", "hosts_after", "vm_count", "moved_vms"),
+            [("h", 16, 1, 16, 15), ("l", 1, 1, 5000, 0)],
+        )
+    assert sum(history.shuffled_rows) < 5 * len(homes)
+
+
 def test_a_plan_over_odd_rows_is_whole_and_feasible(estate_of):
     random, tables = Random(2), rough_tables(9)
     for host in (f"extra{number}" for number in range(30)):
