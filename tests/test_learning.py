@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same
+from tests.history import recorded
 from tests.rough_estate import rough_tables
 from tests.samples import DAY, at, days_on, frame, reading, server
 from wattledger import Estate
@@ -180,6 +181,22 @@ def test_each_vm_of_a_crowded_host_gets_its_own_slope(spark, monkeypatch):
     assert learned == pytest.approx(truth, abs=1)
 
 
+def test_disaggregation_shuffles_days_and_counts_only_hours_with_power_and_load(spark):
+    random, names = Random(8), [f"v{number}" for number in range(40)]
+    sampled = [hour for hour in range(72) if hour % 24 != 5]
+    samples = [(at(60 * hour), "h", vm, random.uniform(0, 100)) for vm in names for hour in sampled]
+    tables = {
+        "readings": [reading(60 * hour, "h", 200) for hour in range(72) if hour % 24 != 9],
+        "vms": [(days_on(day), "h", name, 2) for day in range(3) for name in names],
+        "cpu_samples": [],
+        "guest_samples": samples,
+    }
+    with recorded(spark) as history:
+        parts = disaggregation.disaggregate_power(*(frame(spark, *t) for t in tables.items()))
+    assert_rows(parts.select("sampled_hours", "host_watts", "base_watts"), [(22, 200, 5)] * 120)
+    assert max(history.shuffled_rows) < len(samples) / 10
+
+
 def test_condensing_regressors_in_parts_changes_no_weight():
     random = np.random.default_rng(7)
     series, hours = random.normal(size=(2000, solvers.HOURS_IN_MONTH)), np.arange(5, 200)

@@ -1,30 +1,35 @@
-"""A measured host's power divided among its VMs by what each is seen to cause."""
+"""A measured host's power divided among its VMs by what each is seen to cause.
+
+Hourly figures travel as one array per machine and day, with null for an hour that has none. So keys
+are shuffled and stored once a day rather than once an hour.
+"""
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import or_zero, sum_where
+from wattledger.functions.arithmetic import array_sum, or_zero, sum_where
 from wattledger.functions.power import daily_mwh
 from wattledger.functions.solvers import HOURS_IN_MONTH, condense, dual_weights
-from wattledger.functions.times import HOUR, month_start, slot_number, utc_day
+from wattledger.functions.times import DAY, HOUR, month_start, slot_number, utc_day
 from wattledger.operators.allocation import vm_placements
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup, unmatched
 from wattledger.operators.telemetry import powered_readings
 from wattledger.operators.utilisation import valid_samples
-from wattledger.session import materialise, materialise_all, materialised
+from wattledger.session import materialise, materialised
 
 HOST_MONTH = ["month_start", "servername"]
-HOST_HOUR = [*SERVER_DAY, "hour"]
 TENANT = [*HOST_MONTH, "vm_name"]
 PLACEMENT = [*SERVER_DAY, "vm_name"]
 
+HOURS_IN_DAY = DAY // HOUR
+
 # A host's VMs are condensed in parts of about this many. It has no bearing on the result.
 VMS_PER_PART = 2000
 
@@ -47,25 +52,29 @@ def disaggregate_power(
     """
     # A VM without a usable core count is taken to have one core.
     cores = F.greatest("cpu_cores", F.lit(1.0))
-    power, placed = materialise_all(
-        _hourly_power(readings), vm_placements(vms).withColumn("cpu_cores", cores)
-    )
-    host_days = power.groupBy(*SERVER_DAY).agg(
-        F.avg("watts").alias("host_watts"),
-        F.min("watts").alias("quietest_watts"),
-        F.count("*").alias("measured_hours"),
-    )
-    loads = materialise(
-        _hourly_loads(placed, cpu_samples, guest_samples)
-        .join(power, HOST_HOUR)
-        .withColumn("busy_cores", cores * F.col("cpu_util") / 100)
-        .withColumn("month_start", month_start("period"))
+    power = materialise(_hourly_power(readings))
+    measured_vms = vms.join(power, SERVER_DAY, "left_semi")
+    placed = materialise(vm_placements(measured_vms).withColumn("cpu_cores", cores))
+    watts, busy_cores = F.array_compact("watts"), F.array_compact("busy_cores")
+    host_days = power.select(
+        *SERVER_DAY,
+        (array_sum(watts) / F.size(watts)).alias("host_watts"),
+        F.array_min(watts).alias("quietest_watts"),
+        F.size(watts).alias("measured_hours"),
     )
-    learned = (
-        loads.groupBy(*PLACEMENT, "month_start")
-        .agg(F.count("*").alias("sampled_hours"), F.sum("busy_cores").alias("busy_core_hours"))
-        .join(_fit_slopes(loads), TENANT)
+
+    def busy_if_measured(cpu_util: Column, measured: Column) -> Column:
+        return F.when(measured.isNotNull(), cores * cpu_util / 100)
+
+    loads = (
+        lookup(_hourly_loads(placed, cpu_samples, guest_samples), power, SERVER_DAY, "inner")
+        .withColumn("busy_cores", F.zip_with("cpu_util", "watts", busy_if_measured))
+        .withColumn("sampled_hours", F.size(busy_cores).cast("long"))
+        .withColumn("busy_core_hours", array_sum(busy_cores))
+        .where(F.col("sampled_hours") > 0)
     )
+    swings = materialise(_swings(loads))
+    learned = swings.drop("swing", "length").join(_fit_slopes(swings, power), TENANT)
     hours = F.when(_is_listed(), F.col("sampled_hours")).otherwise(F.col("measured_hours"))
     modelled = F.col("watts_per_busy_core") * F.col("busy_core_hours") / hours
     guests = lookup(placed.join(learned, PLACEMENT, "full"), host_days, SERVER_DAY, "inner")
@@ -78,79 +87,116 @@ def _is_listed() -> Column:
     return F.col("cpu_cores").isNotNull()
 
 
-def _hour_of_month() -> Column:
-    first_hour = F.unix_date(month_start(utc_day("ts"))) * 24
-    return (slot_number("ts", HOUR) - first_hour).alias("hour")
+def _day_of(figure: Callable[[int], Column]) -> Column:
+    """An array with a `figure` for each hour of the day."""
+    return F.array(*map(figure, range(HOURS_IN_DAY)))
 
 
-def _hourly_power(readings: DataFrame) -> DataFrame:
-    watts = F.col("averageconsumedwatts")
-    return (
-        powered_readings(readings)
-        .where(watts <= F.coalesce("maxconsumedwatts", watts))
-        .groupBy(utc_day("ts").alias("period"), "servername", _hour_of_month())
-        .agg(F.avg(watts).alias("watts"))
-    )
+def _hourly_means(name: str) -> Column:
+    """The aggregate that makes a day's array from rows with an `hour_of_day`."""
+    hour = F.col("hour_of_day")
+    return _day_of(lambda number: F.avg(F.when(hour == number, F.col(name)))).alias(name)
 
 
-def _hourly_loads(placed: DataFrame, cpu_samples: DataFrame, guest_samples: DataFrame) -> DataFrame:
-    """The `cpu_util` of each VM on each host in each sampled hour, and its listed cores."""
+def _by_day(points: DataFrame, name: str, *keys: Column | str) -> DataFrame:
+    """Per day and `keys`, the hourly means of the column `name`."""
+    timed = points.withColumn("hour_of_day", F.pmod(slot_number("ts", HOUR), F.lit(HOURS_IN_DAY)))
+    return timed.groupBy(utc_day("ts").alias("period"), *keys).agg(_hourly_means(name))
 
-    def hourly(samples: DataFrame, *names: Column | str) -> DataFrame:
-        keys = [utc_day("ts").alias("period"), _hour_of_month(), *names]
-        return valid_samples(samples).groupBy(*keys).agg(F.avg("cpu_util").alias("cpu_util"))
 
-    by_hypervisor = hourly(guest_samples.dropna(subset="vm_name"), "servername", "vm_name")
-    by_agents = hourly(cpu_samples, F.col("servername").alias("vm_name"))
+def _hourly_power(readings: DataFrame) -> DataFrame:
+    watts = F.col("watts")
+    powered = powered_readings(readings).withColumnRenamed("averageconsumedwatts", "watts")
+    possible = powered.where(watts <= F.coalesce("maxconsumedwatts", watts))
+    return _by_day(possible, "watts", "servername")
+
+
+def _hourly_loads(placed: DataFrame, cpu_samples: DataFrame, guest_samples: DataFrame) -> DataFrame:
+    """The hourly `cpu_util` of each VM on each host on each sampled day, and its listed cores."""
+    guests = valid_samples(guest_samples.dropna(subset="vm_name"))
+    agents = valid_samples(cpu_samples)
+    by_hypervisor = _by_day(guests, "cpu_util", "servername", "vm_name")
+    by_agents = _by_day(agents, "cpu_util", F.col("servername").alias("vm_name"))
     elsewhere = unmatched(placed, by_hypervisor, SERVER_DAY).join(by_agents, ["period", "vm_name"])
     return by_hypervisor.join(placed, PLACEMENT, "left").unionByName(elsewhere)
 
 
-def _fit_slopes(loads: DataFrame) -> DataFrame:
-    """Each VM's `watts_per_busy_core`: its host's common slope, plus what sets the VM apart."""
+def _swings(loads: DataFrame) -> DataFrame:
+    """The hourly `swing` of each placement's busy cores, and the `length` of a month of them."""
+    mean = F.col("busy_core_hours") / F.col("sampled_hours")
 
-    def swing(name: str, *keys: str) -> Column:
-        return F.round(F.col(name) - F.avg(name).over(Window.partitionBy(*keys)), 9)
+    def swing(busy: Column) -> Column:
+        return F.when(_is_listed(), F.round(busy - mean, 9)).otherwise(busy)
 
-    own = F.coalesce(F.when(_is_listed(), swing("busy_cores", *TENANT, "period")), "busy_cores")
-    swings = materialise(
-        loads.repartition(*TENANT)
-        .withColumn("swing", own)
-        .withColumn("length", F.sqrt(F.sum(F.pow("swing", 2)).over(Window.partitionBy(*TENANT))))
+    squares = array_sum(F.transform("swing", lambda value: or_zero(F.pow(value, 2))))
+    return (
+        loads.withColumn("month_start", month_start("period"))
+        .withColumn("swing", F.transform("busy_cores", swing))
+        .withColumn("squares", squares)
+        .withColumn("length", F.sqrt(F.sum("squares").over(Window.partitionBy(*TENANT))))
+        .select(*TENANT, "period", "sampled_hours", "busy_core_hours", "swing", "length")
     )
-    # This window holds one row per hour of a month.
-    common = F.regr_slope("watts", "total_swing").over(Window.partitionBy(*HOST_MONTH))
-    host_hours = (
-        swings.groupBy(*HOST_MONTH, "period", "hour", "watts")
-        .agg(F.sum("swing").alias("total"))
-        .withColumn("total_swing", swing("total", *SERVER_DAY))
-        .withColumn("common", F.greatest(common, F.lit(0.0)))
+
+
+def _fit_slopes(swings: DataFrame, power: DataFrame) -> DataFrame:
+    """Each VM's `watts_per_busy_core`: its host's common slope, plus what sets the VM apart."""
+    day = F.date_add("month_start", F.floor(F.col("hour") / HOURS_IN_DAY).cast("int"))
+    weights = (
+        _hour_weights(_condensed_series(swings), _host_hours(swings, power))
+        .withColumn("hour_of_day", F.col("hour") % HOURS_IN_DAY)
+        .groupBy(day.alias("period"), "servername")
+        .agg(F.max("common").alias("common"), _hourly_means("weight"))
     )
-    apart = F.sum(F.try_divide(F.col("swing") * F.col("weight"), F.pow("length", 2)))
+    weighted = F.zip_with("swing", "weight", lambda swing, weight: or_zero(swing * weight))
+    apart = F.sum(F.try_divide(array_sum(weighted), F.pow("length", 2)))
     slope = F.greatest(F.max("common") + or_zero(apart), F.lit(0.0))
     return (
-        swings.join(_hour_weights(_condensed_series(swings), host_hours), [*HOST_MONTH, "hour"])
+        lookup(swings, weights, SERVER_DAY, "inner")
         .groupBy(*TENANT)
         .agg(slope.alias("watts_per_busy_core"))
     )
 
 
+def _host_hours(swings: DataFrame, power: DataFrame) -> DataFrame:
+    """Each sampled `hour` of a host's month: its `watts`, `total` swing and `common` slope."""
+    totals = _day_of(lambda hour: F.sum(F.col("swing")[hour]))
+    hour = F.col("hour_of_day")
+    # These windows hold one row per hour of a month at most.
+    mean = F.avg("total").over(Window.partitionBy(*HOST_MONTH, "period"))
+    common = F.regr_slope("watts", "total_swing").over(Window.partitionBy(*HOST_MONTH))
+    return (
+        swings.groupBy(*SERVER_DAY)
+        .agg(totals.alias("totals"))
+        .join(power, SERVER_DAY)
+        .withColumn("month_start", month_start("period"))
+        .repartition(*HOST_MONTH)
+        .select("*", F.posexplode("totals").alias("hour_of_day", "total"))
+        .where(F.col("total").isNotNull())
+        .withColumn("watts", F.col("watts")[hour])
+        .withColumn("hour", ((F.dayofmonth("period") - 1) * HOURS_IN_DAY + hour).cast("long"))
+        .withColumn("total_swing", F.round(F.col("total") - mean, 9))
+        .withColumn("common", F.greatest(common, F.lit(0.0)))
+    )
+
+
 def _condensed_series(swings: DataFrame) -> DataFrame:
     """For each part of a host's VMs, a few hourly `series` that stand for all their swings."""
 
     def condense_part(key: tuple, rows: pa.Table) -> pa.Table:
         names, vm = np.unique(rows["vm_name"].to_numpy(), return_inverse=True)
-        series = np.zeros((len(names), HOURS_IN_MONTH))
-        series[vm, rows["hour"].to_numpy()] = rows["value"].to_numpy()
-        kept = list(condense(series))
+        values = rows["values"].combine_chunks().flatten().to_numpy()
+        series = np.zeros((len(names), HOURS_IN_MONTH // HOURS_IN_DAY, HOURS_IN_DAY))
+        series[vm, rows["day"].to_numpy() - 1] = values.reshape(-1, HOURS_IN_DAY)
+        kept = list(condense(series.reshape(-1, HOURS_IN_MONTH)))
         host = [pa.repeat(value, len(kept)) for value in key[: len(HOST_MONTH)]]
         return pa.table([*host, kept], [*HOST_MONTH, "series"])
 
     parts = F.ceil(F.count_distinct("vm_name") / VMS_PER_PART).alias("parts")
     part = F.pmod(F.xxhash64("vm_name"), F.col("parts")).alias("part")
+    values = F.transform("swing", lambda swing: or_zero(F.try_divide(swing, "length")))
     return (
         lookup(swings, swings.groupBy(*HOST_MONTH).agg(parts), HOST_MONTH)
-        .select(*TENANT, part, "hour", or_zero(F.try_divide("swing", "length")).alias("value"))
+        .select(*TENANT, part, F.dayofmonth("period").alias("day"), values.alias("values"))
         .groupBy(*HOST_MONTH, "part")
         .applyInArrow(condense_part, "month_start date, servername string, series array<double>")
     )
