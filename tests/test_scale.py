@@ -15,7 +15,8 @@ from tests.rough_estate import rough_tables
 from tests.samples import DAY, MONTH, build_estate, frame, server
 from wattledger import Days, Estate
 from wattledger.functions.times import utc_day
-from wattledger.operators import allocation, overheads, quality, relational, telemetry
+from wattledger.jobs.calculation import recalibrate_emissions
+from wattledger.operators import allocation, overheads, quality, relational, telemetry, temporal
 from wattledger.operators.utilisation import attach_utilisation
 from wattledger.plans import attribution, calculation, collection, learning
 from wattledger.session import apply_defaults
@@ -141,6 +142,52 @@ def test_copies_on_the_right_of_a_join_multiply_without_being_shuffled(cluster,
     assert max(history.shuffled_rows) < 100
 
 
+@pytest.mark.parametrize("repeats", [0, 50_000])
+def test_the_as_of_join_shuffles_each_load_once_and_condenses_a_crowded_instant(cluster, repeats):
+    def points(count: int, name: str, *columns: str) -> DataFrame:
+        return cluster.range(count).selectExpr(f"string({name}) AS servername", *columns)
+
+    sampled = "timestamp_seconds(60) AS sample_ts"
+    power = points(2000, "id", "timestamp_seconds(60) AS ts", "100d AS watts")
+    load = points(4000, "id % 2000", sampled, "double(id DIV 2000) AS cpu_util")
+    load = load.union(points(repeats, "0", sampled, "double(id % 50) AS cpu_util"))
+    with recorded(cluster) as history:
+        pairs = temporal.pairs_as_of(power, load).toArrow()
+    assert sorted(pairs["cpu_util"].to_pylist()) == [1] * 1999 + [49 if repeats else 1]
+    assert sum(history.shuffled_rows) < 7000
+
+
+@pytest.fixture
+def stored_curve(cluster, tmp_path) -> str:
+    steps = [("compute", bound, bound / 200) for bound in range(5, 100, 10)]
+    path = str(tmp_path / "curve")
+    frame(cluster, "type string, upper_bound int, learned_pf double", steps).write.parquet(path)
+    return path
+
+
+def test_recalibration_takes_a_vm_through_the_joins_once(cluster, stored_curve, tmp_path, output):
+    vms = [(DAY, f"h{number % 10}", f"v{number}", 2) for number in range(2000)]
+    servers = [server(f"h{number}", cluster="c") for number in range(10)]
+    estate = build_estate(cluster, tmp_path / "estate", servers=servers, vms=vms)
+    with recorded(cluster) as history:
+        compared = recalibrate_emissions(estate, output, stored_curve)
+    assert compared.count() == len(vms)
+    assert sum(history.shuffled_rows) < 7 * len(vms)
+
+
+def test_one_pass_gives_the_figures_of_both_curves(cluster, estate, stored_curve, output):
+    curve = cluster.read.parquet(stored_curve)
+    compared = recalibrate_emissions(estate, output, stored_curve)
+    assert not compared.where("energy_mwh != standard_energy_mwh").isEmpty()
+
+    key = ["period", "datacenter", "servername", "vm_name"]
+    names = ["energy_mwh", "total_mwh", "location_tco2e", "market_tco2e"]
+    for prefix, used in (("", curve), ("standard_", None)):
+        sums = (F.sum(name).alias(prefix + name) for name in names)
+        apart = calculation.workload_emissions(estate, used).groupBy(*key).agg(*sums)
+        assert_same(compared.select(*apart.columns), apart)
+
+
 def test_the_quality_checks_shuffle_the_readings_once_and_spread_a_hot_key(skewed):
     measures = (F.lit(1.0).alias(name) for name in MEASURES)
     readings = skewed.select(

@@ -78,12 +78,9 @@ def recalibrate_emissions(
     """
     spark, estate = estate.spark, _with_imports(estate, output, days)
     with scratch_scope(spark):
-        recalibrated, standard = side_by_side(
-            spark,
-            lambda: calculation.workload_emissions(estate, _read_curve(spark, power_curve)),
-            lambda: calculation.workload_emissions(estate),
-        )
-        compared = reports.compare_workloads(recalibrated, standard)
+        curve = _read_curve(spark, power_curve)
+        emissions = calculation.workload_emissions(estate, curve, keep_standard=True)
+        compared = reports.compare_workloads(emissions)
         return replace_days(compared, f"{output}/recalibrated_emissions", days)
 
 

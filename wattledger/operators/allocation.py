@@ -6,7 +6,7 @@ calculation, which can lose or repeat energy; `allocate_pool_energy` always cons
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero
@@ -14,6 +14,7 @@ from wattledger.operators.energy import SERVER_DETAILS
 from wattledger.operators.keys import CLUSTER_DAY, SERVER_DAY
 from wattledger.operators.relational import join_repeated, unmatched
 from wattledger.operators.utilisation import attach_utilisation, recalibrate, with_power_factor
+from wattledger.operators.variants import variants
 
 SPLIT_FIGURES = (
     "host_mwh",
@@ -31,29 +32,39 @@ def attach_cluster(vms: DataFrame, servers: DataFrame) -> DataFrame:
     return join_repeated(vms, servers.select(*SERVER_DAY, "clustername", "type"), SERVER_DAY)
 
 
-def vm_weights(vms: DataFrame, utilisation: DataFrame, curve: DataFrame | None = None) -> DataFrame:
+def vm_weights(
+    vms: DataFrame,
+    utilisation: DataFrame,
+    curve: DataFrame | None = None,
+    keep_standard: bool = False,
+) -> DataFrame:
     """Add each VM's `cpu_util`, its `pf` and its `weight`, which is cores times power factor.
 
-    With a stored `curve`, the VMs need the `type` of their host.
+    With a stored `curve`, the VMs need the `type` of their host; `keep_standard` adds the
+    `standard_weight` without it.
     """
-    scored = recalibrate(with_power_factor(attach_utilisation(vms, utilisation, "vm_name")), curve)
-    return scored.withColumn("weight", F.col("cpu_cores") * F.col("pf"))
+    loaded = attach_utilisation(vms, utilisation, "vm_name")
+    scored = recalibrate(with_power_factor(loaded), curve, keep_standard)
+    return scored.withColumns(
+        {f"{v}weight": F.col("cpu_cores") * F.col(f"{v}pf") for v in variants(scored, "pf")}
+    )
 
 
 def cluster_energy(server_energy: DataFrame) -> DataFrame:
     """The number and summed energy of each cluster's host rows per day."""
+    held = variants(server_energy, "energy_mwh")
+    sums = (F.sum(f"{v}energy_mwh").alias(f"{v}cluster_mwh") for v in held)
     return (
         server_energy.where(F.col("clustername").isNotNull())
         .groupBy(*CLUSTER_DAY)
-        .agg(F.count("*").alias("host_rows"), F.sum("energy_mwh").alias("cluster_mwh"))
+        .agg(F.count("*").alias("host_rows"), *sums)
     )
 
 
 def cluster_weight(weights: DataFrame) -> DataFrame:
     """The number and summed weight of each cluster's VM rows per day."""
-    return weights.groupBy(*CLUSTER_DAY).agg(
-        F.count("*").alias("vm_rows"), F.sum("weight").alias("cluster_weight")
-    )
+    sums = (F.sum(f"{v}weight").alias(f"{v}cluster_weight") for v in variants(weights, "weight"))
+    return weights.groupBy(*CLUSTER_DAY).agg(F.count("*").alias("vm_rows"), *sums)
 
 
 def cluster_totals(server_energy: DataFrame, weights: DataFrame) -> DataFrame:
@@ -85,15 +96,21 @@ def trace_cluster_energy(server_energy: DataFrame, weights: DataFrame) -> DataFr
 
     A host without VMs takes no part in the split, so it shows only its `host_mwh`.
     """
-    own_energy = server_energy.withColumnRenamed("energy_mwh", "host_mwh")
+
+    def energy(variant: str) -> Column:
+        claim = F.col(f"{variant}cluster_mwh") * F.col(f"{variant}weight")
+        share = F.try_divide(claim, f"{variant}cluster_weight")
+        whole = F.when(F.col("clustername").isNull(), F.col(f"{variant}host_mwh"))
+        return whole.otherwise(share).alias(f"{variant}energy_mwh")
+
+    held = variants(server_energy, "energy_mwh")
+    own_energy = server_energy.withColumnsRenamed({f"{v}energy_mwh": f"{v}host_mwh" for v in held})
     hosts = with_cluster_figures(own_energy, cluster_totals(server_energy, weights))
     # Unlike one left join, an inner join and an anti join can be split at a host with many VMs.
     guests = weights.drop("clustername").join(hosts, SERVER_DAY)
     bare = unmatched(own_energy, weights, SERVER_DAY)
-    share = F.try_divide(F.col("cluster_mwh") * F.col("weight"), "cluster_weight")
-    energy = F.when(F.col("clustername").isNull(), F.col("host_mwh")).otherwise(share)
     return guests.unionByName(bare, allowMissingColumns=True).select(
-        "period", *SERVER_DETAILS, "vm_name", *SPLIT_FIGURES, energy.alias("energy_mwh")
+        "period", *SERVER_DETAILS, "vm_name", *SPLIT_FIGURES, *map(energy, held)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.arithmetic import or_zero, sum_where
 from wattledger.functions.times import month_start
 from wattledger.operators.relational import lookup
+from wattledger.operators.variants import variants
 
 # The sources of a site's own factors, from the most to the least preferred.
 LOCATION_SOURCES = ("regional",)
@@ -27,8 +28,9 @@ def with_emissions(rows: DataFrame) -> DataFrame:
     """Turn the factors `loc_m` and `mar_m` into the emissions of the row's `total_mwh`."""
     return rows.withColumns(
         {
-            "location_tco2e": F.col("loc_m") * F.col("total_mwh"),
-            "market_tco2e": F.col("mar_m") * F.col("total_mwh"),
+            variant + name: F.col(factor) * F.col(f"{variant}total_mwh")
+            for variant in variants(rows, "total_mwh")
+            for name, factor in (("location_tco2e", "loc_m"), ("market_tco2e", "mar_m"))
         }
     ).drop("loc_m", "mar_m")
 

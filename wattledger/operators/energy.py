@@ -10,6 +10,7 @@ from wattledger.functions.power import daily_mwh
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup
 from wattledger.operators.utilisation import attach_utilisation, recalibrate, with_power_factor
+from wattledger.operators.variants import variants
 
 # The two origins of an energy figure.
 ACTUAL = "actual"
@@ -48,27 +49,36 @@ def rated_energy(servers: DataFrame, daily: DataFrame, utilisation: DataFrame) -
 
 
 def server_energy(
-    servers: DataFrame, daily: DataFrame, utilisation: DataFrame, curve: DataFrame | None = None
+    servers: DataFrame,
+    daily: DataFrame,
+    utilisation: DataFrame,
+    curve: DataFrame | None = None,
+    keep_standard: bool = False,
 ) -> DataFrame:
     """The energy of each named inventory row, as the daily calculation has it.
 
     A measured server's mean power is taken to last 24 hours, however few its readings. Any other
     server is rated: nameplate power times the power factor of that month's utilisation. These are
     the rows of `actual_energy` and of `rated_energy`, from one pass over the inventory. A stored
-    `curve` takes the place of the standard steps that it has values for.
+    `curve` takes the place of the standard steps that it has values for; `keep_standard` adds the
+    `standard_energy_mwh` without it.
     """
+
+    def energy(variant: str) -> Column:
+        rated_watts = F.col(f"{variant}pf") * F.col("watts")
+        return daily_mwh(F.coalesce("avg_watts", rated_watts)).alias(f"{variant}energy_mwh")
+
     measured = F.col("avg_watts").isNotNull()
     rows = lookup(_named(servers), _measurements(daily), SERVER_DAY)
     rows = attach_utilisation(rows, utilisation, "servername", only_if=~measured)
-    rows = recalibrate(with_power_factor(rows), curve)
-    rated_watts = F.col("pf") * F.col("watts")
+    rows = recalibrate(with_power_factor(rows), curve, keep_standard)
     return rows.select(
         "period",
         F.when(measured, ACTUAL).otherwise(RATED).alias("origin"),
         *SERVER_DETAILS,
         F.coalesce("avg_watts", "watts").alias("avg_watts"),
         F.when(measured, F.col("measured_minutes")).otherwise(0.0).alias("measured_minutes"),
-        daily_mwh(F.coalesce("avg_watts", rated_watts)).alias("energy_mwh"),
+        *map(energy, variants(rows, "pf")),
     )
 
 

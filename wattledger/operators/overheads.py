@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import or_zero, without_noise
 from wattledger.operators.keys import SITE_DAY, SITE_TYPE_DAY
 from wattledger.operators.relational import join_repeated, lookup_with_nulls
+from wattledger.operators.variants import variants
 
 
 def rated_power_split(servers: DataFrame) -> DataFrame:
@@ -17,8 +18,9 @@ def rated_power_split(servers: DataFrame) -> DataFrame:
 
 def bottom_up_by_type(server_energy: DataFrame) -> DataFrame:
     """Host energy, before any split over VMs, per day, site, equipment type and country."""
+    held = variants(server_energy, "energy_mwh")
     return server_energy.groupBy(*SITE_TYPE_DAY, "locationname").agg(
-        F.sum("energy_mwh").alias("group_mwh")
+        *(F.sum(f"{v}energy_mwh").alias(f"{v}group_mwh") for v in held)
     )
 
 
@@ -29,31 +31,43 @@ def overhead_pools(meters: DataFrame, server_energy: DataFrame, split: DataFrame
     so, because clamping it would break the reconciliation with the meter.
     """
     groups = bottom_up_by_type(server_energy).join(split, SITE_TYPE_DAY, "left")
-    share = F.col("type_share")
+    share, held = F.col("type_share"), variants(groups, "group_mwh")
+
+    def it_pool(variant: str) -> Column:
+        rest = F.col("it_energy") * share - F.col(f"{variant}group_mwh")
+        return without_noise(rest).alias(f"{variant}it_pool_mwh")
+
     return meters.join(groups, SITE_DAY, "left").select(
         *SITE_DAY,
         "locationname",
         "type",
         "it_energy",
         (F.col("building_energy") * share).alias("building_pool_mwh"),
-        "group_mwh",
+        *(f"{variant}group_mwh" for variant in held),
         "type_share",
-        without_noise(F.col("it_energy") * share - F.col("group_mwh")).alias("it_pool_mwh"),
+        *map(it_pool, held),
     )
 
 
 def allocate_overheads(workloads: DataFrame, pools: DataFrame) -> DataFrame:
     """Add each workload's share of both pools, its `total_mwh` and the pool's `country`."""
-    energy, share = F.col("energy_mwh"), F.try_divide("energy_mwh", "group_mwh")
-    it_overhead = share * F.col("it_pool_mwh")
-    building_overhead = share * F.col("building_pool_mwh")
+
+    def figures(variant: str) -> list[Column]:
+        energy = F.col(f"{variant}energy_mwh")
+        share = F.try_divide(energy, f"{variant}group_mwh")
+        it_overhead = share * F.col(f"{variant}it_pool_mwh")
+        building_overhead = share * F.col("building_pool_mwh")
+        return [
+            share.alias(f"{variant}workload_share"),
+            it_overhead.alias(f"{variant}it_overhead_mwh"),
+            building_overhead.alias(f"{variant}building_overhead_mwh"),
+            (energy + it_overhead + building_overhead).alias(f"{variant}total_mwh"),
+        ]
+
     located_pools = pools.withColumnRenamed("locationname", "country")
     return join_repeated(workloads, located_pools, SITE_TYPE_DAY).select(
         *workloads.columns,
-        share.alias("workload_share"),
-        it_overhead.alias("it_overhead_mwh"),
-        building_overhead.alias("building_overhead_mwh"),
-        (energy + it_overhead + building_overhead).alias("total_mwh"),
+        *(figure for variant in variants(workloads, "energy_mwh") for figure in figures(variant)),
         "country",
     )
 

@@ -13,6 +13,7 @@ from wattledger.functions.times import month_start, utc_day, week_start
 from wattledger.operators.energy import is_actual
 from wattledger.operators.relational import lookup, top_per_key
 from wattledger.operators.utilisation import valid_samples
+from wattledger.operators.variants import STANDARD
 
 FOOTPRINT = ("total_mwh", "location_tco2e", "market_tco2e")
 
@@ -71,13 +72,11 @@ def service_footprint_report(emissions: DataFrame, memberships: DataFrame) -> Da
     )
 
 
-def compare_workloads(recalibrated: DataFrame, standard: DataFrame) -> DataFrame:
-    """Each workload's daily figures by one calculation, and its `standard_` ones by another."""
+def compare_workloads(emissions: DataFrame) -> DataFrame:
+    """Each workload's daily figures, and the `standard_` ones that were calculated beside them."""
     key, measures = ["period", "datacenter", "servername", "vm_name"], ["energy_mwh", *FOOTPRINT]
-    renamed = {name: f"standard_{name}" for name in measures}
-    both = recalibrated.unionByName(standard.withColumnsRenamed(renamed), allowMissingColumns=True)
-    sums = (without_noise(F.sum(name)).alias(name) for name in [*measures, *renamed.values()])
-    return both.groupBy(*key).agg(*sums)
+    names = [*measures, *(STANDARD + name for name in measures)]
+    return emissions.groupBy(*key).agg(*(without_noise(F.sum(name)).alias(name) for name in names))
 
 
 def energy_rollup(host_energy: DataFrame) -> DataFrame:

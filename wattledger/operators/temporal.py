@@ -51,7 +51,8 @@ def pairs_as_of(power: DataFrame, load: DataFrame, tolerance_seconds: int = HOUR
     load is carried forward. So the readings are shuffled once. A block that holds too many of them
     is cut into shards, each with a copy of the block's loads.
 
-    Of several loads at one instant the greatest counts, so repeats never multiply rows.
+    Of several loads at one instant the greatest counts, so repeats never multiply rows. The order
+    of the timeline sees to that; only in a crowded block are the loads condensed beforehand.
     """
     block_seconds = TOLERANCES_PER_BLOCK * tolerance_seconds
     lane = F.xxhash64("servername", "block")
@@ -60,25 +61,45 @@ def pairs_as_of(power: DataFrame, load: DataFrame, tolerance_seconds: int = HOUR
     # The number of the input task tells even exact copies apart, and is the same on a retry.
     readings = readings.withColumn("shard", F.pmod(F.hash("ts", F.spark_partition_id()), shards))
 
-    expiry = F.timestamp_seconds(F.unix_seconds("sample_ts") + tolerance_seconds)
-    blocks = F.sequence(slot_number("sample_ts", block_seconds), slot_number(expiry, block_seconds))
+    expiry = F.timestamp_seconds(F.unix_seconds("ts") + tolerance_seconds)
+    blocks = F.sequence(slot_number("ts", block_seconds), slot_number(expiry, block_seconds))
+    offered = load.select("servername", F.col("sample_ts").alias("ts"), "cpu_util")
+    offered = offered.withColumn("block", F.explode(blocks))
+    crowded = F.greatest(shards, shard_count(offered, lane)) > 1
     samples = (
-        load.groupBy("servername", "sample_ts")
+        offered.where(crowded)
+        .groupBy("servername", "block", "ts")
         .agg(F.max("cpu_util").alias("cpu_util"))
-        .select("*", F.col("sample_ts").alias("ts"), F.explode(blocks).alias("block"))
+        .unionByName(offered.where(~crowded))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
+    place = ["shard", "block", "servername"]
     # A load has no watts, so it sorts before a reading of the same instant.
     so_far = (
-        Window.partitionBy("lane", "shard", "servername", "block")
-        .orderBy("ts", F.asc_nulls_first("watts"))
+        Window.partitionBy("lane", *place)
+        .orderBy("ts", F.asc_nulls_first("watts"), "cpu_util")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = {name: F.last(name, True).over(so_far) for name in ("sample_ts", "cpu_util")}
     age = F.unix_micros("ts") - F.unix_micros("sample_ts")
+
+    def points(rows: DataFrame, name: str) -> DataFrame:
+        kind = F.lit(name == "cpu_util").alias("is_load")
+        return rows.select(F.col(name).alias("value"), "ts", kind, *place)
+
+    # A point is shuffled with its one value alone. All that follows from it is added afterwards.
+    is_load, value = F.col("is_load"), F.col("value")
+    unpacked = {
+        "lane": lane,
+        "watts": F.when(~is_load, value),
+        "sample_ts": F.when(is_load, F.col("ts")),
+        "cpu_util": F.when(is_load, value),
+    }
     return (
-        readings.unionByName(samples, allowMissingColumns=True)
-        .withColumn("lane", lane)
+        points(readings, "watts")
+        .unionByName(points(samples, "cpu_util"))
+        .repartition(*place)
+        .withColumns(unpacked)
         .withColumns(latest)
         .where(F.col("watts").isNotNull() & (age <= tolerance_seconds * MICROS_PER_SECOND))
         .select(*PAIR_COLUMNS)

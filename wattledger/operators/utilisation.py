@@ -9,6 +9,7 @@ from wattledger.functions.power import POWER_CURVE, Curve, curve_step, is_percen
 from wattledger.functions.times import month_start, utc_day
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import join_repeated, lookup
+from wattledger.operators.variants import STANDARD
 
 
 def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
@@ -16,8 +17,13 @@ def with_power_factor(rows: DataFrame, curve: Curve = POWER_CURVE) -> DataFrame:
     return rows.withColumn("pf", power_factor(F.col("cpu_util"), curve))
 
 
-def recalibrate(rows: DataFrame, curve: DataFrame | None) -> DataFrame:
-    """Replace `pf` where a stored `curve` has a `learned_pf` for the row's `type` and step."""
+def recalibrate(rows: DataFrame, curve: DataFrame | None, keep_standard: bool = False) -> DataFrame:
+    """Replace `pf` where a stored `curve` has a `learned_pf` for the row's `type` and step.
+
+    With `keep_standard`, the former value stays beside it as `standard_pf`.
+    """
+    if keep_standard:
+        rows = rows.withColumn(f"{STANDARD}pf", F.col("pf"))
     if curve is None:
         return rows
     step = ["type", "upper_bound"]

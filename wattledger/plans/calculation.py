@@ -3,6 +3,7 @@
 It takes its inputs as they are, so repeated rows and keys multiply. `plans.attribution` is the
 method that cleans them up and conserves energy. Wherever a `curve` may be given, it is a table of
 `learned_pf` by equipment `type` and `upper_bound` that replaces those steps of the standard one.
+With `keep_standard`, the figures without that curve stand beside them in `standard_` columns.
 """
 
 from __future__ import annotations
@@ -10,27 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.operators import allocation, emissions, energy, overheads, telemetry
+from wattledger.operators.variants import variants
 from wattledger.session import materialise_all
 from wattledger.sources.estate import Estate
 
 
-def server_energy(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
+def server_energy(
+    estate: Estate, curve: DataFrame | None = None, keep_standard: bool = False
+) -> DataFrame:
     """The measured or rated energy of every inventory row."""
     daily = telemetry.daily_power(estate["readings"])
-    return energy.server_energy(estate["servers"], daily, estate["utilisation"], curve)
+    servers, utilisation = estate["servers"], estate["utilisation"]
+    return energy.server_energy(servers, daily, utilisation, curve, keep_standard)
 
 
-def vm_weights(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
+def vm_weights(
+    estate: Estate, curve: DataFrame | None = None, keep_standard: bool = False
+) -> DataFrame:
     """Every VM row with its host's cluster and its weight."""
     housed = allocation.attach_cluster(estate["vms"], estate["servers"])
-    return allocation.vm_weights(housed, estate["utilisation"], curve).select(
-        "period", "servername", "vm_name", "cpu_cores", "clustername", "cpu_util", "pf", "weight"
+    weighted = allocation.vm_weights(housed, estate["utilisation"], curve, keep_standard)
+    weights = (f"{variant}weight" for variant in variants(weighted, "weight"))
+    return weighted.select(
+        "period", "servername", "vm_name", "cpu_cores", "clustername", "cpu_util", "pf", *weights
     )
 
 
-def servers_and_weights(estate: Estate, curve: DataFrame | None = None) -> list[DataFrame]:
+def servers_and_weights(
+    estate: Estate, curve: DataFrame | None = None, keep_standard: bool = False
+) -> list[DataFrame]:
     """Server energy and VM weights, each computed once for the several steps that read it."""
-    return materialise_all(server_energy(estate, curve), vm_weights(estate, curve))
+    return materialise_all(
+        server_energy(estate, curve, keep_standard), vm_weights(estate, curve, keep_standard)
+    )
 
 
 def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> DataFrame:
@@ -39,9 +52,11 @@ def emissions_of(estate: Estate, workloads: DataFrame, pools: DataFrame) -> Data
     return emissions.national_emissions(allocated, estate["factors"])
 
 
-def workload_emissions(estate: Estate, curve: DataFrame | None = None) -> DataFrame:
+def workload_emissions(
+    estate: Estate, curve: DataFrame | None = None, keep_standard: bool = False
+) -> DataFrame:
     """The whole calculation, without storing its stages. Readings are scanned once."""
-    servers, weights = servers_and_weights(estate, curve)
+    servers, weights = servers_and_weights(estate, curve, keep_standard)
     split = overheads.rated_power_split(estate["servers"])
     return emissions_of(
         estate,
