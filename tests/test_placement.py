@@ -91,6 +91,31 @@ def test_a_finished_pool_is_not_shuffled_while_a_larger_one_plays_on(spark):
     assert sum(history.shuffled_rows) < 3 * 5000
 
 
+def test_further_steps_of_a_tournament_shuffle_nothing(spark):
+    with recorded(spark) as history:
+        found = repacked(spark, {"deep": [[(0.01, 0.01)] * 4] * 256})
+    assert len(found["deep"]) == 1
+    # Over all eight steps, a VM is shuffled once to its host and once to see if it can go home.
+    assert sum(history.shuffled_rows) < 2 * (4 * 256 + 256)
+
+
+def test_a_pool_is_packed_alike_in_one_task_and_spread_over_several(spark):
+    random = Random(4)
+    homes = [(f"p{size}", f"p{size}/{n}") for size in (1, 2, 3, 7, 8) for n in range(size)]
+    hosts = frame(spark, HOSTS, [(DAY, "north", *home, 20, 20) for home in homes])
+    demands = [
+        (DAY, host, f"{host}/{n}", random.randint(1, 6), random.randint(1, 6))
+        for _, host in homes
+        for n in range(3)
+    ]
+    together, spread = (
+        sorted(repacking.repack(hosts, frame(spark, DEMANDS, demands), hosts_per_task).collect())
+        for hosts_per_task in (8, 2)
+    )
+    assert together == spread and len(spread) == len(demands)
+    assert any(vm.target_host != vm.servername for vm in spread if vm.clustername == "p7")
+
+
 def test_each_reason_locks_a_host(estate_of):
     sizes = {"fits": 8, "over": 8.1, "vague": -1, "unsized": 1, "working": 1, "supported": 1}
     estate = estate_of(

@@ -110,20 +110,21 @@ def consolidation_plan(hosts: DataFrame, demands: DataFrame) -> DataFrame:
     hosts that are switched off.
     """
     hosts = materialise(hosts.where(F.col("clustername").isNotNull()))
-    movable = hosts.where(~F.col("locked") & F.col("datacenter").isNotNull())
+    free = (~F.col("locked") & F.col("datacenter").isNotNull()).eqNullSafe(True)
+    movable, fixed = hosts.where(free), hosts.where(~free)
     places = repack(movable, demands)
     occupied = places.select("period", F.col("target_host").alias("servername"))
     empty = materialise(unmatched(movable.select(*POOL, "servername"), occupied, SERVER_DAY))
-    served = hosts.join(empty, SERVER_DAY, "left_anti")
+    served = fixed.select(*POOL).union(places.select(*POOL))
     standbys = first_per_key(unmatched(empty, served, POOL), POOL, ["servername"])
     off = unmatched(empty, standbys, SERVER_DAY).select(*SERVER_DAY, F.lit(True).alias("off"))
 
-    target = F.coalesce("target_host", "servername")
+    home = F.col("servername")
     guests = (
-        demands.join(hosts.select(*POOL, "servername", "locked"), SERVER_DAY)
-        .join(places, ["period", "vm_name"], "left")
-        .withColumn("target_host", target)
-        .withColumn("action", F.when(target == F.col("servername"), "stay").otherwise("move"))
+        demands.join(fixed.select(*POOL, "servername", "locked"), SERVER_DAY)
+        .withColumn("target_host", home)
+        .unionByName(places.withColumn("locked", F.lit(False)), allowMissingColumns=True)
+        .withColumn("action", F.when(F.col("target_host") == home, "stay").otherwise("move"))
     )
     return (
         hosts.join(off, SERVER_DAY, "left")

@@ -5,147 +5,221 @@ the giver is now empty or the taker is full, and only the other one plays on. So
 is through after a logarithm of its hosts in steps, and no step looks at more than two hosts at a
 time. Tournaments with new pairings follow for as long as they empty any host of the pool.
 
-VMs whose host or pool is out of play are set aside. A step therefore costs only as much as is still
-being played for, however many steps the largest pool takes.
+A host travels as one row with its VMs, and stays in its task for a whole tournament. That costs one
+shuffle of the pools that are still in play, however many steps the largest one takes. Only a pool
+that is too large for a task has its remaining players dealt out anew for each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.arithmetic import exceeds
+from wattledger.functions.arithmetic import array_sum, exceeds, or_zero
 from wattledger.operators.keys import SERVER_DAY
 from wattledger.operators.relational import lookup, with_total_before
 from wattledger.session import materialise, materialised
 
 # VMs move only within their cluster and their site.
 POOL = ["period", "datacenter", "clustername"]
-TARGET = ["period", "target_host"]
 
 # What a VM needs, and the limit of its host that this counts against.
 RESOURCES = {"core_demand": "core_limit", "memory_demand": "memory_limit"}
 
+HOSTS_PER_TASK = 4096
+
+# Lots are drawn from so many urns, which lets a large pool be lined up by as many tasks.
+URNS = 512
+
 
 @materialised
-def repack(hosts: DataFrame, demands: DataFrame) -> DataFrame:
-    """The `target_host` of each day's VMs on these hosts, none of which may be over its limits."""
-    hosts = hosts.select(*POOL, F.col("servername").alias("target_host"), *RESOURCES.values())
-    vms = demands.withColumn("target_host", F.col("servername"))
-    draws, entrants, settled = count(), hosts, []
-    while True:
-        standings = materialise(_standings(entrants, vms, opening=not settled))
-        vms = materialise(vms.join(standings.select(*TARGET, "plays_on"), TARGET))
-        vms, resting = _split(vms)
-        settled.append(resting)
-        entrants, _ = _split(standings)
-        if entrants.isEmpty():
-            return _undo_needless_moves(hosts, reduce(DataFrame.unionByName, settled))
-        vms = _tournament(entrants, vms, draws)
+def repack(hosts: DataFrame, demands: DataFrame, hosts_per_task: int = HOSTS_PER_TASK) -> DataFrame:
+    """Each day's VMs on these hosts, with their pool, their demands and their `target_host`.
 
+    None of the hosts may be over its limits. A pool of more than `hosts_per_task` is spread over
+    several tasks, which has no bearing on the result.
+    """
+    sizes = materialise(hosts.groupBy(*POOL).agg(F.count("*").alias("pool_size")))
+    (largest,) = sizes.agg(or_zero(F.max("pool_size"))).first()
+    size = F.col("pool_size")
+    large = or_zero(size) > hosts_per_task
+    plays_on = (size > 1) & (size < F.col("entered"))
+
+    entrants = _with_vms(hosts, demands).join(F.broadcast(sizes.where(large)), POOL, "left")
+    first_draw, settled = 0, []
+    while True:
+        draws = range(first_draw, first_draw + _steps(largest))
+        played = _tournament_in_place(entrants.where(~large), draws[: _steps(hosts_per_task)])
+        if largest > hosts_per_task:
+            played = played.unionByName(_spread_tournament(entrants.where(large), draws))
+        standings = materialise(played.where(F.size("host.vms") > 0))
+        settled.append(standings.where(~plays_on))
+        entered, largest = standings.agg(F.max("entered"), F.max(F.when(plays_on, size))).first()
+        if largest is None:
+            return _undo_needless_moves(reduce(DataFrame.unionByName, settled))
+        entrants = standings.where(plays_on)
+        first_draw += _steps(entered) + 1
+
+
+def _steps(players: int) -> int:
+    """The steps after which only one of so many players is left."""
+    return max(players - 1, 0).bit_length()
+
+
+def _with_vms(hosts: DataFrame, demands: DataFrame) -> DataFrame:
+    """Each `host` that has VMs: its name, its limits and its `vms`."""
+    vm = F.struct("servername", "vm_name", *RESOURCES)
+    host = F.struct(F.col("servername").alias("target_host"), *RESOURCES.values(), "vms")
+    hosts = hosts.select(*POOL, "servername", *RESOURCES.values())
+    return (
+        demands.join(hosts, SERVER_DAY)
+        .groupBy(*hosts.columns)
+        .agg(F.collect_list(vm).alias("vms"))
+        .select(*POOL, host.alias("host"))
+    )
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that are marked `plays_on`, and all others."""
-    plays_on = F.col("plays_on").eqNullSafe(True)
-    return rows.where(plays_on).drop("plays_on"), rows.where(~plays_on).drop("plays_on")
 
+def _in_a_pool() -> Column:
+    return F.col("datacenter").isNotNull() & F.col("clustername").isNotNull()
 
-def _loads(vms: DataFrame) -> DataFrame:
-    """The number of VMs that each host has now, and the sums of their demands."""
-    sums = (F.sum(demand).alias(demand) for demand in RESOURCES)
-    return vms.groupBy(*TARGET).agg(F.count("*").alias("vm_count"), *sums)
 
+def _standings() -> dict[str, Column]:
+    """Counts of a pool's hosts: those that `entered`, and the `pool_size` that still has VMs."""
+    return {
+        "entered": F.count_if(_in_a_pool()),
+        "pool_size": F.count_if(_in_a_pool() & (F.size("host.vms") > 0)),
+    }
 
-def _standings(hosts: DataFrame, vms: DataFrame, opening: bool) -> DataFrame:
-    """The hosts that have VMs now, with their loads and whether their pool `plays_on`.
 
-    That takes two such hosts and, except for the `opening` tournament, one that was just emptied.
-    """
-    loaded = materialise(hosts.drop(*RESOURCES).join(_loads(vms), TARGET, "left"))
-    occupied = F.count("vm_count")
-    plays_on = (occupied > 1) & (F.lit(opening) | (occupied < F.count("*")))
-    pools = loaded.groupBy(*POOL).agg(plays_on.alias("plays_on"))
-    return lookup(loaded.dropna(subset="vm_count"), pools, POOL).drop("vm_count")
+def _tournament_in_place(entrants: DataFrame, draws: range) -> DataFrame:
+    """The hosts and `_standings` after a tournament, all of whose steps share one shuffle."""
+    hosts = entrants.select(*POOL, "host").repartition(*POOL).withColumn("playing", _in_a_pool())
+    for draw in draws:
+        hosts = _hand_over(_pair_up(hosts.withColumns(_lots(draw)), among="playing"))
+    pool = Window.partitionBy(*POOL)
+    counts = (count.over(pool).alias(name) for name, count in _standings().items())
+    return hosts.select(*POOL, "host", *counts)
 
 
-def _tournament(players: DataFrame, vms: DataFrame, draws: Iterator[int]) -> DataFrame:
-    """The players' VMs after all pools have played until one host is left in each."""
-    settled = []
+def _spread_tournament(entrants: DataFrame, draws: range) -> DataFrame:
+    """The same tournament with no pool in one task. Hosts that are out of play are set aside."""
+    players, out = materialise(entrants.select(*POOL, "host", F.lit(True).alias("playing"))), []
     for draw in draws:
-        if players.isEmpty():
-            break
-        pools = players.groupBy(*POOL).agg((F.count("*") > 2).alias("plays_on"))
-        pairs = materialise(lookup(_pair_up(players, draw), pools, POOL))
-        vms, resting = _split(materialise(_hand_over(vms, pairs)))
-        settled.append(resting)
-        players = materialise(_winners(pairs.where("plays_on"), vms))
-    return reduce(DataFrame.unionByName, settled, vms)
-
-
-def _pair_up(players: DataFrame, draw: int) -> DataFrame:
-    """Each `giver` with its `taker`. The odd one out is paired with itself."""
-    drawn = players.withColumn("lot", F.xxhash64(F.lit(draw), "target_host"))
-    queued = with_total_before(drawn, F.lit(1), key=["lot"], by=POOL)
-    # Rounding keeps the order of summation from deciding between equal loads.
-    loads = (F.round(demand, 9).alias(demand) for demand in reversed(RESOURCES))
-    player = F.struct(*reversed(RESOURCES.values()), *loads, "target_host")
-    return queued.groupBy(*POOL, F.floor(F.col("total_before") / 2).alias("pair")).agg(
-        F.min(player).alias("giver"), F.max(player).alias("taker")
-    )
+        drawn = players.withColumns(_lots(draw))
+        queued = with_total_before(drawn, F.lit(1), ["lot"], POOL, [F.col("urn")], buckets=1)
+        seated = queued.withColumn("pair", F.floor(F.col("total_before") / 2))
+        played = materialise(_hand_over(_pair_up(seated, among="pair")))
+        out.append(played.where("NOT playing"))
+        players = played.where("playing")
+    hosts = reduce(DataFrame.unionByName, out, players).drop("playing")
+    counts = (count.alias(name) for name, count in _standings().items())
+    return lookup(hosts, hosts.groupBy(*POOL).agg(*counts), POOL)
 
 
-def _hand_over(vms: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Move a giver's VMs to its taker, largest first, for as long as they fit.
+def _lots(draw: int) -> dict[str, Column]:
+    lot = F.xxhash64(F.lit(draw), "host.target_host")
+    return {"urn": F.pmod(F.xxhash64(lot), F.lit(URNS)), "lot": lot}
+
 
-    Every VM gains the `plays_on` of its host's pair, which is null if the host is in none.
+def _load(host: Column, demand: str) -> Column:
+    return array_sum(F.array_compact(host["vms"][demand]))
+
+
+def _pair_up(hosts: DataFrame, among: str) -> DataFrame:
+    """One row with a `giver` and a `taker` for every two players, in the order of their lots.
+
+    The odd one out and the hosts that are no longer playing keep their rows, without either.
     """
-    taker, host = F.col("taker"), F.col("target_host")
 
-    def fit(needs: dict[str, Column]) -> Column:
-        return ~F.greatest(*(exceeds(taker[d] + needs[d], taker[RESOURCES[d]]) for d in needs))
+    def player(host: Column) -> Column:
+        limits = (host[limit].alias(limit) for limit in reversed(RESOURCES.values()))
+        # Rounding keeps the order of summation from deciding between equal loads.
+        loads = (F.round(_load(host, demand), 9).alias(demand) for demand in reversed(RESOURCES))
+        return F.struct(*limits, *loads, host.alias("host"))
 
-    both = F.array_distinct(F.array("giver.target_host", "taker.target_host"))
-    seats = pairs.withColumn("target_host", F.explode(both)).select(
-        *TARGET, "plays_on", F.when(host != taker["target_host"], taker).alias("taker")
-    )
-    queue = Window.partitionBy(*TARGET).orderBy(*map(F.desc, reversed(RESOURCES)), "vm_name")
-    fits_alone = fit({demand: F.col(demand) for demand in RESOURCES})
-    so_far = {demand: F.sum(F.when(fits_alone, F.col(demand))).over(queue) for demand in RESOURCES}
-    new_host = F.when(fits_alone & fit(so_far), taker["target_host"])
+    playing, rival, both = F.col("playing"), F.col("rival"), F.col("both")
+    queue = Window.partitionBy(*POOL, among).orderBy("urn", "lot")
+    seat = {"seat": F.row_number().over(queue), "rival": F.lead("host").over(queue)}
+    ranked = F.sort_array(F.transform(F.array("host", rival), player))
     return (
-        vms.join(seats, TARGET, "left")
-        .withColumn("new_host", new_host)
-        .withColumn("target_host", F.coalesce("new_host", host))
-        .select(*vms.columns, "plays_on")
+        hosts.withColumns(seat)
+        .where(~playing | (F.col("seat") % 2 == 1))
+        .withColumn("both", F.when(playing & rival.isNotNull(), ranked))
+        .select(*POOL, "host", "playing", both[0].alias("giver"), both[1].alias("taker"))
     )
 
 
-def _winners(pairs: DataFrame, vms: DataFrame) -> DataFrame:
-    """Of each pair the giver if it still has VMs, and else the taker, with its load."""
-    loads = _loads(vms)
-    winner = F.when(F.col("vm_count").isNotNull(), F.col("giver")).otherwise(F.col("taker"))
+def _hand_over(pairs: DataFrame) -> DataFrame:
+    """Move a giver's VMs to its taker, largest first, for as long as they fit.
+
+    Each `host` has a row again. The giver is still `playing` if it has VMs left, else the taker.
+    """
+    giver, taker, offers = F.col("giver"), F.col("taker"), F.col("offers")
+    queue, moved = F.col("queue"), F.col("moved")
+
+    def fit(needs: Column | Mapping[str, Column]) -> Column:
+        over = (exceeds(taker[d] + needs[d], taker[limit]) for d, limit in RESOURCES.items())
+        return F.greatest(*over).eqNullSafe(False)
+
+    def offer(vm: Column) -> Column:
+        return F.struct(vm.alias("vm"), fit(vm).alias("fits_alone"))
+
+    def tally(before: Column, vm: Column) -> Column:
+        so_far = {demand: before[demand] + or_zero(vm[demand]) for demand in RESOURCES}
+        after = so_far | {"moved": before["moved"] + fit(so_far).cast("int")}
+        return F.struct(*(value.alias(name) for name, value in after.items()))
+
+    def outcome(player: Column, vms: Column, playing: Column) -> Column:
+        host = player["host"].withField("vms", vms)
+        return F.struct(host.alias("host"), playing.alias("playing"))
+
+    fitting = F.filter(offers, lambda offer: offer["fits_alone"])["vm"]
+    too_large = F.filter(offers, lambda offer: ~offer["fits_alone"])["vm"]
+    nothing = F.struct(*(F.lit(0.0).alias(demand) for demand in RESOURCES), F.lit(0).alias("moved"))
+    kept = F.concat(too_large, F.slice(queue, moved + 1, F.size(queue)))
+    taken = F.concat(taker["host"]["vms"], F.slice(queue, 1, moved))
+    emptied = moved == F.size(offers)
+    both = F.array(outcome(giver, kept, ~emptied), outcome(taker, taken, emptied))
+    alone = F.array(F.struct("host", "playing"))
     return (
-        pairs.withColumn("target_host", F.col("giver.target_host"))
-        .join(loads, TARGET, "left")
-        .select(*POOL, *(winner[name].alias(name) for name in ("target_host", *RESOURCES.values())))
-        .join(loads.drop("vm_count"), TARGET)
+        pairs.withColumn("offers", F.transform(giver["host"]["vms"], offer))
+        .withColumn("queue", F.array_sort(fitting, _largest_first))
+        .withColumn("moved", F.aggregate(queue, nothing, tally)["moved"])
+        .select(*POOL, F.inline_outer(F.when(giver.isNull(), alone).otherwise(both)))
     )
 
 
-def _undo_needless_moves(hosts: DataFrame, vms: DataFrame) -> DataFrame:
+def _largest_first(one: Column, other: Column) -> Column:
+    """Compares two VMs: more memory comes first, then more cores, then the lower name."""
+
+    def key(sized: Column, named: Column) -> Column:
+        sizes = (sized[demand].alias(demand) for demand in reversed(RESOURCES))
+        return F.struct(*sizes, named["vm_name"].alias("vm_name"))
+
+    first, second = key(other, one), key(one, other)
+    return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+
+def _undo_needless_moves(hosts: DataFrame) -> DataFrame:
     """Send VMs home if that host stays on after all and has room for all that have left it."""
-    away = vms.where("target_host != servername").withColumn("target_host", F.col("servername"))
-    overfull = F.greatest(*(exceeds(F.col(d), F.col(limit)) for d, limit in RESOURCES.items()))
-    welcoming = (
-        hosts.join(vms, TARGET, "left_semi")
-        .join(_loads(vms.unionByName(away)), TARGET)
-        .where(~overfull)
-        .selectExpr("period", "target_host AS servername", "target_host AS home")
+    vms = hosts.select(*POOL, "host.target_host", F.inline("host.vms"))
+    homes = hosts.select(
+        "period",
+        F.col("host.target_host").alias("servername"),
+        *(f"host.{limit}" for limit in RESOURCES.values()),
+        *(_load(F.col("host"), demand).alias(f"held_{demand}") for demand in RESOURCES),
     )
-    return vms.join(welcoming, SERVER_DAY, "left").select(
-        "period", "vm_name", F.coalesce("home", "target_host").alias("target_host")
+    leavers = Window.partitionBy(*SERVER_DAY)
+    loads = {d: F.col(f"held_{d}") + or_zero(F.sum(d).over(leavers)) for d in RESOURCES}
+    overfull = F.greatest(*(exceeds(loads[d], F.col(limit)) for d, limit in RESOURCES.items()))
+    home, target = F.col("servername"), F.col("target_host")
+    return (
+        vms.where(target != home)
+        .join(homes, SERVER_DAY, "left")
+        .withColumn("target_host", F.when(~overfull, home).otherwise(target))
+        .select(*vms.columns)
+        .unionByName(vms.where(target == home))
     )

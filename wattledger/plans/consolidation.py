@@ -27,10 +27,11 @@ def consolidation_plan(estate: Estate, usable: float = 0.8) -> DataFrame:
     """
     energy = F.coalesce(daily_mwh(plausible_watts()), "energy_mwh")
     observed = attribution.observed_hosts(estate).withColumn("energy_mwh", energy)
-    valued = consolidation.value_idle_energy(observed, estate["meters"], estate["factors"])
     demands = materialise(_vm_demands(estate))
-    hosts = _with_headroom(estate, valued, demands, usable)
-    return consolidation.consolidation_plan(hosts, demands)
+    hosts = _with_headroom(estate, observed, demands, usable)
+    # The savings come last, so that they are not carried through the joins of the headroom.
+    valued = consolidation.value_idle_energy(hosts, estate["meters"], estate["factors"])
+    return consolidation.consolidation_plan(valued, demands)
 
 
 def _vm_demands(estate: Estate) -> DataFrame:
